@@ -1,0 +1,104 @@
+"""Data-parallel gradient descent by iterative parameter mixing (McDonald, Hall and Mann, 2010).
+
+The examples are shuffled into shards once. In an epoch, every shard descends from the same weights on its own rows,
+and the changes are averaged through a shuffle of the touched blocks of weights. An epoch is thus one pass over the
+data, and only one copy of the model is ever collected.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from intentloom.functions.draws import seeded_hash
+from intentloom.models.sharing import share
+from intentloom.names import LABEL_ID, TEXT
+from intentloom.workspace import checkpoint
+
+_MAX_SHARD_ROWS = 2_000_000
+_BLOCK_ROWS = 256
+_CHANGE_SCHEMA = "block int, shard int, change binary, loss double"
+
+# Updates the weights in place from a shard's batches, and returns the loss summed over its messages.
+Descent = Callable[[np.ndarray, Iterator[pa.RecordBatch]], float]
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Stored training examples of ``inputs``, ``label_id`` and ``copies``, one shard per partition."""
+
+    examples: DataFrame
+    n_shards: int
+    n_messages: int
+
+    @classmethod
+    def of(cls, messages: DataFrame, inputs: Column, seed: int) -> Self:
+        """Deal ``messages`` into shards in a pseudo-random order that depends only on their content and ``seed``.
+
+        Copies of a message become one weighted example first, so no shard is swamped by a frequent text. The number
+        of shards grows with the square root of the messages, which leaves each enough rows to learn from.
+        """
+        n_messages = messages.count()
+        n_shards = max(1, math.ceil(math.sqrt(n_messages) / 32), math.ceil(n_messages / _MAX_SHARD_ROWS))
+        distinct = messages.groupBy(TEXT, LABEL_ID).agg(F.count("*").alias("copies"))
+        draw = seeded_hash(seed, TEXT, LABEL_ID)
+        dealt = distinct.repartition(n_shards, draw).sortWithinPartitions(draw)
+        return cls(checkpoint(dealt.select(inputs.alias("inputs"), LABEL_ID, "copies")), n_shards, n_messages)
+
+    def run_epoch(self, weights: np.ndarray, descend: Descent) -> tuple[np.ndarray, float]:
+        """The weights after one epoch, and its mean loss per message."""
+        shared = share(weights, weights.nbytes, "The weight matrix")
+
+        def shard_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = shared.value.copy()
+            loss = descend(own, batches)
+            yield _pack_blocks(own - shared.value, TaskContext.get().partitionId(), loss)
+
+        changes = self.examples.mapInArrow(shard_changes, _CHANGE_SCHEMA)
+        # A fixed order of addition makes training repeatable to the last bit.
+        totals = changes.repartition("block").sortWithinPartitions("block", "shard").mapInArrow(_add_up, _CHANGE_SCHEMA)
+
+        mixed, loss = weights.copy(), 0.0
+        for total in totals.toArrow().to_pylist():
+            change = np.frombuffer(total["change"], np.float32).reshape(-1, weights.shape[1])
+            mixed[total["block"] : total["block"] + len(change)] += change / self.n_shards
+            loss += total["loss"]
+        shared.destroy()
+        return mixed, loss / max(self.n_messages, 1)
+
+
+def _pack_blocks(change: np.ndarray, shard: int, loss: float) -> pa.RecordBatch:
+    """The blocks of rows that changed, each named by its first row. Block 0 is always sent and carries the loss."""
+    blocks = ((first, change[first : first + _BLOCK_ROWS]) for first in range(0, len(change), _BLOCK_ROWS))
+    return _as_batch([(at, shard, rows, 0.0 if at else loss) for at, rows in blocks if at == 0 or rows.any()])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each block's changes as they stream past, so that memory does not grow with the number of shards."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for block, parts in groupby(rows, itemgetter("block")):
+        change, loss = 0.0, 0.0
+        for part in parts:
+            change += np.frombuffer(part["change"], np.float32).astype(np.float64)
+            loss += part["loss"]
+        yield _as_batch([(block, 0, change.astype(np.float32), loss)])
+
+
+def _as_batch(rows: list[tuple[int, int, np.ndarray, float]]) -> pa.RecordBatch:
+    blocks, shards, changes, losses = zip(*rows)
+    return pa.record_batch(
+        {
+            "block": pa.array(blocks, pa.int32()),
+            "shard": pa.array(shards, pa.int32()),
+            "change": pa.array([change.tobytes() for change in changes], pa.binary()),
+            "loss": pa.array(losses, pa.float64()),
+        }
+    )

@@ -1,0 +1,63 @@
+"""The arithmetic of one gradient step, inside a task."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from intentloom.names import LABEL_ID
+
+
+class Minibatch:
+    """A few examples, each a non-empty list of row numbers of a weight matrix."""
+
+    def __init__(self, examples: pa.RecordBatch):
+        self.rows = examples["inputs"].flatten().to_numpy()
+        self.lengths = examples["inputs"].value_lengths().to_numpy()
+        self.label_ids = examples[LABEL_ID].to_numpy()
+        self.copies = examples["copies"].to_numpy()
+
+    @property
+    def emphasis(self) -> np.ndarray:
+        """How much each example counts in a step. A text with a million copies must not drown out all the others."""
+        return (1 + np.log(self.copies, dtype=np.float32))[:, None]
+
+    def sum_rows(self, weights: np.ndarray) -> np.ndarray:
+        """For each example, the sum of its rows of ``weights``."""
+        return np.add.reduceat(weights[self.rows], np.cumsum(self.lengths) - self.lengths)
+
+    def spread(self, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of :meth:`sum_rows`: the distinct rows used, and for each the sum of its examples' slopes."""
+        touched, position = np.unique(self.rows, return_inverse=True)
+        example = np.repeat(np.arange(len(slopes)), self.lengths)
+        cells = (position[:, None] * slopes.shape[1] + np.arange(slopes.shape[1])).ravel()
+        return touched, np.bincount(cells, slopes[example].ravel()).reshape(len(touched), -1).astype(np.float32)
+
+
+def minibatches(batches: Iterator[pa.RecordBatch], size: int, rng: np.random.Generator) -> Iterator[Minibatch]:
+    """Cut a shard into steps of ``size`` examples, in a new order within each Arrow batch."""
+    for batch in batches:
+        shuffled = batch.take(rng.permutation(len(batch)))
+        for start in range(0, len(batch), size):
+            yield Minibatch(shuffled.slice(start, size))
+
+
+def log_loss(scores: np.ndarray, label_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's cross-entropy, and its slope with respect to the scores."""
+    actual = np.arange(len(scores)), label_ids
+    shifted = scores - scores.max(axis=1, keepdims=True)
+    log_probabilities = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    slopes = np.exp(log_probabilities)
+    slopes[actual] -= 1
+    return -log_probabilities[actual], slopes
+
+
+def hinge_loss(scores: np.ndarray, label_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By how much each example's label misses a lead of 1 over its strongest rival, and the slope of that."""
+    examples = np.arange(len(scores))
+    margins = scores - scores[examples, label_ids][:, None] + 1
+    margins[examples, label_ids] = 0
+    slopes = np.zeros_like(scores)
+    slopes[examples, margins.argmax(axis=1)] += 1
+    slopes[examples, label_ids] -= 1
+    return margins.max(axis=1), slopes
