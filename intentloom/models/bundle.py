@@ -21,7 +21,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from intentloom.errors import ConfigurationError
-from intentloom.models.features import HashedNgrams
+from intentloom.models.features import Features, HashedNgrams, WordPieces
 from intentloom.models.learners import learner_from_settings, learner_settings
 from intentloom.models.linear import LinearClassifier
 from intentloom.models.onnx_export import OnnxClassifier, OnnxExport
@@ -71,9 +71,12 @@ class Bundle:
             "model_name": model.learner.name,
             "model_format": _LINEAR,
             "precision": precision,
-            "text_settings": asdict(model.learner.features),
             "learner": learner_settings(model.learner),
         }
+        if isinstance(deployed.features, WordPieces):
+            files["tokenizer_path"] = ("tokenizer.json", deployed.features.tokenizer.to_json())
+        else:
+            description["text_settings"] = asdict(deployed.features)
         return self._publish({**description, **details}, files, model.labels, metrics)
 
     def publish_export(
@@ -83,7 +86,7 @@ class Bundle:
         export = classifier.export
         files = {
             "model_path": ("model.onnx", export.graph),
-            "tokenizer_path": ("tokenizer.json", export.tokenizer.tokenizer.to_str().encode()),
+            "tokenizer_path": ("tokenizer.json", export.tokenizer.to_json()),
         }
         description = {
             "model_name": model_name,
@@ -100,8 +103,8 @@ class Bundle:
         labels = self._labels(manifest)
         model = self._read_model_file(manifest["model_path"])
         if manifest.get("model_format", _ONNX) == _LINEAR:
-            return LinearClassifier(HashedNgrams(**manifest["text_settings"]), labels, matrix_from_parquet(model))
-        tokenizer = _read_tokenizer(self.folder / manifest["tokenizer_path"])
+            return LinearClassifier(self._features(manifest), labels, matrix_from_parquet(model))
+        tokenizer = WordPiece.read(self.folder / manifest["tokenizer_path"])
         return OnnxClassifier(OnnxExport(model, tokenizer, int(manifest["max_length"])), labels)
 
     def load_checkpoint(self, version: int | None = None) -> Checkpoint:
@@ -110,7 +113,8 @@ class Bundle:
         if "checkpoint_path" not in manifest:
             raise ConfigurationError(f"The model in {self.folder} is an export, which can be scored but not trained")
         state = matrix_from_parquet(self._read_model_file(manifest["checkpoint_path"]))
-        return Checkpoint(learner_from_settings(manifest["learner"]), self._labels(manifest), state)
+        learner = learner_from_settings(manifest["learner"], self._features(manifest))
+        return Checkpoint(learner, self._labels(manifest), state)
 
     def load_labels(self) -> Labels:
         """The labels of the live model."""
@@ -145,6 +149,11 @@ class Bundle:
     def _labels(self, manifest: Manifest) -> Labels:
         return Labels.from_json((self.folder / manifest["labels_path"]).read_json())
 
+    def _features(self, manifest: Manifest) -> Features:
+        if "tokenizer_path" in manifest:
+            return WordPieces(WordPiece.read(self.folder / manifest["tokenizer_path"]))
+        return HashedNgrams(**manifest["text_settings"])
+
     def _read_model_file(self, relative_path: str) -> bytes:
         path = self.folder / relative_path
         require_model_size(path.size(), str(path))
@@ -168,12 +177,3 @@ def matrix_from_parquet(content: bytes) -> np.ndarray:
     matrix = np.zeros((int(table.schema.metadata[b"n_rows"]), values.shape[1]), values.dtype)
     matrix[table["row"].to_numpy()] = values
     return matrix
-
-
-def _read_tokenizer(path: StoragePath) -> WordPiece:
-    """From a ``tokenizer.json``, or from a folder that holds one or a ``vocab.txt``."""
-    for candidate in (path, path / "tokenizer.json"):
-        if candidate.is_file():
-            return WordPiece(candidate.read_json()["model"]["vocab"])
-    tokens = (path / "vocab.txt").read_bytes().splitlines()
-    return WordPiece({token.decode(): token_id for token_id, token in enumerate(tokens)})

@@ -1,9 +1,17 @@
-"""Hashed bag-of-n-grams features for the classifiers that Spark trains."""
+"""The features of the classifiers that Spark trains.
+
+A kind of features has two steps: ``column`` cuts the text into numbers as part of the plan, and ``of`` turns an Arrow
+batch of those into row numbers of a weight matrix inside a task. One feature, which every message has, is the bias.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+
+from intentloom.functions.text import term_hashes
+from intentloom.models.wordpiece import CLS, WordPiece
 
 # An odd multiplier, 2**32 over the golden ratio, that makes the hash of a pair depend on its order.
 _PAIR_MULTIPLIER = np.uint32(0x9E3779B9)
@@ -22,11 +30,13 @@ class HashedNgrams:
 
     @property
     def width(self) -> int:
-        """The number of features: the buckets and, last, one that every message has."""
+        """The number of features: the buckets and, last, the bias."""
         return self.buckets + 1
 
+    def column(self, text: Column | str) -> Column:
+        return term_hashes(text)
+
     def of(self, terms: pa.ListArray) -> pa.ListArray:
-        """The feature numbers of a batch of :func:`~intentloom.functions.text.term_hashes`, inside a task."""
         hashes = terms.flatten().to_numpy().view(np.uint32)
         lengths = terms.value_lengths().fill_null(0).to_numpy()
         ends = np.cumsum(lengths)
@@ -34,6 +44,31 @@ class HashedNgrams:
             following = np.roll(hashes, -1)
             following[ends[lengths > 0] - 1] = 0
             hashes, ends = np.column_stack([hashes, hashes * _PAIR_MULTIPLIER + following]).ravel(), 2 * ends
-        numbers = np.insert((hashes % self.buckets).astype(np.int32), ends, self.buckets)
-        offsets = np.append(0, ends) + np.arange(len(terms) + 1)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers)
+        return _with_bias(hashes % self.buckets, ends, self.buckets)
+
+
+@dataclass(frozen=True)
+class WordPieces:
+    """The word pieces of the whole text, as a pretrained encoder numbers them. ``[CLS]`` is the bias."""
+
+    tokenizer: WordPiece
+
+    @property
+    def width(self) -> int:
+        return max(self.tokenizer.vocabulary.values()) + 1
+
+    def column(self, text: Column | str) -> Column:
+        return self.tokenizer.ids(text)
+
+    def of(self, token_ids: pa.ListArray) -> pa.ListArray:
+        ends = np.cumsum(token_ids.value_lengths().fill_null(0).to_numpy())
+        return _with_bias(token_ids.flatten().to_numpy(), ends, self.tokenizer.vocabulary[CLS])
+
+
+Features = HashedNgrams | WordPieces
+
+
+def _with_bias(numbers: np.ndarray, ends: np.ndarray, bias: int) -> pa.ListArray:
+    """The lists of ``numbers`` that end at ``ends``, each with ``bias`` added."""
+    offsets = np.append(0, ends) + np.arange(len(ends) + 1)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.insert(numbers.astype(np.int32), ends, bias))

@@ -1,12 +1,11 @@
 """The ways to learn a linear classifier. Each can start from nothing or continue from an earlier state.
 
-A state is a matrix with one row per feature and one column per label. Its size is fixed by those two, not by the
-number of messages.
+A state is one matrix. Its size is fixed by the features and the labels, not by the number of messages.
 """
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from functools import partial
+from dataclasses import dataclass, field, fields
+from functools import cached_property, partial
 from typing import Any, ClassVar, Literal
 
 import numpy as np
@@ -14,14 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentloom.functions.text import term_hashes
 from intentloom.models.averaging import Shards
-from intentloom.models.features import HashedNgrams
-from intentloom.models.steps import hinge_loss, log_loss, minibatches
+from intentloom.models.features import Features, HashedNgrams, WordPieces
+from intentloom.models.steps import Minibatch, hinge_loss, log_loss, minibatches
 from intentloom.names import LABEL_ID, SEED, TEXT
 
 MAX_EPOCHS = 5
 
+_LOSSES = {"log": log_loss, "hinge": hinge_loss}
+
 # The state after an epoch, and the epoch's mean training loss if the learner has one.
 Epoch = tuple[np.ndarray, float | None]
 
@@ -41,7 +41,7 @@ class NaiveBayes:
     smoothing: float = 0.1
 
     def epochs(self, messages: DataFrame, state: np.ndarray) -> Iterator[Epoch]:
-        examples = messages.select(term_hashes(TEXT).alias("terms"), LABEL_ID)
+        examples = messages.select(self.features.column(TEXT).alias("terms"), LABEL_ID)
         per_task = examples.mapInArrow(partial(self._count_cells, state.shape[1]), "cell long, n long")
         totals = per_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts = state.astype(np.int64)
@@ -81,7 +81,7 @@ class GradientDescent:
     kind: ClassVar[str] = "gradient_descent"
 
     name: str = "softmax-regression"
-    features: HashedNgrams = HashedNgrams()
+    features: Features = HashedNgrams()
     loss: Literal["log", "hinge"] = "log"
     learning_rate: float = 1.0
     batch_size: int = 64
@@ -89,7 +89,7 @@ class GradientDescent:
     seed: int = SEED
 
     def epochs(self, messages: DataFrame, state: np.ndarray) -> Iterator[Epoch]:
-        shards = Shards.of(messages, term_hashes(TEXT), self.seed)
+        shards = Shards.of(messages, self.features.column(TEXT), self.seed)
         for done in range(self.max_epochs):
             state, loss = shards.run_epoch(state, partial(self._descend, done))
             yield state, loss
@@ -97,20 +97,53 @@ class GradientDescent:
     def weights(self, state: np.ndarray) -> np.ndarray:
         return state
 
-    def _descend(self, epochs_done: int, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> float:
+    def _descend(self, epochs_done: int, state: np.ndarray, batches: Iterator[pa.RecordBatch]) -> float:
         rate = self.learning_rate * (1 - epochs_done / self.max_epochs)
-        objective = log_loss if self.loss == "log" else hinge_loss
-        squares = np.ones(len(weights), np.float32)
+        squares = np.ones(len(state), np.float32)
         total = 0.0
         examples = (batch.set_column(0, "inputs", self.features.of(batch["inputs"])) for batch in batches)
         for step in minibatches(examples, self.batch_size, np.random.default_rng([self.seed, epochs_done])):
-            losses, slopes = objective(step.sum_rows(weights), step.label_ids)
+            losses, touched, gradient = self._gradient(state, step)
             total += float(losses @ step.copies)
-            touched, gradient = step.spread(slopes * step.emphasis)
             squares[touched] += np.square(gradient).sum(axis=1)
-            weights[touched] -= gradient * (rate / np.sqrt(squares[touched]))[:, None]
+            state[touched] -= gradient * (rate / np.sqrt(squares[touched]))[:, None]
         return total
 
+    def _gradient(self, state: np.ndarray, step: Minibatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each example's loss, the rows of the state that the step touches, and their gradient."""
+        losses, slopes = _LOSSES[self.loss](step.sum_rows(state), step.label_ids)
+        return losses, *step.spread(slopes * step.emphasis)
+
+
+@dataclass(frozen=True)
+class EncoderFineTuning(GradientDescent):
+    """Fine-tuning of an encoder that pools one pretrained vector per word piece, under a new linear head.
+
+    The state holds the token vectors and, below them, one head vector per label. Both are trained. For deployment
+    they are multiplied out, so scoring costs no more than for any other linear classifier.
+    """
+
+    kind: ClassVar[str] = "encoder_fine_tuning"
+
+    features: WordPieces = field(kw_only=True)
+
+    def weights(self, state: np.ndarray) -> np.ndarray:
+        return state[: self._n_tokens] @ state[self._n_tokens :].T
+
+    @cached_property
+    def _n_tokens(self) -> int:
+        return self.features.width
+
+    def _gradient(self, state: np.ndarray, step: Minibatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        head = state[self._n_tokens :]
+        pooling = 1 / np.sqrt(step.lengths, dtype=np.float32)[:, None]
+        encoded = step.sum_rows(state) * pooling
+        losses, slopes = _LOSSES[self.loss](encoded @ head.T, step.label_ids)
+        slopes *= step.emphasis
+        tokens, token_gradient = step.spread(slopes @ head * pooling)
+        touched = np.append(tokens, np.arange(self._n_tokens, len(state)))
+        return losses, touched, np.vstack([token_gradient, slopes.T @ encoded])
+
 
 Learner = NaiveBayes | GradientDescent
 
@@ -122,11 +155,12 @@ DEFAULT_CANDIDATES: tuple[Learner, ...] = (
 
 
 def learner_settings(learner: Learner) -> dict[str, Any]:
-    """What a manifest has to record for training to continue."""
-    return {"kind": learner.kind, **asdict(learner)}
+    """What a manifest has to record, besides the features, for training to continue."""
+    names = [entry.name for entry in fields(learner) if entry.name != "features"]
+    return {"kind": learner.kind, **{name: getattr(learner, name) for name in names}}
 
 
-def learner_from_settings(settings: dict[str, Any]) -> Learner:
-    kinds = {kind.kind: kind for kind in (NaiveBayes, GradientDescent)}
-    arguments = {**settings, "features": HashedNgrams(**settings["features"])}
+def learner_from_settings(settings: dict[str, Any], features: Features) -> Learner:
+    kinds = {kind.kind: kind for kind in (NaiveBayes, GradientDescent, EncoderFineTuning)}
+    arguments = {**settings, "features": features}
     return kinds[arguments.pop("kind")](**arguments)

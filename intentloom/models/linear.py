@@ -1,4 +1,4 @@
-"""Linear classifiers over hashed n-grams, as they are deployed."""
+"""Linear classifiers: the form in which every model that Spark trains is deployed."""
 
 from functools import cached_property
 from typing import Self
@@ -9,8 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from intentloom.functions.text import term_hashes
-from intentloom.models.features import HashedNgrams
+from intentloom.models.features import Features
 from intentloom.models.sharing import share
 from intentloom.operators.labels import Labels
 
@@ -20,7 +19,7 @@ _INT8_MAX = 127
 class LinearClassifier:
     """One row of weights per feature and one column per label; a message's scores are the sum of its rows."""
 
-    def __init__(self, features: HashedNgrams, labels: Labels, weights: np.ndarray):
+    def __init__(self, features: Features, labels: Labels, weights: np.ndarray):
         self.features = features
         self.labels = labels
         self.weights = weights
@@ -44,11 +43,11 @@ class LinearClassifier:
         shared, features = self.shared_weights, self.features
 
         @F.arrow_udf("long")
-        def linear_label_id(terms: pa.Array) -> pa.Array:
-            scores = sum_rows(shared.value, features.of(terms))
-            return pa.array(scores.argmax(axis=1), mask=terms.is_null().to_numpy(zero_copy_only=False))
+        def linear_label_id(inputs: pa.Array) -> pa.Array:
+            scores = sum_rows(shared.value, features.of(inputs))
+            return pa.array(scores.argmax(axis=1), mask=inputs.is_null().to_numpy(zero_copy_only=False))
 
-        return linear_label_id(term_hashes(text))
+        return linear_label_id(features.column(text))
 
 
 def sum_rows(table: np.ndarray, row_numbers: pa.ListArray) -> np.ndarray:

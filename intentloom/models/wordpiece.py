@@ -7,12 +7,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
 from intentloom.errors import GateError
+from intentloom.models.sharing import share
 from intentloom.operators.sizing import collect_at_most
+from intentloom.sources.storage import StoragePath
 
 MAX_VOCABULARY_TOKENS = 2_000_000
 MAX_WORD_CHARACTERS = 100
@@ -48,12 +50,45 @@ class WordPiece:
             vocabularies[name][token] = token_id
         return {name: cls(vocabulary) for name, vocabulary in vocabularies.items()}
 
+    @classmethod
+    def read(cls, path: StoragePath) -> Self:
+        """From a ``tokenizer.json`` or a ``vocab.txt``, or from a folder that holds one."""
+        if not path.is_file():
+            path = path / ("tokenizer.json" if (path / "tokenizer.json").exists() else "vocab.txt")
+        if path.name.endswith(".json"):
+            return cls(path.read_json()["model"]["vocab"])
+        return cls({token.decode(): token_id for token_id, token in enumerate(path.read_bytes().splitlines())})
+
+    def to_json(self) -> bytes:
+        """The content of a ``tokenizer.json``."""
+        return self._tokenizer.to_str().encode()
+
     @property
     def n_bytes(self) -> int:
         return sum(len(token.encode()) + 8 for token in self.vocabulary)
 
+    def ids(self, text: Column | str) -> Column:
+        """The token ids of the whole ``text``, without markers; null for null."""
+        shared = share(self, self.n_bytes, "The tokenizer")
+
+        @F.arrow_udf("array<long>")
+        def word_pieces(texts: pa.Array) -> pa.Array:
+            return shared.value.pieces(texts)
+
+        return word_pieces(text)
+
+    def length(self, text: Column | str) -> Column:
+        """The number of tokens of the whole ``text``, both markers included; null for null."""
+        shared = share(self, self.n_bytes, "The tokenizer")
+
+        @F.arrow_udf("int")
+        def count_word_pieces(texts: pa.Array) -> pa.Array:
+            return shared.value.pieces(texts).value_lengths()
+
+        return count_word_pieces(text) + N_MARKERS
+
     @cached_property
-    def tokenizer(self) -> Tokenizer:
+    def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer(
             models.WordPiece(self.vocabulary, unk_token=UNK, max_input_chars_per_word=MAX_WORD_CHARACTERS)
         )
@@ -72,14 +107,15 @@ class WordPiece:
         return tokenizer
 
     def pieces(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each whole text, without markers. A null text has none.
+        """The token ids of one Arrow batch of whole texts, without markers, inside a task.
 
         No token spans a space, and messages share most of their words. So the batch is cut at spaces, only its
         distinct chunks are tokenized, and their ids are gathered back into texts.
         """
         chunks = pc.split_pattern(texts.fill_null(""), " ")
         distinct = chunks.flatten().dictionary_encode()
-        encoding = self.tokenizer.encode(distinct.dictionary.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        starts = np.searchsorted(encoding.word_ids, np.arange(len(distinct.dictionary) + 1)).astype(np.int32)
+        words = distinct.dictionary.to_pylist()
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        starts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
         per_chunk = pa.ListArray.from_arrays(starts, pa.array(encoding.ids, pa.int64())).take(distinct.indices)
-        return pa.ListArray.from_arrays(per_chunk.offsets.take(chunks.offsets), per_chunk.values)
+        return pa.ListArray.from_arrays(per_chunk.offsets.take(chunks.offsets), per_chunk.values, mask=texts.is_null())

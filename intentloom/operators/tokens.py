@@ -2,12 +2,10 @@
 
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intentloom.errors import ConfigurationError
-from intentloom.models.sharing import share
 from intentloom.models.wordpiece import CLS, N_MARKERS, PAD, SEP, WordPiece
 from intentloom.names import TEXT
 
@@ -16,28 +14,6 @@ LENGTH_STEP = 8
 LONGEST_LIMIT = 64
 
 
-def token_ids(text: Column | str, tokenizer: WordPiece) -> Column:
-    """The token ids of the whole ``text``, without markers."""
-    shared = share(tokenizer, tokenizer.n_bytes, "The tokenizer")
-
-    @F.arrow_udf("array<long>")
-    def word_pieces(texts: pa.Array) -> pa.Array:
-        return shared.value.pieces(texts)
-
-    return word_pieces(text)
-
-
-def token_count(text: Column | str, tokenizer: WordPiece) -> Column:
-    """The number of tokens of the whole ``text``, both markers included."""
-    shared = share(tokenizer, tokenizer.n_bytes, "The tokenizer")
-
-    @F.arrow_udf("int")
-    def count_word_pieces(texts: pa.Array) -> pa.Array:
-        return shared.value.pieces(texts).value_lengths()
-
-    return count_word_pieces(text) + N_MARKERS
-
-
 def tokenize(
     messages: DataFrame, tokenizer: WordPiece, max_length: int, pad_multiple: int = LENGTH_STEP, text: str = TEXT
 ) -> DataFrame:
@@ -51,7 +27,7 @@ def tokenize(
     used = f"least(size(_pieces) + {N_MARKERS}, {max_length})"
     padding = f"pmod(-{used}, {pad_multiple})"
     kept = f"slice(_pieces, 1, {max_length - N_MARKERS})"
-    encoded = messages.withColumn("_pieces", token_ids(text, tokenizer)).selectExpr(
+    encoded = messages.withColumn("_pieces", tokenizer.ids(text)).selectExpr(
         "*",
         f"concat(array({first}L), {kept}, array({last}L), array_repeat({pad}L, {padding})) AS input_ids",
         f"concat(array_repeat(1, {used}), array_repeat(0, {padding})) AS attention_mask",
@@ -93,7 +69,7 @@ def approx_token_budget(
 
 def _token_lengths(messages: DataFrame, tokenizers: Mapping[str, WordPiece], text: str) -> DataFrame:
     """All tokenizers share one scan and one transfer of the texts to Python."""
-    lengths = [F.struct(F.lit(name), token_count(text, tokenizer)) for name, tokenizer in tokenizers.items()]
+    lengths = [F.struct(F.lit(name), tokenizer.length(text)) for name, tokenizer in tokenizers.items()]
     return messages.select(F.inline(F.array(*lengths).cast("array<struct<tokenizer string, length int>>")))
 
 

@@ -1,0 +1,71 @@
+"""Fine-tuning pretrained text encoders on the train split, across the cluster.
+
+An encoder here is a table with one vector per word piece, such as word2vec vectors or the embedding layer of a
+transformer. Attention layers are not trained; a transformer that was tuned elsewhere is scored as an ONNX export.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Any
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from intentloom.errors import GateError
+from intentloom.models.bundle import Bundle
+from intentloom.models.features import WordPieces
+from intentloom.models.learners import EncoderFineTuning
+from intentloom.models.sharing import require_model_size
+from intentloom.models.training import HISTORY_SCHEMA, Checkpoint
+from intentloom.models.wordpiece import WordPiece
+from intentloom.operators.labels import Labels
+from intentloom.operators.selection import MODEL
+from intentloom.operators.sizing import local_frame
+from intentloom.plans.train import TrainingData, train_with_early_stopping, verify_checkpoint
+from intentloom.workspace import run_together
+
+
+@dataclass(frozen=True)
+class PretrainedEncoder:
+    """A tokenizer, a table of ``token_id`` and ``vector`` for its tokens, and the rate at which to tune them."""
+
+    name: str
+    tokenizer: WordPiece
+    vectors: DataFrame
+    learning_rate: float = 1.0
+
+    def with_new_head(self, labels: Labels) -> Checkpoint:
+        """The model that fine-tuning starts from. A token without a vector starts at zero, as the head does."""
+        features = WordPieces(self.tokenizer)
+        known = self.vectors.where(F.col("token_id").between(0, features.width - 1) & F.isnotnull("vector"))
+        n_vectors, shortest, size = known.selectExpr("count(*)", "min(size(vector))", "max(size(vector))").first()
+        if not size or shortest != size:
+            raise GateError(f"The encoder {self.name} needs vectors, all of one length")
+        require_model_size(4 * size * (max(n_vectors, features.width) + len(labels)), f"The encoder {self.name}")
+
+        table = known.select("token_id", F.col("vector").cast("array<float>")).toArrow()
+        vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        state = np.zeros((features.width + len(labels), size), np.float32)
+        # At a mean length of 1, one learning rate suits vectors from any source.
+        state[table["token_id"].to_numpy()] = vectors / (np.linalg.norm(vectors, axis=1).mean() or 1.0)
+        learner = EncoderFineTuning(self.name, features=features, learning_rate=self.learning_rate)
+        return Checkpoint(learner, labels, state)
+
+
+def finetune_encoders(data: TrainingData, encoders: Sequence[PretrainedEncoder], folder: str) -> DataFrame:
+    """Tune each encoder with early stopping, and return one row per ``model_name`` and epoch run.
+
+    ``<folder>/<name>`` becomes a bundle whose live version is the encoder's best checkpoint, reloaded and verified.
+    """
+    spark = data.messages.sparkSession
+
+    def finetune(encoder: PretrainedEncoder) -> list[dict[str, Any]]:
+        checkpoints = Bundle(spark, f"{folder}/{encoder.name}")
+        fit = train_with_early_stopping(data, encoder.with_new_head(data.labels), checkpoints)
+        verify_checkpoint(data, fit, checkpoints.load_classifier())
+        return [{MODEL: encoder.name, **epoch} for epoch in fit.history]
+
+    histories = run_together(spark, *(partial(finetune, encoder) for encoder in encoders))
+    return local_frame(spark, (epoch for history in histories for epoch in history), f"{MODEL} string, {HISTORY_SCHEMA}")

@@ -1,12 +1,16 @@
 """Labelling stored messages with the live model, and measuring it against labelled ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from intentloom.errors import GateError
 from intentloom.models.bundle import Bundle
 from intentloom.models.scoring import Classifier, predict, with_label_ids
 from intentloom.names import LABEL, TEXT
 from intentloom.operators.evaluation import Confusion
 from intentloom.operators.findings import require_columns
+from intentloom.operators.sizing import local_frame
 
 
 def label_dataset(spark: SparkSession, bundle: str, source: str, output: str, text: str = TEXT) -> DataFrame:
@@ -18,6 +22,15 @@ def label_dataset(spark: SparkSession, bundle: str, source: str, output: str, te
     return spark.read.schema(labelled.schema).parquet(output)
 
 
+def label_texts(spark: SparkSession, bundle: str, texts: Sequence[str]) -> list[str]:
+    """The label of each of a few messages, for trying out a bundle. Fails if one is blank."""
+    messages = local_frame(spark, ({TEXT: text} for text in texts), f"{TEXT} string")
+    labelled = predict(messages, Bundle(spark, bundle).load_classifier()).collect()
+    if any(row.rejected for row in labelled):
+        raise GateError("A message must not be blank")
+    return [row.predicted for row in labelled]
+
+
 def score_by_label(messages: DataFrame, classifier: Classifier) -> DataFrame:
     """How the model does on clean labelled messages, per label. A falling F1 says that retraining is due."""
     predictions = with_label_ids(messages.where(classifier.labels.knows()), classifier)

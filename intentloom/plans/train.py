@@ -81,10 +81,9 @@ class Published:
     test_predictions: DataFrame
 
 
-def train_with_early_stopping(data: TrainingData, learner: Learner, checkpoints: Bundle) -> Fit[Checkpoint]:
+def train_with_early_stopping(data: TrainingData, start: Checkpoint, checkpoints: Bundle) -> Fit[Checkpoint]:
     """Train until an epoch brings no gain. Every improving epoch is saved, so the live one is the one to keep."""
-    epochs = Checkpoint.untrained(learner, data.labels).epochs(data.split(TRAIN))
-    return keep_best(epochs, data.split(VALIDATION), on_gain=checkpoints.publish)
+    return keep_best(start.epochs(data.split(TRAIN)), data.split(VALIDATION), on_gain=checkpoints.publish)
 
 
 def verify_checkpoint(data: TrainingData, fit: Fit, reloaded: Classifier) -> None:
@@ -112,7 +111,8 @@ def train_candidates(
     spark = data.messages.sparkSession
     home = StoragePath(spark, folder)
     bundles = [Bundle(spark, f"{folder}/{learner.name}") for learner in learners]
-    fits = [partial(_timed, train_with_early_stopping, data, *pair) for pair in zip(learners, bundles)]
+    starts = [Checkpoint.untrained(learner, data.labels) for learner in learners]
+    fits = [partial(_timed, train_with_early_stopping, data, *pair) for pair in zip(starts, bundles)]
     n_train, *fitted = run_together(spark, data.split(TRAIN).count, *fits)
 
     # Scoring is timed for one candidate at a time, with the cluster to itself.

@@ -15,7 +15,7 @@ from intentloom.operators.labels import Labels, encode_labels, label_vocabulary
 from intentloom.operators.selection import MODEL
 from intentloom.operators.sizing import collect_at_most
 from intentloom.queries.tables import N_INTENTS, stored_split, table
-from intentloom.sources.datasets import find_splits, read_messages, read_splits, write_messages, write_splits
+from intentloom.sources.datasets import read_messages, read_split_folder, write_messages, write_splits
 from intentloom.sources.storage import StoragePath
 from intentloom.workspace import new_folder
 
@@ -45,7 +45,7 @@ def load_and_validate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the splits over as three datasets, load them as one, and say whether each is fit for training."""
     folder = new_folder(spark, "splits")
     write_splits(_splits(spark, data_dir), folder)
-    return gates.split_fitness(read_splits(spark, find_splits(spark, folder)), N_INTENTS)
+    return gates.split_fitness(read_split_folder(spark, folder), N_INTENTS)
 
 
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from intentloom.queries.tables import SCHEMAS, deployed_bundle, new_lakehouse_ta
 from intentloom.sources.datasets import read_messages, stream_messages
 from intentloom.sources.topics import LABELED_TOPIC, UNLABELED_TOPIC, FolderBroker
 from intentloom.streaming import monitors, relays
-from intentloom.streaming.runs import StreamRun
+from intentloom.streaming.runs import StreamRun, await_all
 from intentloom.workspace import new_folder
 
 
@@ -61,6 +61,5 @@ def stream_dedup_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that have arrived under more than one label."""
     output = new_folder(spark, "conflicts")
-    for query in monitors.watch_conflicts(_labeled_records(spark, data_dir), output, _new_run(spark)):
-        query.awaitTermination()
+    await_all(monitors.watch_conflicts(_labeled_records(spark, data_dir), output, _new_run(spark)))
     return monitors.read_conflicts(spark, output)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from intentloom.models.bundle import Bundle
 from intentloom.models.learners import GradientDescent, NaiveBayes
 from intentloom.models.scoring import evaluate, predict
-from intentloom.models.training import HISTORY_SCHEMA, train_classifier
+from intentloom.models.training import HISTORY_SCHEMA, Checkpoint, train_classifier
 from intentloom.names import BATCH_ID, LABEL, ROW_ID, SPLIT, TEST, TEXT, TRAIN, VALIDATION
 from intentloom.operators.selection import MODEL
 from intentloom.operators.sizing import local_frame
@@ -14,7 +14,7 @@ from intentloom.plans import retrain, train
 from intentloom.plans.prepare import CONFLICT, prepare_messages
 from intentloom.plans.train import TrainingData
 from intentloom.queries.tables import intent_labels, stored_split, table, template_slots
-from intentloom.sources.datasets import find_splits, read_splits
+from intentloom.sources.datasets import read_split_folder
 from intentloom.sources.inbox import Inbox
 from intentloom.streaming import retraining
 from intentloom.streaming.runs import StreamRun
@@ -53,7 +53,7 @@ def train_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The epochs of a training run that stops once validation stops improving. The kept checkpoint is verified."""
     data, checkpoints = _training_data(spark, data_dir), Bundle(spark, new_folder(spark, "checkpoints"))
-    fit = train.train_with_early_stopping(data, GradientDescent(), checkpoints)
+    fit = train.train_with_early_stopping(data, Checkpoint.untrained(GradientDescent(), data.labels), checkpoints)
     train.verify_checkpoint(data, fit, checkpoints.load_classifier())
     return local_frame(spark, fit.history, HISTORY_SCHEMA)
 
@@ -88,7 +88,7 @@ def corpus_to_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw corpus to a published classifier in one run: each message's split and, in the test split, its label."""
     corpus = table(spark, data_dir, "corpus_rows")
     prepared = prepare_messages(corpus, new_folder(spark, "prepared"), template_slots(spark, data_dir))
-    splits = read_splits(spark, find_splits(spark, prepared.splits_folder), corpus.columns)
+    splits = read_split_folder(spark, prepared.splits_folder, corpus.columns)
     published = train.train_and_publish(TrainingData.of(splits), NaiveBayes(), Bundle(spark, new_folder(spark, "bundle")))
 
     texts = prepared.texts.where(F.col("status") != CONFLICT)

@@ -117,3 +117,8 @@ def read_splits(spark: SparkSession, paths: Mapping[str, str], columns: Sequence
         return messages.select(*columns, F.lit(split).alias(SPLIT))
 
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(read, *entry) for entry in paths.items())))
+
+
+def read_split_folder(spark: SparkSession, folder: str, columns: Sequence[str] = (TEXT, LABEL)) -> DataFrame:
+    """The three splits that :func:`find_splits` finds in ``folder``, as one table."""
+    return read_splits(spark, find_splits(spark, folder), columns)

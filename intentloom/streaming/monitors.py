@@ -71,3 +71,6 @@ def read_conflicts(spark: SparkSession, output: str) -> DataFrame:
     """The current conflicts of :func:`watch_conflicts`: ``n_intents`` and ``n_records`` per text."""
     updates = read_updates(spark, f"{output}/conflicts", f"{TEXT} string, n_intents long, n_records long")
     return updates.groupBy(TEXT).agg(F.max("n_intents").alias("n_intents"), F.max("n_records").alias("n_records"))
+
+
+MONITORS = {"counts": count_intents, "pairs": collect_new_pairs, "conflicts": watch_conflicts}

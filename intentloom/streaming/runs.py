@@ -1,6 +1,6 @@
 """How a stream is started, and the folder sink that the stateful streams share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
@@ -61,6 +61,17 @@ class StreamRun:
         return self.for_each_batch(aggregate, store, "update")
 
 
+def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until the queries of a job have ended. If one fails, stop the others and raise its error."""
+    running = [queries] if isinstance(queries, StreamingQuery) else list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def read_updates(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Everything that :meth:`StreamRun.log_updates` has added to ``folder``."""
     return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
