@@ -19,7 +19,7 @@ from intentloom.operators.profile import preview
 from intentloom.operators.templates import DEFAULT_SLOTS, Slot, slots_from_table
 from intentloom.plans import explore, finetune, ingest, predict, prepare, release, retrain, train
 from intentloom.session import build_session
-from intentloom.sources.csv import CsvFiles
+from intentloom.sources.csv import CsvSource
 from intentloom.sources.datasets import read_messages, read_split_folder, stream_messages
 from intentloom.sources.inbox import Inbox
 from intentloom.sources.lakehouse import LakehouseTable
@@ -70,7 +70,6 @@ _CORPUS = (
     _argument("output", "folder to write to"),
     _argument("--slots", "Parquet table of template slots, instead of the built-in ones"),
     _argument("--seed", "seed of every draw", type=int, default=SEED),
-    _argument("--single-line", "no field holds a line break, so large files may be split", action="store_true"),
 )
 _TABLE = (
     _argument("table", "[catalog.]namespace.table"),
@@ -101,10 +100,6 @@ def _run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, args.every)
 
 
-def _csv(spark: SparkSession, args: Namespace) -> CsvFiles:
-    return CsvFiles(spark, args.source, multi_line=not args.single_line)
-
-
 def _slots(spark: SparkSession, args: Namespace) -> Sequence[Slot]:
     return slots_from_table(spark.read.parquet(args.slots)) if args.slots else DEFAULT_SLOTS
 
@@ -112,7 +107,7 @@ def _slots(spark: SparkSession, args: Namespace) -> Sequence[Slot]:
 @_job("explore", *_CORPUS)
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Describe a CSV corpus: quality, gates, class balance and lengths."""
-    corpus = materialize(_csv(spark, args).messages())
+    corpus = materialize(CsvSource.of_files(spark, args.source).messages())
     for name, table in explore.explore_corpus(corpus, _slots(spark, args), args.seed).items():
         table.write.parquet(f"{args.output}/{name}")
         print(name)
@@ -122,7 +117,8 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
 @_job("prepare", *_CORPUS, _STRICT)
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn a CSV corpus into clean, distinct, filled and stratified splits."""
-    prepared = prepare.prepare_corpus(_csv(spark, args), args.output, _slots(spark, args), args.seed, args.strict)
+    source = CsvSource.of_files(spark, args.source)
+    prepared = prepare.prepare_corpus(source, args.output, _slots(spark, args), args.seed, args.strict)
     prepared.summary.show(truncate=False)
 
 

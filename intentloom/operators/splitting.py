@@ -100,14 +100,14 @@ def _class_sizes(messages: DataFrame, by: Sequence[str], label: str) -> SizedTab
 def _share_out(classes: SizedTable, sizes: Mapping[str, _HoldoutSize], by: Sequence[str], label: str) -> SizedTable:
     """Take each holdout in turn from what is left of the classes, by largest remainder with ties to the lower label."""
     left = f"n_{TRAIN}"
-    # The product of two row counts can overflow a long.
-    product = f"CAST({left} AS DECIMAL(19)) * _held"
+    # The product of two row counts can overflow a long, and an earlier holdout can leave no row at all.
+    product, rows = f"CAST({left} AS DECIMAL(19)) * _held", "greatest(_unassigned, 1)"
+    quota = F.expr("_whole + int(_place <= _held - _given)")
     table = classes.with_columns({left: F.col("n_total")})
     for name, size in sizes.items():
-        quota = F.expr("_whole + int(_place <= _held - _given)")
         table = (
             table.with_columns({"_held": size(F.col("_unassigned"), F.col("_labels")).cast("long")})
-            .with_columns({"_whole": F.expr(f"{product} DIV _unassigned"), "_rest": F.expr(f"{product} % _unassigned")})
+            .with_columns({"_whole": F.expr(f"{product} DIV {rows}"), "_rest": F.expr(f"{product} % {rows}")})
             .with_totals({"_given": F.sum("_whole")}, by)
             .with_rank("_place", [F.desc("_rest"), label], by)
             .with_columns({f"n_{name}": quota, left: F.col(left) - quota, "_unassigned": F.expr("_unassigned - _held")})

@@ -11,7 +11,7 @@ from intentloom.operators.splitting import split_quotas
 from intentloom.operators.templates import fill_templates, templated_rows
 from intentloom.plans.prepare import CONFLICT, SOURCE_TEXT, UNFILLED, checked_split, prepare_corpus
 from intentloom.queries.tables import table, table_path, template_slots
-from intentloom.sources.csv import LITERAL, NA_TOKENS, CsvDocuments
+from intentloom.sources.csv import LITERAL, NA_TOKENS, CsvSource
 from intentloom.workspace import materialize, new_folder
 
 PREVIEW_ROWS = 5
@@ -31,14 +31,14 @@ def _distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_messages(spark: SparkSession, data_dir: str, na_tokens: tuple[str, ...]) -> DataFrame:
-    files = CsvDocuments(table(spark, data_dir, "corpus_files"))
+    files = CsvSource.of_documents(table(spark, data_dir, "corpus_files"))
     report(files.headers().where("NOT accepted").select("file_name"), "Files without the required columns were skipped")
     return files.messages(na_tokens).select("file_id", TEXT, LABEL)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every delivered CSV file whether its header has the columns that loading needs."""
-    return CsvDocuments(table(spark, data_dir, "corpus_files")).headers()
+    return CsvSource.of_documents(table(spark, data_dir, "corpus_files")).headers()
 
 
 def read_corpus_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +155,6 @@ def stratified_three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_corpus_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the CSV corpus into three stored splits, and show where each usable source text went."""
-    files = CsvDocuments(table(spark, data_dir, "corpus_files"))
+    files = CsvSource.of_documents(table(spark, data_dir, "corpus_files"))
     prepared = prepare_corpus(files, new_folder(spark, "prepared"), template_slots(spark, data_dir))
     return prepared.texts.where(~F.col("status").isin(CONFLICT, UNFILLED)).select(SOURCE_TEXT, LABEL, TEXT, SPLIT)

@@ -1,0 +1,97 @@
+"""Reading one large CSV file with many tasks, although its quoted fields may hold line breaks.
+
+Spark's CSV reader gives such a file to a single task, because a task that starts in the middle cannot know whether it
+is inside a quoted field. Here every block works out both cases. A pass over one row per block then settles which case
+holds, and only the records that span several lines are shuffled to be put together.
+"""
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from intentloom.functions.csv_text import ends_in_quotes
+from intentloom.operators.sizing import SizedTable
+from intentloom.workspace import materialize
+
+_BLOCK = ["file_name", "block"]
+# The suffix of a column, and whether it assumes a start inside quotes.
+_CASES = {"outside": False, "inside": True}
+
+
+class SplitFiles:
+    """The records of the files behind ``lines``, a scan by Spark's text source that ends lines only at line feeds."""
+
+    def __init__(self, lines: DataFrame):
+        self._lines = materialize(_follow_both_cases(lines))
+        self._blocks = SizedTable.of(_settle_blocks(self._lines))
+
+    def records(self) -> DataFrame:
+        """Each file's non-empty records without their line ends, with a ``record_no`` from 0."""
+        return self._records(self._blocks)
+
+    def first_records(self) -> DataFrame:
+        """One row per file with its first record, or null if it has none."""
+        first = self._records(self._blocks.where(F.col("records_before") == 0)).where("record_no = 0")
+        return self._blocks.frame.select("file_name").distinct().join(first, "file_name", "left")
+
+    def _records(self, blocks: SizedTable) -> DataFrame:
+        lines = blocks.join_onto(self._lines, _BLOCK).selectExpr(
+            "file_name",
+            "records_before + IF(starts_inside, earlier_inside, earlier_outside) AS record_no",
+            "struct(block, line_no, value) AS line",
+            "IF(starts_inside, was_open_inside OR open_inside, was_open_outside OR open_outside) AS is_part",
+        )
+        whole = lines.where("NOT is_part").select("file_name", "record_no", F.col("line.value").alias("record"))
+        joined = F.array_join(F.sort_array(F.collect_list("line"))["value"], "\n")
+        put_together = lines.where("is_part").groupBy("file_name", "record_no").agg(joined.alias("record"))
+        records = whole.unionByName(put_together).where(~F.col("record").isin("", "\r"))
+        return records.withColumn("record", F.expr(r"IF(endswith(record, '\r'), left(record, len(record) - 1), record)"))
+
+
+def _follow_both_cases(lines: DataFrame) -> DataFrame:
+    """Per line and case: whether quotes are open before and after it, and how many records end earlier in its block."""
+    # One task reads a block, so within it the ids rise with the lines.
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        "value",
+        *(ends_in_quotes(F.col("value"), inside).alias(f"open_{case}") for case, inside in _CASES.items()),
+    )
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    followed = _chain(numbered, in_block)
+    for case, inside in _CASES.items():
+        ends_record = ~F.col(f"open_{case}") & ~F.col("value").isin("", "\r")
+        followed = followed.withColumns(
+            {
+                f"ends_{case}": ends_record,
+                f"was_open_{case}": F.lag(f"open_{case}", default=inside).over(in_block),
+                f"earlier_{case}": F.count_if(ends_record).over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
+            }
+        )
+    return followed
+
+
+def _settle_blocks(lines: DataFrame) -> DataFrame:
+    """Per block: whether it ``starts_inside`` quotes, and the number of ``records_before`` it in its file."""
+    blocks = lines.groupBy(*_BLOCK).agg(
+        *(F.max_by(f"open_{case}", "line_no").alias(f"open_{case}") for case in _CASES),
+        *(F.count_if(f"ends_{case}").alias(f"n_{case}") for case in _CASES),
+    )
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    settled = _chain(blocks, in_file).withColumn("starts_inside", F.lag("open_outside", default=False).over(in_file))
+    n_records = F.expr("IF(starts_inside, n_inside, n_outside)")
+    return settled.select(*_BLOCK, "starts_inside", (F.sum(n_records).over(in_file) - n_records).alias("records_before"))
+
+
+def _chain(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Turn ``open_<case>`` from the effect of each piece alone into that of all pieces up to it.
+
+    A piece keeps the state, flips it, or ends the same way in both cases. So the state is that of the last piece of
+    the third kind, or else the starting one, flipped once for each flip since.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flipped = F.count_if(F.expr("open_outside AND NOT open_inside")).over(so_far) % 2 == 1
+    settled = F.last(F.expr("IF(open_outside = open_inside, open_outside != flipped, NULL)"), True).over(so_far)
+    chained = {f"open_{case}": F.expr(f"coalesce(settled, {inside}) != flipped") for case, inside in _CASES.items()}
+    pieces = pieces.withColumn("flipped", flipped).withColumn("settled", settled)
+    return pieces.withColumns(chained).drop("flipped", "settled")

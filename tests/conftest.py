@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from intentloom.operators.sizing import SMALL_BYTES_SETTING
 from intentloom.session import build_session
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -32,6 +33,16 @@ def tiny_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(tmp_path_factory, tiny_data_dir) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), tiny_data_dir)
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(tmp_path_factory, tiny_data_dir) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("empty"), tiny_data_dir, empty=True)
+
+
 @pytest.fixture(params=["small tables", "large tables"])
 def either_route(request, spark) -> Iterator[None]:
     """Runs a test twice: as usual, and with every measured table treated as too large for one task."""

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,12 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from intentloom.names import MESSAGE_SCHEMA
+from intentloom.operators.labels import Labels
 from intentloom.operators.sizing import local_frame
 from intentloom.queries.tables import SCHEMAS, table_path
 from intentloom.sources.topics import RECORD_SCHEMA
 
 NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)
 
+# Made-up wordings of three intents.
+_WORDINGS = {"cancel": "please call it off", "refund": "I want my money back", "track": "where is the parcel"}
+SHOP_LABELS = Labels(tuple(_WORDINGS))
+
+
+def shop_messages(start: int, stop: int) -> list[tuple[str, str]]:
+    """Distinct, easily learnt messages whose labels take turns."""
+    labels = (SHOP_LABELS.names[number % 3] for number in range(start, stop))
+    return [(f"order {number}: {_WORDINGS[label]}", label) for number, label in enumerate(labels, start)]
+
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = MESSAGE_SCHEMA) -> DataFrame:
     names = StructType.fromDDL(schema).names
@@ -77,3 +89,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a stream's checkpoint as a crash would, after the last output was written but before it was recorded."""
+    for log in checkpoint.rglob("commits"):
+        last = max(log.glob("[0-9]*"), key=lambda entry: int(entry.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)

@@ -77,3 +77,13 @@ QUERIES = {
 @pytest.mark.parametrize("query", QUERIES)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, QUERIES[query])
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_its_sql_on_odd_rows(spark, odd_data_dir, query):
+    assert_matches_sql(query(spark, odd_data_dir), odd_data_dir, QUERIES[query])
+
+
+@pytest.mark.parametrize("query", [query for query in QUERIES if query is not batches.drop_invalid_messages])
+def test_query_matches_its_sql_without_rows(spark, empty_data_dir, query):
+    assert_matches_sql(query(spark, empty_data_dir), empty_data_dir, QUERIES[query])
