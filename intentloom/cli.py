@@ -11,7 +11,7 @@ from intentloom.errors import GateError, IntentloomError
 from intentloom.models.bundle import Bundle
 from intentloom.models.onnx_export import OnnxExport
 from intentloom.models.wordpiece import WordPiece
-from intentloom.names import SEED, VALIDATION
+from intentloom.names import SEED
 from intentloom.operators.batches import ACCEPTED
 from intentloom.operators.labels import Labels
 from intentloom.operators.parity import FP32, INT8
@@ -215,8 +215,9 @@ def _release(spark: SparkSession, args: Namespace) -> None:
     exports = {form: OnnxExport(file.read_bytes(), tokenizer, args.max_length) for form, file in files.items()}
     labels = Labels.from_json(StoragePath(spark, args.labels).read_json())
     data, bundle = train.TrainingData.of(read_split_folder(spark, args.data), labels), Bundle(spark, args.bundle)
-    release.release_export(data.split(VALIDATION), exports, labels, bundle, args.name).show(vertical=True)
-    train.evaluate_published(data, bundle, bundle.manifest())
+    manifest, comparison = release.release_export(data.validation, exports, labels, bundle, args.name)
+    comparison.show(vertical=True)
+    release.evaluate_published(data.test, bundle, manifest).test_report.show(_SHOWN_ROWS, truncate=False)
 
 
 @_job("predict", _BUNDLE, _MESSAGES, _OUTPUT)

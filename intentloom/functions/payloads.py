@@ -1,11 +1,13 @@
 """The JSON payloads of topic records."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_UNESCAPED_TEXT = r'(?>[^"\\' + "".join(rf"\x{control:02X}" for control in range(0x20)) + "]*)"
 
 
 def to_payload(members: Sequence[str]) -> Column:
@@ -16,11 +18,24 @@ def to_payload(members: Sequence[str]) -> Column:
 def parse_payload(value: Column, members: Sequence[str]) -> Column:
     """A struct of the named top-level members as text, or null unless ``value`` is one well-formed object.
 
-    ``from_json`` stops at the end of the first object and would accept anything after it. Parsing the value as the
-    only element of a list inside an envelope makes it read to the end, still in a single pass.
+    Setting up a JSON parser costs more than reading a short message. So a value that is laid out exactly as
+    :func:`to_payload` writes it, and holds no escape, is only cut at its quotes.
+    """
+    text = value.cast("string")
+    layout = ",".join(f'"{re.escape(member)}":"{_UNESCAPED_TEXT}"' for member in members)
+    between_quotes = [
+        F.substring_index(F.substring_index(text, '"', 4 * number), '"', -1).alias(member)
+        for number, member in enumerate(members, start=1)
+    ]
+    return F.when(text.rlike(rf"\A\{{{layout}\}}\z"), F.struct(*between_quotes)).otherwise(_parse_json(text, members))
+
+
+def _parse_json(text: Column, members: Sequence[str]) -> Column:
+    """``from_json`` stops at the end of the first object and would accept anything after it. Parsing the value as
+    the only element of a list inside an envelope makes it read to the end, still in a single pass.
     """
     fields = ", ".join(f"`{member}` string" for member in members)
-    envelope = F.concat(F.lit('{"body":['), value.cast("string"), F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, f"body array<struct<{fields}>>, closed boolean, broken string", _STRICT_JSON)
 
     def only_object(result: Column) -> Column:

@@ -17,7 +17,9 @@ _WHITESPACE_RANGES = (
     (0x3000, 0x3000),
 )
 WHITESPACE = "".join(chr(code) for first, last in _WHITESPACE_RANGES for code in range(first, last + 1))
-WORD_PATTERN = "[^" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in _WHITESPACE_RANGES) + "]+"
+
+# A run of other characters. Java tests single characters and one category far faster than a list of ranges.
+WORD_PATTERN = r"[^\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}]+"
 
 # A term is a run of letters, marks and digits, or a single punctuation mark or symbol.
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+|[\p{P}\p{S}]"
@@ -26,14 +28,30 @@ TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+|[\p{P}\p{S}]"
 SLOT_PATTERN = r"\{\{[^\n]*?\}\}"
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _starts_with_visible_ascii(text: Column) -> Column:
+    return text.between("!", "\x7f")
+
+
 def strip(value: Column | str) -> Column:
-    """``value`` without outer white space."""
-    return F.trim(value, F.lit(WHITESPACE))
+    """``value`` without outer white space.
+
+    ``trim`` with a set of characters walks the whole text, so a look at its first and last byte comes first.
+    """
+    text = _column(value)
+    ends_with_visible_ascii = F.substring(text.cast("binary"), -1, 1).between(b"!", b"\x7f")
+    return F.when(_starts_with_visible_ascii(text) & ends_with_visible_ascii, text).otherwise(
+        F.trim(text, F.lit(WHITESPACE))
+    )
 
 
 def has_text(value: Column | str) -> Column:
     """Whether ``value`` holds anything but white space; false for null."""
-    return F.isnotnull(value) & (F.ltrim(value, F.lit(WHITESPACE)) != "")
+    text = _column(value)
+    return text.isNotNull() & (_starts_with_visible_ascii(text) | (F.ltrim(text, F.lit(WHITESPACE)) != ""))
 
 
 def value_state(value: Column | str) -> Column:
@@ -42,8 +60,14 @@ def value_state(value: Column | str) -> Column:
 
 
 def word_count(value: Column | str) -> Column:
-    """The number of runs of characters that are not white space."""
-    return F.regexp_count(value, F.lit(WORD_PATTERN))
+    """The number of runs of characters that are not white space.
+
+    Most messages are printable ASCII with single spaces between their words, and there the spaces are counted.
+    """
+    space = F.lit(" ")
+    irregular = F.concat(space, value, space).contains("  ") | F.regexp_like(value, F.lit("[^ -~]"))
+    n_spaces = F.octet_length(value) - F.octet_length(F.replace(value, space))
+    return F.when(irregular, F.regexp_count(value, F.lit(WORD_PATTERN))).otherwise(n_spaces + 1)
 
 
 def term_hashes(value: Column | str) -> Column:

@@ -30,7 +30,7 @@ from intentloom.models.sharing import require_model_size
 from intentloom.models.training import Checkpoint
 from intentloom.models.wordpiece import WordPiece
 from intentloom.operators.labels import Labels
-from intentloom.operators.parity import FP32, INT8
+from intentloom.operators.parity import FP32
 from intentloom.sources.storage import StoragePath
 
 Manifest = dict[str, Any]
@@ -62,11 +62,10 @@ class Bundle:
         self, model: Checkpoint, metrics: Mapping[str, Any], precision: str = FP32, **details: Any
     ) -> Manifest:
         """Make ``model`` live at ``precision``. Its checkpoint is stored too, so that training can continue from it."""
-        deployed = model.classifier.quantized() if precision == INT8 else model.classifier
-        files = {
-            "model_path": ("weights.parquet", matrix_to_parquet(deployed.weights)),
-            "checkpoint_path": ("checkpoint.parquet", matrix_to_parquet(model.state)),
-        }
+        deployed = model.at_precision(precision)
+        files = dict.fromkeys(("model_path", "checkpoint_path"), ("weights.parquet", _to_parquet(deployed.weights)))
+        if deployed.weights is not model.state:
+            files["checkpoint_path"] = ("checkpoint.parquet", _to_parquet(model.state))
         description = {
             "model_name": model.learner.name,
             "model_format": _LINEAR,
@@ -103,7 +102,7 @@ class Bundle:
         labels = self._labels(manifest)
         model = self._read_model_file(manifest["model_path"])
         if manifest.get("model_format", _ONNX) == _LINEAR:
-            return LinearClassifier(self._features(manifest), labels, matrix_from_parquet(model))
+            return LinearClassifier(self._features(manifest), labels, _from_parquet(model))
         tokenizer = WordPiece.read(self.folder / manifest["tokenizer_path"])
         return OnnxClassifier(OnnxExport(model, tokenizer, int(manifest["max_length"])), labels)
 
@@ -112,7 +111,7 @@ class Bundle:
         manifest = self.manifest(version)
         if "checkpoint_path" not in manifest:
             raise ConfigurationError(f"The model in {self.folder} is an export, which can be scored but not trained")
-        state = matrix_from_parquet(self._read_model_file(manifest["checkpoint_path"]))
+        state = _from_parquet(self._read_model_file(manifest["checkpoint_path"]))
         learner = learner_from_settings(manifest["learner"], self._features(manifest))
         return Checkpoint(learner, self._labels(manifest), state)
 
@@ -133,10 +132,10 @@ class Bundle:
         # A model that continues a version claims the next number, so it cannot bury one that was published meanwhile.
         version = description.get("continues", max(self.versions(), default=-1)) + 1
         home = f"versions/{version:08d}-{uuid.uuid4().hex[:8]}"
-        manifest = {"version": version, **description}
-        for entry, (name, content) in files.items():
-            manifest[entry] = f"{home}/{name}"
-            (self.folder / manifest[entry]).write_bytes(content)
+        paths = {entry: f"{home}/{name}" for entry, (name, _) in files.items()}
+        manifest = {"version": version, **description, **paths}
+        for name, content in dict(files.values()).items():
+            (self.folder / home / name).write_bytes(content)
         for name, content in (("labels", labels.to_json()), ("metrics", metrics)):
             manifest[f"{name}_path"] = f"{home}/{name}.json"
             (self.folder / manifest[f"{name}_path"]).write_json(content)
@@ -160,7 +159,7 @@ class Bundle:
         return path.read_bytes()
 
 
-def matrix_to_parquet(matrix: np.ndarray) -> bytes:
+def _to_parquet(matrix: np.ndarray) -> bytes:
     """A Parquet file with the ``row`` number and ``values`` of each row that is not all zero."""
     rows = np.flatnonzero(matrix.any(axis=1))
     values = pa.FixedSizeListArray.from_arrays(matrix[rows].ravel(), matrix.shape[1])
@@ -170,7 +169,7 @@ def matrix_to_parquet(matrix: np.ndarray) -> bytes:
     return buffer.getvalue().to_pybytes()
 
 
-def matrix_from_parquet(content: bytes) -> np.ndarray:
+def _from_parquet(content: bytes) -> np.ndarray:
     table = pq.read_table(pa.BufferReader(content))
     stored = table["values"].combine_chunks()
     values = stored.flatten().to_numpy().reshape(-1, stored.type.list_size)

@@ -105,14 +105,14 @@ class GradientDescent:
         for step in minibatches(examples, self.batch_size, np.random.default_rng([self.seed, epochs_done])):
             losses, touched, gradient = self._gradient(state, step)
             total += float(losses @ step.copies)
-            squares[touched] += np.square(gradient).sum(axis=1)
+            squares[touched] += np.einsum("ij,ij->i", gradient, gradient)
             state[touched] -= gradient * (rate / np.sqrt(squares[touched]))[:, None]
         return total
 
     def _gradient(self, state: np.ndarray, step: Minibatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each example's loss, the rows of the state that the step touches, and their gradient."""
-        losses, slopes = _LOSSES[self.loss](step.sum_rows(state), step.label_ids)
-        return losses, *step.spread(slopes * step.emphasis)
+        losses, slopes = _LOSSES[self.loss](step.counts @ state.take(step.touched, axis=0), step.label_ids)
+        return losses, step.touched, step.counts.T @ (slopes * step.emphasis)
 
 
 @dataclass(frozen=True)
@@ -136,13 +136,12 @@ class EncoderFineTuning(GradientDescent):
 
     def _gradient(self, state: np.ndarray, step: Minibatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         head = state[self._n_tokens :]
-        pooling = 1 / np.sqrt(step.lengths, dtype=np.float32)[:, None]
-        encoded = step.sum_rows(state) * pooling
+        pooling = step.counts / np.sqrt(step.lengths, dtype=np.float32)[:, None]
+        encoded = pooling @ state.take(step.touched, axis=0)
         losses, slopes = _LOSSES[self.loss](encoded @ head.T, step.label_ids)
         slopes *= step.emphasis
-        tokens, token_gradient = step.spread(slopes @ head * pooling)
-        touched = np.append(tokens, np.arange(self._n_tokens, len(state)))
-        return losses, touched, np.vstack([token_gradient, slopes.T @ encoded])
+        touched = np.append(step.touched, np.arange(self._n_tokens, len(state)))
+        return losses, touched, np.vstack([pooling.T @ (slopes @ head), slopes.T @ encoded])
 
 
 Learner = NaiveBayes | GradientDescent

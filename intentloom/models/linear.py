@@ -1,5 +1,6 @@
 """Linear classifiers: the form in which every model that Spark trains is deployed."""
 
+import time
 from functools import cached_property
 from typing import Self
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from intentloom.models.features import Features
 from intentloom.models.sharing import share
+from intentloom.names import PREDICTED_ID
 from intentloom.operators.labels import Labels
 
 _INT8_MAX = 127
@@ -44,11 +46,34 @@ class LinearClassifier:
 
         @F.arrow_udf("long")
         def linear_label_id(inputs: pa.Array) -> pa.Array:
-            scores = sum_rows(shared.value, features.of(inputs))
-            return pa.array(scores.argmax(axis=1), mask=inputs.is_null().to_numpy(zero_copy_only=False))
+            return _best_labels(shared.value, features, inputs)
 
         return linear_label_id(features.column(text))
 
+    def timed_label_id(self, text: Column | str) -> Column:
+        """A struct of ``predicted_id`` and ``latency_ms``, the message's share of the time that its batch took.
+
+        The time is taken inside the task, so it compares models and not how busy the cluster happened to be.
+        """
+        shared, features = self.shared_weights, self.features
+
+        @F.arrow_udf(f"{PREDICTED_ID} long, latency_ms double")
+        def timed_linear_label_id(inputs: pa.Array) -> pa.Array:
+            weights = shared.value
+            started = time.perf_counter()
+            label_ids = _best_labels(weights, features, inputs)
+            latency_ms = 1000 * (time.perf_counter() - started) / max(len(inputs), 1)
+            return pa.StructArray.from_arrays(
+                [label_ids, pa.repeat(latency_ms, len(inputs))], [PREDICTED_ID, "latency_ms"]
+            )
+
+        return timed_linear_label_id(features.column(text))
+
+
+def _best_labels(weights: np.ndarray, features: Features, inputs: pa.ListArray) -> pa.Array:
+    scores = sum_rows(weights, features.of(inputs))
+    return pa.array(scores.argmax(axis=1), mask=inputs.is_null().to_numpy(zero_copy_only=False))
+
 
 def sum_rows(table: np.ndarray, row_numbers: pa.ListArray) -> np.ndarray:
     """For each list, the sum of the rows of ``table`` that it names, without ever holding all those rows at once."""
@@ -59,5 +84,5 @@ def sum_rows(table: np.ndarray, row_numbers: pa.ListArray) -> np.ndarray:
     still_going = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     sums = np.zeros((len(lengths), table.shape[1]), np.float32)
     for position, count in enumerate(still_going):
-        sums[:count] += table[numbers[starts[:count] + position]]
+        sums[:count] += table.take(numbers[starts[:count] + position], axis=0)
     return sums[np.argsort(longest_first)]

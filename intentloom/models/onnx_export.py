@@ -64,10 +64,11 @@ class OnnxExport:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The logits of one Arrow batch, inside a task.
 
-        Messages of equal token count run together. Nothing is padded, so no work is spent on padding and a message's
-        scores cannot depend on the lengths of its neighbours.
+        Copies of a text are scored once, and texts of equal token count run together. Nothing is padded, so no work
+        is spent on padding and a message's scores cannot depend on the lengths of its neighbours.
         """
-        pieces = self.tokenizer.pieces(texts)
+        distinct = texts.dictionary_encode(null_encoding="encode")
+        pieces = self.tokenizer.pieces(distinct.dictionary)
         ids, offsets = pieces.values.to_numpy(), pieces.offsets.to_numpy()
         counts = np.minimum(np.diff(offsets), self.max_length - N_MARKERS)
         markers = (self.tokenizer.vocabulary[CLS], self.tokenizer.vocabulary[SEP])
@@ -77,7 +78,7 @@ class OnnxExport:
             framed = np.pad(ids[starts + np.arange(count)], ((0, 0), (1, 1)), constant_values=markers)
             scored += [self._run(framed[at : at + BATCH_SIZE]) for at in range(0, len(framed), BATCH_SIZE)]
         by_count = np.concatenate(scored) if scored else np.zeros((0, 1), np.float32)
-        return by_count[np.argsort(np.argsort(counts, kind="stable"))]
+        return by_count[np.argsort(np.argsort(counts, kind="stable"))[distinct.indices.to_numpy()]]
 
     def _run(self, input_ids: np.ndarray) -> np.ndarray:
         offered = {

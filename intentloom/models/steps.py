@@ -9,11 +9,14 @@ from intentloom.names import LABEL_ID
 
 
 class Minibatch:
-    """A few examples, each a non-empty list of row numbers of a weight matrix."""
+    """A few examples as a small dense matrix: how often each uses each of the ``touched`` rows of the weights."""
 
     def __init__(self, examples: pa.RecordBatch):
-        self.rows = examples["inputs"].flatten().to_numpy()
-        self.lengths = examples["inputs"].value_lengths().to_numpy()
+        inputs = examples["inputs"]
+        self.touched, position = np.unique(inputs.flatten().to_numpy(), return_inverse=True)
+        self.lengths = np.diff(inputs.offsets.to_numpy())
+        self.counts = np.zeros((len(examples), len(self.touched)), np.float32)
+        np.add.at(self.counts, (np.repeat(np.arange(len(examples)), self.lengths), position), np.float32(1))
         self.label_ids = examples[LABEL_ID].to_numpy()
         self.copies = examples["copies"].to_numpy()
 
@@ -22,17 +25,6 @@ class Minibatch:
         """How much each example counts in a step. A text with a million copies must not drown out all the others."""
         return (1 + np.log(self.copies, dtype=np.float32))[:, None]
 
-    def sum_rows(self, weights: np.ndarray) -> np.ndarray:
-        """For each example, the sum of its rows of ``weights``."""
-        return np.add.reduceat(weights[self.rows], np.cumsum(self.lengths) - self.lengths)
-
-    def spread(self, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of :meth:`sum_rows`: the distinct rows used, and for each the sum of its examples' slopes."""
-        touched, position = np.unique(self.rows, return_inverse=True)
-        example = np.repeat(np.arange(len(slopes)), self.lengths)
-        cells = (position[:, None] * slopes.shape[1] + np.arange(slopes.shape[1])).ravel()
-        return touched, np.bincount(cells, slopes[example].ravel()).reshape(len(touched), -1).astype(np.float32)
-
 
 def minibatches(batches: Iterator[pa.RecordBatch], size: int, rng: np.random.Generator) -> Iterator[Minibatch]:
     """Cut a shard into steps of ``size`` examples, in a new order within each Arrow batch."""

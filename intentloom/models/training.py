@@ -16,6 +16,7 @@ from intentloom.models.scoring import evaluate
 from intentloom.models.sharing import require_model_size
 from intentloom.names import LABEL_ID, TEXT
 from intentloom.operators.labels import Labels
+from intentloom.operators.parity import INT8
 from intentloom.operators.selection import MIN_GAIN
 
 HISTORY_SCHEMA = "epoch int, train_loss double, accuracy double, macro_f1 double, improved boolean, kept boolean"
@@ -43,6 +44,10 @@ class Checkpoint:
     def classifier(self) -> LinearClassifier:
         return LinearClassifier(self.learner.features, self.labels, self.learner.weights(self.state))
 
+    def at_precision(self, precision: str) -> LinearClassifier:
+        """The classifier as it is deployed in ``fp32`` or ``int8``."""
+        return self.classifier.quantized() if precision == INT8 else self.classifier
+
     def epochs(self, train: DataFrame) -> Iterator[tuple[Self, float | None]]:
         """The model and training loss after each further epoch on clean messages. Unknown labels are ignored."""
         examples = train.where(self.labels.knows()).select(TEXT, self.labels.id_of().alias(LABEL_ID))

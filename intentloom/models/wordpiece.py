@@ -112,7 +112,7 @@ class WordPiece:
         No token spans a space, and messages share most of their words. So the batch is cut at spaces, only its
         distinct chunks are tokenized, and their ids are gathered back into texts.
         """
-        chunks = pc.split_pattern(texts.fill_null(""), " ")
+        chunks = pc.split_pattern(pc.ascii_lower(texts.fill_null("")), " ")
         distinct = chunks.flatten().dictionary_encode()
         words = distinct.dictionary.to_pylist()
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

@@ -1,4 +1,4 @@
-"""Quality gates. Each returns what breaks it; :func:`~intentloom.operators.findings.enforce` turns that into an error."""
+"""Quality gates. Each returns what breaks it, which :mod:`~intentloom.operators.findings` can report or raise."""
 
 from collections.abc import Sequence
 
@@ -93,7 +93,8 @@ def _gate_rows(table: DataFrame, **violations: Column) -> DataFrame:
 
 def check_split_totals(source: DataFrame, splits: DataFrame) -> DataFrame:
     """One row of ``n_source`` and ``n_split`` if the splits do not add up to their source, else none."""
-    marks = source.select(F.lit(True).alias("in_source")).union(splits.where(F.col(SPLIT).isin(*SPLITS)).select(F.lit(False)))
+    assigned = splits.where(F.col(SPLIT).isin(*SPLITS))
+    marks = source.selectExpr("true AS in_source").union(assigned.selectExpr("false"))
     totals = marks.selectExpr("count_if(in_source) AS n_source", "count_if(NOT in_source) AS n_split")
     return totals.where("n_source != n_split")
 
@@ -104,22 +105,37 @@ def split_leakage(splits: DataFrame, text: str = TEXT) -> DataFrame:
     return _rows_per_split(splits, text).where(f"{n_splits} > 1")
 
 
-def label_coverage(splits: DataFrame, label: str = LABEL) -> DataFrame:
-    """For every split and every label seen in any split, ``n_rows`` and ``is_missing``."""
-    cells = ", ".join(f"'{name}', n_{name}" for name in SPLITS)
-    counts = _rows_per_split(splits, label).selectExpr(f"`{label}`", f"stack({len(SPLITS)}, {cells}) AS ({SPLIT}, n_rows)")
-    return counts.select(SPLIT, label, "n_rows", (F.col("n_rows") == 0).alias("is_missing"))
+def count_split_labels(splits: DataFrame, text: str = TEXT, label: str = LABEL) -> DataFrame:
+    """``n_train``, ``n_validation`` and ``n_test`` per stripped label; incomplete rows count under a null label.
 
+    The checks below start from these counts, so that one pass over the messages can serve them all.
+    """
+    return _rows_per_split(blank_out_invalid(splits, (text, label)), label)
 
-def split_fitness(
-    splits: DataFrame, expected_labels: int | None = None, text: str = TEXT, label: str = LABEL
-) -> DataFrame:
-    """One row per split, even an empty one, saying whether it is fit for training.
+
+def label_coverage(counts: DataFrame, label: str = LABEL) -> DataFrame:
+    """For every split and every label of :func:`count_split_labels`, ``n_rows`` and ``is_missing``."""
+    sizes = [F.col(f"n_{name}").alias(name) for name in SPLITS]
+    cells = counts.where(F.isnotnull(label)).unpivot(label, sizes, SPLIT, "n_rows")
+    return cells.select(SPLIT, label, "n_rows", (F.col("n_rows") == 0).alias("is_missing"))
+
+
+def untrained_labels(counts: DataFrame, label: str = LABEL) -> DataFrame:
+    """The rows of :func:`count_split_labels` whose label the train split lacks."""
+    return counts.where(F.isnotnull(label) & (F.col(f"n_{TRAIN}") == 0))
+
+
+def trained_labels(counts: DataFrame, label: str = LABEL) -> DataFrame:
+    """The rows of :func:`count_split_labels` whose label the train split has."""
+    return counts.where(F.isnotnull(label) & (F.col(f"n_{TRAIN}") > 0))
+
+
+def split_fitness(counts: DataFrame, expected_labels: int | None = None, label: str = LABEL) -> DataFrame:
+    """From :func:`count_split_labels`, one row per split, even an empty one, saying whether it is fit for training.
 
     A split has ``passed`` if no row is incomplete, its labels are those of the train split (``same_labels``) and,
     where ``expected_labels`` is given, there are that many.
     """
-    per_label = _rows_per_split(blank_out_invalid(splits, (text, label)), label).withColumn("valid", F.isnotnull(label))
     summaries = ", ".join(
         f"""struct(
             '{name}' AS {SPLIT},
@@ -133,7 +149,8 @@ def split_fitness(
     passed = (F.col("n_incomplete") == 0) & F.col("same_labels")
     if expected_labels is not None:
         passed &= F.col("n_intents") == expected_labels
-    return per_label.selectExpr(f"array({summaries}) AS splits").select(F.inline("splits")).withColumn("passed", passed)
+    summary = counts.withColumn("valid", F.isnotnull(label)).selectExpr(f"array({summaries}) AS splits")
+    return summary.select(F.inline("splits")).withColumn("passed", passed)
 
 
 def _rows_per_split(splits: DataFrame, key: str) -> DataFrame:

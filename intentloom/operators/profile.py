@@ -14,6 +14,8 @@ from intentloom.workspace import checkpoint
 
 LENGTH_PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+_FLAGS = {"with_slot": has_slot, "with_digit": has_digit, "with_non_ascii": has_non_ascii}
+
 
 def quality_profile(corpus: DataFrame, columns: Sequence[str] = (TEXT, LABEL)) -> DataFrame:
     """Per column: ``n_rows``, ``n_missing``, ``n_blank`` (nulls included) and ``n_distinct`` (before stripping)."""
@@ -109,20 +111,31 @@ def class_balance(messages: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def length_summary(messages: DataFrame, text: str = TEXT) -> DataFrame:
-    """One row of exact statistics of the word counts, with linearly interpolated percentiles.
+    """One row of exact statistics of the word counts, with linearly interpolated percentiles."""
+    return message_profile(messages, text).drop(*_FLAGS)
+
+
+def text_flags(messages: DataFrame, text: str = TEXT) -> DataFrame:
+    """One row counting all messages and those with a template slot, a digit or a non-ASCII character."""
+    return message_profile(messages, text).select("n_messages", *_FLAGS)
+
+
+def message_profile(messages: DataFrame, text: str = TEXT) -> DataFrame:
+    """:func:`length_summary` and :func:`text_flags` in one pass. Catalyst computes only the columns that are used.
 
     Spark's ``percentile`` keeps one counter per distinct length, so its state does not grow with the rows.
     """
-    summary = messages.select(word_count(text).alias("words")).agg(
-        F.count("words").alias("n_messages"),
+    summary = messages.select(text, word_count(text).alias("words")).agg(
+        F.count(text).alias("n_messages"),
         F.avg("words").alias("mean_words"),
         F.stddev_samp("words").alias("std_words"),
         F.min("words").alias("min_words"),
         F.percentile("words", list(LENGTH_PERCENTILES.values())).alias("percentiles"),
         F.max("words").alias("max_words"),
+        *(F.count_if(holds(text)).alias(name) for name, holds in _FLAGS.items()),
     )
     percentiles = _named_percentiles(LENGTH_PERCENTILES)
-    return summary.select("n_messages", "mean_words", "std_words", "min_words", *percentiles, "max_words")
+    return summary.select("n_messages", "mean_words", "std_words", "min_words", *percentiles, "max_words", *_FLAGS)
 
 
 def approx_length_percentiles(
@@ -164,16 +177,6 @@ def length_histogram(messages: DataFrame, bins: int = 16, text: str = TEXT) -> D
     )
 
 
-def text_flags(messages: DataFrame, text: str = TEXT) -> DataFrame:
-    """One row counting all messages and those with a template slot, a digit or a non-ASCII character."""
-    return messages.agg(
-        F.count("*").alias("n_messages"),
-        F.count_if(has_slot(text)).alias("with_slot"),
-        F.count_if(has_digit(text)).alias("with_digit"),
-        F.count_if(has_non_ascii(text)).alias("with_non_ascii"),
-    )
-
-
 def split_summary(splits: DataFrame, label: str = LABEL) -> DataFrame:
     """``n_rows`` and distinct labels (``n_intents``) per split."""
     return splits.groupBy(SPLIT).agg(F.count("*").alias("n_rows"), F.count_distinct(label).alias("n_intents"))

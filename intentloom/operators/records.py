@@ -35,8 +35,9 @@ def readable_records(records: DataFrame) -> DataFrame:
 
 def with_payload(records: DataFrame, members: Sequence[str] = (TEXT, LABEL)) -> DataFrame:
     """Add the named members of each record's JSON value. A broken value gives nulls; no record is lost."""
+    parsed = records.withColumn("_payload", parse_payload(F.col("record_value"), members))
     # Filters cannot move below a generator, so a value is parsed once however often its members are used.
-    return records.select("*", F.inline_outer(F.array(parse_payload(F.col("record_value"), members))))
+    return parsed.select(*records.columns, F.inline_outer(F.array("_payload")))
 
 
 def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -35,7 +35,9 @@ class SizedTable:
         stored = checkpoint(frame)
         row_bytes = f"{_BYTES_PER_FIELD * len(frame.columns)}L + octet_length(string(struct(*)))"
         size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-        return cls(stored, size <= int(frame.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES))))
+        small = size <= int(frame.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+        # In one partition, the windows and aggregates that follow need no shuffle.
+        return cls(stored.coalesce(1) if small else stored, small)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
         return replace(self, frame=self.frame.withColumns(dict(columns)))

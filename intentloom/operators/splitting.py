@@ -1,6 +1,6 @@
 """Stratified splits of exact size that never sort a whole label.
 
-Each holdout is shared among the labels by largest remainder. Every message gets a uniform draw from its text, and
+Each holdout is shared among the labels by largest remainder. Every message gets a uniform draw from its key, and
 a label's quotas are filled in the order of the draws. Because the draws are uniform, the place where a quota ends
 is known in advance to within a few times the square root of the label's size. Only the messages in that narrow zone
 are shuffled and ranked; all others are assigned where they are read.
@@ -47,21 +47,27 @@ def split_quotas(
     return _share_out(_class_sizes(messages, (), label), sizes, (), label)
 
 
+def assign_splits(
+    messages: DataFrame, quotas: SizedTable, seed: int = SEED, key: str = TEXT, label: str = LABEL
+) -> DataFrame:
+    """Add ``split_name`` to clean messages with distinct values of ``key``, in the numbers of their ``quotas``.
+
+    ``messages`` is read several times, so it should be a stored table.
+    """
+    assigned = _fill_quotas(messages, quotas, [TEST, VALIDATION], [label], key, seed)
+    return assigned.select(*messages.columns, F.col("_side").alias(SPLIT))
+
+
 def stratified_split(
     messages: DataFrame,
     test: float = TEST_FRACTION,
     validation: float = VALIDATION_FRACTION_OF_REST,
     seed: int = SEED,
-    text: str = TEXT,
+    key: str = TEXT,
     label: str = LABEL,
 ) -> DataFrame:
-    """Add ``split_name`` to clean, distinct messages, in the numbers of :func:`split_quotas`.
-
-    ``messages`` is read several times, so it should be a stored table.
-    """
-    quotas = split_quotas(messages, test, validation, label)
-    assigned = _fill_quotas(messages, quotas, [TEST, VALIDATION], [label], text, seed)
-    return assigned.select(*messages.columns, F.col("_side").alias(SPLIT))
+    """:func:`split_quotas` and :func:`assign_splits` in one step."""
+    return assign_splits(messages, split_quotas(messages, test, validation, label), seed, key, label)
 
 
 def stratified_holdout(
@@ -117,22 +123,24 @@ def _share_out(classes: SizedTable, sizes: Mapping[str, _HoldoutSize], by: Seque
 
 
 def _fill_quotas(
-    rows: DataFrame, quotas: SizedTable, holdouts: Sequence[str], stratum: Sequence[str], text: str, seed: int
+    rows: DataFrame, quotas: SizedTable, holdouts: Sequence[str], stratum: Sequence[str], key: str, seed: int
 ) -> DataFrame:
     """Add ``_side``: in the order of the draws, a stratum's rows fill its holdouts one after another, then train."""
     cuts = {name: " + ".join(f"n_{held}" for held in holdouts[: at + 1]) for at, name in enumerate(holdouts)}
     edges = [f"({cut} {sign} {_ZONE_MARGIN} * sqrt(n_total)) / n_total" for cut in cuts.values() for sign in "-+"]
-    drawn = rows.withColumn("_draw", draws.uniform(seed, *stratum, text))
+    drawn = rows.withColumn("_draw", draws.uniform(seed, *stratum, key))
 
     # The edges cut each stratum into zones. Counting the draws below every edge tells which ranks a zone holds.
     below = [F.expr(f"count_if(_draw < {edge}) AS _below_{at}") for at, edge in enumerate(edges)]
     zones = SizedTable.of(quotas.join_onto(drawn, stratum).groupBy(*quotas.frame.columns).agg(*below))
     before = ", ".join(f"IF(_draw >= {edge}, _below_{at}, 0)" for at, edge in enumerate(edges))
     through = ", ".join(f"IF(_draw < {edge}, _below_{at}, n_total)" for at, edge in enumerate(edges))
-    zoned = zones.join_onto(drawn, stratum).selectExpr("*", f"greatest({before}) AS _before", f"least({through}) AS _last")
+    zoned = zones.join_onto(drawn, stratum).selectExpr(
+        "*", f"greatest({before}) AS _before", f"least({through}) AS _last"
+    )
 
     divided = F.expr(" OR ".join(f"(_before < {cut} AND {cut} < _last)" for cut in cuts.values()))
-    in_zone = F.row_number().over(Window.partitionBy(*stratum, "_before").orderBy("_draw", text))
+    in_zone = F.row_number().over(Window.partitionBy(*stratum, "_before").orderBy("_draw", key))
     ranked = zoned.where(divided).withColumn("_rank", F.col("_before") + in_zone)
     undivided = zoned.where(~divided).withColumn("_rank", F.col("_last"))
     sides = " ".join(f"WHEN _rank <= {cut} THEN '{name}'" for name, cut in cuts.items())

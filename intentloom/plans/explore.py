@@ -3,25 +3,23 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from intentloom.names import LABEL, SEED, TEXT
+from intentloom.names import SEED
 from intentloom.operators import profile
 from intentloom.operators.gates import corpus_gates
 from intentloom.operators.templates import DEFAULT_SLOTS, Slot
-from intentloom.plans.prepare import KEPT, screen_texts
+from intentloom.plans.prepare import kept_messages
 from intentloom.workspace import materialize
 
 
 def explore_corpus(corpus: DataFrame, slots: Sequence[Slot] = DEFAULT_SLOTS, seed: int = SEED) -> dict[str, DataFrame]:
     """Reports by name: on the corpus as it is, and on the messages that preparation would keep of it."""
-    kept = materialize(screen_texts(corpus, slots, seed).where(F.col("status") == KEPT).select(TEXT, LABEL))
+    kept = materialize(kept_messages(corpus, slots, seed))
     return {
         "quality": profile.quality_profile(corpus),
         "gates": corpus_gates(corpus, slots),
         "stages": profile.preparation_report(corpus, slots, seed),
         "classes": profile.class_balance(kept).orderBy("size_rank"),
-        "lengths": profile.length_summary(kept),
+        "messages": profile.message_profile(kept),
         "length_histogram": profile.length_histogram(kept).orderBy("bin_no"),
-        "flags": profile.text_flags(kept),
     }

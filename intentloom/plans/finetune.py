@@ -7,6 +7,7 @@ transformer. Attention layers are not trained; a transformer that was tuned else
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -59,7 +60,7 @@ def finetune_encoders(data: TrainingData, encoders: Sequence[PretrainedEncoder],
 
     ``<folder>/<name>`` becomes a bundle whose live version is the encoder's best checkpoint, reloaded and verified.
     """
-    spark = data.messages.sparkSession
+    spark, data = data.spark, data.with_stored_validation()
 
     def finetune(encoder: PretrainedEncoder) -> list[dict[str, Any]]:
         checkpoints = Bundle(spark, f"{folder}/{encoder.name}")
@@ -68,4 +69,4 @@ def finetune_encoders(data: TrainingData, encoders: Sequence[PretrainedEncoder],
         return [{MODEL: encoder.name, **epoch} for epoch in fit.history]
 
     histories = run_together(spark, *(partial(finetune, encoder) for encoder in encoders))
-    return local_frame(spark, (epoch for history in histories for epoch in history), f"{MODEL} string, {HISTORY_SCHEMA}")
+    return local_frame(spark, chain.from_iterable(histories), f"{MODEL} string, {HISTORY_SCHEMA}")

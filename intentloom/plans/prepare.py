@@ -12,10 +12,10 @@ from intentloom.operators.cleaning import drop_invalid, is_complete
 from intentloom.operators.findings import enforce, report, require_columns
 from intentloom.operators.gates import check_split_totals, enforce_corpus_gates, label_coverage, split_leakage
 from intentloom.operators.sizing import SizedTable
-from intentloom.operators.splitting import stratified_split
+from intentloom.operators.splitting import assign_splits, split_quotas
 from intentloom.operators.templates import DEFAULT_SLOTS, Slot, filled_text
 from intentloom.sources.csv import CsvSource
-from intentloom.sources.datasets import write_messages, write_splits
+from intentloom.sources.datasets import read_messages, write_messages, write_splits
 from intentloom.workspace import materialize, run_together
 
 SOURCE_TEXT = "source_text"
@@ -63,20 +63,20 @@ def screen_texts(corpus: DataFrame, slots: Sequence[Slot], seed: int = SEED) ->
     return texts.withColumn("status", status).drop("_conflict")
 
 
-def checked_split(messages: DataFrame, seed: int = SEED, strict: bool = False) -> DataFrame:
-    """Split stored, distinct messages and store the result, after verifying that it adds up and shares no text.
+def kept_messages(corpus: DataFrame, slots: Sequence[Slot], seed: int = SEED) -> DataFrame:
+    """The filled text and label of the messages that preparation keeps of ``corpus``."""
+    return screen_texts(corpus, slots, seed).where(F.col("status") == KEPT).select(TEXT, LABEL)
+
+
+def split_messages(messages: DataFrame, seed: int = SEED, strict: bool = False, key: str = TEXT) -> DataFrame:
+    """Add ``split_name`` to stored messages with distinct values of ``key``.
 
     Labels that are too rare to reach every split are reported; with ``strict`` they are an error.
     """
-    splits = materialize(stratified_split(messages, seed=seed))
-    uncovered = label_coverage(splits).where("is_missing").select(SPLIT, LABEL)
-    run_together(
-        messages.sparkSession,
-        lambda: enforce(check_split_totals(messages, splits), "The splits do not add up"),
-        lambda: enforce(split_leakage(splits), "Texts occur in several splits"),
-        lambda: (enforce if strict else report)(uncovered, "Intents are missing from a split"),
-    )
-    return splits
+    quotas = split_quotas(messages)
+    uncovered = label_coverage(quotas.frame).where("is_missing").select(SPLIT, LABEL)
+    (enforce if strict else report)(uncovered, "Intents are missing from a split")
+    return assign_splits(messages, quotas, seed, key)
 
 
 def prepare_messages(
@@ -93,13 +93,13 @@ def prepare_messages(
     texts = materialize(screen_texts(corpus, slots, seed))
     if strict:
         enforce(texts.where(F.col("status") == FILLED_CONFLICT), "Filled texts have several intents")
-    splits = checked_split(texts.where(F.col("status") == KEPT), seed, strict)
+    kept = texts.where(F.col("status") == KEPT)
+    splits = split_messages(kept, seed, strict)
 
     folder = f"{output}/splits"
-    columns = [name for name in (ROW_ID, TEXT, LABEL) if name in texts.columns]
     summary, _ = run_together(
         corpus.sparkSession,
-        lambda: write_splits(splits, folder, columns),
+        lambda: _store_verified(kept, splits, folder),
         lambda: write_messages(_rejected_records(corpus, texts), f"{output}/quarantine/records"),
     )
     everything = splits.unionByName(texts.where(F.col("status") != KEPT), allowMissingColumns=True)
@@ -119,6 +119,19 @@ def prepare_corpus(
     return prepared
 
 
+def _store_verified(kept: DataFrame, splits: DataFrame, folder: str) -> DataFrame:
+    """Write the splits, and check on the written files that they add up to ``kept`` and share no text."""
+    spark = splits.sparkSession
+    summary = write_splits(splits, folder, [name for name in (ROW_ID, TEXT, LABEL) if name in splits.columns])
+    stored = read_messages(spark, folder, f"{TEXT} string, {SPLIT} string")
+    run_together(
+        spark,
+        lambda: enforce(check_split_totals(kept, stored), "The splits do not add up"),
+        lambda: enforce(split_leakage(stored), "Texts occur in several splits"),
+    )
+    return summary
+
+
 def _rejected_records(corpus: DataFrame, texts: DataFrame) -> DataFrame:
     missing = F.isnull(TEXT) | F.isnull(LABEL)
     incomplete = corpus.where(~is_complete()).withColumn("reason", F.when(missing, "missing").otherwise("blank"))

@@ -1,15 +1,16 @@
-"""Releasing a model that was trained elsewhere: choosing its precision, publishing it and testing it once."""
+"""Releasing a trained model: choosing its precision on validation, publishing it and testing it once."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentloom.models.bundle import Bundle
+from intentloom.models.bundle import Bundle, Manifest
 from intentloom.models.onnx_export import OnnxClassifier, OnnxExport
-from intentloom.models.scoring import with_form_predictions
-from intentloom.names import ACTUAL_ID, PREDICTED_ID, ROW_ID, SPLIT, TEST, VALIDATION
+from intentloom.models.scoring import with_form_predictions, with_label_ids
+from intentloom.names import ACTUAL_ID, PREDICTED_ID, ROW_ID, SPLIT, TEST, TEXT, VALIDATION
 from intentloom.operators.cleaning import drop_invalid
 from intentloom.operators.evaluation import Confusion
 from intentloom.operators.labels import Labels
@@ -19,19 +20,37 @@ from intentloom.sources.storage import StoragePath
 from intentloom.workspace import checkpoint, run_together
 
 
+@dataclass(frozen=True)
+class Published:
+    """The manifest of a published model, its stored predictions on the test split, and their class report."""
+
+    manifest: Manifest
+    test_predictions: DataFrame
+    test_report: DataFrame
+
+
 def release_export(
     validation: DataFrame, exports: Mapping[str, OnnxExport], labels: Labels, bundle: Bundle, model_name: str
-) -> DataFrame:
+) -> tuple[Manifest, DataFrame]:
     """Score the validation messages with the ``fp32`` and ``int8`` exports and publish the cheaper one that holds up.
 
-    Returns the one row of :func:`~intentloom.operators.parity.choose_precision`.
+    Returns its manifest and the one row of :func:`~intentloom.operators.parity.choose_precision`.
     """
     forms = {form: OnnxClassifier(exports[form], labels) for form in (FP32, INT8)}
     messages = drop_invalid(validation).where(labels.knows())
     comparison = checkpoint(choose_precision(with_form_predictions(messages, forms)))
     measures = comparison.first().asDict()
-    bundle.publish_export(forms[measures["decision"]], model_name, measures["decision"], {"precisions": measures})
-    return comparison
+    precision = measures["decision"]
+    return bundle.publish_export(forms[precision], model_name, precision, {"precisions": measures}), comparison
+
+
+def evaluate_published(test: DataFrame, bundle: Bundle, manifest: Manifest) -> Published:
+    """Score clean test messages once, from the published files alone, and store the results beside that version."""
+    home = bundle.version_folder(manifest)
+    classifier = bundle.load_classifier(manifest["version"])
+    predictions = store_predictions(with_label_ids(test, classifier), home / "test_predictions")
+    named = predictions.withColumn("predicted", classifier.labels.name_of(F.col(PREDICTED_ID)))
+    return Published(manifest, named, store_test_report(predictions, classifier.labels, home))
 
 
 def final_test_report(outputs: DataFrame, labels: Labels, folder: str) -> DataFrame:
@@ -50,8 +69,15 @@ def final_test_report(outputs: DataFrame, labels: Labels, folder: str) -> DataFr
     return test_report.select(F.lit(comparison["decision"]).alias(FORM), "*")
 
 
+def store_predictions(scored: DataFrame, path: StoragePath) -> DataFrame:
+    """Write scored messages to a new dataset and scan it. Texts are left out where ``row_id`` identifies them."""
+    predictions = scored.drop(SPLIT, TEXT) if ROW_ID in scored.columns else scored.drop(SPLIT)
+    predictions.write.parquet(str(path))
+    return scored.sparkSession.read.schema(predictions.schema).parquet(str(path))
+
+
 def store_test_report(predictions: DataFrame, labels: Labels, folder: StoragePath, **context: Any) -> DataFrame:
-    """Write ``test_confusion_matrix`` and ``test_metrics.json``, which also gets ``context``. Returns the class report."""
+    """Write ``test_confusion_matrix``, and ``test_metrics.json`` with ``context`` added. Returns the class report."""
     confusion = Confusion(predictions, labels)
     class_report = confusion.report()
     rows, metrics, _ = run_together(

@@ -16,15 +16,17 @@ from intentloom.names import BATCH_ID, LABEL, TEXT, TRAIN, VALIDATION
 from intentloom.operators.batches import ACCEPTED, EMPTY, batch_pairs, batch_verdicts, label_faults
 from intentloom.operators.cleaning import dedup_pairs, drop_invalid
 from intentloom.operators.findings import describe
-from intentloom.operators.parity import Tolerance, compare_forms
+from intentloom.operators.parity import FP32, INT8, Tolerance, choose_precision, compare_forms
 from intentloom.operators.splitting import stratified_holdout
+from intentloom.plans.release import store_predictions
 from intentloom.sources.inbox import Inbox
 from intentloom.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
 RECEIPT_SCHEMA = (
-    f"{BATCH_ID} long, n_pairs long, verdict string, validation_rows long, validation_macro_f1 double, model_version int"
+    f"{BATCH_ID} long, n_pairs long, verdict string, "
+    "validation_rows long, validation_macro_f1 double, model_version int"
 )
 TRIAL_SCHEMA = (
     "n_pairs long, n_validation long, live_macro_f1 double, new_macro_f1 double, agreement double, promoted boolean"
@@ -92,13 +94,21 @@ class Retrainer:
         return outcomes
 
     def _continue_training(self, receipt: dict[str, Any], holdout: DataFrame) -> Outcome:
-        live = self.bundle.manifest()["version"]
-        epochs = self.bundle.load_checkpoint(live).epochs(holdout.where(F.col("side") == TRAIN))
-        fit = keep_best(epochs, holdout.where(F.col("side") == VALIDATION), stop_early=False)
-        score = {"validation_macro_f1": fit.metrics["macro_f1"]}
-        receipt = {**receipt, **score, "validation_rows": fit.metrics["n_rows"], "model_version": live + 1}
+        """A model that is live in ``int8`` stays so only if that precision still holds up on the holdout."""
+        live = self.bundle.manifest()
+        train, validation = (holdout.where(F.col("side") == side) for side in (TRAIN, VALIDATION))
+        fit = keep_best(self.bundle.load_checkpoint(live.get("version")).epochs(train), validation, stop_early=False)
         metrics = {"validation": fit.metrics, "history": fit.history}
-        self.bundle.publish(fit.model, metrics, continues=live, receipt=receipt, **score)
+        precision, macro_f1 = FP32, fit.metrics["macro_f1"]
+        if live["precision"] == INT8:
+            forms = {form: fit.model.at_precision(form) for form in (FP32, INT8)}
+            metrics["precisions"] = choose_precision(with_form_predictions(validation, forms)).first().asDict()
+            precision = metrics["precisions"]["decision"]
+            macro_f1 = metrics["precisions"][f"{precision}_macro_f1"]
+
+        score = {"validation_macro_f1": macro_f1}
+        receipt = {**receipt, **score, "validation_rows": fit.metrics["n_rows"], "model_version": live["version"] + 1}
+        self.bundle.publish(fit.model, metrics, precision, continues=live["version"], receipt=receipt, **score)
         return Outcome(receipt, holdout)
 
     def _reject(self, receipt: dict[str, Any], classes: DataFrame) -> Outcome:
@@ -113,20 +123,19 @@ def retrain_if_no_worse(
 ) -> dict[str, Any]:
     """Continue the live model on all of ``batch``, and publish the result only if it holds up on ``validation``.
 
-    Rows with labels that the model lacks are ignored. Both models' validation predictions are stored under the
-    bundle's ``trials``. Returns the measures of ``TRIAL_SCHEMA``.
+    Rows with labels that the model lacks are ignored. Both models are compared in the live precision, and their
+    validation predictions are stored under the bundle's ``trials``. Returns the measures of ``TRIAL_SCHEMA``.
     """
-    spark = batch.sparkSession
-    version = bundle.manifest()["version"]
-    live = bundle.load_checkpoint(version)
+    manifest = bundle.manifest()
+    live = bundle.load_checkpoint(manifest.get("version"))
+    version, precision = manifest["version"], manifest["precision"]
     pairs = materialize(dedup_pairs(drop_invalid(batch).where(live.labels.knows())))
-    n_pairs, new = run_together(spark, pairs.count, lambda: live.trained_on(pairs))
+    n_pairs, new = run_together(batch.sparkSession, pairs.count, lambda: live.trained_on(pairs))
 
-    forms = {"live": bundle.load_classifier(version), "new": new.classifier}
+    forms = {"live": live.at_precision(precision), "new": new.at_precision(precision)}
     scored = with_form_predictions(drop_invalid(validation).where(live.labels.knows()), forms)
     trial_path = f"trials/{uuid.uuid4().hex}"
-    scored.write.parquet(str(bundle.folder / trial_path))
-    stored = spark.read.schema(scored.schema).parquet(str(bundle.folder / trial_path))
+    stored = store_predictions(scored, bundle.folder / trial_path)
     measures = compare_forms(stored, list(forms)).withColumn("holds_up", tolerance.admits("live", "new")).first()
 
     trial = {
@@ -138,5 +147,7 @@ def retrain_if_no_worse(
         "promoted": n_pairs > 0 and measures.holds_up,
     }
     if trial["promoted"]:
-        bundle.publish(new, trial, continues=version, validation_macro_f1=measures.new_macro_f1, trial_path=trial_path)
+        bundle.publish(
+            new, trial, precision, continues=version, validation_macro_f1=measures.new_macro_f1, trial_path=trial_path
+        )
     return trial

@@ -2,8 +2,8 @@
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any, Self
 
@@ -11,22 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloom.errors import VerificationError
-from intentloom.models.bundle import Bundle, Manifest
+from intentloom.models.bundle import Bundle
 from intentloom.models.learners import DEFAULT_CANDIDATES, Learner
-from intentloom.models.scoring import Classifier, evaluate, predict, with_form_predictions, with_label_ids
+from intentloom.models.scoring import Classifier, evaluate, predict, with_form_predictions
 from intentloom.models.training import Checkpoint, Fit, keep_best
-from intentloom.names import ACTUAL_ID, LABEL, PREDICTED_ID, ROW_ID, SPLIT, TEST, TEXT, TRAIN, VALIDATION
+from intentloom.names import ACTUAL_ID, SPLIT, SPLITS, TEXT, TRAIN
+from intentloom.operators import gates
 from intentloom.operators.cleaning import drop_invalid
 from intentloom.operators.evaluation import Confusion
 from intentloom.operators.findings import enforce, report
-from intentloom.operators.gates import split_fitness
-from intentloom.operators.labels import Labels, unknown_labels
+from intentloom.operators.labels import Labels
 from intentloom.operators.parity import FP32, INT8, REJECT, SOURCE, acceptance_gate
 from intentloom.operators.selection import MODEL, select_model
 from intentloom.operators.sizing import local_frame
-from intentloom.plans.release import store_test_report
+from intentloom.plans.release import Published, evaluate_published, store_predictions
 from intentloom.sources.storage import StoragePath
-from intentloom.workspace import run_together
+from intentloom.workspace import checkpoint, materialize, run_together
 
 COMPARISON_SCHEMA = (
     f"candidate_no int, {MODEL} string, n_train long, n_validation long, accuracy double, macro_f1 double, "
@@ -36,59 +36,58 @@ COMPARISON_SCHEMA = (
 
 @dataclass(frozen=True)
 class TrainingData:
-    """The clean rows of the three splits whose label occurs in the train split, and those labels."""
+    """The clean rows of each split whose label occurs in the train split, and those labels."""
 
-    messages: DataFrame
+    train: DataFrame
+    validation: DataFrame
+    test: DataFrame
     labels: Labels
 
     @classmethod
     def of(cls, splits: DataFrame, labels: Labels | None = None) -> Self:
         """From a table with ``split_name``; ``labels`` replaces the train split's own vocabulary."""
         clean = drop_invalid(splits)
-        labels = labels or Labels.of_messages(clean.where(F.col(SPLIT) == TRAIN))
-        return cls(clean.where(labels.knows()), labels)
+        if labels is None:
+            labels = Labels.of_messages(clean.where(F.col(SPLIT) == TRAIN))
+        known = clean.where(labels.knows())
+        return cls(*(known.where(F.col(SPLIT) == name) for name in SPLITS), labels)
 
     @classmethod
     def validated(cls, splits: DataFrame, strict: bool = False) -> Self:
         """Like :meth:`of`, and report dropped rows and differing label sets; with ``strict`` they are an error."""
-        data = cls.of(splits)
+        counts = checkpoint(gates.count_split_labels(splits))
         notify = enforce if strict else report
-        run_together(
-            splits.sparkSession,
-            lambda: notify(split_fitness(splits).where("NOT passed"), "Splits have incomplete rows or other labels"),
-            lambda: notify(unknown_labels(drop_invalid(splits), data.labels, [SPLIT]), "Rows were set aside"),
-        )
-        return data
+        notify(gates.split_fitness(counts).where("NOT passed"), "Splits have incomplete rows or other labels")
+        notify(gates.untrained_labels(counts), "Rows were set aside because the train split lacks their intent")
+        return cls.of(splits, Labels.of_messages(gates.trained_labels(counts)))
 
-    def split(self, name: str) -> DataFrame:
-        return self.messages.where(F.col(SPLIT) == name)
+    @property
+    def spark(self) -> SparkSession:
+        return self.train.sparkSession
+
+    def with_stored_validation(self) -> Self:
+        """For runs that validate after every epoch, which would otherwise scan and clean all splits each time."""
+        return replace(self, validation=materialize(self.validation))
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """A fitted candidate, the bundle that it is saved in, and its row of ``COMPARISON_SCHEMA``."""
+    """A fitted candidate, its bundle, its stored validation predictions and its row of ``COMPARISON_SCHEMA``."""
 
     fit: Fit[Checkpoint]
     bundle: Bundle
+    predictions: DataFrame
     summary: dict[str, Any]
 
 
-@dataclass(frozen=True)
-class Published:
-    """The manifest of a published model, and its stored predictions on the test split."""
-
-    manifest: Manifest
-    test_predictions: DataFrame
-
-
 def train_with_early_stopping(data: TrainingData, start: Checkpoint, checkpoints: Bundle) -> Fit[Checkpoint]:
     """Train until an epoch brings no gain. Every improving epoch is saved, so the live one is the one to keep."""
-    return keep_best(start.epochs(data.split(TRAIN)), data.split(VALIDATION), on_gain=checkpoints.publish)
+    return keep_best(start.epochs(data.train), data.validation, on_gain=checkpoints.publish)
 
 
 def verify_checkpoint(data: TrainingData, fit: Fit, reloaded: Classifier) -> None:
     """Fail unless the model as loaded from its files has the validation metrics of the model as fitted."""
-    metrics = evaluate(data.split(VALIDATION), reloaded)
+    metrics = evaluate(data.validation, reloaded)
     if metrics != fit.metrics:
         raise VerificationError(f"The saved checkpoint scores {metrics} instead of {fit.metrics}")
 
@@ -96,7 +95,7 @@ def verify_checkpoint(data: TrainingData, fit: Fit, reloaded: Classifier) -> Non
 def verify_rejects_blank(spark: SparkSession, classifier: Classifier) -> None:
     """Fail if ``classifier`` gives a label to a null, empty or blank message."""
     blanks = local_frame(spark, [{TEXT: text} for text in (None, "", " \t")], f"{TEXT} string")
-    if not predict(blanks, classifier).where("predicted IS NOT NULL OR NOT rejected").isEmpty():
+    if any(row.predicted is not None or not row.rejected for row in predict(blanks, classifier).collect()):
         raise VerificationError("The model labels blank messages")
 
 
@@ -108,37 +107,17 @@ def train_candidates(
     ``folder`` receives each candidate's checkpoints and validation predictions, and for all of them together the
     ``class_reports``, the ``confusion_matrices`` and ``comparison.json``.
     """
-    spark = data.messages.sparkSession
-    home = StoragePath(spark, folder)
-    bundles = [Bundle(spark, f"{folder}/{learner.name}") for learner in learners]
-    starts = [Checkpoint.untrained(learner, data.labels) for learner in learners]
-    fits = [partial(_timed, train_with_early_stopping, data, *pair) for pair in zip(starts, bundles)]
-    n_train, *fitted = run_together(spark, data.split(TRAIN).count, *fits)
-
-    # Scoring is timed for one candidate at a time, with the cluster to itself.
-    summaries, predictions = [], []
-    for number, (bundle, (fit, training_seconds)) in enumerate(zip(bundles, fitted), start=1):
-        path = bundle.folder / "validation_predictions"
-        stored, scoring_seconds = _timed(_store_predictions, data.split(VALIDATION), fit.model.classifier, path)
-        predictions.append(stored.withColumn(MODEL, F.lit(fit.model.learner.name)))
-        summaries.append(
-            {
-                "candidate_no": number,
-                MODEL: fit.model.learner.name,
-                "n_train": n_train,
-                "n_validation": fit.metrics["n_rows"],
-                **{name: fit.metrics[name] for name in ("accuracy", "macro_f1", "weighted_f1")},
-                "parameter_count": fit.model.state.size,
-                "model_size_mb": bundle.model_bytes(bundle.manifest()) / 1e6,
-                "training_seconds": training_seconds,
-                "latency_ms": 1000 * scoring_seconds / max(fit.metrics["n_rows"], 1),
-                "history": fit.history,
-            }
-        )
+    spark = data.spark
+    fits = [partial(_fit_candidate, data, learner, Bundle(spark, f"{folder}/{learner.name}")) for learner in learners]
+    n_train, *fitted = run_together(spark, data.train.count, *fits)
+    summaries = [{"candidate_no": no, "n_train": n_train, **entry.summary} for no, entry in enumerate(fitted, start=1)]
 
     scores = local_frame(spark, summaries, COMPARISON_SCHEMA).fillna({"macro_f1": 0.0})
     winner = select_model(scores, "latency_ms", tie_break="candidate_no").first()["candidate_no"]
     summaries = [{**summary, "is_winner": summary["candidate_no"] == winner} for summary in summaries]
+
+    home = StoragePath(spark, folder)
+    predictions = (entry.predictions.withColumn(MODEL, F.lit(entry.summary[MODEL])) for entry in fitted)
     confusion = Confusion(reduce(DataFrame.unionByName, predictions), data.labels, [MODEL])
     run_together(
         spark,
@@ -146,22 +125,45 @@ def train_candidates(
         lambda: (home / "confusion_matrices").write_dataset_once(confusion.matrix()),
         lambda: (home / "comparison.json").write_json(summaries),
     )
-    return [Candidate(fit, bundle, summary) for (fit, _), bundle, summary in zip(fitted, bundles, summaries)]
+    return [replace(entry, summary=summary) for entry, summary in zip(fitted, summaries)]
+
+
+def _fit_candidate(data: TrainingData, learner: Learner, bundle: Bundle) -> Candidate:
+    started = time.perf_counter()
+    fit = train_with_early_stopping(data, Checkpoint.untrained(learner, data.labels), bundle)
+    training_seconds = time.perf_counter() - started
+
+    scored = data.validation.withColumn("_timed", fit.model.classifier.timed_label_id(TEXT))
+    predictions = store_predictions(
+        scored.select(*data.validation.columns, data.labels.id_of().alias(ACTUAL_ID), "_timed.*"),
+        bundle.folder / "validation_predictions",
+    )
+    summary = {
+        MODEL: learner.name,
+        "n_validation": fit.metrics["n_rows"],
+        **{name: fit.metrics[name] for name in ("accuracy", "macro_f1", "weighted_f1")},
+        "parameter_count": fit.model.state.size,
+        "model_size_mb": bundle.model_bytes(bundle.manifest()) / 1e6,
+        "training_seconds": training_seconds,
+        "latency_ms": predictions.agg(F.percentile_approx("latency_ms", 0.5)).first()[0],
+        "history": fit.history,
+    }
+    return Candidate(fit, bundle, predictions, summary)
 
 
 def train_and_publish(data: TrainingData, learner: Learner, bundle: Bundle) -> Published:
     """Train one learner with early stopping, publish it, and only then test it."""
-    fit = keep_best(Checkpoint.untrained(learner, data.labels).epochs(data.split(TRAIN)), data.split(VALIDATION))
+    fit = keep_best(Checkpoint.untrained(learner, data.labels).epochs(data.train), data.validation)
     metrics = {"validation": fit.metrics, "history": fit.history}
     manifest = bundle.publish(fit.model, metrics, validation_macro_f1=fit.metrics["macro_f1"])
-    return Published(manifest, evaluate_published(data, bundle, manifest))
+    return evaluate_published(data.test, bundle, manifest)
 
 
 def train_select_publish(
     splits: DataFrame, bundle_path: str, learners: Sequence[Learner] = DEFAULT_CANDIDATES, strict: bool = False
 ) -> Published:
     """Train the candidates, publish the winner in the cheapest precision that holds up, and only then test it."""
-    data = TrainingData.validated(splits, strict)
+    data = TrainingData.validated(splits, strict).with_stored_validation()
     bundle = Bundle(splits.sparkSession, bundle_path)
     candidates_path = f"candidates/{uuid.uuid4().hex}"
     candidates = train_candidates(data, f"{bundle_path}/{candidates_path}", learners)
@@ -169,7 +171,7 @@ def train_select_publish(
 
     saved = winner.bundle.load_classifier()
     forms = {SOURCE: winner.fit.model.classifier, FP32: saved, INT8: saved.quantized()}
-    gate = acceptance_gate(with_form_predictions(data.split(VALIDATION), forms)).first().asDict()
+    gate = acceptance_gate(with_form_predictions(data.validation, forms)).first().asDict()
     if gate["decision"] == REJECT:
         raise VerificationError(f"The saved winner does not reproduce its validation labels: {gate}")
 
@@ -181,26 +183,4 @@ def train_select_publish(
         validation_macro_f1=gate[f"{gate['decision']}_macro_f1"],
         candidates_path=candidates_path,
     )
-    return Published(manifest, evaluate_published(data, bundle, manifest))
-
-
-def evaluate_published(data: TrainingData, bundle: Bundle, manifest: Manifest) -> DataFrame:
-    """Score the test split once, from the published files alone, and store the results beside that version."""
-    home = bundle.version_folder(manifest)
-    classifier = bundle.load_classifier(manifest["version"])
-    predictions = _store_predictions(data.split(TEST), classifier, home / "test_predictions")
-    store_test_report(predictions, data.labels, home)
-    return predictions.withColumn("predicted", data.labels.name_of(F.col(PREDICTED_ID)))
-
-
-def _store_predictions(messages: DataFrame, classifier: Classifier, path: StoragePath) -> DataFrame:
-    """Messages are identified by ``row_id`` if they have one, else by their text."""
-    identity = ROW_ID if ROW_ID in messages.columns else TEXT
-    predictions = with_label_ids(messages, classifier).select(identity, LABEL, ACTUAL_ID, PREDICTED_ID)
-    predictions.write.parquet(str(path))
-    return messages.sparkSession.read.schema(predictions.schema).parquet(str(path))
-
-
-def _timed(action: Callable, *arguments: Any) -> tuple[Any, float]:
-    started = time.perf_counter()
-    return action(*arguments), time.perf_counter() - started
+    return evaluate_published(data.test, bundle, manifest)

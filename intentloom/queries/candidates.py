@@ -1,6 +1,7 @@
 """Scoring and choosing among candidate models from their logged validation predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from intentloom.operators import selection
 from intentloom.operators.evaluation import Confusion, classification_metrics
@@ -57,3 +58,11 @@ def candidate_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per intent, with their averages, for every checkpoint."""
     return Confusion(_predictions(spark, data_dir), intent_labels(spark, data_dir), _CHECKPOINT).report()
+
+
+def winner_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class report of the winning candidate's kept checkpoint: where the model that will ship is weak."""
+    winner = select_winning_candidate(spark, data_dir).first() or dict.fromkeys(_CHECKPOINT)
+    is_winner = (F.col(MODEL) == winner[MODEL]) & (F.col("epoch") == winner["epoch"])
+    predictions = _predictions(spark, data_dir).where(is_winner)
+    return Confusion(predictions, intent_labels(spark, data_dir), _CHECKPOINT).report()

@@ -65,3 +65,7 @@ GROUP BY ALL
 """
 
 CANDIDATE_CLASS_REPORT = f"SELECT * FROM {class_report(_KNOWN_PREDICTIONS, _CHECKPOINTS, 'model_name, epoch')}"
+
+WINNER_CLASS_REPORT = f"""
+SELECT * FROM ({CANDIDATE_CLASS_REPORT}) SEMI JOIN ({SELECT_WINNING_CANDIDATE}) USING (model_name, epoch)
+"""

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from intentloom.names import LABEL, ROW_ID, SPLIT, TEXT
 from intentloom.operators import gates, profile
 from intentloom.operators.cleaning import dedup_text, drop_invalid
-from intentloom.operators.findings import report
+from intentloom.operators.findings import enforce, report
 from intentloom.operators.splitting import split_quotas
 from intentloom.operators.templates import fill_templates, templated_rows
-from intentloom.plans.prepare import CONFLICT, SOURCE_TEXT, UNFILLED, checked_split, prepare_corpus
+from intentloom.plans.prepare import CONFLICT, SOURCE_TEXT, UNFILLED, kept_messages, prepare_corpus, split_messages
 from intentloom.queries.tables import table, table_path, template_slots
 from intentloom.sources.csv import LITERAL, NA_TOKENS, CsvSource
 from intentloom.workspace import materialize, new_folder
@@ -140,6 +140,11 @@ def text_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.text_flags(_distinct_texts(spark, data_dir))
 
 
+def prepared_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lengths and flags of the messages as a model will see them: after filling, which adds words and digits."""
+    return profile.message_profile(kept_messages(_corpus(spark, data_dir), template_slots(spark, data_dir)))
+
+
 def split_counts_by_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clean, distinct messages of each intent land in each split, and whether the intent reaches all three."""
     quotas = split_quotas(dedup_first_text(spark, data_dir)).frame
@@ -150,7 +155,10 @@ def split_counts_by_intent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of every clean, distinct message: 70/10/20 within each intent, verified."""
-    return checked_split(materialize(dedup_first_text(spark, data_dir))).select(ROW_ID, LABEL, SPLIT)
+    messages = materialize(dedup_first_text(spark, data_dir).select(ROW_ID, LABEL))
+    splits = materialize(split_messages(messages, key=ROW_ID))
+    enforce(gates.check_split_totals(messages, splits), "The splits do not add up")
+    return splits
 
 
 def prepare_corpus_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloom.functions.logits import predicted_id
-from intentloom.models.bundle import Bundle
+from intentloom.models.bundle import Bundle, Manifest
 from intentloom.models.onnx_export import score_exports
 from intentloom.names import ACTUAL_ID, LABEL, PREDICTED_ID, ROW_ID, SPLIT, TEST, TEXT, VALIDATION
 from intentloom.operators import parity
@@ -75,14 +75,24 @@ def score_export_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_parity_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both exports over the validation split and publish the precision that should be deployed."""
-    comparison = release.release_export(
-        stored_split(spark, data_dir, VALIDATION),
-        tables.model_exports(spark, data_dir, FP32, INT8),
-        intent_labels(spark, data_dir),
-        Bundle(spark, new_folder(spark, "bundle")),
-        tables.DEPLOYED_MODEL,
+    _, comparison = _release_export(spark, data_dir, Bundle(spark, new_folder(spark, "bundle")))
+    return comparison.selectExpr(
+        "n_messages", "int8_agreement AS agreement", "fp32_macro_f1", "int8_macro_f1", "decision"
     )
-    return comparison.selectExpr("n_messages", "int8_agreement AS agreement", "fp32_macro_f1", "int8_macro_f1", "decision")
+
+
+def released_export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the export that validation chooses, run it over the test split from its bundle, and report per intent."""
+    bundle = Bundle(spark, new_folder(spark, "bundle"))
+    manifest, _ = _release_export(spark, data_dir, bundle)
+    test = drop_invalid(stored_split(spark, data_dir, TEST))
+    test_report = release.evaluate_published(test, bundle, manifest).test_report
+    return test_report.select(F.lit(manifest["precision"]).alias(FORM), "*")
+
+
+def _release_export(spark: SparkSession, data_dir: str, bundle: Bundle) -> tuple[Manifest, DataFrame]:
+    validation, exports = stored_split(spark, data_dir, VALIDATION), tables.model_exports(spark, data_dir, FP32, INT8)
+    return release.release_export(validation, exports, intent_labels(spark, data_dir), bundle, tables.DEPLOYED_MODEL)
 
 
 def predict_deployed_intents(spark: SparkSession, data_dir: str) -> DataFrame:

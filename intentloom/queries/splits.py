@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from intentloom.functions.text import has_text
 from intentloom.models.wordpiece import WordPiece
 from intentloom.names import LABEL, LABEL_ID, ROW_ID, SPLIT, TEST, TEXT, TRAIN
-from intentloom.operators import gates, tokens
+from intentloom.operators import gates, profile, tokens
 from intentloom.operators.cleaning import drop_invalid
 from intentloom.operators.findings import report
 from intentloom.operators.labels import Labels, encode_labels, label_vocabulary
 from intentloom.operators.selection import MODEL
 from intentloom.operators.sizing import collect_at_most
 from intentloom.queries.tables import N_INTENTS, stored_split, table
-from intentloom.sources.datasets import read_messages, read_split_folder, write_messages, write_splits
+from intentloom.sources.datasets import read_messages, read_split_folder, store_splits, write_messages, write_splits
 from intentloom.sources.storage import StoragePath
-from intentloom.workspace import new_folder
+from intentloom.workspace import checkpoint, new_folder
 
 MAX_TOKENIZERS = 100
 DEPLOYED_TOKENIZER = "pieces-a"
@@ -44,8 +44,13 @@ def write_splits_verified(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_validate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the splits over as three datasets, load them as one, and say whether each is fit for training."""
     folder = new_folder(spark, "splits")
-    write_splits(_splits(spark, data_dir), folder)
-    return gates.split_fitness(read_split_folder(spark, folder), N_INTENTS)
+    store_splits(_splits(spark, data_dir), folder)
+    return gates.split_fitness(gates.count_split_labels(read_split_folder(spark, folder)), N_INTENTS)
+
+
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows and distinct intents of each split."""
+    return profile.split_summary(drop_invalid(_splits(spark, data_dir)))
 
 
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every intent in every split, with the gaps marked."""
-    return gates.label_coverage(drop_invalid(_splits(spark, data_dir)))
+    return gates.label_coverage(gates.count_split_labels(_splits(spark, data_dir)))
 
 
 def build_label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +73,9 @@ def build_label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every message's label in the training vocabulary. Labels outside it are reported."""
-    messages = drop_invalid(_splits(spark, data_dir))
-    encoded = encode_labels(messages, label_vocabulary(messages.where(F.col(SPLIT) == TRAIN)))
-    report(encoded.where(F.isnull(LABEL_ID)).groupBy(SPLIT, LABEL).count(), "Intents are outside the vocabulary")
+    counts = checkpoint(gates.count_split_labels(_splits(spark, data_dir)))
+    report(gates.untrained_labels(counts), "Intents are outside the vocabulary")
+    encoded = encode_labels(drop_invalid(_splits(spark, data_dir)), label_vocabulary(gates.trained_labels(counts)))
     return encoded.select(ROW_ID, SPLIT, LABEL, LABEL_ID)
 
 

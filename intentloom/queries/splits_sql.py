@@ -23,10 +23,15 @@ splits AS (
 )
 SELECT split_name, n_rows, n_incomplete, len(intents) AS n_intents,
        intents = (SELECT intents FROM splits WHERE split_name = 'train') AS same_labels,
-       n_incomplete = 0 AND n_intents = 27 AND intents = (SELECT intents FROM splits WHERE split_name = 'train') AS passed
+       n_incomplete = 0 AND n_intents = 27
+           AND intents = (SELECT intents FROM splits WHERE split_name = 'train') AS passed
 FROM splits
 """
 
+SPLIT_SUMMARY = f"""
+SELECT split_name, count(*) AS n_rows, count(DISTINCT intent) AS n_intents FROM {_CLEAN} GROUP BY split_name
+"""
+
 SPLIT_LEAKAGE = f"""
 SELECT instruction,
        count(*) FILTER (split_name = 'train') AS n_train,

@@ -7,7 +7,7 @@ from intentloom.models.bundle import Bundle
 from intentloom.models.learners import GradientDescent, NaiveBayes
 from intentloom.models.scoring import evaluate, predict
 from intentloom.models.training import HISTORY_SCHEMA, Checkpoint, train_classifier
-from intentloom.names import BATCH_ID, LABEL, ROW_ID, SPLIT, TEST, TEXT, TRAIN, VALIDATION
+from intentloom.names import BATCH_ID, LABEL, ROW_ID, SPLIT, TEST, TEXT, VALIDATION
 from intentloom.operators.selection import MODEL
 from intentloom.operators.sizing import local_frame
 from intentloom.plans import retrain, train
@@ -33,7 +33,7 @@ def _first_live_model(spark: SparkSession, data_dir: str) -> str:
     """Publish version 0, fitted on the train split over the deployed labels, and return the bundle's path."""
     data = TrainingData.of(table(spark, data_dir, "split_messages"), intent_labels(spark, data_dir))
     path = new_folder(spark, "bundle")
-    Bundle(spark, path).publish(train_classifier(data.split(TRAIN), NaiveBayes(), data.labels), {})
+    Bundle(spark, path).publish(train_classifier(data.train, NaiveBayes(), data.labels), {})
     return path
 
 
@@ -46,13 +46,14 @@ def _newest_batch(spark: SparkSession, data_dir: str) -> tuple[int | None, DataF
 def train_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a classifier on the train split and label the validation split."""
     data = _training_data(spark, data_dir)
-    model = train_classifier(data.split(TRAIN), NaiveBayes(), data.labels)
-    return predict(data.split(VALIDATION), model.classifier).select(ROW_ID, LABEL, "predicted")
+    model = train_classifier(data.train, NaiveBayes(), data.labels)
+    return predict(data.validation, model.classifier).select(ROW_ID, LABEL, "predicted")
 
 
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The epochs of a training run that stops once validation stops improving. The kept checkpoint is verified."""
-    data, checkpoints = _training_data(spark, data_dir), Bundle(spark, new_folder(spark, "checkpoints"))
+    data = _training_data(spark, data_dir).with_stored_validation()
+    checkpoints = Bundle(spark, new_folder(spark, "checkpoints"))
     fit = train.train_with_early_stopping(data, Checkpoint.untrained(GradientDescent(), data.labels), checkpoints)
     train.verify_checkpoint(data, fit, checkpoints.load_classifier())
     return local_frame(spark, fit.history, HISTORY_SCHEMA)
@@ -73,23 +74,23 @@ def train_select_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation labels of a model as fitted and as loaded from its published files, side by side."""
     data, path = _training_data(spark, data_dir), new_folder(spark, "bundle")
-    model = train_classifier(data.split(TRAIN), NaiveBayes(), data.labels)
-    Bundle(spark, path).publish(model, {"validation": evaluate(data.split(VALIDATION), model.classifier)})
+    model = train_classifier(data.train, NaiveBayes(), data.labels)
+    Bundle(spark, path).publish(model, {"validation": evaluate(data.validation, model.classifier)})
 
     reloaded = Bundle(spark, path).load_classifier()
     train.verify_rejects_blank(spark, reloaded)
-    trained = predict(data.split(VALIDATION), model.classifier, output="predicted_trained")
+    trained = predict(data.validation, model.classifier, output="predicted_trained")
     return predict(trained, reloaded, output="predicted_reloaded").selectExpr(
         ROW_ID, LABEL, "predicted_trained", "predicted_reloaded", "predicted_trained = predicted_reloaded AS agrees"
     )
 
 
 def corpus_to_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw corpus to a published classifier in one run: each message's split and, in the test split, its label."""
+    """From the raw corpus to a published classifier in one run: each message's split, and the test predictions."""
     corpus = table(spark, data_dir, "corpus_rows")
     prepared = prepare_messages(corpus, new_folder(spark, "prepared"), template_slots(spark, data_dir))
-    splits = read_split_folder(spark, prepared.splits_folder, corpus.columns)
-    published = train.train_and_publish(TrainingData.of(splits), NaiveBayes(), Bundle(spark, new_folder(spark, "bundle")))
+    data = TrainingData.of(read_split_folder(spark, prepared.splits_folder, corpus.columns))
+    published = train.train_and_publish(data, NaiveBayes(), Bundle(spark, new_folder(spark, "bundle")))
 
     texts = prepared.texts.where(F.col("status") != CONFLICT)
     untested = texts.where(~F.col(SPLIT).eqNullSafe(TEST)).select(ROW_ID, LABEL, SPLIT)

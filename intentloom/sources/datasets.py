@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from intentloom.errors import ConfigurationError, GateError, VerificationError
@@ -15,6 +15,8 @@ from intentloom.sources.csv import LITERAL, read_messages_csv
 from intentloom.sources.storage import StoragePath
 from intentloom.workspace import run_together
 
+BYTES_PER_BATCH = 2**38
+
 # The names under which a split is looked for in a folder; the first is the one that is written.
 _SPLIT_LOCATIONS = (SPLIT + "={}", "{}", "{}_split.parquet", "{}_split.csv")
 
@@ -27,21 +29,31 @@ def read_messages(spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA)
 def stream_messages(
     spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Treat the Parquet files at or below ``path``, present and future, as a stream."""
+    """Treat the Parquet files at or below ``path``, present and future, as a stream.
+
+    A large backlog is worked off in several micro-batches, so that a restart does not repeat all of it.
+    """
     location = StoragePath(spark, path)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **pace)
     # The file source takes a folder or a glob, so a single file is named by a glob that matches only it.
     return reader.parquet(f"{location.parent}/{{{location.name}}}" if location.is_file() else path)
 
 
 def write_messages(messages: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet dataset in place of an earlier one. A path that holds anything else is refused."""
+    """Write a Parquet dataset in place of an earlier one. A path that holds anything else is refused.
+
+    Spark's overwrite mode would delete the earlier dataset before the new one exists. Here it stays readable until
+    the new one is complete, and is then kept beside it under a name that starts with ``_replaced``.
+    """
     target = StoragePath(messages.sparkSession, path)
     if target.is_file() or not _holds_only_parquet_parts(target, partition_by):
         raise ConfigurationError(f"{path} holds something other than an earlier dataset of this layout")
-    messages.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    pending = target.hidden_sibling("pending")
+    messages.write.parquet(str(pending), partitionBy=list(partition_by))
+    if target.exists():
+        target.rename(target.hidden_sibling(f"replaced-{target.name.replace('=', '-')}"))
+    pending.rename(target)
 
 
 def _holds_only_parquet_parts(folder: StoragePath, partition_by: Sequence[str]) -> bool:
@@ -65,15 +77,7 @@ def write_splits(splits: DataFrame, folder: str, columns: Sequence[str] = (TEXT,
     Raises :class:`VerificationError` if the columns, a split's size or the total differ from what was sent.
     """
     spark = splits.sparkSession
-    counts = splits.agg(F.count("*").alias("total"), *(F.count_if(F.col(SPLIT) == name).alias(name) for name in SPLITS))
-    sent = counts.first()
-    if sum(sent[name] for name in SPLITS) != sent["total"]:
-        raise VerificationError(f"Some rows belong to none of the splits {SPLITS}")
-
-    write_messages(splits.select(*columns, SPLIT), folder, [SPLIT])
-    for name in SPLITS:
-        if not sent[name]:
-            splits.select(*columns).limit(0).write.parquet(split_path(folder, name))
+    sent = store_splits(splits, folder, columns)
 
     def stored_columns(name: str) -> list[str]:
         return spark.read.parquet(split_path(folder, name)).columns
@@ -86,12 +90,24 @@ def write_splits(splits: DataFrame, folder: str, columns: Sequence[str] = (TEXT,
         row = found.get(name, {SPLIT: name, "n_rows": 0, "n_intents": 0})
         verified = column_names == list(columns) and row["n_rows"] == sent[name]
         report.append({**row, "column_names": ",".join(column_names), "verified": verified})
-    if not all(row["verified"] for row in report) or sum(row["n_rows"] for row in summary) != sent["total"]:
-        raise VerificationError(f"The splits in {folder} differ from the {sent.asDict()} rows sent: {report}")
+    if not all(row["verified"] for row in report) or sum(row["n_rows"] for row in report) != sent["total"]:
+        raise VerificationError(f"The splits in {folder} differ from the {sent} rows sent: {report}")
     schema = f"{SPLIT} string, n_rows long, n_intents long, column_names string, verified boolean"
     return local_frame(spark, (row for row in report if row["n_rows"]), schema)
 
 
+def store_splits(splits: DataFrame, folder: str, columns: Sequence[str] = (TEXT, LABEL)) -> dict[str, int]:
+    """The write of :func:`write_splits` alone. Returns the rows that it was given, per split and in ``total``."""
+    sizes = [F.count_if(F.col(SPLIT) == name).alias(name) for name in SPLITS]
+    sent = Observation()
+    counted = splits.select(*columns, SPLIT).observe(sent, F.count("*").alias("total"), *sizes)
+    write_messages(counted.where(F.col(SPLIT).isin(*SPLITS)), folder, [SPLIT])
+    for name in SPLITS:
+        if not sent.get[name]:
+            splits.select(*columns).limit(0).write.parquet(split_path(folder, name))
+    return sent.get
+
+
 def find_splits(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each split in ``folder``: a Parquet dataset, a Parquet file or a CSV file."""
     present = StoragePath(spark, folder).children()

@@ -49,7 +49,7 @@ class Inbox:
 
     def deliver_all(self, batches: DataFrame) -> None:
         """Add one delivery per ``batch_id`` of ``batches`` in a single pass."""
-        pending = self.delivery(0).pending_sibling()
+        pending = self.delivery(0).hidden_sibling("pending")
         batches.select(TEXT, LABEL, BATCH_ID).write.partitionBy(BATCH_ID).parquet(str(pending))
         written = Inbox(self.spark, str(pending))
         for batch_id in written.delivered():

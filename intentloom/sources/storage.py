@@ -74,13 +74,15 @@ class StoragePath:
             raise FileNotFoundError(self._path)
         stream = self.file_system.open(self.hadoop_path)
         try:
-            return bytes(stream.readAllBytes())
+            # Py4J unpacks a byte array byte by byte, but passes a string whole.
+            io_utils = getattr(self.spark._jvm, "org.apache.commons.io.IOUtils")
+            return io_utils.toString(stream, "ISO-8859-1").encode("latin-1")
         finally:
             stream.close()
 
     def write_bytes(self, content: bytes) -> None:
         """Create this file. It appears whole or not at all, and an existing file is never replaced."""
-        pending = self.pending_sibling()
+        pending = self.hidden_sibling("pending")
         stream = self.file_system.create(pending.hadoop_path, False)
         try:
             stream.write(content)
@@ -98,11 +100,11 @@ class StoragePath:
         """Create this folder from ``frame`` in one step. If it exists, do nothing and return false."""
         if self.exists():
             return False
-        pending = self.pending_sibling()
+        pending = self.hidden_sibling("pending")
         frame.write.save(str(pending), file_format)
         pending.rename(self)
         return True
 
-    def pending_sibling(self) -> Self:
+    def hidden_sibling(self, purpose: str) -> Self:
         """A new name beside this one that Spark's readers do not see."""
-        return self.parent / f"_pending-{uuid.uuid4().hex}"
+        return self.parent / f"_{purpose}-{uuid.uuid4().hex}"

@@ -37,6 +37,7 @@ QUERIES = {
     splits.replace_message_dataset: splits_sql.REPLACE_MESSAGE_DATASET,
     splits.write_splits_verified: splits_sql.WRITE_SPLITS_VERIFIED,
     splits.load_and_validate_splits: splits_sql.LOAD_AND_VALIDATE_SPLITS,
+    splits.split_summary: splits_sql.SPLIT_SUMMARY,
     splits.split_leakage: splits_sql.SPLIT_LEAKAGE,
     splits.split_label_coverage: splits_sql.SPLIT_LABEL_COVERAGE,
     splits.build_label_vocabulary: splits_sql.BUILD_LABEL_VOCABULARY,
@@ -65,6 +66,7 @@ QUERIES = {
     candidates.select_winning_candidate: candidates_sql.SELECT_WINNING_CANDIDATE,
     candidates.candidate_confusion_counts: candidates_sql.CANDIDATE_CONFUSION_COUNTS,
     candidates.candidate_class_report: candidates_sql.CANDIDATE_CLASS_REPORT,
+    candidates.winner_class_report: candidates_sql.WINNER_CLASS_REPORT,
     exports.decode_logit_labels: exports_sql.DECODE_LOGIT_LABELS,
     exports.export_alignment_gaps: exports_sql.EXPORT_ALIGNMENT_GAPS,
     exports.export_agreement: exports_sql.EXPORT_AGREEMENT,
