@@ -1,6 +1,7 @@
 """Command-line entry points of the jobs: ``python -m intentloom JOB ...``, or ``__main__.py`` under spark-submit."""
 
 import logging
+import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -16,15 +17,16 @@ from intentloom.operators.batches import ACCEPTED
 from intentloom.operators.labels import Labels
 from intentloom.operators.parity import FP32, INT8
 from intentloom.operators.profile import preview
+from intentloom.operators.records import audit_records, labeled_messages
 from intentloom.operators.templates import DEFAULT_SLOTS, Slot, slots_from_table
 from intentloom.plans import explore, finetune, ingest, predict, prepare, release, retrain, train
-from intentloom.session import build_session
+from intentloom.session import build_session, size_shuffles
 from intentloom.sources.csv import CsvSource
 from intentloom.sources.datasets import read_messages, read_split_folder, stream_messages
 from intentloom.sources.inbox import Inbox
 from intentloom.sources.lakehouse import LakehouseTable
 from intentloom.sources.storage import StoragePath
-from intentloom.sources.topics import LABELED_TOPIC, UNLABELED_TOPIC, Broker, open_broker
+from intentloom.sources.topics import KAFKA_SCHEME, LABELED_TOPIC, UNLABELED_TOPIC, Broker, open_broker
 from intentloom.streaming import monitors, relays, retraining
 from intentloom.streaming.runs import StreamRun, await_all
 from intentloom.workspace import materialize, scratch_scope
@@ -36,6 +38,7 @@ Argument = tuple[str, dict[str, Any]]
 
 _JOBS: dict[str, tuple[Job, tuple[Argument, ...]]] = {}
 _SHOWN_ROWS = 50
+_INPUT_ARGUMENTS = ("source", "data", "inbox", "broker")
 
 
 def _argument(name: str, description: str, **options: Any) -> Argument:
@@ -154,6 +157,12 @@ def _ingest_stream(spark: SparkSession, args: Namespace) -> None:
     await_all(relays.ingest_stream(spark, _broker(args), args.topic, _table(args), _run(args)))
 
 
+@_job("audit", *_topic_arguments(LABELED_TOPIC))
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Show per partition the empty rows, contradicting keys and repeats that loading a topic would land."""
+    audit_records(_broker(args).read(spark, args.topic)).orderBy("partition_no").show(ingest.MAX_TOPIC_PARTITIONS)
+
+
 @_job("preview", *_TABLE, _argument("--rows", "number of rows (default: 10)", type=int, default=10))
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show some rows of a lakehouse table."""
@@ -238,6 +247,14 @@ def _classify_stream(spark: SparkSession, args: Namespace) -> None:
     await_all(relays.classify_stream(spark, _broker(args), args.topic, args.bundle, args.output, _run(args)))
 
 
+@_job("evaluate", _BUNDLE, *_topic_arguments(LABELED_TOPIC))
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Measure the live model against a labelled topic, weakest intents first."""
+    classifier = Bundle(spark, args.bundle).load_classifier()
+    scores = predict.score_by_label(labeled_messages(_broker(args).read(spark, args.topic)), classifier)
+    scores.orderBy("f1").show(len(classifier.labels), truncate=False)
+
+
 @_job("collect-batch", *_topic_arguments(LABELED_TOPIC), _INBOX, _BUNDLE)
 def _collect_batch(spark: SparkSession, args: Namespace) -> None:
     """Deliver the labelled messages of a topic to the retraining inbox."""
@@ -263,6 +280,14 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
         raise GateError("Batch {batch_id} was rejected as {verdict}: {reason}".format(**outcome.receipt))
 
 
+@_job("retrain-gated", _MESSAGES, _argument("validation", "Parquet file or folder of validation messages"), _BUNDLE)
+def _retrain_gated(spark: SparkSession, args: Namespace) -> None:
+    """Continue the live model on stored messages, and publish the result only if validation does not suffer."""
+    batch, validation = read_messages(spark, args.source), read_messages(spark, args.validation)
+    trial = retrain.retrain_if_no_worse(batch, validation, Bundle(spark, args.bundle))
+    print("Macro-F1 went from {live_macro_f1} to {new_macro_f1}; promoted: {promoted}".format(**trial))
+
+
 @_job("retrain-stream", _INBOX, _BUNDLE, *_STREAM)
 def _retrain_stream(spark: SparkSession, args: Namespace) -> None:
     """Continue the live model on every batch that arrives."""
@@ -282,11 +307,19 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _input_bytes(spark: SparkSession, args: Namespace) -> int:
+    """The size of the job's input in storage. A glob counts as the whole folder in which it starts."""
+    paths = [path for name in _INPUT_ARGUMENTS if (path := vars(args).get(name)) and not path.startswith(KAFKA_SCHEME)]
+    places = [StoragePath(spark, re.sub(r"[^/]*[*?\[{].*", ".", path)) for path in paths]
+    return sum(place.size() for place in places if place.exists())
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit code is 1 if the data or the settings stop it."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = build_session(f"intentloom-{args.job_name}", args.master, dict(args.conf))
+    size_shuffles(spark, _input_bytes(spark, args))
     try:
         with scratch_scope(spark):
             args.job(spark, args)

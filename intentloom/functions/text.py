@@ -24,8 +24,9 @@ WORD_PATTERN = r"[^\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}]+"
 # A term is a run of letters, marks and digits, or a single punctuation mark or symbol.
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+|[\p{P}\p{S}]"
 
-# A template slot runs from "{{" to the nearest "}}" on the same line.
-SLOT_PATTERN = r"\{\{[^\n]*?\}\}"
+# A template slot runs from "{{" to the nearest "}}" on the same line. The second branch skips the rest of a
+# line on which no slot closes; without it, a long run of opening braces would take quadratic time.
+_SLOT_OR_DEAD_END = r"(\{\{[^\n]*?\}\})|\{\{[^\n]*"
 
 
 def _column(value: Column | str) -> Column:
@@ -87,9 +88,9 @@ def has_non_ascii(value: Column | str) -> Column:
 
 def has_slot(value: Column | str) -> Column:
     """Whether ``value`` holds a template slot. The substring test spares most rows the regular expression."""
-    return F.contains(value, F.lit("{{")) & F.regexp_like(value, F.lit(SLOT_PATTERN))
+    return F.contains(value, F.lit("{{")) & (F.size(slots_in(value)) > 0)
 
 
 def slots_in(value: Column | str) -> Column:
     """The template slots of ``value`` from left to right, braces included."""
-    return F.regexp_extract_all(value, F.lit(SLOT_PATTERN), 0)
+    return F.array_remove(F.regexp_extract_all(value, F.lit(_SLOT_OR_DEAD_END), 1), "")

@@ -6,7 +6,7 @@ data, and only one copy of the model is ever collected.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -33,14 +33,14 @@ Descent = Callable[[np.ndarray, Iterator[pa.RecordBatch]], float]
 
 @dataclass(frozen=True)
 class Shards:
-    """Stored training examples of ``inputs``, ``label_id`` and ``copies``, one shard per partition."""
+    """Stored training examples of a learner's inputs, ``label_id`` and ``copies``, one shard per partition."""
 
     examples: DataFrame
     n_shards: int
     n_messages: int
 
     @classmethod
-    def of(cls, messages: DataFrame, inputs: Column, seed: int) -> Self:
+    def of(cls, messages: DataFrame, inputs: Mapping[str, Column], seed: int) -> Self:
         """Deal ``messages`` into shards in a pseudo-random order that depends only on their content and ``seed``.
 
         Copies of a message become one weighted example first, so no shard is swamped by a frequent text. The number
@@ -51,7 +51,8 @@ class Shards:
         distinct = messages.groupBy(TEXT, LABEL_ID).agg(F.count("*").alias("copies"))
         draw = seeded_hash(seed, TEXT, LABEL_ID)
         dealt = distinct.repartition(n_shards, draw).sortWithinPartitions(draw)
-        return cls(checkpoint(dealt.select(inputs.alias("inputs"), LABEL_ID, "copies")), n_shards, n_messages)
+        examples = dealt.withColumns(dict(inputs)).select(*inputs, LABEL_ID, "copies")
+        return cls(checkpoint(examples), n_shards, n_messages)
 
     def run_epoch(self, weights: np.ndarray, descend: Descent) -> tuple[np.ndarray, float]:
         """The weights after one epoch, and its mean loss per message."""

@@ -7,7 +7,7 @@
 
 A version becomes live when its manifest appears, which is the last step. Nothing is ever replaced, so a failed
 publish leaves the live model as it was, and every earlier version stays loadable. A flat folder with a single
-``deployment.json``, as ONNX export scripts leave it, is read as a bundle of one version.
+``deployment.json``, as ONNX export scripts leave it, is a bundle whose version 0 that file describes.
 """
 
 import uuid
@@ -22,9 +22,9 @@ from pyspark.sql import SparkSession
 
 from intentloom.errors import ConfigurationError
 from intentloom.models.features import Features, HashedNgrams, WordPieces
-from intentloom.models.learners import learner_from_settings, learner_settings
+from intentloom.models.learners import ExportCorrection, learner_from_settings, learner_settings
 from intentloom.models.linear import LinearClassifier
-from intentloom.models.onnx_export import OnnxClassifier, OnnxExport
+from intentloom.models.onnx_export import CorrectedExport, OnnxClassifier, OnnxExport
 from intentloom.models.scoring import Classifier
 from intentloom.models.sharing import require_model_size
 from intentloom.models.training import Checkpoint
@@ -38,6 +38,10 @@ Manifest = dict[str, Any]
 _FLAT_MANIFEST = "deployment.json"
 _LINEAR = "linear"
 _ONNX = "onnx"
+_CORRECTED_ONNX = "corrected_onnx"
+
+# The content of a version's files, by the manifest entry that names them.
+_Files = dict[str, tuple[str, bytes]]
 
 
 class Bundle:
@@ -47,20 +51,18 @@ class Bundle:
         self.folder = StoragePath(spark, path)
 
     def versions(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in (self.folder / "manifests").children()]
+        """The numbers of all published versions, oldest first."""
+        return list(self._manifests())
 
     def manifest(self, version: int | None = None) -> Manifest:
         """The manifest of ``version``, by default of the live model."""
-        if version is None:
-            version = max(self.versions(), default=None)
-        path = self.folder / _FLAT_MANIFEST if version is None else self._manifest_path(version)
-        if not path.exists():
+        manifests = self._manifests()
+        path = manifests.get(max(manifests, default=0) if version is None else version)
+        if path is None:
             raise ConfigurationError(f"No such model has been published in {self.folder}")
-        return path.read_json()
+        return {"version": 0, "model_name": "export", "model_format": _ONNX, "precision": FP32, **path.read_json()}
 
-    def publish(
-        self, model: Checkpoint, metrics: Mapping[str, Any], precision: str = FP32, **details: Any
-    ) -> Manifest:
+    def publish(self, model: Checkpoint, metrics: Mapping[str, Any], precision: str = FP32, **details: Any) -> Manifest:
         """Make ``model`` live at ``precision``. Its checkpoint is stored too, so that training can continue from it."""
         deployed = model.at_precision(precision)
         files = dict.fromkeys(("model_path", "checkpoint_path"), ("weights.parquet", _to_parquet(deployed.weights)))
@@ -76,6 +78,9 @@ class Bundle:
             files["tokenizer_path"] = ("tokenizer.json", deployed.features.tokenizer.to_json())
         else:
             description["text_settings"] = asdict(deployed.features)
+        if isinstance(deployed, CorrectedExport):
+            files |= _export_files(deployed.export)
+            description |= _export_description(deployed.export, _CORRECTED_ONNX)
         return self._publish({**description, **details}, files, model.labels, metrics)
 
     def publish_export(
@@ -83,37 +88,28 @@ class Bundle:
     ) -> Manifest:
         """Make a supplied ONNX export live."""
         export = classifier.export
-        files = {
-            "model_path": ("model.onnx", export.graph),
-            "tokenizer_path": ("tokenizer.json", export.tokenizer.to_json()),
-        }
-        description = {
-            "model_name": model_name,
-            "model_format": _ONNX,
-            "precision": precision,
-            "tokenizer": export.tokenizer_name,
-            "max_length": export.max_length,
-        }
-        return self._publish(description, files, classifier.labels, metrics or {})
+        description = {"model_name": model_name, "precision": precision, **_export_description(export, _ONNX)}
+        return self._publish(description, _export_files(export), classifier.labels, metrics or {})
 
     def load_classifier(self, version: int | None = None) -> Classifier:
         """The deployed form of ``version``, by default of the live model."""
         manifest = self.manifest(version)
-        labels = self._labels(manifest)
-        model = self._read_model_file(manifest["model_path"])
-        if manifest.get("model_format", _ONNX) == _LINEAR:
-            return LinearClassifier(self._features(manifest), labels, _from_parquet(model))
-        tokenizer = WordPiece.read(self.folder / manifest["tokenizer_path"])
-        return OnnxClassifier(OnnxExport(model, tokenizer, int(manifest["max_length"])), labels)
+        if manifest["model_format"] == _ONNX:
+            return OnnxClassifier(self._export(manifest), self._labels(manifest))
+        if manifest["model_format"] == _CORRECTED_ONNX:
+            return self.load_checkpoint(manifest["version"]).classifier
+        weights = _from_parquet(self._read_model_file(manifest["model_path"]))
+        return LinearClassifier(self._features(manifest), self._labels(manifest), weights)
 
     def load_checkpoint(self, version: int | None = None) -> Checkpoint:
-        """The trainable form of ``version``, by default of the live model."""
+        """The trainable form of ``version``, by default of the live model. An export gets an empty correction."""
         manifest = self.manifest(version)
-        if "checkpoint_path" not in manifest:
-            raise ConfigurationError(f"The model in {self.folder} is an export, which can be scored but not trained")
-        state = _from_parquet(self._read_model_file(manifest["checkpoint_path"]))
-        learner = learner_from_settings(manifest["learner"], self._features(manifest))
-        return Checkpoint(learner, self._labels(manifest), state)
+        labels = self._labels(manifest)
+        graph = {} if manifest["model_format"] == _LINEAR else {"export": self._export(manifest)}
+        if manifest["model_format"] == _ONNX:
+            return Checkpoint.untrained(ExportCorrection(manifest["model_name"], **graph), labels)
+        learner = learner_from_settings(manifest["learner"], features=self._features(manifest), **graph)
+        return Checkpoint(learner, labels, _from_parquet(self._read_model_file(manifest["checkpoint_path"])))
 
     def load_labels(self) -> Labels:
         """The labels of the live model."""
@@ -126,9 +122,7 @@ class Bundle:
     def model_bytes(self, manifest: Manifest) -> int:
         return (self.folder / manifest["model_path"]).size()
 
-    def _publish(
-        self, description: Manifest, files: Mapping[str, tuple[str, bytes]], labels: Labels, metrics: Mapping[str, Any]
-    ) -> Manifest:
+    def _publish(self, description: Manifest, files: _Files, labels: Labels, metrics: Mapping[str, Any]) -> Manifest:
         # A model that continues a version claims the next number, so it cannot bury one that was published meanwhile.
         version = description.get("continues", max(self.versions(), default=-1)) + 1
         home = f"versions/{version:08d}-{uuid.uuid4().hex[:8]}"
@@ -139,19 +133,26 @@ class Bundle:
         for name, content in (("labels", labels.to_json()), ("metrics", metrics)):
             manifest[f"{name}_path"] = f"{home}/{name}.json"
             (self.folder / manifest[f"{name}_path"]).write_json(content)
-        self._manifest_path(version).write_json(manifest)
+        (self.folder / "manifests" / f"{version:08d}.json").write_json(manifest)
         return manifest
 
-    def _manifest_path(self, version: int) -> StoragePath:
-        return self.folder / "manifests" / f"{version:08d}.json"
+    def _manifests(self) -> dict[int, StoragePath]:
+        flat, folder = self.folder / _FLAT_MANIFEST, self.folder / "manifests"
+        numbered = {int(name.removesuffix(".json")): folder / name for name in folder.children()}
+        return {0: flat, **numbered} if flat.exists() else numbered
+
+    def _export(self, manifest: Manifest) -> OnnxExport:
+        graph = self._read_model_file(manifest["model_path"])
+        tokenizer = WordPiece.read(self.folder / manifest["tokenizer_path"])
+        return OnnxExport(graph, tokenizer, int(manifest["max_length"]), manifest.get("tokenizer", "wordpiece"))
 
     def _labels(self, manifest: Manifest) -> Labels:
         return Labels.from_json((self.folder / manifest["labels_path"]).read_json())
 
     def _features(self, manifest: Manifest) -> Features:
-        if "tokenizer_path" in manifest:
-            return WordPieces(WordPiece.read(self.folder / manifest["tokenizer_path"]))
-        return HashedNgrams(**manifest["text_settings"])
+        if "text_settings" in manifest:
+            return HashedNgrams(**manifest["text_settings"])
+        return WordPieces(WordPiece.read(self.folder / manifest["tokenizer_path"]))
 
     def _read_model_file(self, relative_path: str) -> bytes:
         path = self.folder / relative_path
@@ -159,6 +160,17 @@ class Bundle:
         return path.read_bytes()
 
 
+def _export_files(export: OnnxExport) -> _Files:
+    return {
+        "model_path": ("model.onnx", export.graph),
+        "tokenizer_path": ("tokenizer.json", export.tokenizer.to_json()),
+    }
+
+
+def _export_description(export: OnnxExport, model_format: str) -> Manifest:
+    return {"model_format": model_format, "tokenizer": export.tokenizer_name, "max_length": export.max_length}
+
+
 def _to_parquet(matrix: np.ndarray) -> bytes:
     """A Parquet file with the ``row`` number and ``values`` of each row that is not all zero."""
     rows = np.flatnonzero(matrix.any(axis=1))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from intentloom.models.averaging import Shards
 from intentloom.models.features import Features, HashedNgrams, WordPieces
-from intentloom.models.steps import Minibatch, hinge_loss, log_loss, minibatches
+from intentloom.models.onnx_export import OnnxExport
+from intentloom.models.steps import BASE_SCORES, Minibatch, hinge_loss, log_loss, minibatches
 from intentloom.names import LABEL_ID, SEED, TEXT
 
 MAX_EPOCHS = 5
@@ -89,7 +90,9 @@ class GradientDescent:
     seed: int = SEED
 
     def epochs(self, messages: DataFrame, state: np.ndarray) -> Iterator[Epoch]:
-        shards = Shards.of(messages, self.features.column(TEXT), self.seed)
+        return self.epochs_on(Shards.of(messages, {"inputs": self.features.column(TEXT)}, self.seed), state)
+
+    def epochs_on(self, shards: Shards, state: np.ndarray) -> Iterator[Epoch]:
         for done in range(self.max_epochs):
             state, loss = shards.run_epoch(state, partial(self._descend, done))
             yield state, loss
@@ -111,7 +114,8 @@ class GradientDescent:
 
     def _gradient(self, state: np.ndarray, step: Minibatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each example's loss, the rows of the state that the step touches, and their gradient."""
-        losses, slopes = _LOSSES[self.loss](step.counts @ state.take(step.touched, axis=0), step.label_ids)
+        scores = step.base_scores + step.counts @ state.take(step.touched, axis=0)
+        losses, slopes = _LOSSES[self.loss](scores, step.label_ids)
         return losses, step.touched, step.counts.T @ (slopes * step.emphasis)
 
 
@@ -144,6 +148,26 @@ class EncoderFineTuning(GradientDescent):
         return losses, touched, np.vstack([pooling.T @ (slopes @ head), slopes.T @ encoded])
 
 
+@dataclass(frozen=True)
+class ExportCorrection(GradientDescent):
+    """Continues a supplied export, whose graph stays frozen, by learning what to add to its logits.
+
+    The correction starts at zero, which is the export itself. The graph runs once per example, not once per epoch.
+    """
+
+    kind: ClassVar[str] = "export_correction"
+
+    # Gentler than training from nothing, so that the wordings the graph knows are not unlearnt.
+    learning_rate: float = 0.3
+    export: OnnxExport = field(kw_only=True)
+
+    def epochs(self, messages: DataFrame, state: np.ndarray) -> Iterator[Epoch]:
+        inputs = {"inputs": self.features.column(TEXT), BASE_SCORES: self.export.logits(TEXT)}
+        # The steps travel with every task, and the graph must not travel with them.
+        plain = GradientDescent(**{entry.name: getattr(self, entry.name) for entry in fields(GradientDescent)})
+        return plain.epochs_on(Shards.of(messages, inputs, self.seed), state)
+
+
 Learner = NaiveBayes | GradientDescent
 
 DEFAULT_CANDIDATES: tuple[Learner, ...] = (
@@ -154,12 +178,12 @@ DEFAULT_CANDIDATES: tuple[Learner, ...] = (
 
 
 def learner_settings(learner: Learner) -> dict[str, Any]:
-    """What a manifest has to record, besides the features, for training to continue."""
-    names = [entry.name for entry in fields(learner) if entry.name != "features"]
+    """What a manifest has to record for training to continue, besides the parts that have files of their own."""
+    names = [entry.name for entry in fields(learner) if entry.name not in ("features", "export")]
     return {"kind": learner.kind, **{name: getattr(learner, name) for name in names}}
 
 
-def learner_from_settings(settings: dict[str, Any], features: Features) -> Learner:
-    kinds = {kind.kind: kind for kind in (NaiveBayes, GradientDescent, EncoderFineTuning)}
-    arguments = {**settings, "features": features}
+def learner_from_settings(settings: dict[str, Any], **parts: Features | OnnxExport) -> Learner:
+    kinds = {kind.kind: kind for kind in (NaiveBayes, GradientDescent, EncoderFineTuning, ExportCorrection)}
+    arguments = {**settings, **parts}
     return kinds[arguments.pop("kind")](**arguments)

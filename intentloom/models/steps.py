@@ -7,6 +7,9 @@ import pyarrow as pa
 
 from intentloom.names import LABEL_ID
 
+# An optional column of examples: the scores of an earlier model, to which those of the weights are added.
+BASE_SCORES = "base_scores"
+
 
 class Minibatch:
     """A few examples as a small dense matrix: how often each uses each of the ``touched`` rows of the weights."""
@@ -19,6 +22,9 @@ class Minibatch:
         np.add.at(self.counts, (np.repeat(np.arange(len(examples)), self.lengths), position), np.float32(1))
         self.label_ids = examples[LABEL_ID].to_numpy()
         self.copies = examples["copies"].to_numpy()
+        self.base_scores = 0
+        if BASE_SCORES in examples.column_names:
+            self.base_scores = examples[BASE_SCORES].flatten().to_numpy().reshape(len(examples), -1)
 
     @property
     def emphasis(self) -> np.ndarray:

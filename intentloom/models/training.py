@@ -10,8 +10,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from intentloom.errors import GateError
-from intentloom.models.learners import Learner
+from intentloom.models.learners import ExportCorrection, Learner
 from intentloom.models.linear import LinearClassifier
+from intentloom.models.onnx_export import CorrectedExport
 from intentloom.models.scoring import evaluate
 from intentloom.models.sharing import require_model_size
 from intentloom.names import LABEL_ID, TEXT
@@ -42,7 +43,10 @@ class Checkpoint:
 
     @cached_property
     def classifier(self) -> LinearClassifier:
-        return LinearClassifier(self.learner.features, self.labels, self.learner.weights(self.state))
+        linear = (self.learner.features, self.labels, self.learner.weights(self.state))
+        if isinstance(self.learner, ExportCorrection):
+            return CorrectedExport(self.learner.export, *linear)
+        return LinearClassifier(*linear)
 
     def at_precision(self, precision: str) -> LinearClassifier:
         """The classifier as it is deployed in ``fp32`` or ``int8``."""

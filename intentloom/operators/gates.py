@@ -75,9 +75,8 @@ def corpus_gates(corpus: DataFrame, slots: Sequence[Slot], text: str = TEXT, lab
         blank=F.sum(F.when(~F.col("_missing") & F.isnull(label), F.col("n_rows"))),
         small_class=F.count_if("one_text"),
     )
-    text_gates = _gate_rows(
-        per_text, conflict=F.count_if("conflict"), unfilled=F.count_if(F.size(slots_in(masked_text(text, slots))) > 0)
-    )
+    unfilled = F.col(text).contains("{{") & (F.size(slots_in(masked_text(text, slots))) > 0)
+    text_gates = _gate_rows(per_text, conflict=F.count_if("conflict"), unfilled=F.count_if(unfilled))
     return row_gates.unionByName(text_gates).withColumn("passed", F.col("violations") == 0)
 
 

@@ -1,6 +1,7 @@
 """Filling the ``{{Name}}`` slots of templated messages with plausible values."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,6 @@ from intentloom.operators.sizing import collect_at_most
 
 MAX_SLOTS = 10_000
 
-# What a known slot can look like: no slot name holds a brace.
-_MARKER_PATTERN = r"\{\{[^{}]++\}\}"
-
 
 @dataclass(frozen=True)
 class Slot:
@@ -84,22 +82,27 @@ def filled_text(text: str, slots: Sequence[Slot], seed: int = SEED) -> Column:
         numbered = F.concat(slot["prefix"], (slot["low"] + drawn).cast("string"))
         return F.when(F.size(slot["choices"]) > 0, F.get(slot["choices"], drawn.cast("int"))).otherwise(numbered)
 
-    return _replace_markers(text, value)
+    # One pass over the text, so that a value never completes another slot.
+    pattern = _known_marker(slots)
+    pieces = F.zip_with(
+        F.split(text, pattern),
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda before, marker: F.when(marker.isNull(), before).otherwise(F.concat(before, value(marker))),
+    )
+    return F.when(F.col(text).contains("{{"), F.array_join(pieces, "")).otherwise(F.col(text))
 
 
-def masked_text(text: str, slots: Sequence[Slot], mask: str = "#") -> Column:
-    """``text`` with ``mask`` in place of each known slot: what filling leaves, whatever values it draws."""
-    known = _slot_map(slots)
-    return _replace_markers(text, lambda marker: F.when(F.map_contains_key(known, marker), mask))
+def masked_text(text: str, slots: Sequence[Slot]) -> Column:
+    """``text`` with ``#`` in place of each known slot: what filling leaves, whatever values it draws."""
+    return F.regexp_replace(text, _known_marker(slots), "#")
 
 
 def fill_templates(
     messages: DataFrame, slots: Sequence[Slot] = DEFAULT_SLOTS, seed: int = SEED, text: str = TEXT
 ) -> DataFrame:
     """Add the ``filled`` text and ``n_replaced``, so that each message is seen before and after without a join."""
-    known = _slot_map(slots)
-    replaced = F.filter(_markers(text), lambda marker: F.map_contains_key(known, marker))
-    return messages.withColumns({"filled": filled_text(text, slots, seed), "n_replaced": F.array_size(replaced)})
+    n_replaced = F.regexp_count(text, F.lit(_known_marker(slots)))
+    return messages.withColumns({"filled": filled_text(text, slots, seed), "n_replaced": n_replaced})
 
 
 def _slot_map(slots: Sequence[Slot]) -> Column:
@@ -107,15 +110,7 @@ def _slot_map(slots: Sequence[Slot]) -> Column:
     return literal(entries, "map<string, struct<choices array<string>, prefix string, low long, n_values long>>")
 
 
-def _markers(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_MARKER_PATTERN), 0)
-
-
-def _replace_markers(text: str, value: Callable[[Column], Column]) -> Column:
-    """Replace each marker for which ``value`` is not null. One pass, so a value never completes another slot."""
-    pieces = F.zip_with(
-        F.split(text, _MARKER_PATTERN),
-        _markers(text),
-        lambda before, marker: F.concat(before, F.coalesce(value(marker), marker, F.lit(""))),
-    )
-    return F.when(F.col(text).contains("{{"), F.array_join(pieces, "")).otherwise(F.col(text))
+def _known_marker(slots: Sequence[Slot]) -> str:
+    """A regular expression for the marker of any of ``slots``; without slots, one that never matches."""
+    names = "|".join(re.escape(slot.name) for slot in slots) or "(?!)"
+    return rf"\{{\{{(?:{names})\}}\}}"

@@ -97,7 +97,7 @@ class Retrainer:
         """A model that is live in ``int8`` stays so only if that precision still holds up on the holdout."""
         live = self.bundle.manifest()
         train, validation = (holdout.where(F.col("side") == side) for side in (TRAIN, VALIDATION))
-        fit = keep_best(self.bundle.load_checkpoint(live.get("version")).epochs(train), validation, stop_early=False)
+        fit = keep_best(self.bundle.load_checkpoint(live["version"]).epochs(train), validation, stop_early=False)
         metrics = {"validation": fit.metrics, "history": fit.history}
         precision, macro_f1 = FP32, fit.metrics["macro_f1"]
         if live["precision"] == INT8:
@@ -127,8 +127,8 @@ def retrain_if_no_worse(
     validation predictions are stored under the bundle's ``trials``. Returns the measures of ``TRIAL_SCHEMA``.
     """
     manifest = bundle.manifest()
-    live = bundle.load_checkpoint(manifest.get("version"))
     version, precision = manifest["version"], manifest["precision"]
+    live = bundle.load_checkpoint(version)
     pairs = materialize(dedup_pairs(drop_invalid(batch).where(live.labels.knows())))
     n_pairs, new = run_together(batch.sparkSession, pairs.count, lambda: live.trained_on(pairs))
 

@@ -1,5 +1,7 @@
 """Training, publishing and retraining classifiers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from intentloom.operators.sizing import local_frame
 from intentloom.plans import retrain, train
 from intentloom.plans.prepare import CONFLICT, prepare_messages
 from intentloom.plans.train import TrainingData
-from intentloom.queries.tables import intent_labels, stored_split, table, template_slots
+from intentloom.queries.tables import deployed_bundle, intent_labels, stored_split, table, template_slots
 from intentloom.sources.datasets import read_split_folder
 from intentloom.sources.inbox import Inbox
 from intentloom.streaming import retraining
@@ -100,10 +102,21 @@ def corpus_to_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_on_new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the live model on the newest batch, and label its pairs before and after. Empty if it is rejected."""
+    return _before_and_after_newest_batch(spark, data_dir, _first_live_model)
+
+
+def retrain_deployed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`retrain_on_new_batch` when the live model is the supplied ONNX export."""
+    return _before_and_after_newest_batch(spark, data_dir, deployed_bundle)
+
+
+def _before_and_after_newest_batch(
+    spark: SparkSession, data_dir: str, publish_live_model: Callable[[SparkSession, str], str]
+) -> DataFrame:
     inbox = new_folder(spark, "inbox")
     bundle, _ = run_together(
         spark,
-        lambda: _first_live_model(spark, data_dir),
+        lambda: publish_live_model(spark, data_dir),
         lambda: Inbox(spark, inbox).deliver_all(_newest_batch(spark, data_dir)[1]),
     )
     retrainer = retrain.Retrainer(spark, inbox, bundle)

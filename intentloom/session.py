@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 2**20
+_WIDEST_SHUFFLE = 200_000
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Catalogs, credentials and the shared folder come from the caller or the cluster."""
@@ -21,3 +25,13 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Let shuffles start wide enough for that much stored input, unless the session already says how wide.
+
+    Adaptive execution merges partitions that turn out small, but cannot split those of an aggregation.
+    """
+    width = min(input_bytes // _INPUT_BYTES_PER_SHUFFLE_PARTITION, _WIDEST_SHUFFLE)
+    if spark.conf.get(_SHUFFLE_WIDTH, None) is None and width > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_SHUFFLE_WIDTH, width)

@@ -35,7 +35,8 @@ def stream_messages(
     """
     location = StoragePath(spark, path)
     pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **pace)
+    # By default, a file that is moved in with a modification time a week behind the others would be skipped.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d", **pace)
     # The file source takes a folder or a glob, so a single file is named by a glob that matches only it.
     return reader.parquet(f"{location.parent}/{{{location.name}}}" if location.is_file() else path)
 

@@ -26,7 +26,7 @@ RECORD_SCHEMA = (
 
 Offsets = Mapping[int, int]
 
-_KAFKA_SCHEME = "kafka://"
+KAFKA_SCHEME = "kafka://"
 _KAFKA_EARLIEST = -2
 _KAFKA_LATEST = -1
 
@@ -140,10 +140,10 @@ Broker = KafkaBroker | FolderBroker
 
 def open_broker(address: str, options: Mapping[str, str] | None = None) -> Broker:
     """Kafka for ``kafka://host:port[,host:port]``, else the folder at ``address``."""
-    if address.startswith(_KAFKA_SCHEME):
+    if address.startswith(KAFKA_SCHEME):
         options = dict(options or {})
         partitions = int(options.pop("partitions", 0))
-        return KafkaBroker(address.removeprefix(_KAFKA_SCHEME), options, partitions)
+        return KafkaBroker(address.removeprefix(KAFKA_SCHEME), options, partitions)
     return FolderBroker(address)
 
 

@@ -26,7 +26,7 @@ def run(spark, tmp_path, capsys):
 def test_from_csv_to_a_retrained_model(spark, tmp_path, run):
     lines = [f'"{text}, {{{{Person Name}}}}",{label}\n' for text, label in shop_messages(0, 150)]
     (tmp_path / "corpus.csv").write_text("".join(["instruction,intent\n", *lines, *lines]))
-    assert "imbalance_ratio" in run("explore @corpus.csv @reports")
+    assert "imbalance_ratio" in run("explore @*.csv @reports")
     assert "|train     |105 " in run("prepare @corpus.csv @prepared --strict")
     assert "as version 0" in run("train @prepared/splits @bundle --strict")
     assert run("classify @bundle", "Where is the parcel?", "my money back").split() == ["track", "refund"]
@@ -38,6 +38,7 @@ def test_from_csv_to_a_retrained_model(spark, tmp_path, run):
     assert spark.read.parquet(f"{tmp_path}/classified").where("NOT rejected").count() == 30
 
     run("produce @prepared/splits/split_name=test @topics")
+    assert "|refund|10 " in run("evaluate @bundle @topics")
     assert "batch 1" in run("collect-batch @topics @inbox @bundle")
     assert "gave version 1" in run("retrain @inbox @bundle")
     assert "No batch" in run("retrain @inbox @bundle")
@@ -47,11 +48,14 @@ def test_from_csv_to_a_retrained_model(spark, tmp_path, run):
     run("deliver @faulty @inbox")
     run("retrain @inbox @bundle", exit_code=1)
     assert Bundle(spark, f"{tmp_path}/bundle").versions() == [0, 1, 2]
+    splits = "@prepared/splits/split_name=test @prepared/splits/split_name=validation"
+    assert "promoted: True" in run(f"retrain-gated {splits} @bundle")
 
 
 def test_from_a_topic_to_the_lakehouse(spark, tmp_path, run):
     frame(spark, shop_messages(0, 12)).write.parquet(f"{tmp_path}/messages")
     run("produce @messages @topics")
+    assert "n_key_mismatch" in run("audit @topics")
     for _ in range(2):
         run("ingest @topics shop.replayed --location @lake")
         run("ingest @topics shop.incremental --location @lake --progress @progress/offsets")

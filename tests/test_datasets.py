@@ -16,6 +16,18 @@ def test_only_an_earlier_dataset_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_replaced_dataset_is_kept_and_outlives_a_failed_write(spark, tmp_path):
+    path = f"{tmp_path}/messages"
+    datasets.write_messages(frame(spark, [("old", "a"), ("older", "b")]), path)
+    with pytest.raises(Exception, match="out of luck"):
+        datasets.write_messages(spark.range(1).selectExpr("string(raise_error('out of luck')) AS instruction"), path)
+    datasets.write_messages(datasets.read_messages(spark, path).where("intent = 'a'"), path)
+
+    assert_rows(datasets.read_messages(spark, path), [("old", "a")])
+    (earlier,) = tmp_path.glob("_replaced-messages-*")
+    assert spark.read.parquet(*map(str, earlier.glob("part-*"))).count() == 2
+
+
 def test_a_rerun_leaves_nothing_of_earlier_splits(spark, tmp_path):
     datasets.write_splits(frame(spark, [("old", "a", "train"), ("old", "a", "test")], SPLIT_SCHEMA), str(tmp_path))
     rows = [("new", "a", "train"), ("new", "a", "train"), (None, "b", "validation")]

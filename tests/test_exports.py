@@ -5,12 +5,13 @@ import json
 import pytest
 from pyspark.errors import PythonException
 
-from intentloom.errors import ConfigurationError, GateError
+from intentloom.errors import GateError
 from intentloom.models.bundle import Bundle
 from intentloom.models.onnx_export import OnnxClassifier
 from intentloom.models.scoring import predict
 from intentloom.operators.labels import Labels
 from intentloom.plans.predict import label_texts
+from intentloom.plans.retrain import Retrainer
 from intentloom.queries import exports, streams, tables
 from tests.brute_force import OneByOneScorer, clean, macro_f1, payload
 from tests.helpers import assert_rows, frame, stored_rows
@@ -78,7 +79,7 @@ def test_the_precisions_are_compared_on_validation(spark, data_dir, empty_data_d
     assert_rows(exports.export_parity_from_models(spark, empty_data_dir), [(0, None, None, None, "fp32")])
 
 
-def test_a_flat_export_folder_is_a_bundle(spark, tiny_data_dir, tmp_path):
+def test_a_flat_export_folder_is_a_bundle_that_can_be_retrained(spark, tiny_data_dir, tmp_path):
     classifier = tables.deployed_classifier(spark, tiny_data_dir)
     tokens = classifier.export.tokenizer.vocabulary
     manifest = {"model_path": "model.onnx", "tokenizer_path": ".", "labels_path": "labels.json", "max_length": 24}
@@ -92,11 +93,42 @@ def test_a_flat_export_folder_is_a_bundle(spark, tiny_data_dir, tmp_path):
     assert label_texts(spark, str(tmp_path), texts) == list(map(OneByOneScorer(tiny_data_dir, "int8").label, texts))
     with pytest.raises(GateError, match="blank"):
         label_texts(spark, str(tmp_path), ["   "])
-    with pytest.raises(ConfigurationError, match="scored but not trained"):
-        Bundle(spark, str(tmp_path)).load_checkpoint()
+
+    # A made-up wording that the graph has never seen.
+    new_wording = [(f"zorble the quindle {number}", "swap_size") for number in range(200)]
+    assert label_texts(spark, str(tmp_path), ["zorble the quindle"]) != ["swap_size"]
+    retrainer = Retrainer(spark, f"{tmp_path}/inbox", str(tmp_path))
+    for batch in (new_wording[:100], new_wording[100:]):
+        retrainer.inbox.deliver(frame(spark, batch))
+        retrainer.apply_newest()
+    assert retrainer.bundle.versions() == [0, 1, 2]
+    assert label_texts(spark, str(tmp_path), ["zorble the quindle"]) == ["swap_size"]
+    assert retrainer.bundle.load_classifier().export.graph == retrainer.bundle.load_classifier(0).export.graph
+
+
+def test_an_export_starts_learning_from_exactly_its_own_labels(spark, odd_data_dir):
+    start = Bundle(spark, tables.deployed_bundle(spark, odd_data_dir)).load_checkpoint()
+    scorer, rows = OneByOneScorer(odd_data_dir, "int8"), stored_rows(odd_data_dir, "split_messages")
+    found = predict(tables.table(spark, odd_data_dir, "split_messages"), start.classifier)
+    assert_rows(found.select("row_id", "predicted"), [(r["row_id"], scorer.label(r["instruction"])) for r in rows])
 
 
 def test_labels_must_match_the_width_of_the_graph(spark, tiny_data_dir):
     classifier = OnnxClassifier(tables.deployed_classifier(spark, tiny_data_dir).export, Labels(("a", "b")))
     with pytest.raises(PythonException, match="27 logits for 2 labels"):
         predict(frame(spark, [("hello", "a")]), classifier).collect()
+
+
+def test_the_released_export_is_reported_on_the_test_split(spark, data_dir):
+    report = {row.row_name: row for row in exports.released_export_report(spark, data_dir).collect()}
+    (precision,) = {row.model_form for row in report.values()}
+    assert precision == exports.export_parity_from_models(spark, data_dir).first().decision
+
+    scorer = OneByOneScorer(data_dir, precision)
+    rows = [row for row in clean(stored_rows(data_dir, "split_messages")) if row["split_name"] == "test"]
+    pairs = [(r["intent"], scorer.label(r["instruction"])) for r in rows if r["intent"] in scorer.intents.values()]
+    assert report["accuracy"].f1 == pytest.approx(sum(actual == predicted for actual, predicted in pairs) / len(pairs))
+    for intent in scorer.intents.values():
+        support, n_predicted = (side.count(intent) for side in zip(*pairs))
+        f1 = 2 * pairs.count((intent, intent)) / max(support + n_predicted, 1)
+        assert (report[intent].support, report[intent].f1) == (support, pytest.approx(f1))

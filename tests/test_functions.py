@@ -27,6 +27,24 @@ def test_text_expressions_follow_python(spark, texts):
     ]
 
 
+def test_every_white_space_character_ends_a_word_and_no_other_does(spark):
+    characters = [chr(code) for code in range(0x3100)]
+    texts = frame(spark, ((f"{char}a{char}b{char}",) for char in characters), "t string")
+    found = texts.select(text.word_count("t"), F.length(text.strip("t"))).collect()
+    assert [tuple(row) for row in found] == [(2, 3) if char.isspace() else (1, 5) for char in characters]
+
+
+def test_plain_texts_are_counted_like_any_other(spark):
+    texts = ["a", "a b", "a  b", " a b", "a b ", "", " ", "where is it ?", "\x7f", None]
+    found = frame(spark, zip(texts), "t string").select(text.word_count("t"), text.strip("t")).collect()
+    assert [tuple(row) for row in found] == [(None, None) if t is None else (len(t.split()), t.strip()) for t in texts]
+
+
+def test_a_million_opening_braces_do_not_stall_the_slot_search(spark):
+    texts = frame(spark, [("{{a}}" + "{" * 1_000_000 + "\n{{b}}",)], "t string")
+    assert texts.select(text.slots_in("t")).first()[0] == ["{{a}}", "{{b}}"]
+
+
 def test_terms_ignore_case_and_spacing_but_not_punctuation(spark):
     texts = frame(spark, zip(["Where is it?", " WHERE\tIS  IT ?", "where is it"]), "t string")
     first, second, third = (row[0] for row in texts.select(text.term_hashes("t")).collect())

@@ -6,12 +6,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from intentloom.errors import ConfigurationError, VerificationError
-from intentloom.operators.records import decode_records, encode_labeled
+from intentloom.operators.records import decode_records, encode_labeled, with_payload
 from intentloom.plans import ingest
 from intentloom.queries import topics
 from intentloom.queries.tables import new_lakehouse_table
 from intentloom.sources.lakehouse import LakehouseTable
 from intentloom.sources.topics import RECORD_SCHEMA, FolderBroker, KafkaBroker, open_broker
+from tests.brute_force import payload
 from tests.helpers import NOON, add_records, assert_rows, frame, record, stored_rows
 
 ANY_VALUE = st.none() | st.text()
@@ -24,6 +25,20 @@ def test_decoding_undoes_encoding(spark, messages):
     assert_rows(decode_records(records), [(label, text, label, NOON) for text, label in messages])
 
 
+def test_damaged_payloads_are_read_as_a_json_parser_reads_them(spark):
+    # A made-up payload, corrupted at every position in several ways.
+    whole = '{"instruction":"é b","intent":"c"}'
+    insertions = ["", " ", '"', "\\", '\\"', "\t", "\n", "\x7f", "}", "]", ",", '","x":"']
+    values = {
+        (whole[:at] + inserted + whole[at + dropped :]).encode()
+        for at in range(len(whole) + 1)
+        for inserted in insertions
+        for dropped in (0, 1, len(whole))
+    }
+    found = with_payload(frame(spark, zip(values), "record_value binary"))
+    assert_rows(found, [(value, *payload(value).values()) for value in values])
+
+
 def test_odd_messages_pass_through_a_topic_unchanged(spark, odd_data_dir):
     sent = [row for row in stored_rows(odd_data_dir, "split_messages") if row["split_name"] == "test"]
     landed = topics.topic_round_trip(spark, odd_data_dir).withColumn("kafka_timestamp", F.isnotnull("kafka_timestamp"))

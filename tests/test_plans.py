@@ -1,0 +1,116 @@
+"""What the physical plans must look like for the jobs to hold up on large, skewed tables."""
+
+import re
+
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from intentloom.operators import gates, profile
+from intentloom.operators.cleaning import dedup_pairs, dedup_text
+from intentloom.operators.labels import encode_labels, label_vocabulary
+from intentloom.operators.records import labeled_messages
+from intentloom.operators.splitting import stratified_split
+from intentloom.plans.prepare import screen_texts
+from intentloom.queries import batches, candidates, corpus, exports, splits, tables
+from tests.helpers import physical_plan
+
+N_ROWS = 90_000
+
+
+@pytest.fixture
+def skewed(spark):
+    """Messages of which a third are copies of one text, in a session whose plans are fixed before they run."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session.range(N_ROWS, numPartitions=4).selectExpr(
+        "id AS row_id",
+        "IF(id % 3 = 0, 'hello', concat('message ', id)) AS instruction",
+        "IF(id % 3 = 0, 'hot', string(id % 5)) AS intent",
+        "IF(id % 2 = 0, 'train', 'test') AS split_name",
+    )
+
+
+def _shuffled_rows(result: DataFrame) -> list[int]:
+    """Run ``result`` and return how many rows each of its shuffles moved."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    moved, nodes = [], [execution.executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            moved.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return moved
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        dedup_text,
+        dedup_pairs,
+        gates.label_conflicts,
+        gates.split_leakage,
+        profile.quality_profile,
+        lambda messages: screen_texts(messages, []),
+    ],
+)
+def test_the_copies_of_a_hot_text_collapse_before_any_shuffle(skewed, operator):
+    assert max(_shuffled_rows(operator(skewed))) == pytest.approx(2 * N_ROWS / 3, abs=50)
+
+
+def test_splitting_one_huge_label_shuffles_only_the_rows_near_its_cuts(skewed):
+    messages = skewed.select("row_id", F.lit("only").alias("intent"))
+    assert 0 < sum(_shuffled_rows(stratified_split(messages, key="row_id"))) < 20 * N_ROWS**0.5
+
+
+def test_encoding_labels_shuffles_no_message(skewed):
+    assert _shuffled_rows(encode_labels(skewed, label_vocabulary(skewed))) == []
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        corpus.read_corpus_csv,
+        corpus.incomplete_messages,
+        corpus.templated_messages,
+        corpus.fill_template_slots,
+        batches.drop_invalid_messages,
+    ],
+)
+def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, tiny_data_dir, query):
+    assert not re.search("Exchange|Python", physical_plan(query(spark, tiny_data_dir)))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        corpus.intent_class_balance,
+        corpus.word_length_histogram,
+        splits.split_label_coverage,
+        candidates.candidate_confusion_counts,
+        candidates.candidate_class_report,
+        exports.export_agreement,
+    ],
+)
+def test_complete_grids_and_comparisons_need_no_cross_join(spark, tiny_data_dir, query):
+    assert not re.search("Cartesian|NestedLoop|Python", physical_plan(query(spark, tiny_data_dir)))
+
+
+@pytest.mark.parametrize("query", [splits.tokenize_messages, splits.token_budget, exports.score_export_logits])
+def test_texts_go_to_python_once_and_in_arrow_batches(spark, tiny_data_dir, query):
+    assert re.findall(r"\w+EvalPython", physical_plan(query(spark, tiny_data_dir))) == ["ArrowEvalPython"]
+
+
+def test_a_topic_is_filtered_in_the_scan_and_its_values_are_parsed_once(spark, tiny_data_dir):
+    records = tables.recorded_topics(tiny_data_dir).read(spark, "commands-batch")
+    plan = physical_plan(labeled_messages(records).select("intent"))
+    assert "EqualTo(topic,commands-batch)" in plan
+    assert "ReadSchema: struct<topic:string,record_value:binary>" in plan
+    assert plan.count('{"body":[') == 1
+
+
+def test_flags_are_counted_without_counting_words(spark, tiny_data_dir):
+    plan = physical_plan(corpus.text_flag_counts(spark, tiny_data_dir))
+    assert "percentile" not in plan
+    assert "ReadSchema: struct<instruction:string,intent:string>" in plan

@@ -1,12 +1,14 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from intentloom.errors import GateError
 from intentloom.operators.templates import Slot
-from intentloom.plans.prepare import prepare_corpus, screen_texts
+from intentloom.plans.prepare import prepare_corpus, prepare_messages, screen_texts
 from intentloom.queries import corpus
+from intentloom.queries.tables import table, template_slots
 from intentloom.sources.csv import NA_TOKENS, CsvSource
 from intentloom.sources.datasets import read_split_folder
 from tests.brute_force import clean, csv_records, split_sizes
@@ -83,3 +85,13 @@ def test_the_delivered_corpus_is_prepared_whole(spark, data_dir):
         assert sum(row.split_name is not None for row in group) == (len({row.intent for row in group}) == 1)
     staying = [(row.intent, row.split_name) for row in rows if row.split_name]
     assert Counter(staying) == split_sizes(intent for intent, _ in staying)
+
+
+def test_the_prepared_profile_describes_the_messages_that_reach_the_splits(spark, tiny_data_dir, tmp_path):
+    raw, slots = table(spark, tiny_data_dir, "corpus_rows"), template_slots(spark, tiny_data_dir)
+    prepared = prepare_messages(raw, str(tmp_path), slots)
+    texts = [row.instruction for row in read_split_folder(spark, prepared.splits_folder).collect()]
+    words = np.array([len(text.split()) for text in texts])
+    lengths = (len(texts), words.mean(), words.std(ddof=1), words.min(), *np.percentile(words, [5, 50, 95]), words.max())
+    flags = (0, sum(bool(re.search(r"\d", text)) for text in texts), sum(not text.isascii() for text in texts))
+    assert_rows(corpus.prepared_corpus_profile(spark, tiny_data_dir), [(*lengths, *flags)])

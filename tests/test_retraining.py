@@ -112,8 +112,17 @@ def test_only_a_model_that_holds_up_is_promoted(spark, retrainer, tmp_path, batc
     assert np.mean([row.live_predicted_id == row.new_predicted_id for row in predictions]) == pytest.approx(trial["agreement"])
 
 
-def test_the_newest_stored_batch_improves_the_model(spark, data_dir):
-    rows = training.retrain_on_new_batch(spark, data_dir).collect()
+def test_a_model_that_is_live_in_int8_stays_so_if_it_holds_up(spark, retrainer):
+    retrainer.bundle.publish(retrainer.bundle.load_checkpoint(), {}, "int8")
+    retrainer.inbox.deliver(frame(spark, NEW_WORDING))
+    retrainer.apply_newest()
+    assert (retrainer.bundle.manifest()["version"], retrainer.bundle.manifest()["precision"]) == (2, "int8")
+    assert retrainer.bundle.load_classifier().weights.dtype == np.int8
+
+
+@pytest.mark.parametrize("query", [training.retrain_on_new_batch, training.retrain_deployed_export])
+def test_the_newest_stored_batch_improves_the_model(spark, data_dir, query):
+    rows = query(spark, data_dir).collect()
     newest = f"FROM ({batches_sql.DEDUP_BATCH_PAIRS}) WHERE batch_id = (SELECT max(batch_id) FROM retrain_batches)"
     assert sorted(row[:3] for row in rows) == rows_of(run_sql(data_dir, newest).drop_columns("n_copies"))
     held = [row for row in rows if row.side == "validation"]

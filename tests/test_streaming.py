@@ -1,5 +1,7 @@
 """Each stream is stopped, made to repeat its last micro-batch, and restarted with more input."""
 
+import os
+import time
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -53,6 +55,16 @@ def test_the_producer_sends_each_file_once(spark, tmp_path, broker, run):
     assert_rows(readable_records(broker.read(spark, "plain")), [("plain", "unknown_intent", v) for v in values])
 
 
+def test_a_file_with_an_old_modification_time_is_still_sent(spark, tmp_path, broker, run):
+    arriving = tmp_path / "arriving"
+    for text, age in (("fresh", timedelta()), ("from the archive", timedelta(days=400))):
+        frame(spark, [(text, "a")]).write.parquet(str(arriving / text.replace(" ", "-")))
+        for file in (arriving / text.replace(" ", "-")).iterdir():
+            os.utime(file, (0, time.time() - age.total_seconds()))
+        await_all(relays.publish_unlabeled(stream_messages(spark, str(arriving)), broker, "plain", run))
+    assert broker.read(spark, "plain").count() == 2
+
+
 def test_records_land_once_beside_batch_loads(spark, tmp_path, broker, run, interrupted):
     table, archive = new_lakehouse_table(spark), FolderBroker(f"{tmp_path}/archive")
     add_records(spark, archive.path, [record(0, "backfill", "a")])
