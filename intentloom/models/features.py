@@ -5,6 +5,7 @@ batch of those into row numbers of a weight matrix inside a task. One feature, w
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from intentloom.models.wordpiece import CLS, WordPiece
 # An odd multiplier, 2**32 over the golden ratio, that makes the hash of a pair depend on its order.
 _PAIR_MULTIPLIER = np.uint32(0x9E3779B9)
 
+# A prime, so that every bit of a hash counts.
+_PIECE_PAIR_BUCKETS = 8191
+
 
 @dataclass(frozen=True)
 class HashedNgrams:
@@ -37,37 +41,53 @@ class HashedNgrams:
         return term_hashes(text)
 
     def of(self, terms: pa.ListArray) -> pa.ListArray:
-        hashes = terms.flatten().to_numpy().view(np.uint32)
-        lengths = terms.value_lengths().fill_null(0).to_numpy()
-        ends = np.cumsum(lengths)
+        hashes, ends = terms.flatten().to_numpy().view(np.uint32), _ends(terms)
         if self.bigrams:
-            following = np.roll(hashes, -1)
-            following[ends[lengths > 0] - 1] = 0
-            hashes, ends = np.column_stack([hashes, hashes * _PAIR_MULTIPLIER + following]).ravel(), 2 * ends
+            hashes, ends = np.column_stack([hashes, _pair_hashes(hashes, ends)]).ravel(), 2 * ends
         return _with_bias(hashes % self.buckets, ends, self.buckets)
 
 
 @dataclass(frozen=True)
 class WordPieces:
-    """The word pieces of the whole text, as a pretrained encoder numbers them. ``[CLS]`` is the bias."""
+    """The word pieces of the whole text as a pretrained encoder numbers them, and after those numbers the hashed
+    pairs of neighbouring pieces. ``[CLS]`` is the bias.
+
+    A small vocabulary cuts words into little more than letters, which say nothing without their order.
+    """
 
     tokenizer: WordPiece
 
+    @cached_property
+    def n_tokens(self) -> int:
+        return max(self.tokenizer.vocabulary.values()) + 1
+
     @property
     def width(self) -> int:
-        return max(self.tokenizer.vocabulary.values()) + 1
+        return self.n_tokens + _PIECE_PAIR_BUCKETS
 
     def column(self, text: Column | str) -> Column:
         return self.tokenizer.ids(text)
 
     def of(self, token_ids: pa.ListArray) -> pa.ListArray:
-        ends = np.cumsum(token_ids.value_lengths().fill_null(0).to_numpy())
-        return _with_bias(token_ids.flatten().to_numpy(), ends, self.tokenizer.vocabulary[CLS])
+        ids, ends = token_ids.flatten().to_numpy().astype(np.uint32), _ends(token_ids)
+        pairs = self.n_tokens + _pair_hashes(ids, ends) % _PIECE_PAIR_BUCKETS
+        return _with_bias(np.column_stack([ids, pairs]).ravel(), 2 * ends, self.tokenizer.vocabulary[CLS])
 
 
 Features = HashedNgrams | WordPieces
 
 
+def _ends(lists: pa.ListArray) -> np.ndarray:
+    return np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _pair_hashes(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each number and the next one in its list; the last of a list is paired with 0."""
+    following = np.roll(numbers, -1)
+    following[ends[ends > 0] - 1] = 0
+    return numbers * _PAIR_MULTIPLIER + following
+
+
 def _with_bias(numbers: np.ndarray, ends: np.ndarray, bias: int) -> pa.ListArray:
     """The lists of ``numbers`` that end at ``ends``, each with ``bias`` added."""
     offsets = np.append(0, ends) + np.arange(len(ends) + 1)

@@ -5,7 +5,7 @@ A state is one matrix. Its size is fixed by the features and the labels, not by
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field, fields
-from functools import cached_property, partial
+from functools import partial
 from typing import Any, ClassVar, Literal
 
 import numpy as np
@@ -123,8 +123,8 @@ class GradientDescent:
 class EncoderFineTuning(GradientDescent):
     """Fine-tuning of an encoder that pools one pretrained vector per word piece, under a new linear head.
 
-    The state holds the token vectors and, below them, one head vector per label. Both are trained. For deployment
-    they are multiplied out, so scoring costs no more than for any other linear classifier.
+    The state holds the vectors of the pieces, those of their pairs, and one head vector per label. All are trained.
+    For deployment they are multiplied out, so scoring costs no more than for any other linear classifier.
     """
 
     kind: ClassVar[str] = "encoder_fine_tuning"
@@ -132,19 +132,15 @@ class EncoderFineTuning(GradientDescent):
     features: WordPieces = field(kw_only=True)
 
     def weights(self, state: np.ndarray) -> np.ndarray:
-        return state[: self._n_tokens] @ state[self._n_tokens :].T
-
-    @cached_property
-    def _n_tokens(self) -> int:
-        return self.features.width
+        return state[: self.features.width] @ state[self.features.width :].T
 
     def _gradient(self, state: np.ndarray, step: Minibatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        head = state[self._n_tokens :]
+        head = state[self.features.width :]
         pooling = step.counts / np.sqrt(step.lengths, dtype=np.float32)[:, None]
         encoded = pooling @ state.take(step.touched, axis=0)
         losses, slopes = _LOSSES[self.loss](encoded @ head.T, step.label_ids)
         slopes *= step.emphasis
-        touched = np.append(step.touched, np.arange(self._n_tokens, len(state)))
+        touched = np.append(step.touched, np.arange(self.features.width, len(state)))
         return losses, touched, np.vstack([pooling.T @ (slopes @ head), slopes.T @ encoded])
 
 

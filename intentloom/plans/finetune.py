@@ -38,9 +38,9 @@ class PretrainedEncoder:
     learning_rate: float = 1.0
 
     def with_new_head(self, labels: Labels) -> Checkpoint:
-        """The model that fine-tuning starts from. A token without a vector starts at zero, as the head does."""
+        """The model that fine-tuning starts from. Whatever has no pretrained vector starts at zero."""
         features = WordPieces(self.tokenizer)
-        known = self.vectors.where(F.col("token_id").between(0, features.width - 1) & F.isnotnull("vector"))
+        known = self.vectors.where(F.col("token_id").between(0, features.n_tokens - 1) & F.isnotnull("vector"))
         n_vectors, shortest, size = known.selectExpr("count(*)", "min(size(vector))", "max(size(vector))").first()
         if not size or shortest != size:
             raise GateError(f"The encoder {self.name} needs vectors, all of one length")

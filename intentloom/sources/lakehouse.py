@@ -73,9 +73,15 @@ class LakehouseTable:
         return run.for_each_batch(rows, land)
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        """The latest state of the table."""
-        spark.catalog.refreshTable(self.name)
-        return spark.table(self.name)
+        """The latest state of the table. One that a session's own catalog has forgotten is read from its folder."""
+        if spark.catalog.tableExists(self.name):
+            spark.catalog.refreshTable(self.name)
+            return spark.table(self.name)
+        if self.namespace_location and self.provider in _FILE_PROVIDERS:
+            folder = StoragePath(spark, self.namespace_location) / self.name.rpartition(".")[2]
+            if folder.children():
+                return spark.read.load(str(folder), self.provider)
+        raise ConfigurationError(f"There is no table {self.name}")
 
 
 def _location_clause(folder: StoragePath | None) -> str:

@@ -65,6 +65,14 @@ def test_from_a_topic_to_the_lakehouse(spark, tmp_path, run):
     assert [spark.table(f"shop.{name}").count() for name in ("replayed", "incremental", "streamed")] == [24, 12, 12]
     assert read_pairs(spark, f"{tmp_path}/pairs").count() == 12
 
+    # Without a metastore, the next command starts with an empty catalog.
+    spark.sql("DROP TABLE shop.incremental")
+    assert "where is the parcel" in run("preview shop.incremental --location @lake")
+    run("preview shop.unheard_of --location @lake", exit_code=1)
+    run("produce @messages @topics")
+    run("ingest @topics shop.incremental --location @lake --progress @progress/offsets")
+    assert spark.table("shop.incremental").count() == 24
+
 
 def test_supplied_exports_and_vectors(spark, tiny_data_dir, tmp_path, run):
     write_splits(tables.table(spark, tiny_data_dir, "split_messages"), f"{tmp_path}/splits")
