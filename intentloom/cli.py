@@ -18,6 +18,7 @@ from intentloom.operators.labels import Labels
 from intentloom.operators.parity import FP32, INT8
 from intentloom.operators.profile import preview
 from intentloom.operators.records import audit_records, labeled_messages
+from intentloom.operators.sizing import use_all_cores
 from intentloom.operators.templates import DEFAULT_SLOTS, Slot, slots_from_table
 from intentloom.plans import explore, finetune, ingest, predict, prepare, release, retrain, train
 from intentloom.session import build_session, size_shuffles
@@ -224,9 +225,9 @@ def _release(spark: SparkSession, args: Namespace) -> None:
     exports = {form: OnnxExport(file.read_bytes(), tokenizer, args.max_length) for form, file in files.items()}
     labels = Labels.from_json(StoragePath(spark, args.labels).read_json())
     data, bundle = train.TrainingData.of(read_split_folder(spark, args.data), labels), Bundle(spark, args.bundle)
-    manifest, comparison = release.release_export(data.validation, exports, labels, bundle, args.name)
+    manifest, comparison = release.release_export(use_all_cores(data.validation), exports, labels, bundle, args.name)
     comparison.show(vertical=True)
-    release.evaluate_published(data.test, bundle, manifest).test_report.show(_SHOWN_ROWS, truncate=False)
+    release.evaluate_published(use_all_cores(data.test), bundle, manifest).test_report.show(_SHOWN_ROWS, truncate=False)
 
 
 @_job("predict", _BUNDLE, _MESSAGES, _OUTPUT)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
-from intentloom.errors import GateError
+from intentloom.errors import ConfigurationError, GateError
 from intentloom.models.sharing import share
 from intentloom.operators.sizing import collect_at_most
 from intentloom.sources.storage import StoragePath
@@ -55,9 +55,13 @@ class WordPiece:
         """From a ``tokenizer.json`` or a ``vocab.txt``, or from a folder that holds one."""
         if not path.is_file():
             path = path / ("tokenizer.json" if (path / "tokenizer.json").exists() else "vocab.txt")
-        if path.name.endswith(".json"):
-            return cls(path.read_json()["model"]["vocab"])
-        return cls({token.decode(): token_id for token_id, token in enumerate(path.read_bytes().splitlines())})
+        if not path.name.endswith(".json"):
+            return cls({token.decode(): token_id for token_id, token in enumerate(path.read_bytes().splitlines())})
+        content = path.read_json()
+        is_uncased = (content.get("normalizer") or {}).get("lowercase", True)
+        if content["model"].get("type", "WordPiece") != "WordPiece" or not is_uncased:
+            raise ConfigurationError(f"{path} does not describe an uncased WordPiece tokenizer")
+        return cls(content["model"]["vocab"])
 
     def to_json(self) -> bytes:
         """The content of a ``tokenizer.json``."""

@@ -22,7 +22,7 @@ def batch_pairs(batches: DataFrame) -> DataFrame:
 
 
 def label_faults(pairs: DataFrame, labels: Labels, by: Sequence[str] = ()) -> DataFrame:
-    """Per label of deduplicated pairs: ``n_rows``, ``n_pairs`` and the ``fault`` that bars it from retraining, if any."""
+    """Per label of deduplicated pairs: ``n_rows``, ``n_pairs`` and the ``fault`` that bars retraining, if any."""
     classes = pairs.groupBy(*by, LABEL).agg(F.sum("n_copies").alias("n_rows"), F.count(LABEL).alias("n_pairs"))
     too_small = F.col("n_pairs").between(1, MIN_CLASS_SIZE - 1)
     return classes.withColumn("fault", F.when(~labels.knows(), UNKNOWN_LABEL).when(too_small, SMALL_CLASS))

@@ -27,7 +27,8 @@ class Labels:
     @classmethod
     def of_messages(cls, train: DataFrame, label: str = LABEL) -> Self:
         """The distinct labels of clean training messages in code point order."""
-        return cls(tuple(sorted(row[0] for row in collect_at_most(train.select(label).distinct(), MAX_LABELS, "labels"))))
+        rows = collect_at_most(train.select(label).distinct(), MAX_LABELS, "labels")
+        return cls(tuple(sorted(row[label] for row in rows)))
 
     @classmethod
     def from_table(cls, vocabulary: DataFrame, label: str = LABEL) -> Self:

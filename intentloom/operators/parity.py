@@ -29,7 +29,7 @@ class Tolerance:
     max_macro_f1_drop: float = 0.005
 
     def admits(self, baseline: str, variant: str) -> Column:
-        """Whether ``variant`` may replace ``baseline``, given the row of :func:`compare_forms`; false without messages."""
+        """Whether ``variant`` may replace ``baseline``, by the row of :func:`compare_forms`; never null."""
         drop = F.col(f"{baseline}_macro_f1") - F.col(f"{variant}_macro_f1")
         close = (F.col(f"{variant}_agreement") >= self.min_agreement) & (drop <= self.max_macro_f1_drop)
         return F.coalesce(close, F.lit(False))

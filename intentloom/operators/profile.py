@@ -65,7 +65,7 @@ def approx_quality_profile(
 def preparation_report(
     corpus: DataFrame, slots: Sequence[Slot], seed: int = SEED, text: str = TEXT, label: str = LABEL
 ) -> DataFrame:
-    """One row that accounts for the rows lost or changed by cleaning, deduplicating, filling and deduplicating again."""
+    """One row that accounts for the rows lost or changed at each stage of preparation."""
     texts = blank_out_invalid(corpus, (text, label)).groupBy(text).count()
     filled = (
         texts.withColumn("filled", filled_text(text, slots, seed))

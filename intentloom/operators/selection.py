@@ -52,6 +52,6 @@ def rank_models(models: DataFrame, cost: str) -> DataFrame:
 def select_model(
     models: DataFrame, cost: str, tolerance: float = WINNER_TOLERANCE, tie_break: str = MODEL
 ) -> DataFrame:
-    """The cheapest model whose ``macro_f1`` is within ``tolerance`` of the highest, which is added as ``best_macro_f1``."""
+    """The cheapest model whose ``macro_f1`` is within ``tolerance`` of the highest, its ``best_macro_f1``."""
     compared = models.withColumn("best_macro_f1", F.max("macro_f1").over(Window.partitionBy()))
     return compared.where(F.col("macro_f1") >= F.col("best_macro_f1") - tolerance).orderBy(cost, tie_break).limit(1)

@@ -89,6 +89,15 @@ class SizedTable:
         return hot.unionByName(cold)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that would leave half the cluster idle, before costly work such as running a model.
+
+    Short messages compress so well that one file split can hold millions. A large scan is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table of settings, such as a vocabulary. Fails, rather than truncates, beyond ``limit``."""
     rows = frame.limit(limit + 1).collect()

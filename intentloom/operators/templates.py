@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +106,7 @@ def fill_templates(
 
 
 def _slot_map(slots: Sequence[Slot]) -> Column:
-    entries = {s.marker: {"choices": s.choices, "prefix": s.prefix, "low": s.low, "n_values": s.n_values} for s in slots}
+    entries = {slot.marker: {**asdict(slot), "n_values": slot.n_values} for slot in slots}
     return literal(entries, "map<string, struct<choices array<string>, prefix string, low long, n_values long>>")
 
 

@@ -10,14 +10,14 @@ from intentloom.models.scoring import Classifier, predict, with_label_ids
 from intentloom.names import LABEL, TEXT
 from intentloom.operators.evaluation import Confusion
 from intentloom.operators.findings import require_columns
-from intentloom.operators.sizing import local_frame
+from intentloom.operators.sizing import local_frame, use_all_cores
 
 
 def label_dataset(spark: SparkSession, bundle: str, source: str, output: str, text: str = TEXT) -> DataFrame:
     """Write the Parquet rows at ``source`` to the new dataset ``output`` with ``predicted`` and ``rejected`` added."""
     messages = spark.read.parquet(source)
     require_columns(messages, [text], source)
-    labelled = predict(messages, Bundle(spark, bundle).load_classifier(), text)
+    labelled = predict(use_all_cores(messages), Bundle(spark, bundle).load_classifier(), text)
     labelled.write.parquet(output)
     return spark.read.schema(labelled.schema).parquet(output)
 

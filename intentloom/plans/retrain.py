@@ -58,8 +58,8 @@ class Retrainer:
     def waiting(self) -> list[int]:
         """The ids of the batches that still have to be processed, oldest first."""
         waiting = self.inbox.waiting()
-        receipt = self.bundle.manifest().get("receipt") if waiting else None
-        if receipt and receipt[BATCH_ID] in waiting and receipt["inbox"] == self.inbox.folder.uri:
+        receipt = self._last_published_receipt() if waiting else None
+        if receipt and receipt[BATCH_ID] in waiting:
             self.inbox.mark_processed(receipt[BATCH_ID], receipt)
             waiting.remove(receipt[BATCH_ID])
         return waiting
@@ -93,6 +93,10 @@ class Retrainer:
             outcomes.append(outcome)
         return outcomes
 
+    def _last_published_receipt(self) -> dict[str, Any] | None:
+        receipts = (self.bundle.manifest(version).get("receipt") for version in reversed(self.bundle.versions()))
+        return next((receipt for receipt in receipts if receipt and receipt["inbox"] == self.inbox.folder.uri), None)
+
     def _continue_training(self, receipt: dict[str, Any], holdout: DataFrame) -> Outcome:
         """A model that is live in ``int8`` stays so only if that precision still holds up on the holdout."""
         live = self.bundle.manifest()

@@ -11,6 +11,7 @@ from intentloom.operators import parity
 from intentloom.operators.cleaning import drop_invalid
 from intentloom.operators.parity import FORM, FP32, INT8, SOURCE
 from intentloom.operators.records import labeled_messages
+from intentloom.operators.sizing import use_all_cores
 from intentloom.plans import predict, release
 from intentloom.queries import tables
 from intentloom.queries.tables import N_INTENTS, intent_labels, stored_split, table
@@ -24,6 +25,10 @@ def _validation_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "export_logits").where(F.col(SPLIT) == VALIDATION)
 
 
+def _split_to_score(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    return use_all_cores(stored_split(spark, data_dir, split))
+
+
 def decode_logit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label that each stored row of logits stands for; none where the logits are unusable."""
     predictions = parity.with_predictions(table(spark, data_dir, "export_logits"), N_INTENTS)
@@ -68,7 +73,7 @@ def misclassified_test_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def score_export_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logits and predicted label id of every supplied export for every validation message."""
-    messages = drop_invalid(stored_split(spark, data_dir, VALIDATION), [TEXT])
+    messages = drop_invalid(_split_to_score(spark, data_dir, VALIDATION), [TEXT])
     scored = score_exports(messages, tables.model_exports(spark, data_dir))
     return scored.select(ROW_ID, "export_name", "logits", predicted_id("logits", N_INTENTS).alias(PREDICTED_ID))
 
@@ -85,13 +90,14 @@ def released_export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the export that validation chooses, run it over the test split from its bundle, and report per intent."""
     bundle = Bundle(spark, new_folder(spark, "bundle"))
     manifest, _ = _release_export(spark, data_dir, bundle)
-    test = drop_invalid(stored_split(spark, data_dir, TEST))
+    test = drop_invalid(_split_to_score(spark, data_dir, TEST))
     test_report = release.evaluate_published(test, bundle, manifest).test_report
     return test_report.select(F.lit(manifest["precision"]).alias(FORM), "*")
 
 
 def _release_export(spark: SparkSession, data_dir: str, bundle: Bundle) -> tuple[Manifest, DataFrame]:
-    validation, exports = stored_split(spark, data_dir, VALIDATION), tables.model_exports(spark, data_dir, FP32, INT8)
+    validation = _split_to_score(spark, data_dir, VALIDATION)
+    exports = tables.model_exports(spark, data_dir, FP32, INT8)
     return release.release_export(validation, exports, intent_labels(spark, data_dir), bundle, tables.DEPLOYED_MODEL)
 
 
@@ -104,6 +110,6 @@ def predict_deployed_intents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_deployed_on_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model against the labelled topic, per intent, to see whether retraining is due."""
-    messages = labeled_messages(tables.recorded_topics(data_dir).read(spark, LABELED_TOPIC))
+    messages = labeled_messages(use_all_cores(tables.recorded_topics(data_dir).read(spark, LABELED_TOPIC)))
     scores = predict.score_by_label(messages, tables.deployed_classifier(spark, data_dir))
     return scores.select(LABEL, "support", "n_predicted", "n_correct", "f1")

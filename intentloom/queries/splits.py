@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from intentloom.functions.text import has_text
 from intentloom.models.wordpiece import WordPiece
@@ -13,7 +12,7 @@ from intentloom.operators.cleaning import drop_invalid
 from intentloom.operators.findings import report
 from intentloom.operators.labels import Labels, encode_labels, label_vocabulary
 from intentloom.operators.selection import MODEL
-from intentloom.operators.sizing import collect_at_most
+from intentloom.operators.sizing import collect_at_most, use_all_cores
 from intentloom.queries.tables import N_INTENTS, stored_split, table
 from intentloom.sources.datasets import read_messages, read_split_folder, store_splits, write_messages, write_splits
 from intentloom.sources.storage import StoragePath
@@ -82,7 +81,8 @@ def encode_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as the token ids and attention mask that the deployed model takes."""
     tokenizer = WordPiece.from_table(table(spark, data_dir, "token_vocab"), [DEPLOYED_TOKENIZER])[DEPLOYED_TOKENIZER]
-    encoded = tokens.tokenize(_splits(spark, data_dir).where(has_text(TEXT)), tokenizer, DEPLOYED_MAX_LENGTH)
+    messages = use_all_cores(_splits(spark, data_dir).where(has_text(TEXT)))
+    encoded = tokens.tokenize(messages, tokenizer, DEPLOYED_MAX_LENGTH)
     return encoded.select(ROW_ID, "input_ids", "attention_mask", "full_length")
 
 
@@ -105,4 +105,5 @@ def _candidate_budgets(
     candidates = table(spark, data_dir, "candidate_models")
     names = [row[0] for row in collect_at_most(candidates.select("tokenizer").distinct(), MAX_TOKENIZERS, "tokenizers")]
     tokenizers = WordPiece.from_table(table(spark, data_dir, "token_vocab"), names)
-    return budget(drop_invalid(stored_split(spark, data_dir, TRAIN)), tokenizers).join(candidates, "tokenizer")
+    train = drop_invalid(use_all_cores(stored_split(spark, data_dir, TRAIN)))
+    return budget(train, tokenizers).join(candidates, "tokenizer")

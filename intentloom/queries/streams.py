@@ -39,7 +39,8 @@ def stream_ingest_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every record of the unlabelled topic with the deployed model as it arrives."""
-    broker, bundle, output = recorded_topics(data_dir), deployed_bundle(spark, data_dir), new_folder(spark, "classified")
+    broker, bundle = recorded_topics(data_dir), deployed_bundle(spark, data_dir)
+    output = new_folder(spark, "classified")
     relays.classify_stream(spark, broker, UNLABELED_TOPIC, bundle, output, _new_run(spark)).awaitTermination()
     return read_messages(spark, output, relays.CLASSIFIED_SCHEMA)
 

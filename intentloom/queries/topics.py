@@ -40,7 +40,8 @@ def lakehouse_append_existing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lakehouse_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten earliest rows of the loaded table, as a quick look at what landed."""
-    return preview(ingest_topic_to_lakehouse(spark, data_dir), PREVIEW_ROWS, ["kafka_timestamp", "command_key", TEXT, LABEL])
+    landed = ingest_topic_to_lakehouse(spark, data_dir)
+    return preview(landed, PREVIEW_ROWS, ["kafka_timestamp", "command_key", TEXT, LABEL])
 
 
 def incremental_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,9 @@ def incremental_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     halfway = dict(collect_at_most(middles, ingest.MAX_TOPIC_PARTITIONS, "topic partitions"))
     for end in (halfway, None, None):
         ingest.ingest_new_records(spark, broker, LABELED_TOPIC, target, progress, end)
-    return target.scan(spark).select("partition_no", "record_offset", "run_no", "command_key", TEXT, LABEL, "kafka_timestamp")
+    return target.scan(spark).select(
+        "partition_no", "record_offset", "run_no", "command_key", TEXT, LABEL, "kafka_timestamp"
+    )
 
 
 def topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +73,5 @@ def topic_to_retrain_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the labelled topic to an inbox as a batch that retraining will accept."""
     inbox = Inbox(spark, new_folder(spark, "inbox"))
     records = recorded_topics(data_dir).read(spark, LABELED_TOPIC)
-    return inbox.read([ingest.deliver_retrain_batch(records, intent_labels(spark, data_dir), inbox)]).select(TEXT, LABEL)
+    batch_id = ingest.deliver_retrain_batch(records, intent_labels(spark, data_dir), inbox)
+    return inbox.read([batch_id]).select(TEXT, LABEL)

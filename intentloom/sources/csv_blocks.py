@@ -44,7 +44,8 @@ class SplitFiles:
         joined = F.array_join(F.sort_array(F.collect_list("line"))["value"], "\n")
         put_together = lines.where("is_part").groupBy("file_name", "record_no").agg(joined.alias("record"))
         records = whole.unionByName(put_together).where(~F.col("record").isin("", "\r"))
-        return records.withColumn("record", F.expr(r"IF(endswith(record, '\r'), left(record, len(record) - 1), record)"))
+        without_line_end = F.expr(r"IF(endswith(record, '\r'), left(record, len(record) - 1), record)")
+        return records.withColumn("record", without_line_end)
 
 
 def _follow_both_cases(lines: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_name").orderBy("block")
     settled = _chain(blocks, in_file).withColumn("starts_inside", F.lag("open_outside", default=False).over(in_file))
     n_records = F.expr("IF(starts_inside, n_inside, n_outside)")
-    return settled.select(*_BLOCK, "starts_inside", (F.sum(n_records).over(in_file) - n_records).alias("records_before"))
+    records_before = F.sum(n_records).over(in_file) - n_records
+    return settled.select(*_BLOCK, "starts_inside", records_before.alias("records_before"))
 
 
 def _chain(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:

@@ -32,7 +32,8 @@ class Inbox:
 
     def delivered(self) -> list[int]:
         """The ids of all deliveries, oldest first."""
-        return sorted(int(name.removeprefix(_DELIVERY)) for name in self.folder.children() if name.startswith(_DELIVERY))
+        names = (name for name in self.folder.children() if name.startswith(_DELIVERY))
+        return sorted(int(name.removeprefix(_DELIVERY)) for name in names)
 
     def waiting(self) -> list[int]:
         """The ids of the deliveries that have no receipt, oldest first."""

@@ -48,9 +48,18 @@ class LakehouseTable:
             spark.catalog.recoverPartitions(self.name)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add ``rows`` to what the table holds, creating it first if need be. Repeating a call repeats its rows."""
-        self.ensure(rows.sparkSession, rows.schema, partition_by)
-        rows.select(*rows.sparkSession.table(self.name).columns).write.insertInto(self.name)
+        """Add ``rows`` to what the table holds, creating it first if need be. Repeating a call repeats its rows.
+
+        A table without transactions takes one such load at a time.
+        """
+        spark = rows.sparkSession
+        self.ensure(spark, rows.schema, partition_by)
+        if self.provider in _FILE_PROVIDERS:
+            # The finished tasks of a load that was killed wait here, and would be committed along with this one.
+            unfinished = self._location(spark) / "_temporary"
+            if unfinished.exists():
+                unfinished.rename(unfinished.hidden_sibling("pending"))
+        rows.select(*spark.table(self.name).columns).write.insertInto(self.name)
 
     def append_stream(self, rows: DataFrame, run: StreamRun) -> StreamingQuery:
         """Append a stream exactly once, beside whatever the table holds or receives from batch loads."""
@@ -61,8 +70,7 @@ class LakehouseTable:
 
         # Spark's file sink would put a log into the table that hides every file it did not write itself. A batch is
         # staged under its key and then moved in instead, and a repeated batch only finishes the move.
-        details = dict(spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").select("col_name", "data_type").collect())
-        location = StoragePath(spark, details["Location"])
+        location = self._location(spark)
 
         def land(batch: DataFrame, batch_key: str) -> None:
             staged = location / "_landed" / batch_key
@@ -83,6 +91,10 @@ class LakehouseTable:
                 return spark.read.load(str(folder), self.provider)
         raise ConfigurationError(f"There is no table {self.name}")
 
+    def _location(self, spark: SparkSession) -> StoragePath:
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+        return StoragePath(spark, details["Location"])
+
 
 def _location_clause(folder: StoragePath | None) -> str:
     if folder is None:

@@ -62,12 +62,14 @@ def macro_f1(pairs: list[tuple]) -> float:
 
 
 def vocabulary(data_dir: str, tokenizer: str) -> dict[str, int]:
-    return {row["token"]: row["token_id"] for row in stored_rows(data_dir, "token_vocab") if row["tokenizer"] == tokenizer}
+    rows = stored_rows(data_dir, "token_vocab")
+    return {row["token"]: row["token_id"] for row in rows if row["tokenizer"] == tokenizer}
 
 
 def word_pieces(text: str, tokens: Mapping[str, int]) -> list[int]:
     def is_dropped(char: str) -> bool:
-        return char == "\N{REPLACEMENT CHARACTER}" or (unicodedata.category(char) in ("Cc", "Cf") and char not in "\t\n\r")
+        is_control = unicodedata.category(char) in ("Cc", "Cf") and char not in "\t\n\r"
+        return is_control or char == "\N{REPLACEMENT CHARACTER}"
 
     def stands_alone(char: str) -> bool:
         ideograph = unicodedata.name(char, "").startswith("CJK UNIFIED")

@@ -83,8 +83,10 @@ def test_supplied_exports_and_vectors(spark, tiny_data_dir, tmp_path, run):
     files = "--fp32 @fp32.onnx --int8 @int8.onnx --tokenizer @tokenizer.json --labels @labels.json"
     assert "decision" in run(f"release @splits @bundle {files} --max-length 24")
     bundle = Bundle(spark, f"{tmp_path}/bundle")
-    assert (bundle.version_folder(bundle.manifest()) / "test_metrics.json").read_json()["test_metrics"]["accuracy"] > 0.8
+    tested = (bundle.version_folder(bundle.manifest()) / "test_metrics.json").read_json()
+    assert tested["test_metrics"]["accuracy"] > 0.8
 
-    spark.range(500).selectExpr("id AS token_id", "array(sin(id), cos(id)) AS vector").write.parquet(f"{tmp_path}/vectors")
+    vectors = spark.range(500).selectExpr("id AS token_id", "array(sin(id), cos(id)) AS vector")
+    vectors.write.parquet(f"{tmp_path}/vectors")
     assert "macro_f1" in run("finetune @splits @vectors @tokenizer.json @tuned --name small")
     assert Bundle(spark, f"{tmp_path}/tuned/small").manifest()["learner"]["kind"] == "encoder_fine_tuning"

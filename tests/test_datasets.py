@@ -32,7 +32,8 @@ def test_a_rerun_leaves_nothing_of_earlier_splits(spark, tmp_path):
     datasets.write_splits(frame(spark, [("old", "a", "train"), ("old", "a", "test")], SPLIT_SCHEMA), str(tmp_path))
     rows = [("new", "a", "train"), ("new", "a", "train"), (None, "b", "validation")]
     summary = datasets.write_splits(frame(spark, rows, SPLIT_SCHEMA), str(tmp_path))
-    assert_rows(summary, [("train", 2, 1, "instruction,intent", True), ("validation", 1, 1, "instruction,intent", True)])
+    columns = "instruction,intent"
+    assert_rows(summary, [("train", 2, 1, columns, True), ("validation", 1, 1, columns, True)])
     assert_rows(datasets.read_split_folder(spark, str(tmp_path)), rows)
 
 

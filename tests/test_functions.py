@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from intentloom.functions import draws, logits, text
 from tests.helpers import frame
 
+SLOT = re.compile("{{.*?}}")
 TRICKY_TEXT = st.text(st.sampled_from(text.WHITESPACE + "a1{}é\N{ZERO WIDTH SPACE}\N{DEVANAGARI DIGIT ONE}²😀"))
 
 
@@ -22,7 +23,7 @@ def test_text_expressions_follow_python(spark, texts):
     expressions = (text.strip, text.has_text, text.word_count, text.has_digit, text.has_non_ascii, text.slots_in)
     found = frame(spark, zip(texts), "t string").select(*(expression("t") for expression in expressions)).collect()
     assert [tuple(row) for row in found] == [
-        (t.strip(), bool(t.strip()), len(t.split()), bool(re.search(r"\d", t)), not t.isascii(), re.findall("{{.*?}}", t))
+        (t.strip(), bool(t.strip()), len(t.split()), bool(re.search(r"\d", t)), not t.isascii(), SLOT.findall(t))
         for t in texts
     ]
 

@@ -81,6 +81,16 @@ def test_a_stopped_run_is_completed_without_repeats(spark, tmp_path, monkeypatch
     assert_rows(positions, [(0, 3, 1), (0, 4, 1), (0, 9, 1), (0, 12, 2), (1, 0, 2)])
 
 
+def test_the_finished_tasks_of_a_killed_append_never_reach_the_table(spark):
+    table = new_lakehouse_table(spark)
+    table.append(frame(spark, [("first", "a")]))
+    # What a killed application leaves of a task that had finished when its job had not.
+    left_over = f"{table.namespace_location}/commands/_temporary/0/task_202503031200_0001_m_000000"
+    frame(spark, [("killed", "a")]).write.parquet(left_over)
+    table.append(frame(spark, [("repeated", "a")]))
+    assert_rows(table.scan(spark), [("first", "a"), ("repeated", "a")])
+
+
 def test_a_table_name_cannot_carry_sql():
     with pytest.raises(ConfigurationError):
         LakehouseTable("lake.commands; DROP TABLE other")

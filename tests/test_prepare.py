@@ -74,7 +74,11 @@ def test_the_delivered_corpus_is_prepared_whole(spark, data_dir):
         records = csv_records(file["content"])[1]
         for row in clean(r for r in records if not {r.get("instruction", ""), r.get("intent", "")} & set(NA_TOKENS)):
             intents[row["instruction"]].add(row["intent"])
-    usable = [(t, *found) for t, found in intents.items() if len(found) == 1 and not re.search("{{.*?}}", re.sub(markers, "#", t))]
+    usable = [
+        (text, *found)
+        for text, found in intents.items()
+        if len(found) == 1 and not re.search("{{.*?}}", re.sub(markers, "#", text))
+    ]
 
     rows = corpus.prepare_corpus_splits(spark, data_dir).collect()
     assert sorted((row.source_text, row.intent) for row in rows) == sorted(usable)
@@ -92,6 +96,6 @@ def test_the_prepared_profile_describes_the_messages_that_reach_the_splits(spark
     prepared = prepare_messages(raw, str(tmp_path), slots)
     texts = [row.instruction for row in read_split_folder(spark, prepared.splits_folder).collect()]
     words = np.array([len(text.split()) for text in texts])
-    lengths = (len(texts), words.mean(), words.std(ddof=1), words.min(), *np.percentile(words, [5, 50, 95]), words.max())
+    lengths = (words.mean(), words.std(ddof=1), words.min(), *np.percentile(words, [5, 50, 95]), words.max())
     flags = (0, sum(bool(re.search(r"\d", text)) for text in texts), sum(not text.isascii() for text in texts))
-    assert_rows(corpus.prepared_corpus_profile(spark, tiny_data_dir), [(*lengths, *flags)])
+    assert_rows(corpus.prepared_corpus_profile(spark, tiny_data_dir), [(len(texts), *lengths, *flags)])

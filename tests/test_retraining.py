@@ -80,6 +80,15 @@ def test_a_stopped_run_applies_its_batch_exactly_once(spark, retrainer, monkeypa
     assert _messages_learnt(retrainer.bundle) == 31 + 8
 
 
+def test_a_batch_is_not_repeated_when_another_model_was_published_after_the_stop(spark, retrainer, monkeypatch):
+    retrainer.inbox.deliver(frame(spark, NEW_WORDING))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Inbox, "mark_processed", _stop)
+        retrainer.apply_newest()
+    retrainer.bundle.publish(retrainer.bundle.load_checkpoint(), {})
+    assert retrainer.apply_newest() is None
+
+
 def test_the_watcher_applies_whole_batches_once_across_restarts(spark, retrainer, tmp_path):
     def watch():
         run = StreamRun(f"{tmp_path}/checkpoint")
@@ -93,14 +102,19 @@ def test_the_watcher_applies_whole_batches_once_across_restarts(spark, retrainer
     retrainer.inbox.deliver(frame(spark, shop_messages(50, 65)).coalesce(1))
     watch()
 
-    outcomes = [(receipt["n_pairs"], receipt["verdict"], receipt["model_version"]) for receipt in retrainer.inbox.receipts()]
+    receipts = retrainer.inbox.receipts()
+    outcomes = [(receipt["n_pairs"], receipt["verdict"], receipt["model_version"]) for receipt in receipts]
     assert outcomes == [(10, "accepted", 1), (1, "unknown_label", 1), (15, "accepted", 2)]
     assert _messages_learnt(retrainer.bundle) == 31 + 8 + 12
 
 
 @pytest.mark.parametrize(
     ("batch", "promoted"),
-    [(NEW_WORDING, True), ([(text, "refund") for text, _ in shop_messages(0, 900)[::3]], False), ([("a", "gift")], False)],
+    [
+        (NEW_WORDING, True),
+        ([(text, "refund") for text, _ in shop_messages(0, 900)[::3]], False),
+        ([("a", "gift")], False),
+    ],
     ids=["helpful", "mislabelled", "no usable pair"],
 )
 def test_only_a_model_that_holds_up_is_promoted(spark, retrainer, tmp_path, batch, promoted):
@@ -109,7 +123,8 @@ def test_only_a_model_that_holds_up_is_promoted(spark, retrainer, tmp_path, batc
     assert retrainer.bundle.manifest()["version"] == promoted
     (stored,) = (tmp_path / "bundle" / "trials").iterdir()
     predictions = spark.read.parquet(str(stored)).collect()
-    assert np.mean([row.live_predicted_id == row.new_predicted_id for row in predictions]) == pytest.approx(trial["agreement"])
+    agreement = np.mean([row.live_predicted_id == row.new_predicted_id for row in predictions])
+    assert agreement == pytest.approx(trial["agreement"])
 
 
 def test_a_model_that_is_live_in_int8_stays_so_if_it_holds_up(spark, retrainer):

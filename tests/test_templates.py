@@ -48,17 +48,19 @@ def test_values_follow_the_seed_and_not_the_layout(spark):
     assert not set(rows_of(fill_templates(messages, seed=7))) & set(filled)
 
 
-@pytest.mark.parametrize("arguments", [{"name": "a}", "choices": ("x",)}, {"name": "a"}, {"name": "a", "low": 2, "high": 1}])
+@pytest.mark.parametrize(
+    "arguments", [{"name": "a}", "choices": ("x",)}, {"name": "a"}, {"name": "a", "low": 2, "high": 1}]
+)
 def test_a_slot_needs_a_plain_name_and_values(arguments):
     with pytest.raises(ConfigurationError):
         Slot(**arguments)
 
 
 def test_the_corpus_is_filled_with_allowed_values_only(spark, tiny_data_dir):
-    allowed = {
-        "{{" + slot["slot_name"] + "}}": "|".join(map(re.escape, slot["choices"] or ())) or rf"{slot['value_prefix']}\d+"
-        for slot in stored_rows(tiny_data_dir, "template_slots")
-    }
+    def values_of(slot):
+        return "|".join(map(re.escape, slot["choices"] or ())) or rf"{slot['value_prefix']}\d+"
+
+    allowed = {"{{" + s["slot_name"] + "}}": values_of(s) for s in stored_rows(tiny_data_dir, "template_slots")}
     originals = [(row["row_id"], row["instruction"]) for row in stored_rows(tiny_data_dir, "corpus_rows")]
     found = rows_of(corpus.fill_template_slots(spark, tiny_data_dir))
     assert [row[:2] for row in found] == sorted(row for row in originals if row[1] is not None)

@@ -1,3 +1,4 @@
+import json
 import math
 
 import numpy as np
@@ -6,11 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from intentloom.errors import GateError
+from intentloom.errors import ConfigurationError, GateError
 from intentloom.functions.text import WHITESPACE
 from intentloom.models.wordpiece import WordPiece
 from intentloom.operators.tokens import token_budget
 from intentloom.queries import splits
+from intentloom.sources.storage import StoragePath
 from tests.brute_force import clean, vocabulary, word_pieces
 from tests.helpers import assert_rows, frame, stored_rows
 
@@ -30,6 +32,16 @@ def test_a_vocabulary_needs_its_markers():
         WordPiece({"[PAD]": 0, "[UNK]": 1, "[CLS]": 2})
 
 
+@pytest.mark.parametrize(
+    "change",
+    [{"normalizer": {"type": "BertNormalizer", "lowercase": False}}, {"model": {"type": "BPE", "vocab": TOKENS}}],
+)
+def test_a_tokenizer_file_of_another_kind_is_refused(spark, tmp_path, change):
+    (tmp_path / "tokenizer.json").write_text(json.dumps(json.loads(WordPiece(TOKENS).to_json()) | change))
+    with pytest.raises(ConfigurationError, match="uncased WordPiece"):
+        WordPiece.read(StoragePath(spark, tmp_path))
+
+
 @pytest.mark.parametrize(
     ("lengths", "expected"),
     [([3, 3], (3.0, 8, 0.0)), ([3, 5, 5, 40], (39.895, 40, 0.0)), ([3, 5, 5, 100], (99.715, 64, 0.25))],
@@ -53,7 +65,8 @@ def test_stored_messages_are_truncated_and_padded(spark, request, folder):
 
 
 def test_each_candidate_gets_the_budget_of_its_tokenizer(spark, data_dir):
-    texts = [row["instruction"] for row in clean(stored_rows(data_dir, "split_messages")) if row["split_name"] == "train"]
+    rows = clean(stored_rows(data_dir, "split_messages"))
+    texts = [row["instruction"] for row in rows if row["split_name"] == "train"]
     estimates = {row.model_name: row for row in splits.approx_token_budget(spark, data_dir).collect()}
     expected = []
     for candidate in stored_rows(data_dir, "candidate_models"):
@@ -66,5 +79,6 @@ def test_each_candidate_gets_the_budget_of_its_tokenizer(spark, data_dir):
         estimate = estimates[candidate["model_name"]]
         assert (lengths < estimate.length_p999).sum() <= 0.9991 * len(texts) + 1
         assert (lengths <= estimate.length_p999).sum() >= 0.9989 * len(texts) - 1
-        assert (estimate.n_messages, estimate.max_length) == (len(texts), min(64, 8 * math.ceil(estimate.length_p999 / 8)))
+        assert estimate.n_messages == len(texts)
+        assert estimate.max_length == min(64, 8 * math.ceil(estimate.length_p999 / 8))
     assert_rows(splits.token_budget(spark, data_dir), expected)

@@ -21,7 +21,8 @@ from tests.helpers import frame, rows_of, run_sql, shop_messages, stored_rows
 def _usable_rows(data_dir, split):
     rows = clean(stored_rows(data_dir, "split_messages"))
     known = {row["intent"] for row in rows if row["split_name"] == "train"}
-    return sorted((row["row_id"], row["intent"]) for row in rows if row["split_name"] == split and row["intent"] in known)
+    usable = (row for row in rows if row["split_name"] == split and row["intent"] in known)
+    return sorted((row["row_id"], row["intent"]) for row in usable)
 
 
 def _accuracy(rows, column="predicted"):
@@ -98,7 +99,8 @@ def test_strict_training_refuses_differing_label_sets(spark):
 
 def test_a_checkpoint_that_scores_differently_is_noticed(spark, tmp_path):
     data = TrainingData.of(_shop_splits(spark, []))
-    fit = train.train_with_early_stopping(data, Checkpoint.untrained(NaiveBayes(), data.labels), Bundle(spark, tmp_path))
+    start = Checkpoint.untrained(NaiveBayes(), data.labels)
+    fit = train.train_with_early_stopping(data, start, Bundle(spark, tmp_path))
     with pytest.raises(VerificationError):
         train.verify_checkpoint(data, fit, Checkpoint.untrained(GradientDescent(), data.labels).classifier)
 
