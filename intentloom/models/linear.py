@@ -16,6 +16,7 @@ from intentloom.names import PREDICTED_ID
 from intentloom.operators.labels import Labels
 
 _INT8_MAX = 127
+_LONG_LIST = 256
 
 
 class LinearClassifier:
@@ -76,13 +77,22 @@ def _best_labels(weights: np.ndarray, features: Features, inputs: pa.ListArray)
 
 
 def sum_rows(table: np.ndarray, row_numbers: pa.ListArray) -> np.ndarray:
-    """For each list, the sum of the rows of ``table`` that it names, without ever holding all those rows at once."""
+    """For each list, the sum of the rows of ``table`` that it names, without ever holding all those rows at once.
+
+    Short lists advance together, one position at a time. A long one is counted on its own.
+    """
     numbers, offsets = row_numbers.values.to_numpy(zero_copy_only=False), row_numbers.offsets.to_numpy()
-    lengths = np.diff(offsets)
+    is_long = np.diff(offsets) > _LONG_LIST
+    lengths = np.where(is_long, 0, np.diff(offsets))
     longest_first = np.argsort(-lengths, kind="stable")
     starts = offsets[longest_first]
     still_going = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     sums = np.zeros((len(lengths), table.shape[1]), np.float32)
     for position, count in enumerate(still_going):
         sums[:count] += table.take(numbers[starts[:count] + position], axis=0)
-    return sums[np.argsort(longest_first)]
+
+    sums = sums[np.argsort(longest_first)]
+    for at in np.flatnonzero(is_long):
+        rows, counts = np.unique(numbers[offsets[at] : offsets[at + 1]], return_counts=True)
+        sums[at] = counts @ table[rows]
+    return sums
