@@ -23,7 +23,7 @@ from intentloom.operators.templates import DEFAULT_SLOTS, Slot, slots_from_table
 from intentloom.plans import explore, finetune, ingest, predict, prepare, release, retrain, train
 from intentloom.session import build_session, size_shuffles
 from intentloom.sources.csv import CsvSource
-from intentloom.sources.datasets import read_messages, read_split_folder, stream_messages
+from intentloom.sources.datasets import read_messages, read_split_folder, stream_messages, write_messages
 from intentloom.sources.inbox import Inbox
 from intentloom.sources.lakehouse import LakehouseTable
 from intentloom.sources.storage import StoragePath
@@ -113,7 +113,7 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
     """Describe a CSV corpus: quality, gates, class balance and lengths."""
     corpus = materialize(CsvSource.of_files(spark, args.source).messages())
     for name, table in explore.explore_corpus(corpus, _slots(spark, args), args.seed).items():
-        table.write.parquet(f"{args.output}/{name}")
+        write_messages(table, f"{args.output}/{name}")
         print(name)
         spark.read.parquet(f"{args.output}/{name}").show(_SHOWN_ROWS, truncate=False)
 
@@ -230,10 +230,16 @@ def _release(spark: SparkSession, args: Namespace) -> None:
     release.evaluate_published(use_all_cores(data.test), bundle, manifest).test_report.show(_SHOWN_ROWS, truncate=False)
 
 
-@_job("predict", _BUNDLE, _MESSAGES, _OUTPUT)
+@_job(
+    "predict",
+    _BUNDLE,
+    _MESSAGES,
+    _OUTPUT,
+    _argument("--keep", "input columns to write beside the label (default: all)", nargs="+", default=[]),
+)
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Label stored messages with the live model."""
-    predict.label_dataset(spark, args.bundle, args.source, args.output)
+    predict.label_dataset(spark, args.bundle, args.source, args.output, args.keep)
 
 
 @_job("classify", _BUNDLE, _argument("messages", "one or more messages", nargs="+"))

@@ -8,6 +8,9 @@ are shuffled and ranked; all others are assigned where they are read.
 
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,16 +111,20 @@ def _share_out(classes: SizedTable, sizes: Mapping[str, _HoldoutSize], by: Seque
     left = f"n_{TRAIN}"
     # The product of two row counts can overflow a long, and an earlier holdout can leave no row at all.
     product, rows = f"CAST({left} AS DECIMAL(19)) * _held", "greatest(_unassigned, 1)"
-    quota = F.expr("_whole + int(_place <= _held - _given)")
+    share = {"_whole": F.expr(f"{product} DIV {rows}"), "_remainder": F.expr(f"{product} % {rows}")}
+    gets_spare_row = F.col("_place") <= F.col("_held") - F.col("_given")
+    quota = F.col("_whole") + gets_spare_row.cast("int")
+    what_remains = {left: F.col(left) - quota, "_unassigned": F.col("_unassigned") - F.col("_held")}
+
     table = classes.with_columns({left: F.col("n_total")})
     for name, size in sizes.items():
         table = (
             table.with_columns({"_held": size(F.col("_unassigned"), F.col("_labels")).cast("long")})
-            .with_columns({"_whole": F.expr(f"{product} DIV {rows}"), "_rest": F.expr(f"{product} % {rows}")})
+            .with_columns(share)
             .with_totals({"_given": F.sum("_whole")}, by)
-            .with_rank("_place", [F.desc("_rest"), label], by)
-            .with_columns({f"n_{name}": quota, left: F.col(left) - quota, "_unassigned": F.expr("_unassigned - _held")})
-            .drop("_held", "_whole", "_rest", "_given", "_place")
+            .with_rank("_place", [F.desc("_remainder"), label], by)
+            .with_columns({f"n_{name}": quota, **what_remains})
+            .drop("_held", *share, "_given", "_place")
         )
     return table.drop("_unassigned", "_labels", "_smallest")
 
@@ -126,22 +133,33 @@ def _fill_quotas(
     rows: DataFrame, quotas: SizedTable, holdouts: Sequence[str], stratum: Sequence[str], key: str, seed: int
 ) -> DataFrame:
     """Add ``_side``: in the order of the draws, a stratum's rows fill its holdouts one after another, then train."""
-    cuts = {name: " + ".join(f"n_{held}" for held in holdouts[: at + 1]) for at, name in enumerate(holdouts)}
-    edges = [f"({cut} {sign} {_ZONE_MARGIN} * sqrt(n_total)) / n_total" for cut in cuts.values() for sign in "-+"]
-    drawn = rows.withColumn("_draw", draws.uniform(seed, *stratum, key))
-
-    # The edges cut each stratum into zones. Counting the draws below every edge tells which ranks a zone holds.
-    below = [F.expr(f"count_if(_draw < {edge}) AS _below_{at}") for at, edge in enumerate(edges)]
-    zones = SizedTable.of(quotas.join_onto(drawn, stratum).groupBy(*quotas.frame.columns).agg(*below))
-    before = ", ".join(f"IF(_draw >= {edge}, _below_{at}, 0)" for at, edge in enumerate(edges))
-    through = ", ".join(f"IF(_draw < {edge}, _below_{at}, n_total)" for at, edge in enumerate(edges))
-    zoned = zones.join_onto(drawn, stratum).selectExpr(
-        "*", f"greatest({before}) AS _before", f"least({through}) AS _last"
-    )
-
-    divided = F.expr(" OR ".join(f"(_before < {cut} AND {cut} < _last)" for cut in cuts.values()))
-    in_zone = F.row_number().over(Window.partitionBy(*stratum, "_before").orderBy("_draw", key))
-    ranked = zoned.where(divided).withColumn("_rank", F.col("_before") + in_zone)
-    undivided = zoned.where(~divided).withColumn("_rank", F.col("_last"))
-    sides = " ".join(f"WHEN _rank <= {cut} THEN '{name}'" for name, cut in cuts.items())
-    return undivided.unionByName(ranked).withColumn("_side", F.expr(f"CASE {sides} ELSE '{TRAIN}' END"))
+    last_ranks = list(accumulate(F.col(f"n_{name}") for name in holdouts))
+    zoned = _with_zones(rows.withColumn("_draw", draws.uniform(seed, *stratum, key)), quotas, stratum, last_ranks)
+
+    # A zone in which no holdout ends falls on one side as a whole, so any of its ranks will do for all its rows.
+    is_divided = reduce(or_, ((F.col("_before") < rank) & (rank < F.col("_through")) for rank in last_ranks))
+    place_in_zone = F.row_number().over(Window.partitionBy(*stratum, "_before").orderBy("_draw", key))
+    divided = zoned.where(is_divided).withColumn("_rank", F.col("_before") + place_in_zone)
+    undivided = zoned.where(~is_divided).withColumn("_rank", F.col("_through"))
+
+    held_out = (F.when(F.col("_rank") <= rank, name) for name, rank in zip(holdouts, last_ranks))
+    return undivided.unionByName(divided).withColumn("_side", F.coalesce(*held_out, F.lit(TRAIN)))
+
+
+def _with_zones(drawn: DataFrame, quotas: SizedTable, stratum: Sequence[str], ranks: Sequence[Column]) -> DataFrame:
+    """Cut each stratum's draws into zones, with a narrow one where each of ``ranks`` is expected.
+
+    Adds the stratum's quotas, and how many of its rows lie ``_before`` the row's zone and up ``_through`` its end.
+    """
+    size, draw = F.col("n_total"), F.col("_draw")
+    margin = _ZONE_MARGIN * F.sqrt(size)
+    bounds = [bound / size for rank in ranks for bound in (rank - margin, rank + margin)]
+    edges = {f"_edge_{number}": bound for number, bound in enumerate(bounds)}
+    edged = quotas.with_columns(edges)
+
+    rows_below = [F.count_if(draw < F.col(edge)).alias(f"_below{edge}") for edge in edges]
+    counted = SizedTable.of(edged.join_onto(drawn, stratum).groupBy(*edged.frame.columns).agg(*rows_below))
+    passed = (F.when(draw >= F.col(edge), F.col(f"_below{edge}")) for edge in edges)
+    ahead = (F.when(draw < F.col(edge), F.col(f"_below{edge}")) for edge in edges)
+    zone = {"_before": F.greatest(F.lit(0), *passed), "_through": F.least(size, *ahead)}
+    return counted.join_onto(drawn, stratum).withColumns(zone)

@@ -11,14 +11,22 @@ from intentloom.names import LABEL, TEXT
 from intentloom.operators.evaluation import Confusion
 from intentloom.operators.findings import require_columns
 from intentloom.operators.sizing import local_frame, use_all_cores
+from intentloom.sources.datasets import write_messages
 
 
-def label_dataset(spark: SparkSession, bundle: str, source: str, output: str, text: str = TEXT) -> DataFrame:
-    """Write the Parquet rows at ``source`` to the new dataset ``output`` with ``predicted`` and ``rejected`` added."""
+def label_dataset(
+    spark: SparkSession, bundle: str, source: str, output: str, keep: Sequence[str] = (), text: str = TEXT
+) -> DataFrame:
+    """Write ``predicted`` and ``rejected`` for the Parquet rows at ``source`` to the dataset ``output``.
+
+    They follow the columns named in ``keep``, or all columns without it.
+    """
     messages = spark.read.parquet(source)
-    require_columns(messages, [text], source)
+    require_columns(messages, [text, *keep], source)
     labelled = predict(use_all_cores(messages), Bundle(spark, bundle).load_classifier(), text)
-    labelled.write.parquet(output)
+    if keep:
+        labelled = labelled.select(*keep, "predicted", "rejected")
+    write_messages(labelled, output)
     return spark.read.schema(labelled.schema).parquet(output)
 
 

@@ -104,8 +104,7 @@ def _release_export(spark: SparkSession, data_dir: str, bundle: Bundle) -> tuple
 def predict_deployed_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every message with the deployed model, loaded from its bundle. Blank messages are rejected."""
     bundle, source = tables.deployed_bundle(spark, data_dir), tables.table_path(data_dir, "split_messages")
-    labelled = predict.label_dataset(spark, bundle, source, new_folder(spark, "predictions"))
-    return labelled.select(ROW_ID, "predicted", "rejected")
+    return predict.label_dataset(spark, bundle, source, new_folder(spark, "predictions"), keep=[ROW_ID])
 
 
 def evaluate_deployed_on_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ Offsets = Mapping[int, int]
 KAFKA_SCHEME = "kafka://"
 _KAFKA_EARLIEST = -2
 _KAFKA_LATEST = -1
+_RECORDS_PER_BATCH = 2**30
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,8 @@ class KafkaBroker:
         return self.as_records(spark.read.load(format="kafka", **self.reader_options(topic, start, end)))
 
     def read_stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        return self.as_records(spark.readStream.load(format="kafka", **self.reader_options(topic)))
+        options = {"maxOffsetsPerTrigger": _RECORDS_PER_BATCH, **self.reader_options(topic)}
+        return self.as_records(spark.readStream.load(format="kafka", **options))
 
     def publish(self, records: DataFrame, topic: str) -> None:
         self.as_kafka_rows(records).write.save(format="kafka", mode="append", topic=topic, **self._connection())

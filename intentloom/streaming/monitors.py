@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from intentloom.names import LABEL, MESSAGE_SCHEMA, TEXT
 from intentloom.operators.records import labeled_messages
 from intentloom.sources.datasets import stream_messages
-from intentloom.streaming.runs import StreamRun, large_state, read_updates
+from intentloom.streaming.runs import StreamRun, read_updates
 
 
 def count_intents(records: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
@@ -36,8 +36,7 @@ def collect_new_pairs(records: DataFrame, output: str, run: StreamRun) -> Stream
     """
     seen = labeled_messages(records).withColumn("batch_time", F.current_timestamp())
     pairs = seen.groupBy(TEXT, LABEL).agg(F.min("batch_time").alias("first"), F.max("batch_time").alias("latest"))
-    with large_state(records.sparkSession):
-        return run.log_updates(pairs.where("first = latest").select(TEXT, LABEL), output)
+    return run.log_updates(pairs.where("first = latest").select(TEXT, LABEL), output, large_state=True)
 
 
 def read_pairs(spark: SparkSession, output: str) -> DataFrame:
@@ -63,8 +62,8 @@ def watch_conflicts(records: DataFrame, output: str, run: StreamRun) -> list[Str
         .groupBy(TEXT)
         .agg(F.count_if("is_pair").alias("n_intents"), F.count_if(~F.col("is_pair")).alias("n_records"))
     )
-    with large_state(spark):
-        return [pair_query, run.part("texts").log_updates(texts.where("n_intents > 1"), f"{output}/conflicts")]
+    conflicts = texts.where("n_intents > 1")
+    return [pair_query, run.part("texts").log_updates(conflicts, f"{output}/conflicts", large_state=True)]
 
 
 def read_conflicts(spark: SparkSession, output: str) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from intentloom.sources.storage import StoragePath
+from intentloom.workspace import runs_locally
+
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State that is never evicted outgrows the executors' heaps, so it is kept in RocksDB unless the session says otherwise.
-_LARGE_STATE = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -50,7 +53,7 @@ class StreamRun:
 
         return self.writer(rows, mode).foreachBatch(handle_batch).start()
 
-    def log_updates(self, aggregate: DataFrame, folder: str) -> StreamingQuery:
+    def log_updates(self, aggregate: DataFrame, folder: str, large_state: bool = False) -> StreamingQuery:
         """Add the rows of ``aggregate`` that each micro-batch changed to ``folder``, exactly once."""
         log = StoragePath(aggregate.sparkSession, folder)
         log.make_folder()
@@ -60,7 +63,8 @@ class StreamRun:
                 # The output of a repeated batch is there already, but its state is committed only if it runs.
                 changes.write.save(format="noop", mode="append")
 
-        return self.for_each_batch(aggregate, store, "update")
+        with _state_settings(aggregate.sparkSession, on_disk=large_state):
+            return self.for_each_batch(aggregate, store, "update")
 
 
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
@@ -80,11 +84,18 @@ def read_updates(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 @contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside the block keep their state on disk. A stream copies the settings when it starts."""
-    unset = [name for name in _LARGE_STATE if spark.conf.get(name, None) is None]
+def _state_settings(spark: SparkSession, on_disk: bool) -> Iterator[None]:
+    """Defaults for the stateful streams that are started inside the block; each copies them when it starts.
+
+    A stream keeps its first number of state partitions for good, so a cluster gets at least one per core, and no
+    fewer than Spark's default in case it is still growing.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if runs_locally(spark) else max(cores, int(spark.conf.get(_STATE_PARTITIONS)))
+    defaults = {_STATE_PARTITIONS: partitions, **(_STATE_ON_DISK if on_disk else {})}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _LARGE_STATE[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -19,12 +19,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session is a single process rather than a cluster."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not runs_locally(spark):
             raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="intentloom-")
     if not context.getCheckpointDir():
