@@ -28,8 +28,8 @@ def label_faults(pairs: DataFrame, labels: Labels, by: Sequence[str] = ()) -> Da
     return classes.withColumn("fault", F.when(~labels.knows(), UNKNOWN_LABEL).when(too_small, SMALL_CLASS))
 
 
-def batch_verdicts(pairs: DataFrame, labels: Labels) -> DataFrame:
-    """One row per batch of :func:`batch_pairs` with its counts and ``verdict``.
+def batch_verdicts(classes: DataFrame) -> DataFrame:
+    """From the :func:`label_faults` of each batch, one row per batch with its counts and ``verdict``.
 
     The verdict is the first that applies: ``empty``, ``unknown_label``, ``small_class`` or ``accepted``.
     """
@@ -39,14 +39,10 @@ def batch_verdicts(pairs: DataFrame, labels: Labels) -> DataFrame:
         .when(F.bool_or(F.col("fault") == SMALL_CLASS), SMALL_CLASS)
         .otherwise(ACCEPTED)
     )
-    return (
-        label_faults(pairs, labels, [BATCH_ID])
-        .groupBy(BATCH_ID)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.when(F.isnotnull(LABEL), F.col("n_rows")).otherwise(0)).alias("n_valid"),
-            F.sum("n_pairs").alias("n_pairs"),
-            F.count(LABEL).alias("n_intents"),
-            verdict.alias("verdict"),
-        )
+    return classes.groupBy(BATCH_ID).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(F.isnotnull(LABEL), F.col("n_rows")).otherwise(0)).alias("n_valid"),
+        F.sum("n_pairs").alias("n_pairs"),
+        F.count(LABEL).alias("n_intents"),
+        verdict.alias("verdict"),
     )

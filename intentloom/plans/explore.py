@@ -4,21 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from intentloom.names import SEED
+from intentloom.names import SEED, TEXT
 from intentloom.operators import profile
+from intentloom.operators.cleaning import strip_columns
 from intentloom.operators.gates import corpus_gates
-from intentloom.operators.templates import DEFAULT_SLOTS, Slot
+from intentloom.operators.templates import DEFAULT_SLOTS, Slot, fill_templates, templated_rows
 from intentloom.plans.prepare import kept_messages
 from intentloom.workspace import materialize
 
+N_EXAMPLES = 5
+
 
 def explore_corpus(corpus: DataFrame, slots: Sequence[Slot] = DEFAULT_SLOTS, seed: int = SEED) -> dict[str, DataFrame]:
     """Reports by name: on the corpus as it is, and on the messages that preparation would keep of it."""
     kept = materialize(kept_messages(corpus, slots, seed))
+    templated = profile.preview(templated_rows(corpus), N_EXAMPLES, [TEXT])
     return {
         "quality": profile.quality_profile(corpus),
         "gates": corpus_gates(corpus, slots),
         "stages": profile.preparation_report(corpus, slots, seed),
+        "filled_examples": fill_templates(strip_columns(templated), slots, seed).select(TEXT, "filled"),
         "classes": profile.class_balance(kept).orderBy("size_rank"),
         "messages": profile.message_profile(kept),
         "length_histogram": profile.length_histogram(kept).orderBy("bin_no"),

@@ -17,10 +17,11 @@ from intentloom.operators.batches import ACCEPTED, EMPTY, batch_pairs, batch_ver
 from intentloom.operators.cleaning import dedup_pairs, drop_invalid
 from intentloom.operators.findings import describe
 from intentloom.operators.parity import FP32, INT8, Tolerance, choose_precision, compare_forms
+from intentloom.operators.sizing import collect_at_most
 from intentloom.operators.splitting import stratified_holdout
 from intentloom.plans.release import store_predictions
 from intentloom.sources.inbox import Inbox
-from intentloom.workspace import materialize, run_together
+from intentloom.workspace import checkpoint, materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -73,9 +74,9 @@ class Retrainer:
         """Process waiting batches in order. They are validated and cut together; only the training is sequential."""
         if not batch_ids:
             return []
-        labels = self.bundle.load_labels()
         pairs = materialize(batch_pairs(self.inbox.read(batch_ids)))
-        verdicts = {row[BATCH_ID]: row for row in batch_verdicts(pairs, labels).collect()}
+        classes = checkpoint(label_faults(pairs, self.bundle.load_labels(), [BATCH_ID]))
+        verdicts = {row[BATCH_ID]: row for row in collect_at_most(batch_verdicts(classes), len(batch_ids), "batches")}
         accepted = [batch_id for batch_id, row in verdicts.items() if row.verdict == ACCEPTED]
         usable = pairs.where(F.col(BATCH_ID).isin(accepted) & F.isnotnull(LABEL)).select(TEXT, LABEL, BATCH_ID)
         holdouts = materialize(stratified_holdout(usable, by=[BATCH_ID]), [BATCH_ID, "side"]) if accepted else None
@@ -88,7 +89,7 @@ class Retrainer:
             if batch_id in accepted:
                 outcome = self._continue_training(receipt, holdouts.where(F.col(BATCH_ID) == batch_id))
             else:
-                outcome = self._reject(receipt, label_faults(pairs.where(F.col(BATCH_ID) == batch_id), labels))
+                outcome = self._reject(receipt, classes.where(F.col(BATCH_ID) == batch_id))
             self.inbox.mark_processed(batch_id, outcome.receipt)
             outcomes.append(outcome)
         return outcomes

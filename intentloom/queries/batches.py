@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from intentloom.names import BATCH_ID
-from intentloom.operators.batches import batch_pairs, batch_verdicts
+from intentloom.operators.batches import batch_pairs, batch_verdicts, label_faults
 from intentloom.operators.cleaning import dedup_pairs, drop_invalid
 from intentloom.operators.gates import single_text_labels
 from intentloom.operators.labels import unknown_labels
@@ -38,7 +38,8 @@ def undersized_batch_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_retrain_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batch may be used for retraining, and if not, why."""
-    return batch_verdicts(batch_pairs(_batches(spark, data_dir)), intent_labels(spark, data_dir))
+    pairs = batch_pairs(_batches(spark, data_dir))
+    return batch_verdicts(label_faults(pairs, intent_labels(spark, data_dir), [BATCH_ID]))
 
 
 def stratified_batch_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

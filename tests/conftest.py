@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from intentloom.operators.sizing import SMALL_BYTES_SETTING
 from intentloom.session import build_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_learnable_tables, write_odd_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -40,7 +40,18 @@ def odd_data_dir(tmp_path_factory, tiny_data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def empty_data_dir(tmp_path_factory, tiny_data_dir) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("empty"), tiny_data_dir, empty=True)
+    return write_empty_tables(tmp_path_factory.mktemp("empty"), tiny_data_dir)
+
+
+@pytest.fixture(scope="session")
+def learnable_data_dir(tmp_path_factory, tiny_data_dir) -> str:
+    return write_learnable_tables(tmp_path_factory.mktemp("learnable"), tiny_data_dir)
+
+
+@pytest.fixture(params=["data_dir", "learnable_data_dir"])
+def any_data(request) -> str:
+    """Runs a test twice: on the stored tables, and on made-up ones with odd rows."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(params=["small tables", "large tables"])

@@ -1,5 +1,7 @@
-"""A small data folder full of edge cases. Every row, including each corrupted one, is made up for the tests."""
+"""Small data folders full of edge cases. Every row, including each corrupted one, is made up for the tests."""
 
+import csv
+import io
 import math
 from datetime import UTC, datetime
 from pathlib import Path
@@ -78,6 +80,7 @@ def _odd_rows() -> dict[str, list[tuple]]:
     ]
     test = [(row, form, actual, _logits(2)) for row, actual in ((5, 2), (6, 1), (77, 40)) for form in ("fp32", "int8")]
     return {
+        "corpus_files": _corpus_files(),
         "corpus_rows": [(100 - at, *message) for at, message in enumerate(MESSAGES)],
         "split_messages": [(at, splits[at % 3], *message) for at, message in enumerate(MESSAGES * 2)],
         "retrain_batches": [
@@ -105,13 +108,50 @@ def _odd_rows() -> dict[str, list[tuple]]:
     }
 
 
-def write_odd_tables(folder: Path, model_dir: str, empty: bool = False) -> str:
-    """Write the growing tables, odd or empty, beside the fixed tables of ``model_dir``."""
-    odd = _odd_rows()
+def _corpus_files() -> list[tuple]:
+    content = io.StringIO()
+    csv.writer(content).writerows([("intent", "instruction"), *(message[::-1] for message in MESSAGES)])
+    return [(1, "odd.csv", "\N{BOM}" + content.getvalue()), (2, "empty.csv", ""), (3, "other.csv", "text,intent\na,b")]
+
+
+def _learnable_rows() -> dict[str, list[tuple]]:
+    def messages(wordings: dict[str, str], numbers: range) -> list[tuple]:
+        return [(f"{wording} {number}", label) for number in numbers for label, wording in wordings.items()]
+
+    usual = {"ask_stock": "is it in stock", "locate_parcel": "where is my parcel", "swap_size": "a bigger size please"}
+    novel = {"ask_stock": "any zorbles left", "locate_parcel": "quindle gone astray", "swap_size": "blarg too snug"}
+    splits = {"train": range(100), "validation": range(100, 150), "test": range(150, 200)}
+    split_rows = [(name, *row) for name, numbers in splits.items() for row in messages(usual, numbers) + MESSAGES]
+    newest_batch = [(5, *row) for row in messages(novel, range(300, 400)) * 2 + MESSAGES[:11]]
+    fill_alike = [(f"in stock for 5{sign}", "ask_stock") for sign in ("$", "€", "£", "{{Currency Symbol}}")]
+    return {
+        "corpus_rows": [(at, *row) for at, row in enumerate(messages(usual, range(100)) + fill_alike + MESSAGES)],
+        "split_messages": [(at, *row) for at, row in enumerate(split_rows)],
+        "retrain_batches": _odd_rows()["retrain_batches"] + newest_batch,
+    }
+
+
+def write_odd_tables(folder: Path, model_dir: str) -> str:
+    """Growing tables that hold nothing but edge cases."""
+    return _write_tables(folder, model_dir, _odd_rows())
+
+
+def write_empty_tables(folder: Path, model_dir: str) -> str:
+    """Growing tables without rows."""
+    return _write_tables(folder, model_dir, {name: [] for name in _odd_rows()})
+
+
+def write_learnable_tables(folder: Path, model_dir: str) -> str:
+    """The edge cases among enough regular messages to train on."""
+    return _write_tables(folder, model_dir, _odd_rows() | _learnable_rows())
+
+
+def _write_tables(folder: Path, model_dir: str, rows: dict[str, list[tuple]]) -> str:
+    """Write ``rows`` beside the fixed tables of ``model_dir``."""
     for name, schema in SCHEMAS.items():
         table = pq.read_table(table_path(model_dir, name))
-        if name in odd:
+        if name in rows:
             columns = [field.split()[0] for field in schema.split(", ")]
-            table = pa.Table.from_pylist([] if empty else [dict(zip(columns, row)) for row in odd[name]], table.schema)
+            table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows[name]], table.schema)
         pq.write_table(table, table_path(str(folder), name))
     return str(folder)

@@ -58,24 +58,24 @@ def test_the_model_is_measured_against_the_topic(spark, folder, scorer):
     assert_rows(exports.evaluate_deployed_on_topic(spark, folder), expected)
 
 
-def test_logits_do_not_depend_on_the_batch(spark, data_dir):
+def test_logits_do_not_depend_on_the_batch(spark, any_data):
     expected = []
     for name in ("fp32", "int8"):
-        export = OneByOneScorer(data_dir, name)
-        for row in clean(_validation(data_dir), ("instruction",)):
+        export = OneByOneScorer(any_data, name)
+        for row in clean(_validation(any_data), ("instruction",)):
             logits = export.logits(row["instruction"])
             expected.append((row["row_id"], name, logits.tolist(), logits.argmax()))
-    assert_rows(exports.score_export_logits(spark, data_dir), expected)
+    assert_rows(exports.score_export_logits(spark, any_data), expected)
 
 
-def test_the_precisions_are_compared_on_validation(spark, data_dir, empty_data_dir):
-    scorers = [OneByOneScorer(data_dir, name) for name in ("fp32", "int8")]
-    rows = [row for row in clean(_validation(data_dir)) if row["intent"] in scorers[0].intents.values()]
+def test_the_precisions_are_compared_on_validation(spark, any_data, empty_data_dir):
+    scorers = [OneByOneScorer(any_data, name) for name in ("fp32", "int8")]
+    rows = [row for row in clean(_validation(any_data)) if row["intent"] in scorers[0].intents.values()]
     full, cheap = ([(row["intent"], export.label(row["instruction"])) for row in rows] for export in scorers)
     agreement = sum(a == b for a, b in zip(full, cheap)) / len(rows)
     decision = "int8" if agreement >= 0.99 and macro_f1(full) - macro_f1(cheap) <= 0.005 else "fp32"
     expected = (len(rows), agreement, macro_f1(full), macro_f1(cheap), decision)
-    assert_rows(exports.export_parity_from_models(spark, data_dir), [expected])
+    assert_rows(exports.export_parity_from_models(spark, any_data), [expected])
     assert_rows(exports.export_parity_from_models(spark, empty_data_dir), [(0, None, None, None, "fp32")])
 
 
@@ -119,13 +119,13 @@ def test_labels_must_match_the_width_of_the_graph(spark, tiny_data_dir):
         predict(frame(spark, [("hello", "a")]), classifier).collect()
 
 
-def test_the_released_export_is_reported_on_the_test_split(spark, data_dir):
-    report = {row.row_name: row for row in exports.released_export_report(spark, data_dir).collect()}
+def test_the_released_export_is_reported_on_the_test_split(spark, any_data):
+    report = {row.row_name: row for row in exports.released_export_report(spark, any_data).collect()}
     (precision,) = {row.model_form for row in report.values()}
-    assert precision == exports.export_parity_from_models(spark, data_dir).first().decision
+    assert precision == exports.export_parity_from_models(spark, any_data).first().decision
 
-    scorer = OneByOneScorer(data_dir, precision)
-    rows = [row for row in clean(stored_rows(data_dir, "split_messages")) if row["split_name"] == "test"]
+    scorer = OneByOneScorer(any_data, precision)
+    rows = [row for row in clean(stored_rows(any_data, "split_messages")) if row["split_name"] == "test"]
     pairs = [(r["intent"], scorer.label(r["instruction"])) for r in rows if r["intent"] in scorer.intents.values()]
     assert report["accuracy"].f1 == pytest.approx(sum(actual == predicted for actual, predicted in pairs) / len(pairs))
     for intent in scorer.intents.values():

@@ -67,10 +67,10 @@ def test_strict_preparation_fails_before_writing(spark, tmp_path, extra, complai
     assert not any(tmp_path.iterdir())
 
 
-def test_the_delivered_corpus_is_prepared_whole(spark, data_dir):
-    markers = "|".join(re.escape("{{" + slot["slot_name"] + "}}") for slot in stored_rows(data_dir, "template_slots"))
+def test_the_delivered_corpus_is_prepared_whole(spark, any_data):
+    markers = "|".join(re.escape("{{" + slot["slot_name"] + "}}") for slot in stored_rows(any_data, "template_slots"))
     intents = defaultdict(set)
-    for file in stored_rows(data_dir, "corpus_files"):
+    for file in stored_rows(any_data, "corpus_files"):
         records = csv_records(file["content"])[1]
         for row in clean(r for r in records if not {r.get("instruction", ""), r.get("intent", "")} & set(NA_TOKENS)):
             intents[row["instruction"]].add(row["intent"])
@@ -80,7 +80,7 @@ def test_the_delivered_corpus_is_prepared_whole(spark, data_dir):
         if len(found) == 1 and not re.search("{{.*?}}", re.sub(markers, "#", text))
     ]
 
-    rows = corpus.prepare_corpus_splits(spark, data_dir).collect()
+    rows = corpus.prepare_corpus_splits(spark, any_data).collect()
     assert sorted((row.source_text, row.intent) for row in rows) == sorted(usable)
     alike = defaultdict(list)
     for row in rows:
@@ -91,11 +91,11 @@ def test_the_delivered_corpus_is_prepared_whole(spark, data_dir):
     assert Counter(staying) == split_sizes(intent for intent, _ in staying)
 
 
-def test_the_prepared_profile_describes_the_messages_that_reach_the_splits(spark, tiny_data_dir, tmp_path):
-    raw, slots = table(spark, tiny_data_dir, "corpus_rows"), template_slots(spark, tiny_data_dir)
+def test_the_prepared_profile_describes_the_messages_that_reach_the_splits(spark, any_data, tmp_path):
+    raw, slots = table(spark, any_data, "corpus_rows"), template_slots(spark, any_data)
     prepared = prepare_messages(raw, str(tmp_path), slots)
     texts = [row.instruction for row in read_split_folder(spark, prepared.splits_folder).collect()]
     words = np.array([len(text.split()) for text in texts])
     lengths = (words.mean(), words.std(ddof=1), words.min(), *np.percentile(words, [5, 50, 95]), words.max())
     flags = (0, sum(bool(re.search(r"\d", text)) for text in texts), sum(not text.isascii() for text in texts))
-    assert_rows(corpus.prepared_corpus_profile(spark, tiny_data_dir), [(len(texts), *lengths, *flags)])
+    assert_rows(corpus.prepared_corpus_profile(spark, any_data), [(len(texts), *lengths, *flags)])

@@ -136,10 +136,10 @@ def test_a_model_that_is_live_in_int8_stays_so_if_it_holds_up(spark, retrainer):
 
 
 @pytest.mark.parametrize("query", [training.retrain_on_new_batch, training.retrain_deployed_export])
-def test_the_newest_stored_batch_improves_the_model(spark, data_dir, query):
-    rows = query(spark, data_dir).collect()
+def test_the_newest_stored_batch_improves_the_model(spark, any_data, query):
+    rows = query(spark, any_data).collect()
     newest = f"FROM ({batches_sql.DEDUP_BATCH_PAIRS}) WHERE batch_id = (SELECT max(batch_id) FROM retrain_batches)"
-    assert sorted(row[:3] for row in rows) == rows_of(run_sql(data_dir, newest).drop_columns("n_copies"))
+    assert sorted(row[:3] for row in rows) == rows_of(run_sql(any_data, newest).drop_columns("n_copies"))
     held = [row for row in rows if row.side == "validation"]
     quotas = largest_remainder(Counter(row.intent for row in rows), round(len(rows) / 5))
     assert Counter(row.intent for row in held) == quotas
@@ -152,9 +152,9 @@ def test_a_rejected_newest_batch_gives_no_rows(spark, odd_data_dir):
     assert_rows(training.gated_retrain(spark, odd_data_dir), [(4, 0, 0, None, None, None, False)])
 
 
-def test_every_stored_batch_gets_its_verdict(spark, data_dir):
-    rows = sorted(training.retrain_on_arrival(spark, data_dir).collect())
-    expected = run_sql(data_dir, f"{batches_sql.VALIDATE_RETRAIN_BATCHES} ORDER BY batch_id").to_pylist()
+def test_every_stored_batch_gets_its_verdict(spark, any_data):
+    rows = sorted(training.retrain_on_arrival(spark, any_data).collect())
+    expected = run_sql(any_data, f"{batches_sql.VALIDATE_RETRAIN_BATCHES} ORDER BY batch_id").to_pylist()
     version = 0
     for row, batch in zip(rows, expected, strict=True):
         accepted = batch["verdict"] == "accepted"

@@ -56,13 +56,13 @@ def test_a_slot_needs_a_plain_name_and_values(arguments):
         Slot(**arguments)
 
 
-def test_the_corpus_is_filled_with_allowed_values_only(spark, tiny_data_dir):
+def test_the_corpus_is_filled_with_allowed_values_only(spark, any_data):
     def values_of(slot):
         return "|".join(map(re.escape, slot["choices"] or ())) or rf"{slot['value_prefix']}\d+"
 
-    allowed = {"{{" + s["slot_name"] + "}}": values_of(s) for s in stored_rows(tiny_data_dir, "template_slots")}
-    originals = [(row["row_id"], row["instruction"]) for row in stored_rows(tiny_data_dir, "corpus_rows")]
-    found = rows_of(corpus.fill_template_slots(spark, tiny_data_dir))
+    allowed = {"{{" + s["slot_name"] + "}}": values_of(s) for s in stored_rows(any_data, "template_slots")}
+    originals = [(row["row_id"], row["instruction"]) for row in stored_rows(any_data, "corpus_rows")]
+    found = rows_of(corpus.fill_template_slots(spark, any_data))
     assert [row[:2] for row in found] == sorted(row for row in originals if row[1] is not None)
     for _, original, filled, n_replaced in found:
         pieces = re.split(f"({'|'.join(map(re.escape, allowed))})", original)
@@ -70,13 +70,13 @@ def test_the_corpus_is_filled_with_allowed_values_only(spark, tiny_data_dir):
         assert n_replaced == len(pieces) // 2
 
 
-def test_the_preparation_report_accounts_for_every_row(spark, data_dir):
-    rows = stored_rows(data_dir, "corpus_rows")
+def test_the_preparation_report_accounts_for_every_row(spark, any_data):
+    rows = stored_rows(any_data, "corpus_rows")
     valid = clean(rows)
     texts = {row["instruction"] for row in valid}
-    n_final = len({filled for filled, _ in _fill(spark, texts, corpus.template_slots(spark, data_dir))})
+    n_final = len({filled for filled, _ in _fill(spark, texts, corpus.template_slots(spark, any_data))})
     assert n_final < len(texts)
-    assert corpus.preparation_report(spark, data_dir).first().asDict() == {
+    assert corpus.preparation_report(spark, any_data).first().asDict() == {
         "n_input": len(rows),
         "n_invalid": len(rows) - len(valid),
         "n_duplicates": len(valid) - len(texts),

@@ -64,13 +64,13 @@ def test_stored_messages_are_truncated_and_padded(spark, request, folder):
     assert_rows(splits.tokenize_messages(spark, data_dir), expected)
 
 
-def test_each_candidate_gets_the_budget_of_its_tokenizer(spark, data_dir):
-    rows = clean(stored_rows(data_dir, "split_messages"))
+def test_each_candidate_gets_the_budget_of_its_tokenizer(spark, any_data):
+    rows = clean(stored_rows(any_data, "split_messages"))
     texts = [row["instruction"] for row in rows if row["split_name"] == "train"]
-    estimates = {row.model_name: row for row in splits.approx_token_budget(spark, data_dir).collect()}
+    estimates = {row.model_name: row for row in splits.approx_token_budget(spark, any_data).collect()}
     expected = []
-    for candidate in stored_rows(data_dir, "candidate_models"):
-        tokens = vocabulary(data_dir, candidate["tokenizer"])
+    for candidate in stored_rows(any_data, "candidate_models"):
+        tokens = vocabulary(any_data, candidate["tokenizer"])
         lengths = np.array([len(word_pieces(text, tokens)) + 2 for text in texts])
         percentile = np.percentile(lengths, 99.9)
         limit = min(64, 8 * math.ceil(percentile / 8))
@@ -81,4 +81,4 @@ def test_each_candidate_gets_the_budget_of_its_tokenizer(spark, data_dir):
         assert (lengths <= estimate.length_p999).sum() >= 0.9989 * len(texts) - 1
         assert estimate.n_messages == len(texts)
         assert estimate.max_length == min(64, 8 * math.ceil(estimate.length_p999 / 8))
-    assert_rows(splits.token_budget(spark, data_dir), expected)
+    assert_rows(splits.token_budget(spark, any_data), expected)

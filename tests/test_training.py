@@ -35,21 +35,21 @@ def _shop_splits(spark, test_rows):
     return frame(spark, rows, "instruction string, intent string, split_name string")
 
 
-def test_a_fitted_classifier_labels_held_out_rows_well(spark, data_dir):
-    rows = training.train_intent_classifier(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == _usable_rows(data_dir, "validation")
+def test_a_fitted_classifier_labels_held_out_rows_well(spark, any_data):
+    rows = training.train_intent_classifier(spark, any_data).collect()
+    assert sorted(row[:2] for row in rows) == _usable_rows(any_data, "validation")
     assert _accuracy(rows) > 0.9
 
 
-def test_a_reloaded_model_gives_the_same_labels(spark, data_dir):
-    rows = training.publish_and_reload_model(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == _usable_rows(data_dir, "validation")
+def test_a_reloaded_model_gives_the_same_labels(spark, any_data):
+    rows = training.publish_and_reload_model(spark, any_data).collect()
+    assert sorted(row[:2] for row in rows) == _usable_rows(any_data, "validation")
     assert all(row.agrees and row.predicted_trained == row.predicted_reloaded for row in rows)
     assert _accuracy(rows, "predicted_reloaded") > 0.9
 
 
-def test_training_stops_at_the_first_epoch_without_gain(spark, data_dir):
-    history = sorted(training.train_with_early_stopping(spark, data_dir).collect())
+def test_training_stops_at_the_first_epoch_without_gain(spark, any_data):
+    history = sorted(training.train_with_early_stopping(spark, any_data).collect())
     gains = [True] + [later.macro_f1 > earlier.macro_f1 + 1e-6 for earlier, later in zip(history, history[1:])]
     (kept,) = (row for row in history if row.kept)
     assert [row.improved for row in history] == gains
@@ -58,19 +58,19 @@ def test_training_stops_at_the_first_epoch_without_gain(spark, data_dir):
     assert 0 < history[-1].train_loss < history[0].train_loss
 
 
-def test_the_winner_is_the_fastest_of_the_near_best(spark, tiny_data_dir):
-    rows = sorted(training.compare_trained_candidates(spark, tiny_data_dir).collect())
-    sizes = tuple(len(_usable_rows(tiny_data_dir, split)) for split in ("train", "validation"))
+def test_the_winner_is_the_fastest_of_the_near_best(spark, any_data):
+    rows = sorted(training.compare_trained_candidates(spark, any_data).collect())
+    sizes = tuple(len(_usable_rows(any_data, split)) for split in ("train", "validation"))
     near_best = [row for row in rows if row.macro_f1 >= max(other.macro_f1 for other in rows) - 0.005]
     assert [(row.candidate_no, row.n_train, row.n_validation) for row in rows] == [(no, *sizes) for no in (1, 2, 3)]
     assert all(min(row.model_size_mb, row.training_seconds, row.latency_ms) > 0 for row in rows)
     assert [row for row in rows if row.is_winner] == [min(near_best, key=lambda row: row.latency_ms)]
 
 
-def test_the_published_winner_comes_with_its_evidence(spark, data_dir, tmp_path, caplog):
-    published = train.train_select_publish(table(spark, data_dir, "split_messages"), str(tmp_path))
+def test_the_published_winner_comes_with_its_evidence(spark, any_data, tmp_path, caplog):
+    published = train.train_select_publish(table(spark, any_data, "split_messages"), str(tmp_path))
     rows, manifest = published.test_predictions.collect(), published.manifest
-    assert sorted(row[:2] for row in rows) == _usable_rows(data_dir, "test")
+    assert sorted(row[:2] for row in rows) == _usable_rows(any_data, "test")
     assert _accuracy(rows) > 0.9
     assert "Splits have incomplete rows" in caplog.text
 
@@ -84,6 +84,12 @@ def test_the_published_winner_comes_with_its_evidence(spark, data_dir, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/{manifest['candidates_path']}/confusion_matrices").count() == 3 * n_labels**2
 
 
+def test_one_winner_labels_the_whole_test_split(spark, learnable_data_dir):
+    rows = training.train_select_publish(spark, learnable_data_dir).collect()
+    assert sorted(row[:2] for row in rows) == _usable_rows(learnable_data_dir, "test")
+    assert len({row.model_name for row in rows}) == 1 and _accuracy(rows) > 0.9
+
+
 def test_test_rows_do_not_reach_the_model(spark, tmp_path):
     bundle = Bundle(spark, str(tmp_path))
     for test_rows in (shop_messages(40, 49), [("something else entirely", "track"), ("new", "unheard_of")]):
@@ -105,10 +111,10 @@ def test_a_checkpoint_that_scores_differently_is_noticed(spark, tmp_path):
         train.verify_checkpoint(data, fit, Checkpoint.untrained(GradientDescent(), data.labels).classifier)
 
 
-def test_the_raw_corpus_becomes_a_classifier(spark, data_dir):
-    rows = training.corpus_to_classifier(spark, data_dir).collect()
+def test_the_raw_corpus_becomes_a_classifier(spark, any_data):
+    rows = training.corpus_to_classifier(spark, any_data).collect()
     unconflicted = f"FROM ({corpus_sql.DEDUP_FIRST_TEXT}) ANTI JOIN ({corpus_sql.LABEL_CONFLICTS}) USING (instruction)"
-    assert sorted(row[:2] for row in rows) == rows_of(run_sql(data_dir, f"SELECT row_id, intent {unconflicted}"))
+    assert sorted(row[:2] for row in rows) == rows_of(run_sql(any_data, f"SELECT row_id, intent {unconflicted}"))
     drawn = [(row.intent, row.split_name) for row in rows if row.split_name]
     assert sorted(drawn) == sorted(split_sizes(intent for intent, _ in drawn).elements())
     assert all((row.predicted is not None) == (row.split_name == "test") for row in rows)
