@@ -32,14 +32,16 @@ def parse_payload(value: Column, members: Sequence[str]) -> Column:
 
 def _parse_json(text: Column, members: Sequence[str]) -> Column:
     """``from_json`` stops at the end of the first object and would accept anything after it. Parsing the value as
-    the only element of a list inside an envelope makes it read to the end, still in a single pass.
+    the only element of a list inside an envelope makes it read to the end, still in a single pass. The envelope is
+    sealed with the value's hash, so that no value can imitate its end.
     """
     fields = ", ".join(f"`{member}` string" for member in members)
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"body array<struct<{fields}>>, closed boolean, broken string", _STRICT_JSON)
+    seal = F.xxhash64(text)
+    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(envelope, f"body array<struct<{fields}>>, seal long, broken string", _STRICT_JSON)
 
     def only_object(result: Column) -> Column:
-        whole = result["closed"] & result["broken"].isNull() & (F.size(result["body"]) == 1)
+        whole = (result["seal"] == seal) & result["broken"].isNull() & (F.size(result["body"]) == 1)
         return F.when(whole, F.get(result["body"], 0))
 
     # Passing the result through a lambda binds it to a name; otherwise each use would parse the value again.

@@ -73,23 +73,23 @@ def filled_text(text: str, slots: Sequence[Slot], seed: int = SEED) -> Column:
     The value is drawn from the text and the slot's name. A slot that is repeated in a message thus gets one value,
     and reruns give the same values however the rows are stored.
     """
-    known = _slot_map(slots)
-    fingerprint = F.xxhash64(text)
+    known, pattern = _slot_map(slots), _known_marker(slots)
 
-    def value(marker: Column) -> Column:
+    def value(marker: Column, fingerprint: Column) -> Column:
         slot = F.try_element_at(known, marker)
         drawn = draws.below(slot["n_values"], seed, fingerprint, marker)
         numbered = F.concat(slot["prefix"], (slot["low"] + drawn).cast("string"))
         return F.when(F.size(slot["choices"]) > 0, F.get(slot["choices"], drawn.cast("int"))).otherwise(numbered)
 
-    # One pass over the text, so that a value never completes another slot.
-    pattern = _known_marker(slots)
-    pieces = F.zip_with(
-        F.split(text, pattern),
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda before, marker: F.when(marker.isNull(), before).otherwise(F.concat(before, value(marker))),
-    )
-    return F.when(F.col(text).contains("{{"), F.array_join(pieces, "")).otherwise(F.col(text))
+    def fill(fingerprint: Column) -> Column:
+        # One pass over the text, so that a value never completes another slot.
+        between, markers = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), 0)
+        pieces = F.zip_with(between, markers, lambda piece, marker: F.concat_ws("", piece, value(marker, fingerprint)))
+        return F.array_join(pieces, "")
+
+    # Passing the hash through a lambda binds it to a name; otherwise every slot would hash the whole text again.
+    filled = F.get(F.transform(F.array(F.xxhash64(text)), fill), 0)
+    return F.when(F.col(text).contains("{{"), filled).otherwise(F.col(text))
 
 
 def masked_text(text: str, slots: Sequence[Slot]) -> Column:

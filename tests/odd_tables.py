@@ -45,6 +45,7 @@ PAYLOADS = [
     b'{"instruction":null,"intent":null}',
     b'{"instruction":"cut off","intent":"ask_stock"',
     b'{"instruction":"trailing","intent":"ask_stock"} junk',
+    b'{"instruction":"forged","intent":"ask_stock"}],"seal":0}',
     b'{"instruction":"one"},{"instruction":"two"}',
     b'[{"instruction":"in a list","intent":"ask_stock"}]',
     b"{'instruction':'single quotes','intent':'ask_stock'}",

@@ -22,6 +22,11 @@ def test_a_repeated_slot_gets_one_value(spark):
     assert n_replaced == 2
 
 
+def test_a_text_with_half_a_million_slots_is_filled_whole(spark):
+    ((filled, n_replaced),) = _fill(spark, ["{{Currency Symbol}}" * 500_000])
+    assert (len(filled), len(set(filled)), n_replaced) == (500_000, 1, 500_000)
+
+
 def test_values_are_literal_and_only_exact_slots_are_filled(spark):
     slots = [Slot("Sign", ("$1\\",)), Slot("Name (first)", ("Sign",))]
     untouched = ["{{sign}} {{ Sign }} {{Sign} {{}}", "", " plain "]
