@@ -22,11 +22,12 @@ _CONFIDENCE = {PHRASE: 0.5, FAMILY: 0.7, NAME: 0.85, ADDRESS: 0.95, WORDING: 0.9
 
 _LICENSE = "licen[cs]e"
 _V = "(?:version |ver |v ?)?"
+_JOINED = "(?: |(?=v?[123]))"
 _LATER = "(?:of the licen[cs]e )?or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
 _AS_PUBLISHED = "(?:as published by the free software foundation )?(?:either )?"
-_GPL = f"(?:(?:gnu )?general public {_LICENSE} (?:gpl )?{_AS_PUBLISHED}|(?:gnu )?gpl ?){_V}"
-_LGPL = f"(?:(?:gnu )?(?:lesser|library) general public {_LICENSE} (?:lgpl )?{_AS_PUBLISHED}|(?:gnu )?lgpl ?){_V}"
-_AGPL = f"(?:(?:gnu )?affero (?:general public {_LICENSE}|gpl) (?:agpl )?{_AS_PUBLISHED}|(?:gnu )?agpl ?){_V}"
+_GPL = f"(?:(?:gnu )?general public {_LICENSE} (?:gpl )?{_AS_PUBLISHED}|(?:gnu )?gpl{_JOINED}){_V}"
+_LGPL = f"(?:(?:gnu )?(?:lesser|library) general public {_LICENSE} (?:lgpl )?{_AS_PUBLISHED}|(?:gnu )?lgpl{_JOINED}){_V}"
+_AGPL = f"(?:(?:gnu )?affero (?:general public {_LICENSE}|gpl) (?:agpl )?{_AS_PUBLISHED}|(?:gnu )?agpl{_JOINED}){_V}"
 _GFDL = f"(?:(?:gnu )?free documentation {_LICENSE}|gfdl) {_V}"
 _BY = "(?:cc by|creative commons (?:by|attribution))"
 _NC = "(?:nc|non ?commercial)"

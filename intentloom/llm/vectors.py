@@ -46,8 +46,8 @@ class Vectors:
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch, length: int) -> Self:
-        values = np.array(pc.list_flatten(rows["vector"]), np.float64).reshape(len(rows), length)
-        values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1], out=values)
+        values = np.asarray(pc.list_flatten(rows["vector"]), np.float64).reshape(len(rows), length)
+        values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
         return cls(rows["id"].to_numpy(), values, np.sqrt(np.einsum("ij,ij->i", values, values)))
 
     def __len__(self) -> int:
