@@ -1,6 +1,7 @@
-"""Nested constants."""
+"""Nested constants and long lists."""
 
 import json
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import Column
@@ -10,3 +11,10 @@ from pyspark.sql import functions as F
 def literal(value: Any, data_type: str) -> Column:
     """A list or dict as one constant, which Catalyst folds while planning, instead of one expression per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def is_among(column: str, texts: Collection[str]) -> Column:
+    """Whether the column, as SQL names it, holds one of ``texts``; null for null. Spark looks it up in a hash set."""
+    # One SQL list crosses to the JVM in one call, and hexadecimal needs no escaping.
+    listed = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{column} IN ({listed})" if texts else f"nvl2({column}, false, NULL)")

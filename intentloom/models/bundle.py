@@ -11,20 +11,19 @@ publish leaves the live model as it was, and every earlier version stays loadabl
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from intentloom.errors import ConfigurationError
-from intentloom.models.features import Features, HashedNgrams, WordPieces
-from intentloom.models.learners import ExportCorrection, learner_from_settings, learner_settings
-from intentloom.models.linear import LinearClassifier
-from intentloom.models.onnx_export import CorrectedExport, OnnxClassifier, OnnxExport
+from intentloom.models.features import HashedNgrams
+from intentloom.models.learners import GradientDescent, learner_from_settings, learner_settings
+from intentloom.models.linear import LinearClassifier, Weights
+from intentloom.models.onnx_export import OnnxClassifier, OnnxExport
 from intentloom.models.scoring import Classifier
 from intentloom.models.sharing import require_model_size
 from intentloom.models.training import Checkpoint
@@ -40,6 +39,9 @@ _LINEAR = "linear"
 _ONNX = "onnx"
 _CORRECTED_ONNX = "corrected_onnx"
 
+# The logits of a graph that is sure and wrong take longer steps to overturn than a model needs to start from nothing.
+_CORRECTION_RATE = 2.0
+
 # The content of a version's files, by the manifest entry that names them.
 _Files = dict[str, tuple[str, bytes]]
 
@@ -62,25 +64,27 @@ class Bundle:
             raise ConfigurationError(f"No such model has been published in {self.folder}")
         return {"version": 0, "model_name": "export", "model_format": _ONNX, "precision": FP32, **path.read_json()}
 
+    def receipts(self) -> Iterator[dict[str, Any]]:
+        """What the versions that came from retraining say about their batches, newest first."""
+        manifests = (path.read_json() for path in reversed(self._manifests().values()))
+        return (manifest["receipt"] for manifest in manifests if "receipt" in manifest)
+
     def publish(self, model: Checkpoint, metrics: Mapping[str, Any], precision: str = FP32, **details: Any) -> Manifest:
         """Make ``model`` live at ``precision``. Its checkpoint is stored too, so that training can continue from it."""
-        deployed = model.at_precision(precision)
-        files = dict.fromkeys(("model_path", "checkpoint_path"), ("weights.parquet", _to_parquet(deployed.weights)))
-        if deployed.weights is not model.state:
-            files["checkpoint_path"] = ("checkpoint.parquet", _to_parquet(model.state))
+        files = {
+            "model_path": ("weights.parquet", _to_parquet(model.at_precision(precision).weights.to_table())),
+            "checkpoint_path": ("checkpoint.parquet", _to_parquet(model.state)),
+        }
         description = {
             "model_name": model.learner.name,
             "model_format": _LINEAR,
             "precision": precision,
             "learner": learner_settings(model.learner),
+            "text_settings": asdict(model.learner.features),
         }
-        if isinstance(deployed.features, WordPieces):
-            files["tokenizer_path"] = ("tokenizer.json", deployed.features.tokenizer.to_json())
-        else:
-            description["text_settings"] = asdict(deployed.features)
-        if isinstance(deployed, CorrectedExport):
-            files |= _export_files(deployed.export)
-            description |= _export_description(deployed.export, _CORRECTED_ONNX)
+        if model.export:
+            files |= _export_files(model.export)
+            description |= _export_description(model.export, _CORRECTED_ONNX)
         return self._publish({**description, **details}, files, model.labels, metrics)
 
     def publish_export(
@@ -98,18 +102,19 @@ class Bundle:
             return OnnxClassifier(self._export(manifest), self._labels(manifest))
         if manifest["model_format"] == _CORRECTED_ONNX:
             return self.load_checkpoint(manifest["version"]).classifier
-        weights = _from_parquet(self._read_model_file(manifest["model_path"]))
-        return LinearClassifier(self._features(manifest), self._labels(manifest), weights)
+        weights = Weights.from_table(self._read_table(manifest["model_path"]))
+        return LinearClassifier(HashedNgrams(**manifest["text_settings"]), self._labels(manifest), weights)
 
     def load_checkpoint(self, version: int | None = None) -> Checkpoint:
         """The trainable form of ``version``, by default of the live model. An export gets an empty correction."""
         manifest = self.manifest(version)
         labels = self._labels(manifest)
-        graph = {} if manifest["model_format"] == _LINEAR else {"export": self._export(manifest)}
+        export = None if manifest["model_format"] == _LINEAR else self._export(manifest)
         if manifest["model_format"] == _ONNX:
-            return Checkpoint.untrained(ExportCorrection(manifest["model_name"], **graph), labels)
-        learner = learner_from_settings(manifest["learner"], features=self._features(manifest), **graph)
-        return Checkpoint(learner, labels, _from_parquet(self._read_model_file(manifest["checkpoint_path"])))
+            learner = GradientDescent(manifest["model_name"], learning_rate=_CORRECTION_RATE)
+            return Checkpoint.untrained(learner, labels, export)
+        learner = learner_from_settings(manifest["learner"], HashedNgrams(**manifest["text_settings"]))
+        return Checkpoint(learner, labels, self._read_table(manifest["checkpoint_path"]), export)
 
     def load_labels(self) -> Labels:
         """The labels of the live model."""
@@ -149,10 +154,8 @@ class Bundle:
     def _labels(self, manifest: Manifest) -> Labels:
         return Labels.from_json((self.folder / manifest["labels_path"]).read_json())
 
-    def _features(self, manifest: Manifest) -> Features:
-        if "text_settings" in manifest:
-            return HashedNgrams(**manifest["text_settings"])
-        return WordPieces(WordPiece.read(self.folder / manifest["tokenizer_path"]))
+    def _read_table(self, relative_path: str) -> pa.Table:
+        return pq.read_table(pa.BufferReader(self._read_model_file(relative_path)))
 
     def _read_model_file(self, relative_path: str) -> bytes:
         path = self.folder / relative_path
@@ -171,20 +174,7 @@ def _export_description(export: OnnxExport, model_format: str) -> Manifest:
     return {"model_format": model_format, "tokenizer": export.tokenizer_name, "max_length": export.max_length}
 
 
-def _to_parquet(matrix: np.ndarray) -> bytes:
-    """A Parquet file with the ``row`` number and ``values`` of each row that is not all zero."""
-    rows = np.flatnonzero(matrix.any(axis=1))
-    values = pa.FixedSizeListArray.from_arrays(matrix[rows].ravel(), matrix.shape[1])
-    table = pa.table({"row": rows, "values": values}, metadata={"n_rows": str(len(matrix))})
+def _to_parquet(table: pa.Table) -> bytes:
     buffer = pa.BufferOutputStream()
     pq.write_table(table, buffer, compression="zstd", use_dictionary=False)
     return buffer.getvalue().to_pybytes()
-
-
-def _from_parquet(content: bytes) -> np.ndarray:
-    table = pq.read_table(pa.BufferReader(content))
-    stored = table["values"].combine_chunks()
-    values = stored.flatten().to_numpy().reshape(-1, stored.type.list_size)
-    matrix = np.zeros((int(table.schema.metadata[b"n_rows"]), values.shape[1]), values.dtype)
-    matrix[table["row"].to_numpy()] = values
-    return matrix

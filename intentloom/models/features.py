@@ -1,94 +1,27 @@
-"""The features of the classifiers that Spark trains.
-
-A kind of features has two steps: ``column`` cuts the text into numbers as part of the plan, and ``of`` turns an Arrow
-batch of those into row numbers of a weight matrix inside a task. One feature, which every message has, is the bias.
-"""
+"""The features of the classifiers that Spark trains."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from intentloom.functions.text import term_hashes
-from intentloom.models.wordpiece import CLS, WordPiece
-
-# An odd multiplier, 2**32 over the golden ratio, that makes the hash of a pair depend on its order.
-_PAIR_MULTIPLIER = np.uint32(0x9E3779B9)
+# The feature that every message has once.
+BIAS = 0
 
-# A prime, so that every bit of a hash counts.
-_PIECE_PAIR_BUCKETS = 8191
+_ALL = 2**31 - 2
 
 
 @dataclass(frozen=True)
 class HashedNgrams:
     """Which features a text has: its terms and, optionally, its pairs of neighbouring terms.
 
-    Hashing fixes the size of a model however large the corpus is, and gives wordings that first appear in a later
-    batch a place in it.
+    A feature is a 32-bit hash. Models store only the features that they have met, so the space stays almost empty, and
+    a wording that first appears in a later batch gets weights of its own.
     """
 
-    buckets: int = 2**16
     bigrams: bool = True
 
-    @property
-    def width(self) -> int:
-        """The number of features: the buckets and, last, the bias."""
-        return self.buckets + 1
-
-    def column(self, text: Column | str) -> Column:
-        return term_hashes(text)
-
-    def of(self, terms: pa.ListArray) -> pa.ListArray:
-        hashes, ends = terms.flatten().to_numpy().view(np.uint32), _ends(terms)
-        if self.bigrams:
-            hashes, ends = np.column_stack([hashes, _pair_hashes(hashes, ends)]).ravel(), 2 * ends
-        return _with_bias(hashes % self.buckets, ends, self.buckets)
-
-
-@dataclass(frozen=True)
-class WordPieces:
-    """The word pieces of the whole text as a pretrained encoder numbers them, and after those numbers the hashed
-    pairs of neighbouring pieces. ``[CLS]`` is the bias.
-
-    A small vocabulary cuts words into little more than letters, which say nothing without their order.
-    """
-
-    tokenizer: WordPiece
-
-    @cached_property
-    def n_tokens(self) -> int:
-        return max(self.tokenizer.vocabulary.values()) + 1
-
-    @property
-    def width(self) -> int:
-        return self.n_tokens + _PIECE_PAIR_BUCKETS
-
-    def column(self, text: Column | str) -> Column:
-        return self.tokenizer.ids(text)
-
-    def of(self, token_ids: pa.ListArray) -> pa.ListArray:
-        ids, ends = token_ids.flatten().to_numpy().astype(np.uint32), _ends(token_ids)
-        pairs = self.n_tokens + _pair_hashes(ids, ends) % _PIECE_PAIR_BUCKETS
-        return _with_bias(np.column_stack([ids, pairs]).ravel(), 2 * ends, self.tokenizer.vocabulary[CLS])
-
-
-Features = HashedNgrams | WordPieces
-
-
-def _ends(lists: pa.ListArray) -> np.ndarray:
-    return np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-
-
-def _pair_hashes(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each number and the next one in its list; the last of a list is paired with 0."""
-    following = np.roll(numbers, -1)
-    following[ends[ends > 0] - 1] = 0
-    return numbers * _PAIR_MULTIPLIER + following
-
-
-def _with_bias(numbers: np.ndarray, ends: np.ndarray, bias: int) -> pa.ListArray:
-    """The lists of ``numbers`` that end at ``ends``, each with ``bias`` added."""
-    offsets = np.append(0, ends) + np.arange(len(ends) + 1)
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.insert(numbers.astype(np.int32), ends, bias))
+    def of(self, terms: Column) -> Column:
+        """The features of a text, repeats included, from its :func:`~intentloom.functions.text.term_hashes`."""
+        pairs = F.zip_with(terms, F.slice(terms, 2, _ALL), lambda term, following: F.hash(term, following))
+        return F.concat(terms, *([pairs] if self.bigrams else []), F.array(F.lit(BIAS)))

@@ -1,11 +1,10 @@
 """The ways to learn a linear classifier. Each can start from nothing or continue from an earlier state.
 
-A state is one matrix. Its size is fixed by the features and the labels, not by the number of messages.
+An epoch is one DataFrame aggregation by feature and label over all examples, each weighted by its true number of
+copies. The sums are of whole numbers, so a fit does not depend on partitioning or row order.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field, fields
-from functools import partial
+from dataclasses import asdict, dataclass
 from typing import Any, ClassVar, Literal
 
 import numpy as np
@@ -13,155 +12,105 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intentloom.models.averaging import Shards
-from intentloom.models.features import Features, HashedNgrams, WordPieces
-from intentloom.models.onnx_export import OnnxExport
-from intentloom.models.steps import BASE_SCORES, Minibatch, hinge_loss, log_loss, minibatches
-from intentloom.names import LABEL_ID, SEED, TEXT
+from intentloom.models.cells import CELL, add_cells, collect_best_supported
+from intentloom.models.examples import inputs_of
+from intentloom.models.features import BIAS, HashedNgrams
+from intentloom.models.linear import LinearClassifier, Weights
+from intentloom.names import LABEL_ID
 
 MAX_EPOCHS = 5
 
-_LOSSES = {"log": log_loss, "hinge": hinge_loss}
+# Errors and losses are summed in multiples of one over this.
+_UNIT = 2**16
 
 # The state after an epoch, and the epoch's mean training loss if the learner has one.
-Epoch = tuple[np.ndarray, float | None]
+Epoch = tuple[pa.Table, float | None]
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """Multinomial naive Bayes.
+    """Multinomial naive Bayes. The state counts how often each feature occurs under each label.
 
-    The state counts how often each feature occurs under each label. It is learnt in one aggregation, and continuing
-    on a new batch gives exactly the model of all rows together.
+    Continuing on a new batch adds its counts. A batch smaller than ``min_batch_share`` of what the model has learnt is
+    weighted up to that share, so that new wordings still register in a large model. With 0, continuing always gives
+    exactly the model of all rows together.
     """
 
     kind: ClassVar[str] = "naive_bayes"
+    max_epochs: ClassVar[int] = 1
 
     name: str = "naive-bayes"
     features: HashedNgrams = HashedNgrams()
     smoothing: float = 0.1
-
-    def epochs(self, messages: DataFrame, state: np.ndarray) -> Iterator[Epoch]:
-        examples = messages.select(self.features.column(TEXT).alias("terms"), LABEL_ID)
-        per_task = examples.mapInArrow(partial(self._count_cells, state.shape[1]), "cell long, n long")
-        totals = per_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts = state.astype(np.int64)
-        counts.flat[totals["cell"].to_numpy()] += totals["n"].to_numpy()
-        yield counts, None
-
-    def _count_cells(self, n_labels: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The cells of the state that one task's messages add to. This is far cheaper than a row per occurrence."""
-        counts = np.zeros(self.features.width * n_labels, np.int64)
-        for batch in batches:
-            features = self.features.of(batch["terms"])
-            label_ids = batch[LABEL_ID].take(features.value_parent_indices()).to_numpy()
-            np.add.at(counts, features.values.to_numpy() * n_labels + label_ids, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts[cells]})
-
-    def weights(self, state: np.ndarray) -> np.ndarray:
-        """Log probabilities. The last feature, which every message has, carries the prior; unseen ones say nothing."""
-        class_sizes = state[-1]
-        seen = np.flatnonzero(state[:-1].any(axis=1))
-        smoothed = state[seen] + self.smoothing
-        known = np.vstack([np.log(smoothed / smoothed.sum(axis=0)), np.log(class_sizes + self.smoothing)])
+    min_batch_share: float = 0.02
+
+    def epoch(self, examples: DataFrame, state: pa.Table, model: LinearClassifier, number: int) -> Epoch:
+        occurrences = examples.select(LABEL_ID, "copies", F.explode(self.features.of(F.col("terms"))).alias("feature"))
+        cells = collect_best_supported(occurrences.groupBy(*CELL).agg(F.sum("copies").alias("support")))
+        weight = max(self.min_batch_share * _n_messages(state) / max(_n_messages(cells), 1), 1.0)
+        counts = weight * cells["support"].to_numpy()
+        return add_cells(state, cells, counts, counts), None
+
+    def weights(self, state: pa.Table, n_labels: int) -> Weights:
+        """Log probabilities, as what a count adds to that of a known feature that the label has never had."""
+        features, label_ids, counts = (state[name].to_numpy() for name in (*CELL, "value"))
+        totals = np.bincount(label_ids, counts * (features != BIAS), n_labels)
         # Smoothing alone would make a label without messages the likeliest source of every rare word.
-        known[:, class_sizes == 0] = known.min(axis=1, keepdims=True)
-        weights = np.zeros(state.shape, np.float32)
-        weights[np.append(seen, -1)] = known
-        return weights
+        totals[totals == 0] = totals.max()
+        shift = -np.log(totals / self.smoothing + max(len(np.unique(features)) - 1, 1))
+        # The bias carries the prior, so it takes its own shift back.
+        return Weights.of_cells(state, np.log1p(counts / self.smoothing) - shift[label_ids] * (features == BIAS), shift)
 
 
 @dataclass(frozen=True)
 class GradientDescent:
-    """Softmax regression (``log`` loss) or a multi-class support vector machine (``hinge`` loss), epoch by epoch.
+    """Softmax regression (``log`` loss) or a multi-class support vector machine (``hinge`` loss), one step per epoch.
 
-    Steps are scaled per feature as in AdaGrad, and the learning rate falls linearly over the epochs.
+    A feature's gradient is divided by the sum of its absolute errors plus ``damping``. So a rare wording moves as far
+    as a frequent one, however many other rows there are. The learning rate falls with the number of the epoch. Errors
+    below ``tolerance`` count as none, which keeps gradient and model sparse with any number of labels.
     """
 
     kind: ClassVar[str] = "gradient_descent"
 
     name: str = "softmax-regression"
-    features: Features = HashedNgrams()
+    features: HashedNgrams = HashedNgrams()
     loss: Literal["log", "hinge"] = "log"
     learning_rate: float = 1.0
-    batch_size: int = 64
+    damping: float = 2.0
+    tolerance: float = 0.05
     max_epochs: int = MAX_EPOCHS
-    seed: int = SEED
-
-    def epochs(self, messages: DataFrame, state: np.ndarray) -> Iterator[Epoch]:
-        return self.epochs_on(Shards.of(messages, {"inputs": self.features.column(TEXT)}, self.seed), state)
-
-    def epochs_on(self, shards: Shards, state: np.ndarray) -> Iterator[Epoch]:
-        for done in range(self.max_epochs):
-            state, loss = shards.run_epoch(state, partial(self._descend, done))
-            yield state, loss
-
-    def weights(self, state: np.ndarray) -> np.ndarray:
-        return state
-
-    def _descend(self, epochs_done: int, state: np.ndarray, batches: Iterator[pa.RecordBatch]) -> float:
-        rate = self.learning_rate * (1 - epochs_done / self.max_epochs)
-        squares = np.ones(len(state), np.float32)
-        total = 0.0
-        examples = (batch.set_column(0, "inputs", self.features.of(batch["inputs"])) for batch in batches)
-        for step in minibatches(examples, self.batch_size, np.random.default_rng([self.seed, epochs_done])):
-            losses, touched, gradient = self._gradient(state, step)
-            total += float(losses @ step.copies)
-            squares[touched] += np.einsum("ij,ij->i", gradient, gradient)
-            state[touched] -= gradient * (rate / np.sqrt(squares[touched]))[:, None]
-        return total
-
-    def _gradient(self, state: np.ndarray, step: Minibatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each example's loss, the rows of the state that the step touches, and their gradient."""
-        scores = step.base_scores + step.counts @ state.take(step.touched, axis=0)
-        losses, slopes = _LOSSES[self.loss](scores, step.label_ids)
-        return losses, step.touched, step.counts.T @ (slopes * step.emphasis)
-
-
-@dataclass(frozen=True)
-class EncoderFineTuning(GradientDescent):
-    """Fine-tuning of an encoder that pools one pretrained vector per word piece, under a new linear head.
-
-    The state holds the vectors of the pieces, those of their pairs, and one head vector per label. All are trained.
-    For deployment they are multiplied out, so scoring costs no more than for any other linear classifier.
-    """
-
-    kind: ClassVar[str] = "encoder_fine_tuning"
-
-    features: WordPieces = field(kw_only=True)
-
-    def weights(self, state: np.ndarray) -> np.ndarray:
-        return state[: self.features.width] @ state[self.features.width :].T
-
-    def _gradient(self, state: np.ndarray, step: Minibatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        head = state[self.features.width :]
-        pooling = step.counts / np.sqrt(step.lengths, dtype=np.float32)[:, None]
-        encoded = pooling @ state.take(step.touched, axis=0)
-        losses, slopes = _LOSSES[self.loss](encoded @ head.T, step.label_ids)
-        slopes *= step.emphasis
-        touched = np.append(step.touched, np.arange(self.features.width, len(state)))
-        return losses, touched, np.vstack([pooling.T @ (slopes @ head), slopes.T @ encoded])
-
 
-@dataclass(frozen=True)
-class ExportCorrection(GradientDescent):
-    """Continues a supplied export, whose graph stays frozen, by learning what to add to its logits.
-
-    The correction starts at zero, which is the export itself. The graph runs once per example, not once per epoch.
-    """
-
-    kind: ClassVar[str] = "export_correction"
-
-    # Gentler than training from nothing, so that the wordings the graph knows are not unlearnt.
-    learning_rate: float = 0.3
-    export: OnnxExport = field(kw_only=True)
-
-    def epochs(self, messages: DataFrame, state: np.ndarray) -> Iterator[Epoch]:
-        inputs = {"inputs": self.features.column(TEXT), BASE_SCORES: self.export.logits(TEXT)}
-        # The steps travel with every task, and the graph must not travel with them.
-        plain = GradientDescent(**{entry.name: getattr(self, entry.name) for entry in fields(GradientDescent)})
-        return plain.epochs_on(Shards.of(messages, inputs, self.seed), state)
+    def epoch(self, examples: DataFrame, state: pa.Table, model: LinearClassifier, number: int) -> Epoch:
+        """The state after the step, and the mean loss per message from which it was taken."""
+        scored = examples.withColumn("scores", model.scores_of_terms(*inputs_of(examples)))
+        judged = {"log": _log_loss, "hinge": _hinge_loss}[self.loss](scored)
+        # Before a plain explode, Spark would test the array for emptiness by working out the scores all over again.
+        errors = judged.selectExpr(
+            "terms", "copies", "loss", f"{LABEL_ID} AS actual", f"posexplode_outer(errors) AS ({LABEL_ID}, error)"
+        ).withColumns({"counts": F.abs("error") >= self.tolerance, "own": F.col(LABEL_ID) == F.col("actual")})
+        # Every example reaches the bias of its own label, where the messages and their losses are summed.
+        features = F.when(F.col("counts"), self.features.of(F.col("terms"))).otherwise(F.array(F.lit(BIAS)))
+        error = f"IF(counts, bigint(error * {_UNIT}), 0) * copies"
+        once = f"FILTER (WHERE own AND feature = {BIAS})"
+        cells = collect_best_supported(
+            errors.where("counts OR own")
+            .withColumn("feature", F.explode(features))
+            .groupBy(*CELL)
+            .agg(
+                F.expr(f"sum({error}) / {_UNIT} AS slope"),
+                F.expr(f"sum(abs({error})) / {_UNIT} AS support"),
+                F.expr(f"coalesce(sum(bigint(loss * {_UNIT}) * copies) {once}, 0) / {_UNIT} AS loss"),
+                F.expr(f"coalesce(sum(copies) {once}, 0) AS messages"),
+            )
+        )
+        slope, support, loss, messages = (cells[name].to_numpy() for name in ("slope", "support", "loss", "messages"))
+        feature = np.unique(cells["feature"], return_inverse=True)[1]
+        step = self.learning_rate / number * slope / (np.bincount(feature, support)[feature] + self.damping)
+        return add_cells(state, cells, step, support), float(loss.sum() / max(messages.sum(), 1))
+
+    def weights(self, state: pa.Table, n_labels: int) -> Weights:
+        return Weights.of_cells(state, state["value"].to_numpy(), np.zeros(n_labels))
 
 
 Learner = NaiveBayes | GradientDescent
@@ -169,17 +118,41 @@ Learner = NaiveBayes | GradientDescent
 DEFAULT_CANDIDATES: tuple[Learner, ...] = (
     NaiveBayes(),
     GradientDescent(),
-    GradientDescent("linear-svm", HashedNgrams(2**14, bigrams=False), loss="hinge", learning_rate=0.5),
+    GradientDescent("linear-svm", HashedNgrams(bigrams=False), loss="hinge", learning_rate=0.5, damping=1.0),
 )
 
 
 def learner_settings(learner: Learner) -> dict[str, Any]:
-    """What a manifest has to record for training to continue, besides the parts that have files of their own."""
-    names = [entry.name for entry in fields(learner) if entry.name not in ("features", "export")]
-    return {"kind": learner.kind, **{name: getattr(learner, name) for name in names}}
+    """What a manifest has to record for training to continue, besides the text settings."""
+    return {"kind": learner.kind, **{name: value for name, value in asdict(learner).items() if name != "features"}}
+
+
+def learner_from_settings(settings: dict[str, Any], features: HashedNgrams) -> Learner:
+    arguments = {**settings, "features": features}
+    return {kind.kind: kind for kind in (NaiveBayes, GradientDescent)}[arguments.pop("kind")](**arguments)
+
+
+def _log_loss(scored: DataFrame) -> DataFrame:
+    """Add the cross-entropy as ``loss``, and as ``errors`` its downhill slope along each label's score."""
+    return (
+        scored.withColumn("top", F.array_max("scores"))
+        .withColumn("log_sum", F.expr("top + ln(aggregate(scores, 0D, (total, score) -> total + exp(score - top)))"))
+        .withColumn("loss", F.expr(f"log_sum - scores[int({LABEL_ID})]"))
+        .withColumn("errors", F.expr(f"transform(scores, (score, at) -> int(at = {LABEL_ID}) - exp(score - log_sum))"))
+    )
+
+
+def _hinge_loss(scored: DataFrame) -> DataFrame:
+    """Like :func:`_log_loss`, for how far the label misses a lead of 1. Its strongest rivals share the error."""
+    error = f"sign(loss) * IF(at = {LABEL_ID}, n_strongest, -int(score = strongest)) / greatest(n_strongest, 1)"
+    return (
+        scored.withColumn("rivals", F.expr(f"filter(scores, (score, at) -> at != {LABEL_ID})"))
+        .withColumn("strongest", F.array_max("rivals"))
+        .withColumn("n_strongest", F.expr("size(rivals) - size(array_remove(rivals, strongest))"))
+        .withColumn("loss", F.expr(f"greatest(1D + strongest - scores[int({LABEL_ID})], 0D)"))
+        .withColumn("errors", F.expr(f"transform(scores, (score, at) -> {error})"))
+    )
 
 
-def learner_from_settings(settings: dict[str, Any], **parts: Features | OnnxExport) -> Learner:
-    kinds = {kind.kind: kind for kind in (NaiveBayes, GradientDescent, EncoderFineTuning, ExportCorrection)}
-    arguments = {**settings, **parts}
-    return kinds[arguments.pop("kind")](**arguments)
+def _n_messages(cells: pa.Table) -> float:
+    return float(cells["support"].to_numpy()[cells["feature"].to_numpy() == BIAS].sum())

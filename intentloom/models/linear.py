@@ -1,6 +1,8 @@
 """Linear classifiers: the form in which every model that Spark trains is deployed."""
 
-import time
+import json
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -10,89 +12,113 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from intentloom.models.features import Features
+from intentloom.functions.text import term_hashes
+from intentloom.models.features import HashedNgrams
+from intentloom.models.onnx_export import OnnxExport
 from intentloom.models.sharing import share
-from intentloom.names import PREDICTED_ID
+from intentloom.names import LABEL_ID
 from intentloom.operators.labels import Labels
 
 _INT8_MAX = 127
-_LONG_LIST = 256
+_CELLS_AT_ONCE = 2**20
 
 
-class LinearClassifier:
-    """One row of weights per feature and one column per label; a message's scores are the sum of its rows."""
+@dataclass(frozen=True, eq=False)
+class Weights:
+    """Sparse weights in the order of their features, each ``scale`` times its value.
 
-    def __init__(self, features: Features, labels: Labels, weights: np.ndarray):
-        self.features = features
-        self.labels = labels
-        self.weights = weights
+    A message scores the weights of its features, and ``shift`` once for each feature that has any weight.
+    """
 
-    def quantized(self) -> Self:
-        """The same model in a quarter of the memory, with 8-bit weights. It may label a few messages differently.
+    features: np.ndarray
+    label_ids: np.ndarray
+    values: np.ndarray
+    shift: np.ndarray
+    scale: float = 1.0
 
-        Shifting a row and scaling all rows alike change no label, so the rows are centred to use the whole range.
-        """
-        middle = (self.weights.max(axis=1, keepdims=True) + self.weights.min(axis=1, keepdims=True)) / 2
-        centred = self.weights - middle
-        scale = _INT8_MAX / (np.abs(centred).max() or 1.0)
-        return type(self)(self.features, self.labels, np.rint(centred * scale).astype(np.int8))
+    @classmethod
+    def of_cells(cls, cells: pa.Table, values: np.ndarray, shift: np.ndarray) -> Self:
+        return cls(cells["feature"].to_numpy(), cells[LABEL_ID].to_numpy(), values.astype(np.float32), shift)
 
-    @cached_property
-    def shared_weights(self) -> Broadcast:
-        return share(self.weights, self.weights.nbytes, "The weight matrix")
+    @classmethod
+    def from_table(cls, table: pa.Table) -> Self:
+        settings = json.loads(table.schema.metadata[b"weights"])
+        return cls(*(column.to_numpy() for column in table.columns), np.array(settings["shift"]), settings["scale"])
 
-    def label_id(self, text: Column | str) -> Column:
-        """The id of the first label with the highest score; null for a null text. Nothing is shuffled."""
-        shared, features = self.shared_weights, self.features
+    def to_table(self) -> pa.Table:
+        settings = json.dumps({"shift": self.shift.tolist(), "scale": self.scale})
+        columns = {"feature": self.features, LABEL_ID: self.label_ids, "value": self.values}
+        return pa.table(columns, metadata={"weights": settings})
 
-        @F.arrow_udf("long")
-        def linear_label_id(inputs: pa.Array) -> pa.Array:
-            return _best_labels(shared.value, features, inputs)
+    def quantized(self) -> Self:
+        step = float(np.abs(self.values).max(initial=0)) / _INT8_MAX or 1.0
+        return replace(self, values=np.rint(self.values / step).astype(np.int8), scale=self.scale * step)
+
+    def scores(self, messages: pa.ListArray, base: pa.ListArray | None = None) -> Iterator[np.ndarray]:
+        """Messages by labels, in blocks of bounded size, added to the messages' ``base`` scores if they have any."""
+        step = max(_CELLS_AT_ONCE // len(self.shift), 1)
+        for start in range(0, max(len(messages), 1), step):
+            block = self._block_scores(messages[start : start + step], step)
+            if base is not None:
+                block += base[start : start + step].flatten().to_numpy().reshape(block.shape)
+            yield block
+
+    def _block_scores(self, messages: pa.ListArray, step: int) -> np.ndarray:
+        coded = messages.flatten().dictionary_encode()
+        starts, stops = (np.searchsorted(self.features, coded.dictionary, side) for side in ("left", "right"))
+        starts, sizes = starts[coded.indices], (stops - starts)[coded.indices]
+        holders = np.repeat(np.arange(len(messages)), messages.value_lengths().fill_null(0))
+        sums = np.zeros(len(messages) * len(self.shift))
+        for first in range(0, len(holders), step):
+            part = slice(first, first + step)
+            cells = np.repeat(starts[part] + sizes[part] - np.cumsum(sizes[part]), sizes[part])
+            cells += np.arange(len(cells))
+            targets = np.repeat(holders[part] * len(self.shift), sizes[part]) + self.label_ids[cells]
+            np.add.at(sums, targets, self.values[cells].astype(np.float64))
+        n_known = np.bincount(holders[sizes > 0], minlength=len(messages))
+        return self.scale * sums.reshape(-1, len(self.shift)) + np.outer(n_known, self.shift)
+
+
+@dataclass(frozen=True, eq=False)
+class LinearClassifier:
+    """Weights over hashed features. With an ``export``, they correct the logits of that frozen graph."""
 
-        return linear_label_id(features.column(text))
+    features: HashedNgrams
+    labels: Labels
+    weights: Weights
+    export: OnnxExport | None = None
 
-    def timed_label_id(self, text: Column | str) -> Column:
-        """A struct of ``predicted_id`` and ``latency_ms``, the message's share of the time that its batch took.
+    def quantized(self) -> Self:
+        """The same model with 8-bit weights. It may label a few messages differently."""
+        return replace(self, weights=self.weights.quantized())
 
-        The time is taken inside the task, so it compares models and not how busy the cluster happened to be.
-        """
-        shared, features = self.shared_weights, self.features
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return share(self.weights, self.weights.to_table().nbytes, "The weights")
 
-        @F.arrow_udf(f"{PREDICTED_ID} long, latency_ms double")
-        def timed_linear_label_id(inputs: pa.Array) -> pa.Array:
-            weights = shared.value
-            started = time.perf_counter()
-            label_ids = _best_labels(weights, features, inputs)
-            latency_ms = 1000 * (time.perf_counter() - started) / max(len(inputs), 1)
-            return pa.StructArray.from_arrays(
-                [label_ids, pa.repeat(latency_ms, len(inputs))], [PREDICTED_ID, "latency_ms"]
-            )
+    def label_id(self, text: Column | str) -> Column:
+        """The id of the first label with the highest score; null for a null text. Nothing is shuffled."""
+        return self.label_id_of_terms(term_hashes(text), *([self.export.logits(text)] if self.export else []))
 
-        return timed_linear_label_id(features.column(text))
+    def label_id_of_terms(self, terms: Column, *base: Column) -> Column:
+        """:meth:`label_id` from a text's terms and the export's logits. Scores that are not all finite give null."""
+        shared = self._shared
 
+        @F.arrow_udf("long")
+        def linear_label_id(*inputs: pa.Array) -> pa.Array:
+            blocks = shared.value.scores(*inputs)
+            best = np.concatenate([np.where(np.isfinite(rows).all(axis=1), rows.argmax(axis=1), -1) for rows in blocks])
+            return pa.array(best, mask=(best < 0) | inputs[0].is_null().to_numpy(zero_copy_only=False))
 
-def _best_labels(weights: np.ndarray, features: Features, inputs: pa.ListArray) -> pa.Array:
-    scores = sum_rows(weights, features.of(inputs))
-    return pa.array(scores.argmax(axis=1), mask=inputs.is_null().to_numpy(zero_copy_only=False))
+        return linear_label_id(self.features.of(terms), *base)
 
+    def scores_of_terms(self, terms: Column, *base: Column) -> Column:
+        """One score per label, from the same inputs."""
+        shared = self._shared
 
-def sum_rows(table: np.ndarray, row_numbers: pa.ListArray) -> np.ndarray:
-    """For each list, the sum of the rows of ``table`` that it names, without ever holding all those rows at once.
+        @F.arrow_udf("array<float>")
+        def linear_scores(*inputs: pa.Array) -> pa.Array:
+            scores = np.concatenate([block.astype(np.float32) for block in shared.value.scores(*inputs)])
+            return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, scores.shape[1], np.int32), scores.ravel())
 
-    Short lists advance together, one position at a time. A long one is counted on its own.
-    """
-    numbers, offsets = row_numbers.values.to_numpy(zero_copy_only=False), row_numbers.offsets.to_numpy()
-    is_long = np.diff(offsets) > _LONG_LIST
-    lengths = np.where(is_long, 0, np.diff(offsets))
-    longest_first = np.argsort(-lengths, kind="stable")
-    starts = offsets[longest_first]
-    still_going = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    sums = np.zeros((len(lengths), table.shape[1]), np.float32)
-    for position, count in enumerate(still_going):
-        sums[:count] += table.take(numbers[starts[:count] + position], axis=0)
-
-    sums = sums[np.argsort(longest_first)]
-    for at in np.flatnonzero(is_long):
-        rows, counts = np.unique(numbers[offsets[at] : offsets[at + 1]], return_counts=True)
-        sums[at] = counts @ table[rows]
-    return sums
+        return linear_scores(self.features.of(terms), *base)

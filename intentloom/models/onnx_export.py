@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentloom.errors import GateError
-from intentloom.models.features import Features
-from intentloom.models.linear import LinearClassifier, sum_rows
 from intentloom.models.sharing import require_model_size, share
 from intentloom.models.wordpiece import CLS, N_MARKERS, SEP, WordPiece
 from intentloom.names import TEXT
@@ -54,7 +52,7 @@ class OnnxExport:
         return share(self, len(self.graph) + self.tokenizer.n_bytes, "The ONNX model")
 
     def logits(self, text: Column | str) -> Column:
-        """The graph's raw scores for ``text``, which must not be null."""
+        """The graph's raw scores for ``text``. A null text is scored like an empty one."""
         shared = self.shared
 
         @F.arrow_udf("array<float>")
@@ -114,47 +112,16 @@ class OnnxClassifier:
 
         @F.arrow_udf("long")
         def onnx_label_id(texts: pa.Array) -> pa.Array:
-            return _first_largest(_checked_scores(shared.value, texts, n_labels), texts)
+            scores = shared.value.score(texts)
+            if len(texts) and scores.shape[1] != n_labels:
+                raise ValueError(f"The graph gives {scores.shape[1]} logits for {n_labels} labels")
+            unusable = texts.is_null().to_numpy(zero_copy_only=False) | ~np.isfinite(scores).all(axis=1)
+            return pa.array(scores.argmax(axis=1), mask=unusable)
 
         return onnx_label_id(text)
 
 
-class CorrectedExport(LinearClassifier):
-    """An export that has gone on learning: the scores of a linear model are added to the logits of its frozen graph."""
-
-    def __init__(self, export: OnnxExport, features: Features, labels: Labels, weights: np.ndarray):
-        super().__init__(features, labels, weights)
-        self.export = export
-
-    def quantized(self) -> Self:
-        """Itself. The precision is that of the graph, and the correction has to stay on the scale of its logits."""
-        return self
-
-    def label_id(self, text: Column | str) -> Column:
-        """The position of the first largest corrected logit; null for a null text or logits that are not all finite."""
-        export, weights, features, n_labels = self.export.shared, self.shared_weights, self.features, len(self.labels)
-
-        @F.arrow_udf("long")
-        def corrected_label_id(texts: pa.Array, inputs: pa.Array) -> pa.Array:
-            correction = sum_rows(weights.value, features.of(inputs))
-            return _first_largest(_checked_scores(export.value, texts, n_labels) + correction, texts)
-
-        return corrected_label_id(text, features.column(text))
-
-
 def score_exports(messages: DataFrame, exports: Mapping[str, OnnxExport], text: str = TEXT) -> DataFrame:
     """One row per clean message and ``export_name`` with its ``logits``. All exports share one pass over the texts."""
     scores = F.array(*(F.struct(F.lit(name), export.logits(text)) for name, export in exports.items()))
     return messages.select("*", F.inline(scores.cast("array<struct<export_name string, logits array<float>>>")))
-
-
-def _checked_scores(export: OnnxExport, texts: pa.Array, n_labels: int) -> np.ndarray:
-    scores = export.score(texts)
-    if len(texts) and scores.shape[1] != n_labels:
-        raise ValueError(f"The graph gives {scores.shape[1]} logits for {n_labels} labels")
-    return scores
-
-
-def _first_largest(scores: np.ndarray, texts: pa.Array) -> pa.Array:
-    unusable = texts.is_null().to_numpy(zero_copy_only=False) | ~np.isfinite(scores).all(axis=1)
-    return pa.array(scores.argmax(axis=1), mask=unusable)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentloom.functions.text import has_text, strip
-from intentloom.names import ACTUAL_ID, LABEL, PREDICTED_ID, TEXT
+from intentloom.names import ACTUAL_ID, PREDICTED_ID, TEXT
 from intentloom.operators.evaluation import classification_metrics
 from intentloom.operators.labels import Labels
 
@@ -27,14 +27,14 @@ def predict(messages: DataFrame, classifier: Classifier, text: str = TEXT, outpu
 
 def with_label_ids(messages: DataFrame, classifier: Classifier) -> DataFrame:
     """Add ``actual_id`` and ``predicted_id`` to clean labelled messages, for the evaluation operators."""
-    return messages.withColumns({ACTUAL_ID: classifier.labels.id_of(LABEL), PREDICTED_ID: classifier.label_id(TEXT)})
+    return classifier.labels.encode(messages, ACTUAL_ID).withColumn(PREDICTED_ID, classifier.label_id(TEXT))
 
 
 def with_form_predictions(messages: DataFrame, forms: Mapping[str, Classifier]) -> DataFrame:
     """Add ``actual_id`` and a ``<form>_predicted_id`` per form of one model, in one pass and so without a join."""
     labels = next(iter(forms.values())).labels
     predictions = {f"{form}_{PREDICTED_ID}": classifier.label_id(TEXT) for form, classifier in forms.items()}
-    return messages.withColumns({ACTUAL_ID: labels.id_of(LABEL), **predictions})
+    return labels.encode(messages, ACTUAL_ID).withColumns(predictions)
 
 
 def evaluate(messages: DataFrame, classifier: Classifier) -> dict[str, float | None]:

@@ -2,75 +2,87 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Any, Generic, Self, TypeVar
+from typing import Any, Self
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from intentloom.errors import GateError
-from intentloom.models.learners import ExportCorrection, Learner
+from intentloom.models.cells import STATE_SCHEMA
+from intentloom.models.examples import examples_of, inputs_of
+from intentloom.models.learners import Learner
 from intentloom.models.linear import LinearClassifier
-from intentloom.models.onnx_export import CorrectedExport
-from intentloom.models.scoring import evaluate
-from intentloom.models.sharing import require_model_size
-from intentloom.names import LABEL_ID, TEXT
+from intentloom.models.onnx_export import OnnxExport
+from intentloom.names import ACTUAL_ID, LABEL_ID, PREDICTED_ID
+from intentloom.operators.evaluation import classification_metrics
 from intentloom.operators.labels import Labels
 from intentloom.operators.parity import INT8
 from intentloom.operators.selection import MIN_GAIN
 
 HISTORY_SCHEMA = "epoch int, train_loss double, accuracy double, macro_f1 double, improved boolean, kept boolean"
 
-Model = TypeVar("Model")
-
 
 @dataclass(frozen=True, eq=False)
 class Checkpoint:
-    """A model that can be trained further: its learner, its frozen labels and the learner's state."""
+    """A model that can be trained further: its learner, its frozen labels and its :mod:`~intentloom.models.cells`.
+
+    A supplied ``export`` stays frozen too. The model then learns what to add to its logits, starting from nothing.
+    """
 
     learner: Learner
     labels: Labels
-    state: np.ndarray
+    state: pa.Table
+    export: OnnxExport | None = None
 
     @classmethod
-    def untrained(cls, learner: Learner, labels: Labels) -> Self:
+    def untrained(cls, learner: Learner, labels: Labels, export: OnnxExport | None = None) -> Self:
         if not labels:
             raise GateError("There are no labelled messages to train on")
-        shape = (learner.features.width, len(labels))
-        require_model_size(8 * math.prod(shape), f"A model of {shape[0]:,} features and {shape[1]:,} labels")
-        return cls(learner, labels, np.zeros(shape, np.float32))
+        return cls(learner, labels, STATE_SCHEMA.empty_table(), export)
 
     @cached_property
     def classifier(self) -> LinearClassifier:
-        linear = (self.learner.features, self.labels, self.learner.weights(self.state))
-        if isinstance(self.learner, ExportCorrection):
-            return CorrectedExport(self.learner.export, *linear)
-        return LinearClassifier(*linear)
+        weights = self.learner.weights(self.state, len(self.labels))
+        return LinearClassifier(self.learner.features, self.labels, weights, self.export)
 
     def at_precision(self, precision: str) -> LinearClassifier:
-        """The classifier as it is deployed in ``fp32`` or ``int8``."""
-        return self.classifier.quantized() if precision == INT8 else self.classifier
+        """The classifier as it is deployed in ``fp32`` or ``int8``. An export has only the precision of its graph."""
+        return self.classifier.quantized() if precision == INT8 and not self.export else self.classifier
 
-    def epochs(self, train: DataFrame) -> Iterator[tuple[Self, float | None]]:
-        """The model and training loss after each further epoch on clean messages. Unknown labels are ignored."""
-        examples = train.where(self.labels.knows()).select(TEXT, self.labels.id_of().alias(LABEL_ID))
-        for state, loss in self.learner.epochs(examples, self.state):
-            yield type(self)(self.learner, self.labels, state), loss
+    def examples(self, messages: DataFrame) -> DataFrame:
+        """Clean messages as this model reads them, stored if it takes several epochs. Unknown labels are left out."""
+        return examples_of(messages, self.labels, self.export, stored=self.learner.max_epochs > 1)
+
+    def epochs(self, examples: DataFrame) -> Iterator[tuple[Self, float | None]]:
+        """The model and training loss after each further epoch."""
+        model = self
+        for number in range(1, self.learner.max_epochs + 1):
+            state, loss = self.learner.epoch(examples, model.state, model.classifier, number)
+            model = replace(model, state=state)
+            yield model, loss
 
     def trained_on(self, train: DataFrame) -> Self:
-        """The model after all of the learner's epochs."""
+        """The model after all of the learner's epochs on clean messages."""
         model = self
-        for model, _ in self.epochs(train):
+        for model, _ in self.epochs(self.examples(train)):
             pass
         return model
 
+    def validate(self, examples: DataFrame) -> dict[str, float | None]:
+        """``n_rows``, ``accuracy``, ``macro_f1`` and ``weighted_f1``."""
+        predicted = self.classifier.label_id_of_terms(*inputs_of(examples))
+        predictions = examples.select(F.col(LABEL_ID).alias(ACTUAL_ID), predicted.alias(PREDICTED_ID), "copies")
+        return classification_metrics(predictions, weight="copies").first().asDict()
+
 
 @dataclass(frozen=True)
-class Fit(Generic[Model]):
+class Fit:
     """The kept model, its validation metrics, and one entry of ``HISTORY_SCHEMA`` per epoch run."""
 
-    model: Model
+    model: Checkpoint
     metrics: dict[str, float | None]
     history: list[dict[str, Any]]
 
@@ -81,19 +93,19 @@ def train_classifier(train: DataFrame, learner: Learner, labels: Labels | None =
 
 
 def keep_best(
-    epochs: Iterable[tuple[Model, float | None]],
+    epochs: Iterable[tuple[Checkpoint, float | None]],
     validation: DataFrame,
     stop_early: bool = True,
-    on_gain: Callable[[Model, dict[str, Any]], object] = lambda model, entry: None,
-) -> Fit[Model]:
-    """Score the model after each epoch and keep the one with the best validation macro-F1.
+    on_gain: Callable[[Checkpoint, dict[str, Any]], object] = lambda model, entry: None,
+) -> Fit:
+    """Score the ``validation`` examples after each epoch and keep the model with the best macro-F1.
 
     With ``stop_early``, the first epoch that does not gain more than ``MIN_GAIN`` ends training. Without it, all
     epochs run and the earliest of the best is kept. ``on_gain`` is called after each improving epoch, to save it.
     """
     history, best, to_beat = [], None, -math.inf
     for epoch, (model, loss) in enumerate(epochs, start=1):
-        metrics = evaluate(validation, model.classifier)
+        metrics = model.validate(validation)
         score = metrics["macro_f1"] or 0.0
         entry = {"epoch": epoch, "train_loss": loss, **metrics, "improved": score > to_beat}
         history.append(entry)

@@ -25,7 +25,8 @@ def classification_metrics(
     If ``baseline`` names a column of another model's predictions, ``agreement`` is the share of equal ones.
     ``weight`` names a column with the number of messages that a row stands for.
     """
-    sides = predictions.dropna(subset=[ACTUAL_ID, PREDICTED_ID]).select(*by, _both_sides(weight, baseline))
+    # A filter on the prediction itself would be pushed below it, and so run the model twice.
+    sides = predictions.select(*by, _both_sides(weight, baseline)).dropna(subset="label_id")
     tallies = _add_tallies(sides, by)
     # Sums of decimals do not depend on the order of the rows, so equal predictions tie exactly when models are ranked.
     f1 = "CAST(CAST(2 * n_correct AS DECIMAL(16)) / CAST(support + n_predicted AS DECIMAL(21)) AS DECIMAL(23, 22))"
@@ -40,10 +41,11 @@ def classification_metrics(
 
 
 def _both_sides(weight: str, baseline: str | None = None) -> Column:
-    """What a prediction adds to the tallies of its actual label, and to those of its predicted label."""
+    """What a prediction adds to the tallies of its actual and of its predicted label; no label if it lacks either."""
     correct = f"IF({ACTUAL_ID} = {PREDICTED_ID}, {weight}, 0L)"
     agreeing = f"IF({PREDICTED_ID} = `{baseline}`, {weight}, 0L)" if baseline else "0L"
-    actual, predicted = f"{ACTUAL_ID}, {weight}, 0L, {correct}, {agreeing}", f"{PREDICTED_ID}, 0L, {weight}, 0L, 0L"
+    actual = f"nvl2({PREDICTED_ID}, {ACTUAL_ID}, NULL), {weight}, 0L, {correct}, {agreeing}"
+    predicted = f"nvl2({ACTUAL_ID}, {PREDICTED_ID}, NULL), 0L, {weight}, 0L, 0L"
     return F.expr(f"stack(2, {actual}, {predicted}) AS (label_id, {', '.join(_TALLIES)})")
 
 

@@ -4,13 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloom.errors import GateError
-from intentloom.functions.literals import literal
+from intentloom.functions.literals import is_among, literal
 from intentloom.names import LABEL, LABEL_ID
-from intentloom.operators.sizing import SizedTable, collect_at_most
+from intentloom.operators.sizing import SizedTable, collect_at_most, local_frame
 
 MAX_LABELS = 50_000
 
@@ -57,14 +57,20 @@ class Labels:
 
     def knows(self, label: str = LABEL) -> Column:
         """Whether the column holds one of these labels."""
-        return F.array_contains(self.array(), F.col(label))
+        return is_among(f"`{label}`", self.names)
 
     def knows_id(self, label_id: str) -> Column:
         return F.col(label_id).between(0, len(self) - 1)
 
-    def id_of(self, label: str = LABEL) -> Column:
-        """The id of the label in a column, or null for an unknown one."""
-        return F.nullif(F.array_position(self.array(), F.col(label)), F.lit(0)) - 1
+    def table(self, spark: SparkSession, label: str = LABEL, label_id: str = LABEL_ID) -> SizedTable:
+        """The labels and their ids as a table to join."""
+        rows = ({label: name, label_id: at} for at, name in enumerate(self.names))
+        return SizedTable(local_frame(spark, rows, f"`{label}` string, `{label_id}` long"), small=True)
+
+    def encode(self, messages: DataFrame, output: str = LABEL_ID, how: str = "left", label: str = LABEL) -> DataFrame:
+        """Add the id of each row's label as ``output``. A left join gives an unknown label null."""
+        lookup = self.table(messages.sparkSession, label, output)
+        return lookup.join_onto(messages, [label], how).select(*messages.columns, output)
 
     def name_of(self, label_id: Column) -> Column:
         """The label with that id, or null for an unknown one."""
@@ -82,9 +88,9 @@ def encode_labels(messages: DataFrame, vocabulary: SizedTable, label: str = LABE
     return vocabulary.join_onto(messages, [label], "left").select(*messages.columns, LABEL_ID)
 
 
-def decode_labels(rows: DataFrame, vocabulary: SizedTable, label: str = LABEL) -> DataFrame:
+def decode_labels(rows: DataFrame, vocabulary: SizedTable, label: str = LABEL, label_id: str = LABEL_ID) -> DataFrame:
     """Add the label of each row's ``label_id``; null where the vocabulary lacks it."""
-    return vocabulary.join_onto(rows, [LABEL_ID], "left").select(*rows.columns, label)
+    return vocabulary.join_onto(rows, [label_id], "left").select(*rows.columns, label)
 
 
 def unknown_labels(messages: DataFrame, labels: Labels, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:

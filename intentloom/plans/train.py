@@ -4,7 +4,7 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from intentloom.errors import VerificationError
 from intentloom.models.bundle import Bundle
+from intentloom.models.examples import examples_of
 from intentloom.models.learners import DEFAULT_CANDIDATES, Learner
-from intentloom.models.scoring import Classifier, evaluate, predict, with_form_predictions
+from intentloom.models.scoring import Classifier, evaluate, predict, with_form_predictions, with_label_ids
 from intentloom.models.training import Checkpoint, Fit, keep_best
-from intentloom.names import ACTUAL_ID, SPLIT, SPLITS, TEXT, TRAIN
+from intentloom.names import SPLIT, SPLITS, TEXT, TRAIN
 from intentloom.operators import gates
 from intentloom.operators.cleaning import drop_invalid
 from intentloom.operators.evaluation import Confusion
@@ -26,7 +27,7 @@ from intentloom.operators.selection import MODEL, select_model
 from intentloom.operators.sizing import local_frame
 from intentloom.plans.release import Published, evaluate_published, store_predictions
 from intentloom.sources.storage import StoragePath
-from intentloom.workspace import checkpoint, materialize, run_together
+from intentloom.workspace import checkpoint, run_together
 
 COMPARISON_SCHEMA = (
     f"candidate_no int, {MODEL} string, n_train long, n_validation long, accuracy double, macro_f1 double, "
@@ -65,24 +66,27 @@ class TrainingData:
     def spark(self) -> SparkSession:
         return self.train.sparkSession
 
-    def with_stored_validation(self) -> Self:
-        """For runs that validate after every epoch, which would otherwise scan and clean all splits each time."""
-        return replace(self, validation=materialize(self.validation))
+    @cached_property
+    def examples(self) -> list[DataFrame]:
+        """The train and the validation examples, stored once for every candidate and epoch."""
+        stores = (partial(examples_of, split, self.labels, stored=True) for split in (self.train, self.validation))
+        return run_together(self.spark, *stores)
 
 
 @dataclass(frozen=True)
 class Candidate:
     """A fitted candidate, its bundle, its stored validation predictions and its row of ``COMPARISON_SCHEMA``."""
 
-    fit: Fit[Checkpoint]
+    fit: Fit
     bundle: Bundle
     predictions: DataFrame
     summary: dict[str, Any]
 
 
-def train_with_early_stopping(data: TrainingData, start: Checkpoint, checkpoints: Bundle) -> Fit[Checkpoint]:
+def train_with_early_stopping(data: TrainingData, start: Checkpoint, checkpoints: Bundle) -> Fit:
     """Train until an epoch brings no gain. Every improving epoch is saved, so the live one is the one to keep."""
-    return keep_best(start.epochs(data.train), data.validation, on_gain=checkpoints.publish)
+    train, validation = data.examples
+    return keep_best(start.epochs(train), validation, on_gain=checkpoints.publish)
 
 
 def verify_checkpoint(data: TrainingData, fit: Fit, reloaded: Classifier) -> None:
@@ -104,12 +108,13 @@ def train_candidates(
 ) -> list[Candidate]:
     """Fit every learner on the same rows and mark the winner: the fastest of those nearly as good as the best.
 
-    ``folder`` receives each candidate's checkpoints and validation predictions, and for all of them together the
-    ``class_reports``, the ``confusion_matrices`` and ``comparison.json``.
+    Candidates run one at a time, so that their timings are their own. Latency is the time that the cluster takes to
+    turn the validation texts into labels, per message. ``folder`` receives each candidate's checkpoints and validation
+    predictions, and for all of them together the ``class_reports``, the ``confusion_matrices`` and ``comparison.json``.
     """
     spark = data.spark
-    fits = [partial(_fit_candidate, data, learner, Bundle(spark, f"{folder}/{learner.name}")) for learner in learners]
-    n_train, *fitted = run_together(spark, data.train.count, *fits)
+    n_train = data.examples[0].agg(F.sum("copies")).first()[0]
+    fitted = [_fit_candidate(data, learner, Bundle(spark, f"{folder}/{learner.name}")) for learner in learners]
     summaries = [{"candidate_no": no, "n_train": n_train, **entry.summary} for no, entry in enumerate(fitted, start=1)]
 
     scores = local_frame(spark, summaries, COMPARISON_SCHEMA).fillna({"macro_f1": 0.0})
@@ -133,19 +138,21 @@ def _fit_candidate(data: TrainingData, learner: Learner, bundle: Bundle) -> Cand
     fit = train_with_early_stopping(data, Checkpoint.untrained(learner, data.labels), bundle)
     training_seconds = time.perf_counter() - started
 
-    scored = data.validation.withColumn("_timed", fit.model.classifier.timed_label_id(TEXT))
-    predictions = store_predictions(
-        scored.select(*data.validation.columns, data.labels.id_of().alias(ACTUAL_ID), "_timed.*"),
-        bundle.folder / "validation_predictions",
-    )
+    classifier = fit.model.classifier
+    scored = with_label_ids(data.validation, classifier)
+    predictions = store_predictions(scored, bundle.folder / "validation_predictions")
+    # By now the model has reached the executors and the code is compiled.
+    started = time.perf_counter()
+    data.validation.select(classifier.label_id(TEXT)).write.save(format="noop", mode="append")
+    scoring_seconds = time.perf_counter() - started
     summary = {
         MODEL: learner.name,
         "n_validation": fit.metrics["n_rows"],
         **{name: fit.metrics[name] for name in ("accuracy", "macro_f1", "weighted_f1")},
-        "parameter_count": fit.model.state.size,
+        "parameter_count": len(fit.model.state),
         "model_size_mb": bundle.model_bytes(bundle.manifest()) / 1e6,
         "training_seconds": training_seconds,
-        "latency_ms": predictions.agg(F.percentile_approx("latency_ms", 0.5)).first()[0],
+        "latency_ms": 1000 * scoring_seconds / max(fit.metrics["n_rows"], 1),
         "history": fit.history,
     }
     return Candidate(fit, bundle, predictions, summary)
@@ -153,7 +160,8 @@ def _fit_candidate(data: TrainingData, learner: Learner, bundle: Bundle) -> Cand
 
 def train_and_publish(data: TrainingData, learner: Learner, bundle: Bundle) -> Published:
     """Train one learner with early stopping, publish it, and only then test it."""
-    fit = keep_best(Checkpoint.untrained(learner, data.labels).epochs(data.train), data.validation)
+    start = Checkpoint.untrained(learner, data.labels)
+    fit = keep_best(start.epochs(start.examples(data.train)), start.examples(data.validation))
     metrics = {"validation": fit.metrics, "history": fit.history}
     manifest = bundle.publish(fit.model, metrics, validation_macro_f1=fit.metrics["macro_f1"])
     return evaluate_published(data.test, bundle, manifest)
@@ -163,7 +171,7 @@ def train_select_publish(
     splits: DataFrame, bundle_path: str, learners: Sequence[Learner] = DEFAULT_CANDIDATES, strict: bool = False
 ) -> Published:
     """Train the candidates, publish the winner in the cheapest precision that holds up, and only then test it."""
-    data = TrainingData.validated(splits, strict).with_stored_validation()
+    data = TrainingData.validated(splits, strict)
     bundle = Bundle(splits.sparkSession, bundle_path)
     candidates_path = f"candidates/{uuid.uuid4().hex}"
     candidates = train_candidates(data, f"{bundle_path}/{candidates_path}", learners)

@@ -1,20 +1,17 @@
 import json
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from intentloom.errors import GateError, VerificationError
 from intentloom.models.bundle import Bundle
 from intentloom.models.learners import GradientDescent, NaiveBayes
-from intentloom.models.training import Checkpoint
-from intentloom.models.wordpiece import WordPiece
+from intentloom.models.scoring import evaluate
+from intentloom.models.training import Checkpoint, train_classifier
 from intentloom.plans import train
-from intentloom.plans.finetune import PretrainedEncoder, finetune_encoders
 from intentloom.plans.train import TrainingData
 from intentloom.queries import corpus_sql, training
 from intentloom.queries.tables import table
-from tests.brute_force import clean, macro_f1, split_sizes, vocabulary
+from tests.brute_force import clean, macro_f1, split_sizes
 from tests.helpers import frame, rows_of, run_sql, shop_messages, stored_rows
 
 
@@ -94,7 +91,7 @@ def test_test_rows_do_not_reach_the_model(spark, tmp_path):
     bundle = Bundle(spark, str(tmp_path))
     for test_rows in (shop_messages(40, 49), [("something else entirely", "track"), ("new", "unheard_of")]):
         train.train_and_publish(TrainingData.of(_shop_splits(spark, test_rows)), NaiveBayes(), bundle)
-    assert np.array_equal(bundle.load_checkpoint(0).state, bundle.load_checkpoint(1).state)
+    assert bundle.load_checkpoint(0).state.equals(bundle.load_checkpoint(1).state)
 
 
 def test_strict_training_refuses_differing_label_sets(spark):
@@ -121,16 +118,20 @@ def test_the_raw_corpus_becomes_a_classifier(spark, any_data):
     assert _accuracy([row for row in rows if row.predicted]) > 0.85
 
 
-def test_fine_tuning_moves_the_vectors_and_learns_the_labels(spark, data_dir, tmp_path):
-    data = TrainingData.of(table(spark, data_dir, "split_messages"))
-    tokenizer = WordPiece(vocabulary(data_dir, "pieces-a"))
-    # Hashed numbers stand in for pretrained vectors.
-    noise = F.expr("transform(sequence(1, 48), i -> hash(id, i) / 1e9) AS vector")
-    vectors = spark.range(len(tokenizer.vocabulary)).select(F.col("id").alias("token_id"), noise)
-    encoder = PretrainedEncoder("small", tokenizer, vectors)
+def test_twenty_million_copies_of_one_text_hardly_cost_accuracy(spark, data_dir, tmp_path):
+    splits = table(spark, data_dir, "split_messages")
+    copies = spark.range(20_000_000).selectExpr("id", "'train'", "'hello, about my order'", "'locate_parcel'")
+    accuracies = []
+    for name, rows in {"plain": splits, "flooded": splits.union(copies)}.items():
+        data = TrainingData.of(rows)
+        start = Checkpoint.untrained(GradientDescent(), data.labels)
+        fit = train.train_with_early_stopping(data, start, Bundle(spark, tmp_path / name))
+        accuracies.append(fit.metrics["accuracy"])
+    assert accuracies[1] > accuracies[0] - 0.02
 
-    assert finetune_encoders(data, [encoder], str(tmp_path)).where("kept").first().accuracy > 0.9
-    before, after = encoder.with_new_head(data.labels), Bundle(spark, f"{tmp_path}/small").load_checkpoint()
-    parcel = tokenizer.vocabulary["parcel"]
-    assert not np.allclose(before.state[parcel], after.state[parcel])
-    assert np.array_equal(before.state[0], after.state[0])
+
+@pytest.mark.parametrize("learner", [NaiveBayes(), GradientDescent(max_epochs=2)], ids=lambda learner: learner.name)
+def test_thousands_of_junk_labels_do_not_stop_training(spark, data_dir, learner):
+    junk = spark.range(5_000).selectExpr("id", "'train'", "concat('my order ', id)", "concat('junk ', id)")
+    data = TrainingData.of(table(spark, data_dir, "split_messages").union(junk))
+    assert evaluate(data.validation, train_classifier(data.train, learner, data.labels).classifier)["accuracy"] > 0.9
