@@ -17,4 +17,6 @@ SPLITS = (TRAIN, VALIDATION, TEST)
 
 MESSAGE_SCHEMA = f"{TEXT} string, {LABEL} string"
 
+MISSING_COLUMN = "missing_column"
+
 SEED = 42

@@ -9,9 +9,8 @@ from intentloom.models.bundle import Bundle
 from intentloom.models.scoring import Classifier, predict, with_label_ids
 from intentloom.names import LABEL, TEXT
 from intentloom.operators.evaluation import Confusion
-from intentloom.operators.findings import require_columns
 from intentloom.operators.sizing import local_frame, use_all_cores
-from intentloom.sources.datasets import write_messages
+from intentloom.sources.datasets import read_dataset, read_messages, write_messages
 
 
 def label_dataset(
@@ -21,13 +20,12 @@ def label_dataset(
 
     They follow the columns named in ``keep``, or all columns without it.
     """
-    messages = spark.read.parquet(source)
-    require_columns(messages, [text, *keep], source)
+    messages = read_dataset(spark, source, [text, *keep])
     labelled = predict(use_all_cores(messages), Bundle(spark, bundle).load_classifier(), text)
     if keep:
         labelled = labelled.select(*keep, "predicted", "rejected")
     write_messages(labelled, output)
-    return spark.read.schema(labelled.schema).parquet(output)
+    return read_messages(spark, output, labelled.schema.toNullable().toDDL())
 
 
 def label_texts(spark: SparkSession, bundle: str, texts: Sequence[str]) -> list[str]:

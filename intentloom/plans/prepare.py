@@ -10,12 +10,12 @@ from intentloom.functions.text import has_slot
 from intentloom.names import LABEL, ROW_ID, SEED, SPLIT, TEXT
 from intentloom.operators.cleaning import drop_invalid, is_complete
 from intentloom.operators.findings import enforce, report, require_columns
-from intentloom.operators.gates import check_split_totals, enforce_corpus_gates, label_coverage, split_leakage
+from intentloom.operators.gates import enforce_corpus_gates, label_coverage, split_leakage
 from intentloom.operators.sizing import SizedTable
 from intentloom.operators.splitting import assign_splits, split_quotas
 from intentloom.operators.templates import DEFAULT_SLOTS, Slot, filled_text
 from intentloom.sources.csv import CsvSource
-from intentloom.sources.datasets import read_messages, write_messages, write_splits
+from intentloom.sources.datasets import new_version, write_messages, write_splits
 from intentloom.workspace import materialize, run_together
 
 SOURCE_TEXT = "source_text"
@@ -68,15 +68,12 @@ def kept_messages(corpus: DataFrame, slots: Sequence[Slot], seed: int = SEED) ->
     return screen_texts(corpus, slots, seed).where(F.col("status") == KEPT).select(TEXT, LABEL)
 
 
-def split_messages(messages: DataFrame, seed: int = SEED, strict: bool = False, key: str = TEXT) -> DataFrame:
-    """Add ``split_name`` to stored messages with distinct values of ``key``.
-
-    Labels that are too rare to reach every split are reported; with ``strict`` they are an error.
-    """
+def checked_quotas(messages: DataFrame, strict: bool = False) -> SizedTable:
+    """The quotas of stored messages. Labels too rare to reach every split are reported or, if ``strict``, fail."""
     quotas = split_quotas(messages)
     uncovered = label_coverage(quotas.frame).where("is_missing").select(SPLIT, LABEL)
     (enforce if strict else report)(uncovered, "Intents are missing from a split")
-    return assign_splits(messages, quotas, seed, key)
+    return quotas
 
 
 def prepare_messages(
@@ -94,14 +91,21 @@ def prepare_messages(
     if strict:
         enforce(texts.where(F.col("status") == FILLED_CONFLICT), "Filled texts have several intents")
     kept = texts.where(F.col("status") == KEPT)
-    splits = split_messages(kept, seed, strict)
-
-    folder = f"{output}/splits"
-    summary, _ = run_together(
+    quotas = checked_quotas(kept, strict)
+    splits, n_kept = run_together(
         corpus.sparkSession,
-        lambda: _store_verified(kept, splits, folder),
-        lambda: write_messages(_rejected_records(corpus, texts), f"{output}/quarantine/records"),
+        lambda: materialize(assign_splits(kept, quotas, seed)),
+        lambda: quotas.frame.agg(F.sum("n_total")).first()[0] or 0,
     )
+
+    folder = f"{output}/splits"
+    columns = [name for name in (ROW_ID, TEXT, LABEL) if name in splits.columns]
+    with new_version(corpus.sparkSession, f"{output}/quarantine/records") as quarantine:
+        summary, _ = run_together(
+            corpus.sparkSession,
+            lambda: write_splits(splits, folder, columns, n_kept, _forbid_leaks),
+            lambda: _rejected_records(corpus, texts).write.parquet(quarantine),
+        )
     everything = splits.unionByName(texts.where(F.col("status") != KEPT), allowMissingColumns=True)
     return Prepared(everything, folder, summary)
 
@@ -109,27 +113,20 @@ def prepare_messages(
 def prepare_corpus(
     source: CsvSource, output: str, slots: Sequence[Slot] = DEFAULT_SLOTS, seed: int = SEED, strict: bool = False
 ) -> Prepared:
-    """:func:`prepare_messages` for CSV. Files without the required columns are listed in ``quarantine/files``."""
-    skipped = source.headers().where("NOT accepted").drop("accepted").withColumn("reason", F.lit("missing_column"))
+    """:func:`prepare_messages` for CSV. Rejected files are listed in ``quarantine/files``."""
+    skipped = source.rejected()
     if strict:
-        enforce(skipped, "CSV files lack required columns")
+        enforce(skipped, "CSV files lack required columns or have broken quotes")
     # Parsing is the costly part of reading, and the records are needed again for the quarantine.
     prepared = prepare_messages(materialize(source.messages()), output, slots, seed, strict)
     write_messages(skipped, f"{output}/quarantine/files")
     return prepared
 
 
-def _store_verified(kept: DataFrame, splits: DataFrame, folder: str) -> DataFrame:
-    """Write the splits, and check on the written files that they add up to ``kept`` and share no text."""
-    spark = splits.sparkSession
-    summary = write_splits(splits, folder, [name for name in (ROW_ID, TEXT, LABEL) if name in splits.columns])
-    stored = read_messages(spark, folder, f"{TEXT} string, {SPLIT} string")
-    run_together(
-        spark,
-        lambda: enforce(check_split_totals(kept, stored), "The splits do not add up"),
-        lambda: enforce(split_leakage(stored), "Texts occur in several splits"),
-    )
-    return summary
+def _forbid_leaks(stored: DataFrame) -> None:
+    digests = stored.select(F.unhex(F.md5(TEXT)).alias("text_md5"), SPLIT)
+    leaks = split_leakage(digests, "text_md5").withColumn("text_md5", F.hex("text_md5"))
+    enforce(leaks, "Texts occur in several splits")
 
 
 def _rejected_records(corpus: DataFrame, texts: DataFrame) -> DataFrame:

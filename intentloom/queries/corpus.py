@@ -7,9 +7,9 @@ from intentloom.names import LABEL, ROW_ID, SPLIT, TEXT
 from intentloom.operators import gates, profile
 from intentloom.operators.cleaning import dedup_text, drop_invalid
 from intentloom.operators.findings import enforce, report
-from intentloom.operators.splitting import split_quotas
+from intentloom.operators.splitting import assign_splits, split_quotas
 from intentloom.operators.templates import fill_templates, templated_rows
-from intentloom.plans.prepare import CONFLICT, SOURCE_TEXT, UNFILLED, kept_messages, prepare_corpus, split_messages
+from intentloom.plans.prepare import CONFLICT, SOURCE_TEXT, UNFILLED, checked_quotas, kept_messages, prepare_corpus
 from intentloom.queries.tables import table, table_path, template_slots
 from intentloom.sources.csv import LITERAL, NA_TOKENS, CsvSource
 from intentloom.workspace import materialize, new_folder
@@ -156,7 +156,7 @@ def split_counts_by_intent(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of every clean, distinct message: 70/10/20 within each intent, verified."""
     messages = materialize(dedup_first_text(spark, data_dir).select(ROW_ID, LABEL))
-    splits = materialize(split_messages(messages, key=ROW_ID))
+    splits = materialize(assign_splits(messages, checked_quotas(messages), key=ROW_ID))
     enforce(gates.check_split_totals(messages, splits), "The splits do not add up")
     return splits
 

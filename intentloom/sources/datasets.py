@@ -1,6 +1,17 @@
-"""Parquet datasets of messages, and the three splits stored side by side."""
+"""Parquet datasets of messages, and the three splits stored side by side.
 
-from collections.abc import Mapping, Sequence
+::
+
+    _versions/<id>/         the Parquet files of one write
+    _live/00000002.json     the highest number names the version that readers get
+
+A dataset is replaced by writing a new version, checking it, and then adding one small file. No data is ever moved, and
+a write that fails or stops at any point leaves the earlier version live. The readers here also take plain Parquet.
+"""
+
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,13 +28,31 @@ from intentloom.workspace import run_together
 
 BYTES_PER_BATCH = 2**38
 
+_LIVE = "_live"
+
 # The names under which a split is looked for in a folder; the first is the one that is written.
 _SPLIT_LOCATIONS = (SPLIT + "={}", "{}", "{}_split.parquet", "{}_split.csv")
 
 
+def live_path(spark: SparkSession, path: str) -> str:
+    """The folder that holds the current files of the dataset, or the split of one, at ``path``."""
+    dataset = StoragePath(spark, path)
+    if dataset.name.startswith(f"{SPLIT}="):
+        return f"{live_path(spark, str(dataset.parent))}/{dataset.name}"
+    pointers = (dataset / _LIVE).children()
+    return str(dataset / (dataset / _LIVE / pointers[-1]).read_json()["path"]) if pointers else path
+
+
+def read_dataset(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """Scan Parquet with its stored columns. Fails unless it has the ``required`` ones under exactly those names."""
+    stored = spark.read.parquet(live_path(spark, path))
+    require_columns(stored, required, path)
+    return stored
+
+
 def read_messages(spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA) -> DataFrame:
     """Scan Parquet with a declared schema, so that no footer is read while planning."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(live_path(spark, path))
 
 
 def stream_messages(
@@ -33,37 +62,38 @@ def stream_messages(
 
     A large backlog is worked off in several micro-batches, so that a restart does not repeat all of it.
     """
-    location = StoragePath(spark, path)
+    location = StoragePath(spark, live_path(spark, path))
     pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # By default, a file that is moved in with a modification time a week behind the others would be skipped.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d", **pace)
     # The file source takes a folder or a glob, so a single file is named by a glob that matches only it.
-    return reader.parquet(f"{location.parent}/{{{location.name}}}" if location.is_file() else path)
+    return reader.parquet(f"{location.parent}/{{{location.name}}}" if location.is_file() else str(location))
 
 
-def write_messages(messages: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet dataset in place of an earlier one. A path that holds anything else is refused.
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder for the dataset at ``path``, which goes live if the block succeeds and is removed if it fails.
 
-    Spark's overwrite mode would delete the earlier dataset before the new one exists. Here it stays readable until
-    the new one is complete, and is then kept beside it under a name that starts with ``_replaced``.
+    A path that holds anything else is refused. Of two writers at once, the second to finish fails.
     """
-    target = StoragePath(messages.sparkSession, path)
-    if target.is_file() or not _holds_only_parquet_parts(target, partition_by):
-        raise ConfigurationError(f"{path} holds something other than an earlier dataset of this layout")
-    pending = target.hidden_sibling("pending")
-    messages.write.parquet(str(pending), partitionBy=list(partition_by))
-    if target.exists():
-        target.rename(target.hidden_sibling(f"replaced-{target.name.replace('=', '-')}"))
-    pending.rename(target)
-
-
-def _holds_only_parquet_parts(folder: StoragePath, partition_by: Sequence[str]) -> bool:
-    if not partition_by:
-        return all(name.startswith("part-") and name.endswith(".parquet") for name in folder.children())
-    column, *inner = partition_by
-    return all(
-        name.startswith(f"{column}=") and _holds_only_parquet_parts(folder / name, inner) for name in folder.children()
-    )
+    dataset = StoragePath(spark, path)
+    if dataset.children():
+        raise ConfigurationError(f"{path} holds something other than an earlier dataset")
+    number = max((int(name.removesuffix(".json")) + 1 for name in (dataset / _LIVE).children()), default=0)
+    relative = f"_versions/{number:08d}-{uuid.uuid4().hex}"
+    version = dataset / relative
+    try:
+        yield str(version)
+    except Exception:
+        version.file_system.delete(version.hadoop_path, True)
+        raise
+    (dataset / _LIVE / f"{number:08d}.json").write_json({"path": relative})
+
+
+def write_messages(messages: DataFrame, path: str) -> None:
+    """Write a Parquet dataset in place of an earlier one, which stays readable until the new one is complete."""
+    with new_version(messages.sparkSession, path) as folder:
+        messages.write.parquet(folder)
 
 
 def split_path(folder: str, split: str) -> str:
@@ -71,19 +101,32 @@ def split_path(folder: str, split: str) -> str:
     return f"{folder}/{_SPLIT_LOCATIONS[0].format(split)}"
 
 
-def write_splits(splits: DataFrame, folder: str, columns: Sequence[str] = (TEXT, LABEL)) -> DataFrame:
-    """Write one dataset per split in a single pass, replacing earlier ones, then read them back and verify them.
+def write_splits(
+    splits: DataFrame,
+    path: str,
+    columns: Sequence[str] = (TEXT, LABEL),
+    total: int | None = None,
+    check: Callable[[DataFrame], object] = lambda stored: None,
+) -> DataFrame:
+    """Write one dataset per split in a single pass, read them back, and only if they hold up replace earlier ones.
 
-    Returns, as read back, ``n_rows``, ``n_intents``, ``column_names`` and ``verified`` of each split with rows.
-    Raises :class:`VerificationError` if the columns, a split's size or the total differ from what was sent.
+    Returns, as read back, ``n_rows``, ``n_intents``, ``column_names`` and ``verified`` of each split with rows. Raises
+    :class:`VerificationError` if the columns or a split's size differ from what was sent, or the sizes do not add up to
+    ``total``, by default all rows of ``splits``. ``check`` may raise on further faults of the stored rows.
     """
     spark = splits.sparkSession
-    sent = store_splits(splits, folder, columns)
+    with new_version(spark, path) as folder:
+        sent = store_splits(splits, folder, columns) | ({} if total is None else {"total": total})
+        stored = spark.read.schema(splits.select(*columns, SPLIT).schema).parquet(folder)
+        return run_together(spark, lambda: _verified(stored, folder, columns, sent), lambda: check(stored))[0]
+
+
+def _verified(stored: DataFrame, folder: str, columns: Sequence[str], sent: Mapping[str, int]) -> DataFrame:
+    spark = stored.sparkSession
 
     def stored_columns(name: str) -> list[str]:
         return spark.read.parquet(split_path(folder, name)).columns
 
-    stored = spark.read.schema(splits.select(LABEL, SPLIT).schema).parquet(folder)
     summary, *names = run_together(spark, split_summary(stored).collect, *(partial(stored_columns, s) for s in SPLITS))
     found = {row[SPLIT]: row.asDict() for row in summary}
     report = []
@@ -98,11 +141,11 @@ def write_splits(splits: DataFrame, folder: str, columns: Sequence[str] = (TEXT,
 
 
 def store_splits(splits: DataFrame, folder: str, columns: Sequence[str] = (TEXT, LABEL)) -> dict[str, int]:
-    """The write of :func:`write_splits` alone. Returns the rows that it was given, per split and in ``total``."""
+    """Write the splits as plain Parquet to a new folder. Returns the rows given, per split and in ``total``."""
     sizes = [F.count_if(F.col(SPLIT) == name).alias(name) for name in SPLITS]
     sent = Observation()
     counted = splits.select(*columns, SPLIT).observe(sent, F.count("*").alias("total"), *sizes)
-    write_messages(counted.where(F.col(SPLIT).isin(*SPLITS)), folder, [SPLIT])
+    counted.where(F.col(SPLIT).isin(*SPLITS)).write.parquet(folder, partitionBy=SPLIT)
     for name in SPLITS:
         if not sent.get[name]:
             splits.select(*columns).limit(0).write.parquet(split_path(folder, name))
@@ -111,6 +154,7 @@ def store_splits(splits: DataFrame, folder: str, columns: Sequence[str] = (TEXT,
 
 def find_splits(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each split in ``folder``: a Parquet dataset, a Parquet file or a CSV file."""
+    folder = live_path(spark, folder)
     present = StoragePath(spark, folder).children()
     paths = {}
     for split in SPLITS:

@@ -2,6 +2,7 @@ import pytest
 
 from intentloom.errors import ConfigurationError, GateError, VerificationError
 from intentloom.sources import datasets
+from intentloom.sources.storage import StoragePath
 from tests.helpers import assert_rows, frame
 
 SPLIT_SCHEMA = "instruction string, intent string, split_name string"
@@ -24,8 +25,7 @@ def test_a_replaced_dataset_is_kept_and_outlives_a_failed_write(spark, tmp_path)
     datasets.write_messages(datasets.read_messages(spark, path).where("intent = 'a'"), path)
 
     assert_rows(datasets.read_messages(spark, path), [("old", "a")])
-    (earlier,) = tmp_path.glob("_replaced-messages-*")
-    assert spark.read.parquet(*map(str, earlier.glob("part-*"))).count() == 2
+    assert [spark.read.parquet(str(version)).count() for version in sorted(tmp_path.glob("*/_versions/*"))] == [2, 1]
 
 
 def test_a_rerun_leaves_nothing_of_earlier_splits(spark, tmp_path):
@@ -42,11 +42,19 @@ def test_a_row_outside_the_splits_fails_the_write(spark, tmp_path):
         datasets.write_splits(frame(spark, [("hello", "a", "holdout")], SPLIT_SCHEMA), str(tmp_path))
 
 
-def test_a_write_that_loses_rows_is_noticed(spark, tmp_path, monkeypatch):
-    write = datasets.write_messages
-    monkeypatch.setattr(datasets, "write_messages", lambda rows, *where: write(rows.limit(1), *where))
-    with pytest.raises(VerificationError, match="differ"):
-        datasets.write_splits(frame(spark, [("hello", "a", "train")] * 2, SPLIT_SCHEMA), str(tmp_path))
+@pytest.mark.parametrize("mishap", ["lost rows", "wrong total", "stop while switching"])
+def test_readers_keep_the_earlier_splits_after(spark, tmp_path, monkeypatch, mishap):
+    earlier, store = [("old", "a", "train")], datasets.store_splits
+    datasets.write_splits(frame(spark, earlier, SPLIT_SCHEMA), str(tmp_path))
+    if mishap == "lost rows":
+        monkeypatch.setattr(datasets, "store_splits", lambda rows, *where: store(rows.limit(1), *where) | {"train": 2})
+    if mishap == "stop while switching":
+        monkeypatch.setattr(StoragePath, "rename", None)
+    with pytest.raises(TypeError if mishap == "stop while switching" else VerificationError):
+        new = frame(spark, [("new", "a", "train")] * 2, SPLIT_SCHEMA)
+        datasets.write_splits(new, str(tmp_path), total=3 if mishap == "wrong total" else None)
+    assert_rows(datasets.read_split_folder(spark, str(tmp_path)), earlier)
+    assert_rows(datasets.read_messages(spark, f"{tmp_path}/split_name=train"), [("old", "a")])
 
 
 def test_splits_may_be_csv_files_with_literal_fields(spark, tmp_path):

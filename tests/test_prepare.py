@@ -3,16 +3,18 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from intentloom.errors import GateError
 from intentloom.operators.templates import Slot
+from intentloom.plans import prepare
 from intentloom.plans.prepare import prepare_corpus, prepare_messages, screen_texts
 from intentloom.queries import corpus
 from intentloom.queries.tables import table, template_slots
 from intentloom.sources.csv import NA_TOKENS, CsvSource
-from intentloom.sources.datasets import read_split_folder
+from intentloom.sources.datasets import read_dataset, read_split_folder
 from tests.brute_force import clean, csv_records, split_sizes
-from tests.helpers import assert_rows, frame, numbered, rows_of, stored_rows
+from tests.helpers import assert_rows, frame, numbered, physical_plan, rows_of, stored_rows
 
 SLOTS = [Slot("Sign", ("$",))]
 GOOD = "".join(f"message {number},a\n" for number in range(20))
@@ -36,9 +38,9 @@ def test_faults_go_to_quarantine_and_the_rest_to_the_splits(spark, tmp_path):
     splits = rows_of(read_split_folder(spark, prepared.splits_folder))
     assert sorted(text for text, *_ in splits) == sorted([*(f"message {number}" for number in range(20)), "pay $"])
     assert Counter(row[1:] for row in splits) == split_sizes("a" * 21)
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/files").select("file_id", "reason"), [(1, "missing_column")])
+    assert_rows(read_dataset(spark, f"{tmp_path}/quarantine/files"), [(1, "missing_column")])
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/quarantine/records").select("instruction", "intent", "reason"),
+        read_dataset(spark, f"{tmp_path}/quarantine/records").select("instruction", "intent", "reason"),
         [
             (None, "a", "missing"),
             (" ", "a", "blank"),
@@ -67,6 +69,18 @@ def test_strict_preparation_fails_before_writing(spark, tmp_path, extra, complai
     assert not any(tmp_path.iterdir())
 
 
+def test_splits_are_assigned_once_and_go_live_only_without_a_leak(spark, tmp_path, monkeypatch):
+    source = _source(spark, f"instruction,intent\n{GOOD}")
+    prepared = prepare_corpus(source, str(tmp_path), SLOTS)
+    assert not re.search("Window|Join|Exchange", physical_plan(prepared.texts))
+
+    earlier, assign = rows_of(read_split_folder(spark, prepared.splits_folder)), prepare.assign_splits
+    monkeypatch.setattr(prepare, "assign_splits", lambda *given: assign(*given).withColumn("instruction", F.lit("x")))
+    with pytest.raises(GateError, match="several splits"):
+        prepare_corpus(source, str(tmp_path), SLOTS)
+    assert_rows(read_split_folder(spark, prepared.splits_folder), earlier)
+
+
 def test_the_delivered_corpus_is_prepared_whole(spark, any_data):
     markers = "|".join(re.escape("{{" + slot["slot_name"] + "}}") for slot in stored_rows(any_data, "template_slots"))
     intents = defaultdict(set)
