@@ -76,17 +76,24 @@ class SizedTable:
     def join_onto(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Look up ``rows`` in this table, which has one row per key, without sending a hot key to one task.
 
-        A small table is broadcast. Of a large one, only the entries of the ``HOT_KEYS`` most frequent keys are;
-        every other key holds less than ``1 / HOT_KEYS`` of the rows and goes through a shuffle join.
+        A small table is broadcast. A large one goes through a shuffle join, in which the rows of the ``HOT_KEYS`` most
+        frequent keys are salted by the task that read them. Only the 8-byte hashes of those keys are broadcast.
         """
         on = list(on)
         if self.small:
             return rows.join(F.broadcast(self.frame), on, how)
-        hot_keys = F.broadcast(checkpoint(rows.groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS)))
-        hot_entries = F.broadcast(self.frame.join(hot_keys, on, "left_semi"))
-        hot = rows.join(hot_keys, on, "left_semi").join(hot_entries, on, how)
-        cold = rows.join(hot_keys, on, "left_anti").join(self.frame.hint("merge"), on, how)
-        return hot.unionByName(cold)
+        counts = rows.groupBy(F.xxhash64(*on).alias("_hot")).count()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Together the hot keys get about one salt per partition, so few entries are copied.
+        n_salts = F.ceil(partitions * F.col("count") / F.sum("count").over(Window.partitionBy())).alias("_salts")
+        hot = F.broadcast(checkpoint(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot", n_salts)))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(hot, F.xxhash64(*on) == F.col("_hot"), "left").withColumn("_salt", salt).drop(*hot.columns)
+
+        salts = F.coalesce("_salts", F.lit(1))
+        entries = salted(self.frame, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+        return salted(rows, F.spark_partition_id() % salts).join(entries, [*on, "_salt"], how).drop("_salt")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stateful streams over the labelled topic: class balance, new pairs and label conflicts.
 
-A record counts however late it is, so there are no watermarks. Every stream is an aggregation with a few numbers of
-state per key: copies of a hot key are combined where they are read, before the shuffle to the state store.
+A record counts however late it is, so there are no watermarks. Every stream is an aggregation with a few numbers
+per key: copies of a hot key are combined where they are read, before any shuffle.
 Only changed keys are written. Counts never fall, so a key's largest logged value is its current one.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from intentloom.names import LABEL, MESSAGE_SCHEMA, TEXT
 from intentloom.operators.records import labeled_messages
-from intentloom.sources.datasets import stream_messages
+from intentloom.sources.storage import StoragePath
 from intentloom.streaming.runs import StreamRun, read_updates
 
 
@@ -44,26 +44,31 @@ def read_pairs(spark: SparkSession, output: str) -> DataFrame:
     return read_updates(spark, output, MESSAGE_SCHEMA)
 
 
-def watch_conflicts(records: DataFrame, output: str, run: StreamRun) -> list[StreamingQuery]:
+def watch_conflicts(records: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Keep the texts seen under more than one label current in the folder ``output``.
 
-    One query finds new pairs; a second counts, per text, those pairs and all records. No state ever holds a list of
-    labels. A conflict shows one micro-batch after its second label, or by the end of a run that stops by itself.
+    Each micro-batch is read once and adds its counts per text and label to a log. The conflicts among its own texts are
+    then summed from that log's digests, labels and counts; earlier texts are not read again, and there is no state
+    store.
     """
-    spark = records.sparkSession
-    pair_query = collect_new_pairs(records, f"{output}/pairs", run.part("pairs"))
-    if run.every is None:
-        pair_query.awaitTermination()
-
-    new_pairs = stream_messages(spark, f"{output}/pairs").select(TEXT, F.lit(True).alias("is_pair"))
-    arrivals = labeled_messages(records).select(TEXT, F.lit(False).alias("is_pair"))
-    texts = (
-        arrivals.unionByName(new_pairs)
-        .groupBy(TEXT)
-        .agg(F.count_if("is_pair").alias("n_intents"), F.count_if(~F.col("is_pair")).alias("n_records"))
-    )
-    conflicts = texts.where("n_intents > 1")
-    return [pair_query, run.part("texts").log_updates(conflicts, f"{output}/conflicts", large_state=True)]
+    counts, conflicts = (StoragePath(records.sparkSession, output) / name for name in ("counts", "conflicts"))
+    conflicts.make_folder()
+
+    def update(batch: DataFrame, batch_key: str) -> None:
+        pairs = batch.groupBy(TEXT, LABEL).agg(F.count("*").alias("n_records"))
+        (counts / batch_key).write_dataset_once(pairs.withColumn("digest", F.unhex(F.md5(TEXT))))
+        schema = f"{MESSAGE_SCHEMA}, n_records long, digest binary"
+        logged, changed = (read_updates(batch.sparkSession, str(path), schema) for path in (counts, counts / batch_key))
+        totals = (
+            logged.join(changed.select("digest").distinct(), "digest", "left_semi")
+            .groupBy("digest")
+            .agg(F.count_distinct(LABEL).alias("n_intents"), F.sum("n_records").alias("n_records"))
+            .where("n_intents > 1")
+        )
+        named = totals.join(changed.select("digest", TEXT), "digest").drop("digest").distinct()
+        (conflicts / batch_key).write_dataset_once(named)
+
+    return run.for_each_batch(labeled_messages(records).select(TEXT, LABEL), update)
 
 
 def read_conflicts(spark: SparkSession, output: str) -> DataFrame:

@@ -16,6 +16,8 @@ from intentloom.sources.storage import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ACTIONS_AT_ONCE = 16
+
 _scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
 
@@ -72,9 +74,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             table.file_system.delete(table.hadoop_path, True)
 
 
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build())
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +7,8 @@ from intentloom.errors import GateError, SizeLimitError
 from intentloom.operators.findings import describe, enforce
 from intentloom.operators.labels import Labels, decode_labels, encode_labels, label_vocabulary
 from intentloom.operators.sizing import HOT_KEYS, SizedTable, collect_at_most
-from tests.helpers import assert_rows, frame
+from intentloom.workspace import materialize
+from tests.helpers import assert_rows, frame, physical_plan
 
 
 def test_a_table_is_measured_in_bytes_not_rows(spark):
@@ -32,6 +35,20 @@ def test_a_lookup_keeps_hot_cold_unknown_and_null_keys(spark, either_route):
     assert_rows(found, [(key, None if key in (-1, None) else 2 * key) for key in keys])
 
 
+def test_a_large_lookup_broadcasts_only_hashes(spark):
+    texts = frame(spark, [("a pasted thread " * 1000, "a")] * 5)
+    plan = SizedTable(texts.limit(1), small=False).join_onto(texts.drop("intent"), ["instruction"])
+    assert set(re.findall(r"BroadcastExchange.*\n.*?(_hot|instruction)", physical_plan(plan))) == {"_hot"}
+
+
+def test_labels_are_looked_up_by_hash_whatever_their_characters(spark):
+    labels = Labels(("it's \\ ${odd}", *(f"intent {at}" for at in range(20))))
+    messages = materialize(frame(spark, [("a", labels.names[0]), ("b", "intent 19"), ("c", "new"), ("d", None)]))
+    found = labels.encode(messages).select("label_id", labels.knows())
+    assert_rows(found, [(0, True), (20, True), (None, False), (None, None)])
+    assert "INSET" in physical_plan(found) and "BroadcastHashJoin" in physical_plan(found)
+
+
 def test_collecting_fails_instead_of_truncating(spark):
     assert len(collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(SizeLimitError, match="More than 3 things"):

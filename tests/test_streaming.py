@@ -100,15 +100,14 @@ def test_a_conflict_counts_records_from_before_and_after_it(spark, tmp_path, bro
     assert_rows(monitors.read_conflicts(spark, f"{tmp_path}/out"), [("stop it", 2, 4)])
 
 
-def test_a_running_stream_keeps_conflicts_current(spark, tmp_path, broker):
+def test_a_running_stream_keeps_conflicts_current_from_one_read_of_the_topic(spark, tmp_path, broker):
     add_records(spark, broker.path, EARLY)
     run = StreamRun(f"{tmp_path}/checkpoint", every="100 milliseconds")
-    queries = monitors.watch_conflicts(broker.read_stream(spark, "labelled"), f"{tmp_path}/out", run)
+    query = monitors.watch_conflicts(broker.read_stream(spark, "labelled"), f"{tmp_path}/out", run)
     try:
         add_records(spark, broker.path, LATE)
-        for query in queries:
-            query.processAllAvailable()
+        query.processAllAvailable()
         assert_rows(monitors.read_conflicts(spark, f"{tmp_path}/out"), [("stop it", 2, 3)])
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(EARLY + LATE)
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
