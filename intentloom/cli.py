@@ -12,7 +12,7 @@ from intentloom.errors import GateError, IntentloomError
 from intentloom.models.bundle import Bundle
 from intentloom.models.onnx_export import OnnxExport
 from intentloom.models.wordpiece import WordPiece
-from intentloom.names import SEED
+from intentloom.names import LABEL, SEED, TEXT
 from intentloom.operators.batches import ACCEPTED
 from intentloom.operators.labels import Labels
 from intentloom.operators.parity import FP32, INT8
@@ -20,11 +20,18 @@ from intentloom.operators.profile import preview
 from intentloom.operators.records import audit_records, labeled_messages
 from intentloom.operators.sizing import use_all_cores
 from intentloom.operators.templates import DEFAULT_SLOTS, Slot, slots_from_table
-from intentloom.plans import explore, finetune, ingest, predict, prepare, release, retrain, train
+from intentloom.plans import explore, importing, ingest, predict, prepare, refresh, release, retrain, train
 from intentloom.session import build_session, size_shuffles
 from intentloom.sources.csv import CsvSource
-from intentloom.sources.datasets import read_messages, read_split_folder, stream_messages, write_messages
-from intentloom.sources.inbox import Inbox
+from intentloom.sources.datasets import (
+    live_path,
+    read_dataset,
+    read_messages,
+    read_split_folder,
+    stream_messages,
+    write_messages,
+)
+from intentloom.sources.inbox import Inbox, inspect_deliveries
 from intentloom.sources.lakehouse import LakehouseTable
 from intentloom.sources.storage import StoragePath
 from intentloom.sources.topics import KAFKA_SCHEME, LABELED_TOPIC, UNLABELED_TOPIC, Broker, open_broker
@@ -69,9 +76,13 @@ def _topic_arguments(default: str) -> tuple[Argument, ...]:
     )
 
 
-_CORPUS = (
+_CSV = (
     _argument("source", "CSV file, folder or glob"),
     _argument("output", "folder to write to"),
+    _argument("--single-line", "no field holds a line break, so many tasks may share one file", action="store_true"),
+)
+_CORPUS = (
+    *_CSV,
     _argument("--slots", "Parquet table of template slots, instead of the built-in ones"),
     _argument("--seed", "seed of every draw", type=int, default=SEED),
 )
@@ -108,20 +119,34 @@ def _slots(spark: SparkSession, args: Namespace) -> Sequence[Slot]:
     return slots_from_table(spark.read.parquet(args.slots)) if args.slots else DEFAULT_SLOTS
 
 
+@_job("import", *_CSV)
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV files into one dataset of messages, and account for every file."""
+    account = importing.import_csv_files(spark, args.source, f"{args.output}/messages", not args.single_line)
+    write_messages(account, f"{args.output}/files")
+    read_dataset(spark, f"{args.output}/files").groupBy("status").agg({"*": "count", "n_records": "sum"}).show()
+
+
+@_job("locate", _argument("dataset", "folder that a job has written"))
+def _locate(spark: SparkSession, args: Namespace) -> None:
+    """Print the folder of plain Parquet that a dataset currently consists of, for other tools."""
+    print(live_path(spark, args.dataset))
+
+
 @_job("explore", *_CORPUS)
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Describe a CSV corpus: quality, gates, class balance and lengths."""
-    corpus = materialize(CsvSource.of_files(spark, args.source).messages())
+    corpus = materialize(CsvSource.of_files(spark, args.source, multi_line=not args.single_line).messages())
     for name, table in explore.explore_corpus(corpus, _slots(spark, args), args.seed).items():
         write_messages(table, f"{args.output}/{name}")
         print(name)
-        spark.read.parquet(f"{args.output}/{name}").show(_SHOWN_ROWS, truncate=False)
+        read_dataset(spark, f"{args.output}/{name}").show(_SHOWN_ROWS, truncate=False)
 
 
 @_job("prepare", *_CORPUS, _STRICT)
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn a CSV corpus into clean, distinct, filled and stratified splits."""
-    source = CsvSource.of_files(spark, args.source)
+    source = CsvSource.of_files(spark, args.source, multi_line=not args.single_line)
     prepared = prepare.prepare_corpus(source, args.output, _slots(spark, args), args.seed, args.strict)
     prepared.summary.show(truncate=False)
 
@@ -190,23 +215,6 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     print("Published {model_name} ({precision}) as version {version}".format(**published.manifest))
 
 
-@_job(
-    "finetune",
-    _SPLITS,
-    _argument("vectors", "Parquet table of token_id and vector"),
-    _argument("tokenizer", "tokenizer.json or vocab.txt"),
-    _OUTPUT,
-    _argument("--name", "name of the model and of its bundle in the output folder", default="encoder"),
-    _argument("--learning-rate", "AdaGrad rate (default: 1)", type=float, default=1.0),
-)
-def _finetune(spark: SparkSession, args: Namespace) -> None:
-    """Fine-tune pretrained token vectors, keeping the best epoch."""
-    tokenizer = WordPiece.read(StoragePath(spark, args.tokenizer))
-    encoder = finetune.PretrainedEncoder(args.name, tokenizer, spark.read.parquet(args.vectors), args.learning_rate)
-    data = train.TrainingData.validated(read_split_folder(spark, args.data))
-    finetune.finetune_encoders(data, [encoder], args.output).show()
-
-
 @_job(
     "release",
     _SPLITS,
@@ -269,10 +277,16 @@ def _collect_batch(spark: SparkSession, args: Namespace) -> None:
     print("Delivered batch", ingest.deliver_retrain_batch(records, labels, Inbox(spark, args.inbox)))
 
 
+@_job("check-batch", _argument("deliveries", "Parquet files or folders of labelled messages", nargs="+"))
+def _check_batch(spark: SparkSession, args: Namespace) -> None:
+    """Say whether deliveries have both required columns and any valid row."""
+    inspect_deliveries(spark, args.deliveries).show(len(args.deliveries), truncate=False)
+
+
 @_job("deliver", _MESSAGES, _INBOX)
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Deliver stored labelled messages to the retraining inbox."""
-    print("Delivered batch", Inbox(spark, args.inbox).deliver(read_messages(spark, args.source)))
+    print("Delivered batch", Inbox(spark, args.inbox).deliver(read_dataset(spark, args.source)))
 
 
 @_job("retrain", _INBOX, _BUNDLE)
@@ -290,11 +304,18 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
 @_job("retrain-gated", _MESSAGES, _argument("validation", "Parquet file or folder of validation messages"), _BUNDLE)
 def _retrain_gated(spark: SparkSession, args: Namespace) -> None:
     """Continue the live model on stored messages, and publish the result only if validation does not suffer."""
-    batch, validation = read_messages(spark, args.source), read_messages(spark, args.validation)
+    batch, validation = (read_dataset(spark, path, (TEXT, LABEL)) for path in (args.source, args.validation))
     trial = retrain.retrain_if_no_worse(batch, validation, Bundle(spark, args.bundle))
     print("Macro-F1 went from {live_macro_f1} to {new_macro_f1}; promoted: {promoted}".format(**trial))
 
 
+@_job("refresh", *_topic_arguments(LABELED_TOPIC), *_TABLE, _BUNDLE)
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Land a topic's new records in a table, and continue the live model on the table's unused pairs."""
+    run = refresh.refresh_model(spark, _broker(args), args.topic, _table(args), Bundle(spark, args.bundle))
+    print("Landed {n_landed} records and learnt from {n_pairs} pairs; version {model_version} is live".format(**run))
+
+
 @_job("retrain-stream", _INBOX, _BUNDLE, *_STREAM)
 def _retrain_stream(spark: SparkSession, args: Namespace) -> None:
     """Continue the live model on every batch that arrives."""

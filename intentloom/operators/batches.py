@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from intentloom.names import BATCH_ID, LABEL
 from intentloom.operators.cleaning import blank_out_invalid, dedup_pairs
+from intentloom.operators.findings import report
 from intentloom.operators.gates import MIN_CLASS_SIZE
 from intentloom.operators.labels import Labels
+from intentloom.operators.sizing import SizedTable
 
 ACCEPTED = "accepted"
+READABLE = "readable"
 EMPTY = "empty"
 UNKNOWN_LABEL = "unknown_label"
 SMALL_CLASS = "small_class"
@@ -28,6 +31,13 @@ def label_faults(pairs: DataFrame, labels: Labels, by: Sequence[str] = ()) -> Da
     return classes.withColumn("fault", F.when(~labels.knows(), UNKNOWN_LABEL).when(too_small, SMALL_CLASS))
 
 
+def without_faulty_labels(pairs: DataFrame, labels: Labels) -> DataFrame:
+    """Stored, deduplicated pairs without the labels that would get a batch rejected. Those are reported."""
+    classes = SizedTable.of(label_faults(pairs, labels))
+    report(classes.frame.where("fault IS NOT NULL").select(LABEL, "fault", "n_pairs"), "Intents were left out")
+    return classes.where(F.isnull("fault")).join_onto(pairs, [LABEL], "left_semi")
+
+
 def batch_verdicts(classes: DataFrame) -> DataFrame:
     """From the :func:`label_faults` of each batch, one row per batch with its counts and ``verdict``.
 

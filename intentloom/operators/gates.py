@@ -37,15 +37,8 @@ def check_filled(messages: DataFrame, slots: Sequence[Slot], text: str = TEXT, r
     )
 
 
-def check_class_sizes(
-    pairs: DataFrame, minimum: int = MIN_CLASS_SIZE, by: Sequence[str] = (), label: str = LABEL
-) -> DataFrame:
-    """The labels of deduplicated messages that have fewer than ``minimum`` rows, with ``n_rows``."""
-    return pairs.groupBy(*by, label).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") < minimum)
-
-
-def single_text_labels(messages: DataFrame, by: Sequence[str] = (), text: str = TEXT, label: str = LABEL) -> DataFrame:
-    """The labels that have only one distinct text, with that text and its ``n_rows``.
+def check_class_sizes(messages: DataFrame, by: Sequence[str] = (), text: str = TEXT, label: str = LABEL) -> DataFrame:
+    """The labels too small for a holdout, having one distinct text, with that text and its ``n_rows``.
 
     Such a label's lowest text is also its highest, which can be found without shuffling the messages.
     """

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloom.errors import VerificationError
-from intentloom.names import LABEL
-from intentloom.operators.batches import label_faults
+from intentloom.operators.batches import without_faulty_labels
 from intentloom.operators.cleaning import dedup_pairs
-from intentloom.operators.findings import report
 from intentloom.operators.labels import Labels
 from intentloom.operators.records import decode_records, encode_labeled, labeled_messages
-from intentloom.operators.sizing import SizedTable, collect_at_most
+from intentloom.operators.sizing import collect_at_most
 from intentloom.sources.inbox import Inbox
 from intentloom.sources.lakehouse import LakehouseTable
 from intentloom.sources.storage import StoragePath
@@ -44,6 +42,7 @@ def ingest_new_records(
     offsets reached only after the append. A run that stopped before that is repeated under the same number, and
     leaves out whatever part of it has landed.
     """
+    broker.require_ranges()
     log = StoragePath(spark, progress)
     finished = log.children()
     last = (log / finished[-1]).read_json() if finished else {"run_no": 0, "next_offsets": {}}
@@ -91,7 +90,4 @@ def deliver_retrain_batch(records: DataFrame, labels: Labels, inbox: Inbox) -> i
 
     Labels that would get the batch rejected, because they are unknown or have one text, are left out and reported.
     """
-    pairs = materialize(dedup_pairs(labeled_messages(records)))
-    classes = SizedTable.of(label_faults(pairs, labels))
-    report(classes.frame.where("fault IS NOT NULL").select(LABEL, "fault", "n_pairs"), "Intents were left out")
-    return inbox.deliver(classes.where(F.isnull("fault")).join_onto(pairs, [LABEL], "left_semi"))
+    return inbox.deliver(without_faulty_labels(materialize(dedup_pairs(labeled_messages(records))), labels))

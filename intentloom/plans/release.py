@@ -7,9 +7,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from intentloom.errors import VerificationError
+from intentloom.functions.logits import max_abs_difference, predicted_id
 from intentloom.models.bundle import Bundle, Manifest
 from intentloom.models.onnx_export import OnnxClassifier, OnnxExport
-from intentloom.models.scoring import with_form_predictions, with_label_ids
+from intentloom.models.scoring import with_label_ids
 from intentloom.names import ACTUAL_ID, PREDICTED_ID, ROW_ID, SPLIT, TEST, TEXT, VALIDATION
 from intentloom.operators.cleaning import drop_invalid
 from intentloom.operators.evaluation import Confusion
@@ -17,7 +19,9 @@ from intentloom.operators.labels import Labels
 from intentloom.operators.parity import FORM, FP32, INT8, aligned_predictions, choose_precision, with_predictions
 from intentloom.operators.sizing import local_frame
 from intentloom.sources.storage import StoragePath
-from intentloom.workspace import checkpoint, run_together
+from intentloom.workspace import checkpoint, materialize, run_together
+
+_TEST_CONFUSION = "test_confusion_matrix"
 
 
 @dataclass(frozen=True)
@@ -34,14 +38,27 @@ def release_export(
 ) -> tuple[Manifest, DataFrame]:
     """Score the validation messages with the ``fp32`` and ``int8`` exports and publish the cheaper one that holds up.
 
-    Returns its manifest and the one row of :func:`~intentloom.operators.parity.choose_precision`.
+    Returns its manifest and the one row of :func:`~intentloom.operators.parity.choose_precision`, which the bundle's
+    metrics record along with the ``max_logit_difference`` between the two.
     """
-    forms = {form: OnnxClassifier(exports[form], labels) for form in (FP32, INT8)}
-    messages = drop_invalid(validation).where(labels.knows())
-    comparison = checkpoint(choose_precision(with_form_predictions(messages, forms)))
-    measures = comparison.first().asDict()
-    precision = measures["decision"]
-    return bundle.publish_export(forms[precision], model_name, precision, {"precisions": measures}), comparison
+    messages = labels.encode(drop_invalid(validation), ACTUAL_ID, "inner")
+    scored = materialize(
+        messages.withColumns({form: exports[form].logits(TEXT) for form in (FP32, INT8)}).select(
+            ACTUAL_ID,
+            *(predicted_id(form, len(labels)).alias(f"{form}_{PREDICTED_ID}") for form in (FP32, INT8)),
+            max_abs_difference(FP32, INT8).alias("difference"),
+        )
+    )
+    comparison, farthest = run_together(
+        validation.sparkSession,
+        lambda: checkpoint(choose_precision(scored)),
+        scored.dropna().agg(F.max("difference").alias("max_logit_difference")).first,
+    )
+    measures = comparison.first().asDict() | farthest.asDict()
+    if not measures["n_messages"] and not scored.isEmpty():
+        raise VerificationError(f"The exports do not give {len(labels)} finite logits for any validation message")
+    chosen = OnnxClassifier(exports[measures["decision"]], labels)
+    return bundle.publish_export(chosen, model_name, measures["decision"], {"precisions": measures}), comparison
 
 
 def evaluate_published(test: DataFrame, bundle: Bundle, manifest: Manifest) -> Published:
@@ -69,6 +86,11 @@ def final_test_report(outputs: DataFrame, labels: Labels, folder: str) -> DataFr
     return test_report.select(F.lit(comparison["decision"]).alias(FORM), "*")
 
 
+def read_test_confusion(bundle: Bundle, manifest: Manifest) -> DataFrame:
+    """The complete confusion matrix that :func:`evaluate_published` stored for a version."""
+    return bundle.folder.spark.read.parquet(str(bundle.version_folder(manifest) / _TEST_CONFUSION))
+
+
 def store_predictions(scored: DataFrame, path: StoragePath) -> DataFrame:
     """Write scored messages to a new dataset and scan it. Texts are left out where ``row_id`` identifies them."""
     predictions = scored.drop(SPLIT, TEXT) if ROW_ID in scored.columns else scored.drop(SPLIT)
@@ -84,7 +106,7 @@ def store_test_report(predictions: DataFrame, labels: Labels, folder: StoragePat
         predictions.sparkSession,
         class_report.collect,
         confusion.metrics().first,
-        lambda: confusion.matrix().write.parquet(str(folder / "test_confusion_matrix")),
+        lambda: confusion.matrix().write.parquet(str(folder / _TEST_CONFUSION)),
     )
     entries = [row.asDict() for row in sorted(rows)]
     (folder / "test_metrics.json").write_json({**context, "test_metrics": metrics.asDict(), "test_report": entries})

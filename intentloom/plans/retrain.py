@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from intentloom.models.bundle import Bundle
 from intentloom.models.scoring import with_form_predictions
 from intentloom.models.training import keep_best
-from intentloom.names import BATCH_ID, LABEL, TEXT, TRAIN, VALIDATION
+from intentloom.names import BATCH_ID, LABEL, MISSING_COLUMN, TEXT, TRAIN, VALIDATION
 from intentloom.operators.batches import ACCEPTED, EMPTY, batch_pairs, batch_verdicts, label_faults
 from intentloom.operators.cleaning import dedup_pairs, drop_invalid
 from intentloom.operators.findings import describe
@@ -74,10 +75,16 @@ class Retrainer:
         """Process waiting batches in order. They are validated and cut together; only the training is sequential."""
         if not batch_ids:
             return []
-        pairs = materialize(batch_pairs(self.inbox.read(batch_ids)))
+        pairs, *lacking = run_together(
+            self.inbox.spark,
+            lambda: materialize(batch_pairs(self.inbox.read(batch_ids))),
+            *(partial(self.inbox.missing_columns, batch_id) for batch_id in batch_ids),
+        )
+        missing = {batch_id: names for batch_id, names in zip(batch_ids, lacking) if names}
         classes = checkpoint(label_faults(pairs, self.bundle.load_labels(), [BATCH_ID]))
         verdicts = {row[BATCH_ID]: row for row in collect_at_most(batch_verdicts(classes), len(batch_ids), "batches")}
-        accepted = [batch_id for batch_id, row in verdicts.items() if row.verdict == ACCEPTED]
+        verdicts |= dict.fromkeys(missing, {"n_pairs": None, "verdict": MISSING_COLUMN})
+        accepted = [batch_id for batch_id, row in verdicts.items() if row["verdict"] == ACCEPTED]
         usable = pairs.where(F.col(BATCH_ID).isin(accepted) & F.isnotnull(LABEL)).select(TEXT, LABEL, BATCH_ID)
         holdouts = materialize(stratified_holdout(usable, by=[BATCH_ID]), [BATCH_ID, "side"]) if accepted else None
 
@@ -87,42 +94,54 @@ class Retrainer:
             receipt = {BATCH_ID: batch_id, "inbox": self.inbox.folder.uri}
             receipt |= {"n_pairs": found["n_pairs"], "verdict": found["verdict"]}
             if batch_id in accepted:
-                outcome = self._continue_training(receipt, holdouts.where(F.col(BATCH_ID) == batch_id))
+                holdout = holdouts.where(F.col(BATCH_ID) == batch_id)
+                outcome = Outcome(publish_retrained(self.bundle, holdout, receipt), holdout)
+            elif batch_id in missing:
+                outcome = self._reject(receipt, f"it lacks the columns {missing[batch_id]}")
             else:
-                outcome = self._reject(receipt, classes.where(F.col(BATCH_ID) == batch_id))
+                faults = classes.where((F.col(BATCH_ID) == batch_id) & F.isnotnull("fault"))
+                outcome = self._reject(receipt, describe(faults.select(LABEL, "fault")) or "no valid rows")
             self.inbox.mark_processed(batch_id, outcome.receipt)
             outcomes.append(outcome)
         return outcomes
 
     def _last_published_receipt(self) -> dict[str, Any] | None:
-        receipts = (self.bundle.manifest(version).get("receipt") for version in reversed(self.bundle.versions()))
-        return next((receipt for receipt in receipts if receipt and receipt["inbox"] == self.inbox.folder.uri), None)
-
-    def _continue_training(self, receipt: dict[str, Any], holdout: DataFrame) -> Outcome:
-        """A model that is live in ``int8`` stays so only if that precision still holds up on the holdout."""
-        live = self.bundle.manifest()
-        train, validation = (holdout.where(F.col("side") == side) for side in (TRAIN, VALIDATION))
-        fit = keep_best(self.bundle.load_checkpoint(live["version"]).epochs(train), validation, stop_early=False)
-        metrics = {"validation": fit.metrics, "history": fit.history}
-        precision, macro_f1 = FP32, fit.metrics["macro_f1"]
-        if live["precision"] == INT8:
-            forms = {form: fit.model.at_precision(form) for form in (FP32, INT8)}
-            metrics["precisions"] = choose_precision(with_form_predictions(validation, forms)).first().asDict()
-            precision = metrics["precisions"]["decision"]
-            macro_f1 = metrics["precisions"][f"{precision}_macro_f1"]
-
-        score = {"validation_macro_f1": macro_f1}
-        receipt = {**receipt, **score, "validation_rows": fit.metrics["n_rows"], "model_version": live["version"] + 1}
-        self.bundle.publish(fit.model, metrics, precision, continues=live["version"], receipt=receipt, **score)
-        return Outcome(receipt, holdout)
-
-    def _reject(self, receipt: dict[str, Any], classes: DataFrame) -> Outcome:
-        reason = describe(classes.where("fault IS NOT NULL").select(LABEL, "fault")) or "no valid rows"
+        own = (receipt for receipt in self.bundle.receipts() if receipt.get("inbox") == self.inbox.folder.uri)
+        return next(own, None)
+
+    def _reject(self, receipt: dict[str, Any], reason: str) -> Outcome:
         logger.warning("Batch %d was rejected as %s: %s", receipt[BATCH_ID], receipt["verdict"], reason)
         self.inbox.set_aside(receipt[BATCH_ID])
         return Outcome({**receipt, "reason": reason, "model_version": self.bundle.manifest()["version"]})
 
 
+def publish_retrained(bundle: Bundle, holdout: DataFrame, receipt: dict[str, Any]) -> dict[str, Any]:
+    """Continue the live model on the train side of ``holdout``, and publish the epoch that does best on the other.
+
+    Weights that are live in ``int8`` stay so only if that precision still holds up. An export's graph is frozen in its
+    one precision, so there is nothing to compare. Returns ``receipt`` with the outcome, as the manifest carries it.
+    """
+    live = bundle.manifest()
+    start = bundle.load_checkpoint(live["version"])
+    sides = [holdout.where(F.col("side") == side) for side in (TRAIN, VALIDATION)]
+    train, validation = run_together(holdout.sparkSession, *(partial(start.examples, side) for side in sides))
+    fit = keep_best(start.epochs(train), validation, stop_early=False)
+
+    compared = live["precision"] == INT8 and not start.export
+    metrics = {"validation": fit.metrics, "history": fit.history, "precisions_compared": compared}
+    precision, macro_f1 = live["precision"], fit.metrics["macro_f1"]
+    if compared:
+        forms = {form: fit.model.at_precision(form) for form in (FP32, INT8)}
+        metrics["precisions"] = choose_precision(with_form_predictions(sides[1], forms)).first().asDict()
+        precision = metrics["precisions"]["decision"]
+        macro_f1 = metrics["precisions"][f"{precision}_macro_f1"]
+
+    score = {"validation_macro_f1": macro_f1}
+    receipt = {**receipt, **score, "validation_rows": fit.metrics["n_rows"], "model_version": live["version"] + 1}
+    bundle.publish(fit.model, metrics, precision, continues=live["version"], receipt=receipt, **score)
+    return receipt
+
+
 def retrain_if_no_worse(
     batch: DataFrame, validation: DataFrame, bundle: Bundle, tolerance: Tolerance = PROMOTION_TOLERANCE
 ) -> dict[str, Any]:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from intentloom.names import BATCH_ID
 from intentloom.operators.batches import batch_pairs, batch_verdicts, label_faults
 from intentloom.operators.cleaning import dedup_pairs, drop_invalid
-from intentloom.operators.gates import single_text_labels
+from intentloom.operators.gates import check_class_sizes
 from intentloom.operators.labels import unknown_labels
 from intentloom.operators.splitting import stratified_holdout
 from intentloom.queries.tables import intent_labels, table
@@ -33,7 +33,7 @@ def unknown_batch_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undersized_batch_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of each batch with a single text, which cannot be on both sides of a holdout."""
-    return single_text_labels(drop_invalid(_batches(spark, data_dir)), [BATCH_ID])
+    return check_class_sizes(drop_invalid(_batches(spark, data_dir)), [BATCH_ID])
 
 
 def validate_retrain_batches(spark: SparkSession, data_dir: str) -> DataFrame:

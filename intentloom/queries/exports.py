@@ -9,6 +9,7 @@ from intentloom.models.onnx_export import score_exports
 from intentloom.names import ACTUAL_ID, LABEL, PREDICTED_ID, ROW_ID, SPLIT, TEST, TEXT, VALIDATION
 from intentloom.operators import parity
 from intentloom.operators.cleaning import drop_invalid
+from intentloom.operators.labels import decode_labels
 from intentloom.operators.parity import FORM, FP32, INT8, SOURCE
 from intentloom.operators.records import labeled_messages
 from intentloom.operators.sizing import use_all_cores
@@ -32,8 +33,9 @@ def _split_to_score(spark: SparkSession, data_dir: str, split: str) -> DataFrame
 def decode_logit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label that each stored row of logits stands for; none where the logits are unusable."""
     predictions = parity.with_predictions(table(spark, data_dir, "export_logits"), N_INTENTS)
-    name = intent_labels(spark, data_dir).name_of(F.col(PREDICTED_ID))
-    return predictions.select(ROW_ID, FORM, PREDICTED_ID).distinct().withColumn("predicted", name)
+    vocabulary = intent_labels(spark, data_dir).table(spark, "predicted", PREDICTED_ID)
+    ids = predictions.select(ROW_ID, FORM, PREDICTED_ID).distinct()
+    return decode_labels(ids, vocabulary, "predicted", PREDICTED_ID)
 
 
 def export_alignment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +90,20 @@ def export_parity_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def released_export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the export that validation chooses, run it over the test split from its bundle, and report per intent."""
+    published = _release_and_test(spark, data_dir, Bundle(spark, new_folder(spark, "bundle")))
+    return published.test_report.select(F.lit(published.manifest["precision"]).alias(FORM), "*")
+
+
+def deployed_test_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the export that validation chooses, how many test messages of each intent get each label, zeros included."""
     bundle = Bundle(spark, new_folder(spark, "bundle"))
+    manifest = _release_and_test(spark, data_dir, bundle).manifest
+    return release.read_test_confusion(bundle, manifest).select(F.lit(manifest["precision"]).alias("export_name"), "*")
+
+
+def _release_and_test(spark: SparkSession, data_dir: str, bundle: Bundle) -> release.Published:
     manifest, _ = _release_export(spark, data_dir, bundle)
-    test = drop_invalid(_split_to_score(spark, data_dir, TEST))
-    test_report = release.evaluate_published(test, bundle, manifest).test_report
-    return test_report.select(F.lit(manifest["precision"]).alias(FORM), "*")
+    return release.evaluate_published(drop_invalid(_split_to_score(spark, data_dir, TEST)), bundle, manifest)
 
 
 def _release_export(spark: SparkSession, data_dir: str, bundle: Bundle) -> tuple[Manifest, DataFrame]:

@@ -8,10 +8,11 @@ from intentloom.models.onnx_export import OnnxClassifier, OnnxExport
 from intentloom.names import SPLIT
 from intentloom.operators.labels import Labels
 from intentloom.operators.parity import INT8
+from intentloom.operators.sizing import collect_at_most
 from intentloom.operators.templates import Slot, slots_from_table
-from intentloom.sources.datasets import read_messages
+from intentloom.plans.ingest import MAX_TOPIC_PARTITIONS
 from intentloom.sources.lakehouse import LakehouseTable
-from intentloom.sources.topics import RECORD_SCHEMA, FolderBroker
+from intentloom.sources.topics import LABELED_TOPIC, RECORD_SCHEMA, FolderBroker, Offsets
 from intentloom.workspace import new_folder, run_together
 
 SCHEMAS = {
@@ -40,7 +41,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_messages(spark, table_path(data_dir, name), SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stored_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
@@ -59,6 +60,13 @@ def recorded_topics(data_dir: str) -> FolderBroker:
     return FolderBroker(table_path(data_dir, "topic_records"))
 
 
+def halfway_offsets(spark: SparkSession, data_dir: str) -> Offsets:
+    """For each partition of the labelled topic, the offset just past the middle of its range."""
+    past_middle = F.expr("min(record_offset) + (max(record_offset) - min(record_offset)) DIV 2 + 1")
+    middles = recorded_topics(data_dir).read(spark, LABELED_TOPIC).groupBy("partition_no").agg(past_middle)
+    return dict(collect_at_most(middles, MAX_TOPIC_PARTITIONS, "topic partitions"))
+
+
 def model_exports(spark: SparkSession, data_dir: str, *names: str) -> dict[str, OnnxExport]:
     return OnnxExport.from_tables(table(spark, data_dir, "model_exports"), table(spark, data_dir, "token_vocab"), names)
 

@@ -1,14 +1,19 @@
 """Publishing messages to topics and loading topics into the lakehouse, in batches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from intentloom.names import LABEL, TEST, TEXT
 from intentloom.operators.profile import preview
 from intentloom.operators.records import audit_records, readable_records
-from intentloom.operators.sizing import collect_at_most
 from intentloom.plans import ingest
-from intentloom.queries.tables import intent_labels, new_lakehouse_table, recorded_topics, stored_split, table
+from intentloom.queries.tables import (
+    halfway_offsets,
+    intent_labels,
+    new_lakehouse_table,
+    recorded_topics,
+    stored_split,
+    table,
+)
 from intentloom.sources.inbox import Inbox
 from intentloom.sources.topics import LABELED_TOPIC, UNLABELED_TOPIC, FolderBroker
 from intentloom.workspace import new_folder
@@ -47,10 +52,7 @@ def lakehouse_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the labelled topic in three runs: the lower half of each partition's offsets, the rest, and nothing new."""
     broker, target, progress = recorded_topics(data_dir), new_lakehouse_table(spark), new_folder(spark, "progress")
-    past_middle = F.expr("min(record_offset) + (max(record_offset) - min(record_offset)) DIV 2 + 1")
-    middles = broker.read(spark, LABELED_TOPIC).groupBy("partition_no").agg(past_middle)
-    halfway = dict(collect_at_most(middles, ingest.MAX_TOPIC_PARTITIONS, "topic partitions"))
-    for end in (halfway, None, None):
+    for end in (halfway_offsets(spark, data_dir), None, None):
         ingest.ingest_new_records(spark, broker, LABELED_TOPIC, target, progress, end)
     return target.scan(spark).select(
         "partition_no", "record_offset", "run_no", "command_key", TEXT, LABEL, "kafka_timestamp"

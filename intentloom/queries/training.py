@@ -12,12 +12,14 @@ from intentloom.models.training import HISTORY_SCHEMA, Checkpoint, train_classif
 from intentloom.names import BATCH_ID, LABEL, ROW_ID, SPLIT, TEST, TEXT, VALIDATION
 from intentloom.operators.selection import MODEL
 from intentloom.operators.sizing import local_frame
-from intentloom.plans import retrain, train
+from intentloom.plans import refresh, retrain, train
 from intentloom.plans.prepare import CONFLICT, prepare_messages
 from intentloom.plans.train import TrainingData
+from intentloom.queries import tables
 from intentloom.queries.tables import deployed_bundle, intent_labels, stored_split, table, template_slots
 from intentloom.sources.datasets import read_split_folder
 from intentloom.sources.inbox import Inbox
+from intentloom.sources.topics import LABELED_TOPIC
 from intentloom.streaming import retraining
 from intentloom.streaming.runs import StreamRun
 from intentloom.workspace import new_folder, run_together
@@ -54,7 +56,7 @@ def train_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The epochs of a training run that stops once validation stops improving. The kept checkpoint is verified."""
-    data = _training_data(spark, data_dir).with_stored_validation()
+    data = _training_data(spark, data_dir)
     checkpoints = Bundle(spark, new_folder(spark, "checkpoints"))
     fit = train.train_with_early_stopping(data, Checkpoint.untrained(GradientDescent(), data.labels), checkpoints)
     train.verify_checkpoint(data, fit, checkpoints.load_classifier())
@@ -142,6 +144,15 @@ def retrain_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, inbox.receipts(), retrain.RECEIPT_SCHEMA)
 
 
+def retrain_from_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three scheduled runs from topic to model: half of the records have arrived, then all, then nothing new."""
+    broker, target = tables.recorded_topics(data_dir), tables.new_lakehouse_table(spark)
+    bundle = Bundle(spark, deployed_bundle(spark, data_dir))
+    ends = (tables.halfway_offsets(spark, data_dir), None, None)
+    runs = [refresh.refresh_model(spark, broker, LABELED_TOPIC, target, bundle, end) for end in ends]
+    return local_frame(spark, runs, refresh.RUN_SCHEMA)
+
+
 def gated_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on the newest batch, and replace the live model only if the original validation split does not suffer."""
     batch_id, batch = _newest_batch(spark, data_dir)

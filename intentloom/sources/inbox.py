@@ -8,14 +8,20 @@
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentloom.names import BATCH_ID, LABEL, MESSAGE_SCHEMA, TEXT
-from intentloom.sources.datasets import stream_messages
+from intentloom.names import BATCH_ID, LABEL, MESSAGE_SCHEMA, MISSING_COLUMN, TEXT
+from intentloom.operators.batches import EMPTY, READABLE
+from intentloom.operators.cleaning import is_complete
+from intentloom.operators.findings import require_columns
+from intentloom.operators.sizing import local_frame
+from intentloom.sources.datasets import read_dataset, stream_messages
 from intentloom.sources.storage import StoragePath
+from intentloom.workspace import run_together
 
 _DELIVERY = f"{BATCH_ID}="
 
@@ -41,7 +47,8 @@ class Inbox:
         return [batch_id for batch_id in self.delivered() if self._receipt(batch_id).name not in done]
 
     def deliver(self, messages: DataFrame, batch_id: int | None = None) -> int:
-        """Add one delivery, by default under the next free id, and return its id."""
+        """Add one delivery, by default under the next free id, and return its id. Fails if it lacks a column."""
+        require_columns(messages, (TEXT, LABEL), "The batch")
         if batch_id is None:
             batch_id = max(self.delivered(), default=0) + 1
         if not self.delivery(batch_id).write_dataset_once(messages.select(TEXT, LABEL)):
@@ -56,6 +63,12 @@ class Inbox:
         for batch_id in written.delivered():
             written.delivery(batch_id).rename(self.delivery(batch_id))
 
+    def missing_columns(self, batch_id: int) -> list[str]:
+        """The required columns that a delivery's files lack. :meth:`read` would take them for columns of nulls."""
+        delivery = self.delivery(batch_id)
+        stored = read_dataset(self.spark, str(delivery)).columns if delivery.children() else (TEXT, LABEL)
+        return [name for name in (TEXT, LABEL) if name not in stored]
+
     def read(self, batch_ids: Sequence[int]) -> DataFrame:
         """The whole deliveries with these ids, with their ``batch_id``."""
         reader = self.spark.read.schema(f"{MESSAGE_SCHEMA}, {BATCH_ID} long").option("basePath", str(self.folder))
@@ -69,7 +82,9 @@ class Inbox:
         return messages.withColumn(BATCH_ID, batch_id)
 
     def set_aside(self, batch_id: int) -> None:
-        (self.folder / "_rejected" / f"batch-{batch_id}").write_dataset_once(self.read([batch_id]))
+        delivery = self.delivery(batch_id)
+        stored = read_dataset(self.spark, str(delivery)) if delivery.children() else self.read([batch_id])
+        (self.folder / "_rejected" / f"batch-{batch_id}").write_dataset_once(stored)
 
     def mark_processed(self, batch_id: int, receipt: dict[str, Any]) -> None:
         self._receipt(batch_id).write_json(receipt)
@@ -80,3 +95,22 @@ class Inbox:
 
     def _receipt(self, batch_id: int) -> StoragePath:
         return self.folder / "_receipts" / f"{batch_id}.json"
+
+
+def inspect_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Per Parquet delivery: ``path``, ``n_rows``, ``has_<column>`` for text and label, ``n_valid`` and ``verdict``.
+
+    The verdict is ``missing_column``, with a null ``n_valid``, unless both are stored under exactly their names. It is
+    ``empty`` if no row has more than white space in both, and otherwise ``readable``.
+    """
+
+    def inspect(path: str) -> dict[str, Any]:
+        stored = read_dataset(spark, path)
+        has = {f"has_{name}": name in stored.columns for name in (TEXT, LABEL)}
+        if not all(has.values()):
+            return {"path": path, **has, "n_rows": stored.count(), "verdict": MISSING_COLUMN}
+        n_rows, n_valid = stored.agg(F.count("*"), F.count_if(is_complete())).first()
+        return {"path": path, **has, "n_rows": n_rows, "n_valid": n_valid, "verdict": READABLE if n_valid else EMPTY}
+
+    schema = f"path string, n_rows long, has_{TEXT} boolean, has_{LABEL} boolean, n_valid long, verdict string"
+    return local_frame(spark, run_together(spark, *(partial(inspect, path) for path in paths)), schema)

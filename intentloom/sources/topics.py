@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from intentloom.errors import ConfigurationError
 from intentloom.sources.datasets import stream_messages
 from intentloom.sources.storage import StoragePath
 from intentloom.streaming.runs import StreamRun
@@ -37,13 +38,18 @@ class KafkaBroker:
     """Topics on a Kafka cluster; the session needs Spark's Kafka connector.
 
     ``options`` go to the connector, for example for authentication or ``minPartitions``. The connector wants every
-    partition named in a range, so ``partitions`` should be given if some may never have held a record.
+    partition named in a range, even one that has never held a record, so ranges need the number of ``partitions``.
     """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: int = 0
 
+    def require_ranges(self) -> None:
+        """Fail unless reads can start and end at given offsets."""
+        if self.partitions < 1:
+            raise ConfigurationError("Resuming from offsets on Kafka needs the broker option partitions=N")
+
     def reader_options(self, topic: str, start: Offsets | None = None, end: Offsets | None = None) -> dict[str, str]:
         # Records are keyed by label, so one partition can hold much of a topic; this splits it among tasks.
         options = {"maxRecordsPerPartition": "1000000", **self._connection(), "subscribe": topic}
@@ -86,6 +92,7 @@ class KafkaBroker:
         return {**self.options, "kafka.bootstrap.servers": self.servers}
 
     def _range(self, topic: str, offsets: Offsets, otherwise: int) -> str:
+        self.require_ranges()
         return json.dumps({topic: {**dict.fromkeys(range(self.partitions), otherwise), **offsets}})
 
 
@@ -100,6 +107,9 @@ class FolderBroker:
     partitions: int = 12
     files_per_batch: int | None = None
 
+    def require_ranges(self) -> None:
+        """A folder can always be read from given offsets."""
+
     def read(
         self, spark: SparkSession, topic: str, start: Offsets | None = None, end: Offsets | None = None
     ) -> DataFrame:

@@ -26,13 +26,14 @@ def run(spark, tmp_path, capsys):
 def test_from_csv_to_a_retrained_model(spark, tmp_path, run):
     lines = [f'"{text}, {{{{Person Name}}}}",{label}\n' for text, label in shop_messages(0, 150)]
     (tmp_path / "corpus.csv").write_text("".join(["instruction,intent\n", *lines, *lines]))
+    assert "loaded" in run("import @corpus.csv @imported --single-line")
     assert "imbalance_ratio" in run("explore @*.csv @reports")
     assert "|train     |105 " in run("prepare @corpus.csv @prepared --strict")
     assert "as version 0" in run("train @prepared/splits @bundle --strict")
     assert run("classify @bundle", "Where is the parcel?", "my money back").split() == ["track", "refund"]
 
     run("predict @bundle @prepared/splits/split_name=test @labelled")
-    assert spark.read.parquet(f"{tmp_path}/labelled").where("predicted = intent").count() == 30
+    assert spark.read.parquet(run("locate @labelled").strip()).where("predicted = intent").count() == 30
     run("produce-stream @prepared/splits/split_name=test @topics @progress/producer")
     run("classify-stream @bundle @topics @classified @progress/classifier")
     assert spark.read.parquet(f"{tmp_path}/classified").where("NOT rejected").count() == 30
@@ -50,6 +51,12 @@ def test_from_csv_to_a_retrained_model(spark, tmp_path, run):
     assert Bundle(spark, f"{tmp_path}/bundle").versions() == [0, 1, 2]
     splits = "@prepared/splits/split_name=test @prepared/splits/split_name=validation"
     assert "promoted: True" in run(f"retrain-gated {splits} @bundle")
+    assert "from 30 pairs; version 4" in run("refresh @topics shop.refreshed @bundle --location @lake")
+
+    frame(spark, shop_messages(0, 9)).drop("intent").write.parquet(f"{tmp_path}/unlabelled")
+    assert "missing_column" in run("check-batch @unlabelled @faulty")
+    run("deliver @unlabelled @inbox", exit_code=1)
+    run("retrain-gated @unlabelled @prepared/splits/split_name=validation @bundle", exit_code=1)
 
 
 def test_from_a_topic_to_the_lakehouse(spark, tmp_path, run):
@@ -74,7 +81,7 @@ def test_from_a_topic_to_the_lakehouse(spark, tmp_path, run):
     assert spark.table("shop.incremental").count() == 24
 
 
-def test_supplied_exports_and_vectors(spark, tiny_data_dir, tmp_path, run):
+def test_supplied_exports(spark, tiny_data_dir, tmp_path, run):
     write_splits(tables.table(spark, tiny_data_dir, "split_messages"), f"{tmp_path}/splits")
     for name, export in tables.model_exports(spark, tiny_data_dir).items():
         (tmp_path / f"{name}.onnx").write_bytes(export.graph)
@@ -85,8 +92,3 @@ def test_supplied_exports_and_vectors(spark, tiny_data_dir, tmp_path, run):
     bundle = Bundle(spark, f"{tmp_path}/bundle")
     tested = (bundle.version_folder(bundle.manifest()) / "test_metrics.json").read_json()
     assert tested["test_metrics"]["accuracy"] > 0.8
-
-    vectors = spark.range(500).selectExpr("id AS token_id", "array(sin(id), cos(id)) AS vector")
-    vectors.write.parquet(f"{tmp_path}/vectors")
-    assert "macro_f1" in run("finetune @splits @vectors @tokenizer.json @tuned --name small")
-    assert Bundle(spark, f"{tmp_path}/tuned/small").manifest()["learner"]["kind"] == "encoder_fine_tuning"

@@ -106,6 +106,13 @@ def test_kafka_is_asked_for_every_partition_of_a_range():
     assert broker.reader_options("labelled") == {**options, "startingOffsets": "earliest"}
 
 
+def test_resuming_on_kafka_is_refused_without_the_number_of_partitions(spark, tmp_path):
+    # A made-up address; nothing connects to it.
+    broker = open_broker("kafka://broker.invalid:9092")
+    with pytest.raises(ConfigurationError, match="partitions=N"):
+        ingest.ingest_new_records(spark, broker, "labelled", new_lakehouse_table(spark), str(tmp_path))
+
+
 def test_kafka_rows_become_records_and_back(spark):
     kafka_schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     records = KafkaBroker.as_records(frame(spark, [(b"k", b"v", "labelled", 2, 7, NOON)], kafka_schema))

@@ -1,15 +1,22 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from intentloom.errors import GateError
 from intentloom.models.bundle import Bundle
+from intentloom.models.features import BIAS
 from intentloom.models.learners import GradientDescent, NaiveBayes
-from intentloom.models.training import train_classifier
+from intentloom.models.linear import Weights
+from intentloom.models.onnx_export import OnnxExport
+from intentloom.models.training import Checkpoint, train_classifier
 from intentloom.plans.predict import label_texts
 from intentloom.plans.retrain import Retrainer, retrain_if_no_worse
-from intentloom.queries import batches_sql, training
-from intentloom.sources.inbox import Inbox
+from intentloom.plans.train import TrainingData
+from intentloom.queries import batches_sql, tables, training
+from intentloom.sources.inbox import Inbox, inspect_deliveries
 from intentloom.streaming.retraining import retrain_on_arrival
 from intentloom.streaming.runs import StreamRun, await_all
 from tests.brute_force import largest_remainder
@@ -27,7 +34,11 @@ def retrainer(spark, tmp_path):
 
 
 def _messages_learnt(bundle):
-    return bundle.load_checkpoint().state[-1].sum()
+    return sum(cell["value"] for cell in bundle.load_checkpoint().state.to_pylist() if cell["feature"] == BIAS)
+
+
+def _metrics(bundle):
+    return (bundle.folder / bundle.manifest()["metrics_path"]).read_json()
 
 
 def _stop(*arguments, **keywords):
@@ -132,7 +143,60 @@ def test_a_model_that_is_live_in_int8_stays_so_if_it_holds_up(spark, retrainer):
     retrainer.inbox.deliver(frame(spark, NEW_WORDING))
     retrainer.apply_newest()
     assert (retrainer.bundle.manifest()["version"], retrainer.bundle.manifest()["precision"]) == (2, "int8")
-    assert retrainer.bundle.load_classifier().weights.dtype == np.int8
+    assert retrainer.bundle.load_classifier().weights.values.dtype == np.int8
+
+
+def test_retraining_falls_back_to_fp32_when_int8_does_not_hold_up(spark, retrainer, monkeypatch):
+    retrainer.bundle.publish(retrainer.bundle.load_checkpoint(), {}, "int8")
+    retrainer.inbox.deliver(frame(spark, shop_messages(50, 80)))
+    monkeypatch.setattr(Weights, "quantized", lambda weights: replace(weights, scale=0.0))
+    retrainer.apply_newest()
+    manifest = retrainer.bundle.manifest()
+    assert (manifest["precision"], manifest["validation_macro_f1"]) == ("fp32", 1.0)
+    assert _metrics(retrainer.bundle)["precisions"]["int8_agreement"] < 0.99
+
+
+def test_an_export_is_run_once_per_side_and_never_compared_with_itself(spark, tiny_data_dir, tmp_path, monkeypatch):
+    retrainer = Retrainer(spark, f"{tmp_path}/inbox", tables.deployed_bundle(spark, tiny_data_dir))
+    retrainer.inbox.deliver(frame(spark, [(text, "swap_size") for text, _ in NEW_WORDING]))
+    runs, logits = [], OnnxExport.logits
+    monkeypatch.setattr(OnnxExport, "logits", lambda export, text: runs.append(text) or logits(export, text))
+    retrainer.apply_newest()
+    metrics = _metrics(retrainer.bundle)
+    assert (len(runs), retrainer.bundle.manifest()["precision"], metrics["precisions_compared"]) == (2, "int8", False)
+    assert "fp32" not in str(metrics) and "agreement" not in str(metrics)
+
+
+@pytest.mark.parametrize(
+    ("stored", "missing"), [(["instruction"], "intent"), (["Instruction", "intent"], "instruction")]
+)
+def test_a_delivery_without_a_required_column_is_rejected_by_name(spark, retrainer, stored, missing):
+    delivery, path = frame(spark, NEW_WORDING).select(*stored), str(retrainer.inbox.delivery(1))
+    with pytest.raises(GateError, match=missing):
+        retrainer.inbox.deliver(delivery)
+    delivery.write.parquet(path)
+    found = inspect_deliveries(spark, [path]).first()
+    assert (found.n_rows, found[f"has_{missing}"], found.n_valid, found.verdict) == (10, False, None, "missing_column")
+    receipt = retrainer.apply_newest().receipt
+    assert receipt["verdict"] == "missing_column" and missing in receipt["reason"]
+    assert retrainer.bundle.versions() == [0]
+
+
+def test_a_small_batch_still_teaches_a_model_of_four_million_rows(spark, data_dir, tmp_path):
+    data = TrainingData.of(tables.table(spark, data_dir, "split_messages"), tables.intent_labels(spark, data_dir))
+    start = Checkpoint.untrained(NaiveBayes(), data.labels)
+    # A thousand copies of each message, a hundredth of them with an order number of their own.
+    numbered = data.train.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10))))
+    numbered = numbered.withColumn("instruction", F.concat_ws(" ", "instruction", F.abs(F.hash("row_id", "copy"))))
+    live, _ = next(start.epochs(start.examples(numbered).withColumn("copies", F.lit(100))))
+    retrainer = Retrainer(spark, f"{tmp_path}/inbox", f"{tmp_path}/bundle")
+    retrainer.bundle.publish(live, {})
+    assert _messages_learnt(retrainer.bundle) > 4_000_000
+
+    retrainer.inbox.deliver_all(tables.table(spark, data_dir, "retrain_batches"))
+    assert retrainer.apply_newest().receipt["n_pairs"] < 2_000
+    assert _metrics(retrainer.bundle)["validation"]["accuracy"] > 0.9
+    assert retrainer.bundle.load_checkpoint().validate(start.examples(data.validation))["accuracy"] > 0.9
 
 
 @pytest.mark.parametrize("query", [training.retrain_on_new_batch, training.retrain_deployed_export])
