@@ -134,20 +134,20 @@ def _learnable_rows() -> dict[str, list[tuple]]:
 
 def write_odd_tables(folder: Path, model_dir: str) -> str:
     """Growing tables that hold nothing but edge cases."""
-    return _write_tables(folder, model_dir, _odd_rows())
+    return write_tables(folder, model_dir, _odd_rows())
 
 
 def write_empty_tables(folder: Path, model_dir: str) -> str:
     """Growing tables without rows."""
-    return _write_tables(folder, model_dir, {name: [] for name in _odd_rows()})
+    return write_tables(folder, model_dir, {name: [] for name in _odd_rows()})
 
 
 def write_learnable_tables(folder: Path, model_dir: str) -> str:
     """The edge cases among enough regular messages to train on."""
-    return _write_tables(folder, model_dir, _odd_rows() | _learnable_rows())
+    return write_tables(folder, model_dir, _odd_rows() | _learnable_rows())
 
 
-def _write_tables(folder: Path, model_dir: str, rows: dict[str, list[tuple]]) -> str:
+def write_tables(folder: Path, model_dir: str, rows: dict[str, list[tuple]]) -> str:
     """Write ``rows`` beside the fixed tables of ``model_dir``."""
     for name, schema in SCHEMAS.items():
         table = pq.read_table(table_path(model_dir, name))
