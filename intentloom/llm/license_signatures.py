@@ -26,13 +26,15 @@ _JOINED = "(?: |(?=v?[123]))"
 _LATER = "(?:of the licen[cs]e )?or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
 _AS_PUBLISHED = "(?:as published by the free software foundation )?(?:either )?"
 _GPL = f"(?:(?:gnu )?general public {_LICENSE} (?:gpl )?{_AS_PUBLISHED}|(?:gnu )?gpl{_JOINED}){_V}"
-_LGPL = f"(?:(?:gnu )?(?:lesser|library) general public {_LICENSE} (?:lgpl )?{_AS_PUBLISHED}|(?:gnu )?lgpl{_JOINED}){_V}"
+_LGPL = f"(?:gnu )?(?:(?:lesser|library) general public {_LICENSE} (?:lgpl )?{_AS_PUBLISHED}|lgpl{_JOINED}){_V}"
 _AGPL = f"(?:(?:gnu )?affero (?:general public {_LICENSE}|gpl) (?:agpl )?{_AS_PUBLISHED}|(?:gnu )?agpl{_JOINED}){_V}"
 _GFDL = f"(?:(?:gnu )?free documentation {_LICENSE}|gfdl) {_V}"
 _BY = "(?:cc by|creative commons (?:by|attribution))"
 _NC = "(?:nc|non ?commercial)"
 _SA = "(?:sa|share ?alike)"
 _ND = "(?:nd|no ?deriv(?:s|atives?)(?: works)?)"
+_BY_NC_FRENCH = "(?:attribution|paternité) pas d(?: |’)utilisation commerciale"
+_BY_SPANISH = "(?:atribución|reconocimiento)"
 _CC_SITE = "creativecommons org licenses"
 _OSI_SITE = "opensource org licenses?"
 _GNU_SITE = "gnu org (?:licenses|copyleft)(?: old licenses)?"
@@ -53,7 +55,7 @@ _WORDINGS = [
     ("x11", "consortium", f"{_MIT_GRANT}{_gap(200)} the name of the x consortium shall not be used"),
     ("json", "evil", f"(?:{_MIT_GRANT}{_gap(100)} )?the software shall be used for good not evil"),
     ("ncsa", "hereby", f"{_MIT_GRANT}{_gap(10)} to deal with the software without restriction"),
-    ("bsd-4-clause", "advertising", f"{_BSD_GRANT}{_gap(90)} all advertising materials mentioning(?:{_gap(70)} endorse)?"),
+    ("bsd-4-clause", "advertising", f"{_BSD_GRANT}{_gap(90)} all advertising materials(?:{_gap(70)} endorse)?"),
     ("bsd-3-clause", "endorse", f"{_BSD_GRANT}{_gap(110)} used to endorse"),
     ("bsd-2-clause", "redistributions", f"{_BSD_GRANT}{_gap(50)} redistributions in binary form must reproduce"),
     ("bsd", "redistribution", _BSD_GRANT),
@@ -82,7 +84,7 @@ _WORDINGS = [
     ("unicode", "unicode", "to any person obtaining a copy of the unicode data files"),
     ("artistic-perl", "perl", "under the same terms as (?:the )?perl (?:5 programming language system )?itself"),
     ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any medium provided"),
-    ("cc-by-nc", "medium", f"permits (?:unrestricted |any )?{_NC} (?:re ?)?use distribution and reproduction in any medium"),
+    ("cc-by-nc", "medium", f"permits{_gap(1)} {_NC} (?:re ?)?use distribution and reproduction in any medium"),
 ]
 
 # The web addresses under which licences are published.
@@ -155,17 +157,17 @@ _NAMES = [
     ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle nutzung)"),
     ("cc-by-nd", "namensnennung", "namensnennung keine ?bearbeitung(?:en)?"),
     ("cc-by-sa", "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
-    ("cc-by-nc-nd", "commerciale", "(?:attribution|paternité) pas d(?: |’)utilisation commerciale pas de modifications?"),
-    ("cc-by-nc-sa", "commerciale", "(?:attribution|paternité) pas d(?: |’)utilisation commerciale partage dans les mêmes"),
-    ("cc-by-nc", "commerciale", "(?:attribution|paternité) pas d(?: |’)utilisation commerciale"),
+    ("cc-by-nc-nd", "commerciale", f"{_BY_NC_FRENCH} pas de modifications?"),
+    ("cc-by-nc-sa", "commerciale", f"{_BY_NC_FRENCH} partage dans les mêmes"),
+    ("cc-by-nc", "commerciale", f"{_BY_NC_FRENCH}"),
     ("cc-by-nd", "attribution paternité", "(?:attribution|paternité) pas de modifications?"),
     ("cc-by-sa", "partage", "(?:attribution|paternité) partage dans les mêmes conditions"),
-    ("cc-by-nc-nd", "atribución reconocimiento", "(?:atribución|reconocimiento) no ?comercial sin ?(?:obra ?)?derivadas?"),
-    ("cc-by-nc-sa", "atribución reconocimiento", "(?:atribución|reconocimiento) no ?comercial compartir ?igual"),
-    ("cc-by-nc", "atribución reconocimiento", "(?:atribución|reconocimiento) no ?comercial"),
-    ("cc-by-nd", "atribución reconocimiento", "(?:atribución|reconocimiento) sin ?(?:obra ?)?derivadas?"),
-    ("cc-by-sa", "atribución reconocimiento", "(?:atribución|reconocimiento) compartir ?igual"),
-    ("cc0-1.0", "cc0 zero", "(?:cc0|(?:cc|creative commons) zero)(?: 1 0)?(?: universal)?(?: public domain dedication)?"),
+    ("cc-by-nc-nd", "atribución reconocimiento", f"{_BY_SPANISH} no ?comercial sin ?(?:obra ?)?derivadas?"),
+    ("cc-by-nc-sa", "atribución reconocimiento", f"{_BY_SPANISH} no ?comercial compartir ?igual"),
+    ("cc-by-nc", "atribución reconocimiento", f"{_BY_SPANISH} no ?comercial"),
+    ("cc-by-nd", "atribución reconocimiento", f"{_BY_SPANISH} sin ?(?:obra ?)?derivadas?"),
+    ("cc-by-sa", "atribución reconocimiento", f"{_BY_SPANISH} compartir ?igual"),
+    ("cc0-1.0", "cc0 zero", "(?:cc0|(?:cc|creative commons) zero)(?: 1 0)?(?: universal)?"),
     ("apache-2.0", "apache", f"apache (?:software )?{_LICENSE} {_V}2(?: 0)?|apache {_V}2(?: 0)? {_LICENSE}d?"),
     ("apache-2.0", "apache", f"(?:{_LICENSE}(?: identifier)?|under(?: the)?) apache 2(?: 0)?"),
     ("apache-1.1", "apache", f"apache (?:software )?{_LICENSE} {_V}1 1"),
@@ -248,7 +250,7 @@ _NAMES = [
 _FAMILIES = [
     ("agpl", "affero agpl", f"(?:gnu )?affero (?:general public {_LICENSE}|gpl)|agpl"),
     ("lgpl", "general lgpl", f"(?:gnu )?(?:lesser|library) (?:gnu )?general public {_LICENSE}|lgpl"),
-    ("gpl", "gnu gpl", f"gnu (?:(?:general )?public {_LICENSE}|gpl)|gpl {_LICENSE}d?|under (?:the )?gpl(?! {_V}[123] )"),
+    ("gpl", "gnu gpl", f"gnu (?:(?:general )?public {_LICENSE}|gpl)|gpl {_LICENSE}d?|under (?:the )?gpl(?! {_V}\\d)"),
     ("gfdl", "documentation gfdl", f"(?:gnu )?free documentation {_LICENSE}|gfdl"),
     ("cc-by", "commons", "creative commons (?:attribution|by)"),
     ("creative-commons", "commons", f"creative commons (?:{_LICENSE}|lizenz)|(?:{_LICENSE}|licencia) creative commons"),
@@ -281,7 +283,7 @@ _FAMILIES = [
     ("open-government", "government", f"open government {_LICENSE}"),
     ("cern-ohl", "cern", f"cern (?:ohl|open hardware {_LICENSE})"),
     ("public-domain", "domain", "(?:released|placed|dedicated|put) (?:in|into|to) the public domain"),
-    ("public-domain", "domain", "(?:work|file|text|image|code|software|book) is in the public domain|public domain mark"),
+    ("public-domain", "domain", "(?:work|file|text|image|code|software) is in the public domain|public domain mark"),
     ("public-domain", "known", "no known copyright restrictions"),
     ("public-domain", "gemeinfrei", "(?:ist|sind) gemeinfrei"),
     ("us-government-work", "government", "work of the (?:u s|us|united states) (?:federal )?government"),
@@ -299,7 +301,7 @@ _FAMILIES = [
     ("no-copying", "redistributed", f"may not be{_gap(6)} redistributed"),
     ("non-commercial", "commercial noncommercial", "for (?:personal (?:and )?)?non ?commercial (?:use|purposes) only"),
     ("research-only", "research", "for (?:academic |non ?commercial )?research (?:use|purposes) only"),
-    ("no-ai-training", "train training", f"(?:may|must|shall) not be used (?:to train|for training){_gap(2)} (?:ai|models?)"),
+    ("no-ai-training", "train training", f"not be used (?:to train|for training){_gap(2)} (?:ai|models?)"),
     ("no-ai-training", "mining", "reserved including (?:those |rights )?for text and data mining"),
 ]
 
@@ -312,4 +314,4 @@ _PHRASES = [
 
 _TIERS = {WORDING: _WORDINGS, ADDRESS: _ADDRESSES, NAME: _NAMES, FAMILY: _FAMILIES, PHRASE: _PHRASES}
 
-SIGNATURES = tuple(Signature(*rule, priority, _CONFIDENCE[priority]) for priority, rules in _TIERS.items() for rule in rules)
+SIGNATURES = tuple(Signature(*rule, tier, _CONFIDENCE[tier]) for tier, rules in _TIERS.items() for rule in rules)

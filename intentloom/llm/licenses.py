@@ -75,7 +75,7 @@ class LicenseScanner:
 
 
 def _suppress_contained(detections: Iterable[Detection]) -> list[Detection]:
-    """One sweep in which containers come first. Of equal spans, the higher priority and then the earlier rule stands."""
+    """One sweep, containers first. Of equal spans, the higher priority and then the earlier rule stands."""
     farthest_end: dict[int, int] = {}
     resolved = []
     for found in sorted(detections, key=lambda d: (d.first_word, -d.end_word, -d.priority, d.signature)):
@@ -88,11 +88,11 @@ def _suppress_contained(detections: Iterable[Detection]) -> list[Detection]:
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES, text_column: str = TEXT) -> DataFrame:
-    """Add ``n_words``, all ``detections`` with their spans, and what the unsuppressed ones say: ``licenses``, ``score``.
+    """Add ``n_words``, all ``detections``, and the ``licenses`` and ``score`` of those that are not suppressed.
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, counted from 0. ``licenses`` is sorted and
-    distinct, and ``score`` is the best confidence. A null or empty text has no words, no licences and score 0. Every row
-    is scanned whole and on its own, and nothing is shuffled.
+    distinct, and ``score`` is the best confidence. A null or empty text has no words, no licences and score 0. Every
+    row is scanned whole and on its own, and nothing is shuffled.
     """
     scanner, arrow_type = LicenseScanner(signatures), to_arrow_type(DataType.fromDDL(_SCAN_TYPE))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from intentloom.llm.columns import ASCII_SPACE, DOC_ID, TEXT, ascii_lower, spare_name, text_or_empty
 from intentloom.llm.skew import salted_join
-from intentloom.workspace import materialize
+from intentloom.workspace import distill, materialize
 
 _KEY = ["key_high", "key_low"]
 
@@ -28,18 +28,22 @@ def drop_repeated_lines(
     id count as one document, and each is rewritten by its own text. Rows without an id count for nothing, but lose
     boilerplate like the others. Every row is returned.
     """
-    lines = materialize(_keyed_lines(docs, min_length, id_column, text_column))
+    lines = _keyed_lines(docs, min_length, id_column, text_column)
+    drops = distill(docs.sparkSession, lambda: _positions_to_drop(materialize(lines), min_documents))
+    return _reassemble(docs, drops, with_counts, id_column, text_column)
+
+
+def _positions_to_drop(lines: DataFrame, min_documents: int) -> DataFrame:
     holders = lines.groupBy(*_KEY).agg(
         F.count_distinct("id").alias("documents"), F.max("id").alias("keeper"), F.count("*").alias("count")
     )
     repeated = materialize(holders.where(F.col("documents") >= min_documents))
-    drops = (
+    return (
         salted_join(lines, repeated.select(*_KEY, "keeper"), _KEY, counts=repeated)
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy("id", "text_hash")
         .agg(F.collect_set("position").alias("positions"))
     )
-    return _reassemble(docs, materialize(drops), with_counts, id_column, text_column)
 
 
 def _keyed_lines(docs: DataFrame, min_length: int, id_column: str, text_column: str) -> DataFrame:

@@ -56,8 +56,8 @@ def nearest_neighbours(
     measured by brute force over the whole corpus. A query whose probes meet fewer than ``k`` rows is compared with all
     rows, so it gets fewer only if the corpus has no more.
 
-    A row takes no part if its id is null, or its vector is null, zero, not of the corpus's usual length, or holds a null
-    or non-finite component. Rows with one id count once, by their best score. Other columns are not returned.
+    A row takes no part if its id is null, or its vector is null, zero, not of the corpus's usual length, or holds a
+    null or non-finite component. Rows with one id count once, by their best score. Other columns are not returned.
     """
     if k < 1 or not 0 <= settings.recall <= 1:
         raise ConfigurationError("A search needs k of at least 1 and a recall from 0 to 1")

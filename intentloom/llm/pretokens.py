@@ -78,9 +78,9 @@ class Pretokenizer:
         for first in functions:
             longer = dict.fromkeys(tuple(step[state] for state in first) for step in steps)
             functions.extend(function for function in longer if function not in functions)
-        composed = [functions.index(tuple(then[state] for state in first)) for first, then in product(functions, repeat=2)]
+        composed = (tuple(then[state] for state in first) for first, then in product(functions, repeat=2))
         self._n_functions = len(functions)
-        self._composed = np.array(composed, np.uint8)
+        self._composed = np.fromiter(map(functions.index, composed), np.uint8)
         self._function_of_class = np.array([functions.index(step) for step in steps], np.uint8)
         self._starts = np.array([_starts_piece(*states) for states in product(_STATES, repeat=3)])
         self._classes = _class_table()

@@ -71,8 +71,8 @@ class ProbedHashes:
 def perturbation_order(slots: int, probes: int) -> np.ndarray:
     """Which edges each probe crosses (probes by edges), by rising expected squared distance to them.
 
-    A query's ``2 * slots`` edges are numbered from its closest. Edges ``j`` and ``2 * slots - 1 - j`` bound one slot, so
-    no probe crosses both. Sets come off a heap, each giving rise to one with its last edge shifted and one extended.
+    A query's ``2 * slots`` edges are numbered from its closest. Edges ``j`` and ``2 * slots - 1 - j`` bound one slot,
+    so no probe crosses both. Sets come off a heap, each giving rise to one with its last edge shifted and one extended.
     """
     rank = np.arange(1, slots + 1)
     near = rank * (rank + 1) / (4 * (slots + 1) * (slots + 2))

@@ -111,7 +111,10 @@ def look_up_shards(
 def _buckets_between(rows: DataFrame, first: int, last: int, max_bytes: int) -> DataFrame:
     """The final buckets of depths ``first`` to ``last``, and those that still have to split at ``last``."""
     cells = rows.groupBy(_prefix(F.col("hash"), F.lit(last))).agg(
-        F.count("*").alias("rows"), F.sum("bytes").alias("bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
+        F.count("*").alias("rows"),
+        F.sum("bytes").alias("bytes"),
+        F.min("hash").alias("low"),
+        F.max("hash").alias("high"),
     )
     buckets = (
         cells.withColumn("depth", F.explode(F.sequence(F.lit(first), F.lit(last))))
@@ -124,10 +127,14 @@ def _buckets_between(rows: DataFrame, first: int, last: int, max_bytes: int) ->
         )
     )
     pair = Window.partitionBy("depth", F.shiftright("prefix", 1))
+
+    def splits(size: Column, low: Column, high: Column) -> Column:
+        return (size > max_bytes) & (low < high)
+
+    parent_splits = splits(F.sum("shard_bytes").over(pair), F.min("low").over(pair), F.max("high").over(pair))
     decisions = {
-        "splits": (F.col("shard_bytes") > max_bytes) & (F.col("low") < F.col("high")),
-        "exists": (F.sum("shard_bytes").over(pair) > max_bytes) & (F.min("low").over(pair) < F.max("high").over(pair))
-        | (F.col("depth") == 0),
+        "splits": splits(F.col("shard_bytes"), F.col("low"), F.col("high")),
+        "exists": parent_splits | (F.col("depth") == 0),
     }
     return buckets.withColumns(decisions).where(F.col("exists") & (~F.col("splits") | (F.col("depth") == last)))
 

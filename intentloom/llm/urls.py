@@ -25,7 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)\??([^#]*)"
 _TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_JUDGEMENT = pa.struct({"rule": pa.string(), "verdict": pa.string(), "mined_rule": pa.string(), "confidence": pa.float64()})
+_JUDGEMENT = pa.struct({**dict.fromkeys(["rule", "verdict", "mined_rule"], pa.string()), "confidence": pa.float64()})
 
 
 class ListedRule(NamedTuple):
@@ -79,9 +79,10 @@ def mine_url_rules(
 ) -> list[MinedRule]:
     """Rules for both verdicts, best first, from URLs with a boolean label. Each rests on ``min_examples`` or more.
 
-    The fit is bounded three ways. It takes a seeded sample of about ``sample_rows`` labelled rows. Its vocabulary is the
-    ``vocabulary_size`` frequent tokens that depend most on the label (chi-square). And since FP-growth lists every subset
-    of a frequent URL's tokens, a URL brings its ``basket_tokens`` most telling ones. Matching has none of these bounds.
+    The fit is bounded three ways. It takes a seeded sample of about ``sample_rows`` labelled rows. Its vocabulary is
+    the ``vocabulary_size`` frequent tokens that depend most on the label (chi-square). And since FP-growth lists every
+    subset of a frequent URL's tokens, a URL brings its ``basket_tokens`` most telling ones. Matching has none of these
+    bounds.
 
     Rows without a label are ignored and repeated rows count each time. Too few rows give no rules.
     """
@@ -113,9 +114,8 @@ def mine_url_rules(
     mined = FPGrowth(minSupport=least / n_examples, minConfidence=min_confidence).fit(baskets).associationRules
     # A basket has few subsets of this size and each rule needs its share of the baskets, which bounds these rows.
     mined = mined.where(F.col("consequent")[0].isin(ALLOW, BLOCK) & (F.size("antecedent") <= max_rule_tokens))
-    return _without_redundant(
-        [MinedRule(tuple(sorted(row.antecedent)), *row.consequent, row.confidence, row.support) for row in mined.collect()]
-    )
+    rows = mined.selectExpr("sort_array(antecedent)", "consequent[0]", "confidence", "support").collect()
+    return _without_redundant([MinedRule(tuple(tokens), *rest) for tokens, *rest in rows])
 
 
 def _without_redundant(rules: Sequence[MinedRule]) -> list[MinedRule]:
@@ -162,8 +162,8 @@ def judge_urls(
     """Add ``host``, ``path``, ``verdict`` and its ground: the listed ``rule``, or ``mined_rule`` and ``confidence``.
 
     The longest listed rule that fits decides; on a tie the longer host, then ``block``. Otherwise the first mined rule
-    whose tokens the URL all has decides, and without one the URL is allowed. A URL that is null or has no ``://`` has an
-    empty host and path and is allowed. Every row is judged on its own, and nothing is shuffled.
+    whose tokens the URL all has decides, and without one the URL is allowed. A URL that is null or has no ``://`` has
+    an empty host and path and is allowed. Every row is judged on its own, and nothing is shuffled.
     """
     n_bytes = sum(len(repr(rule)) + 256 for rule in (*listed, *mined))
     index = share(_RuleIndex(listed, mined), n_bytes, "The URL rules")
