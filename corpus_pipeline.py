@@ -12,7 +12,7 @@ from intentloom.llm.language import fit_languages, is_held_out, keep_identified
 from intentloom.llm.lines import drop_repeated_lines
 from intentloom.llm.queries import read_table, training_mix, with_tokens
 from intentloom.llm.simhash import drop_near_duplicates
-from intentloom.workspace import materialize
+from intentloom.workspace import distill
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. What passes between them is stored as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    """Apply the stages to the folder's documents.
+
+    What passes between them is stored as Parquet in the shared folder, and removed once the next stage is stored.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        docs = distill(spark, lambda: after(n_stages - 1)) if n_stages > 1 else read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return stage(spark, docs, sf_dir)
+
+    return after(len(STAGES))
