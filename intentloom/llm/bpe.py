@@ -74,15 +74,22 @@ class Vocabulary:
         return pc.if_else(sound, binary_slices(content, starts[bounds]), None).cast(pa.binary())
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, text_column: str = TEXT) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, round_trip: bool = False, text_column: str = TEXT
+) -> DataFrame:
     """Add ``n_tokens``, ``token_ids`` and ``token_offsets``, the byte at which each token starts in the UTF-8 text.
 
     Ids and offsets are arrays of int or, if ``packed``, little-endian unsigned 32-bit numbers in one binary value, as
-    training loaders map them into memory. There are no special tokens, and texts of any length are encoded whole. A null
-    or empty text has no tokens. Every row is encoded on its own, repeated or not, and nothing is shuffled.
+    training loaders map them into memory. There are no special tokens, and texts of any length are encoded whole. A
+    null or empty text has no tokens. Every row is encoded on its own, repeated or not, and nothing is shuffled.
+
+    ``round_trip`` also adds the ``decoded`` of :func:`decode_tokens`, without a second Python process for each task.
     """
     shared = _share(vocabulary)
-    fields = ["n_tokens", "token_ids", "token_offsets"]
+    numbers = "binary" if packed else "array<int>"
+    fields = {"n_tokens": "long", "token_ids": numbers, "token_offsets": numbers}
+    if round_trip:
+        fields["decoded"] = "binary"
 
     def as_rows(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
         if packed:
@@ -91,11 +98,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False,
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, offsets, bounds = shared.value.encode(texts)
-        return pa.StructArray.from_arrays([np.diff(bounds), as_rows(ids, bounds), as_rows(offsets, bounds)], fields)
+        ids, offsets = as_rows(ids, bounds), as_rows(offsets, bounds)
+        decoded = [shared.value.decode(ids, offsets)] if round_trip else []
+        return pa.StructArray.from_arrays([np.diff(bounds), ids, offsets, *decoded], list(fields))
 
-    numbers = "binary" if packed else "array<int>"
-    encoded = map_texts(docs, text_column, encode, f"n_tokens long, token_ids {numbers}, token_offsets {numbers}")
-    return with_fields(docs, encoded, fields)
+    result_type = ", ".join(map(" ".join, fields.items()))
+    return with_fields(docs, map_texts(docs, text_column, encode, result_type), list(fields))
 
 
 def decode_tokens(

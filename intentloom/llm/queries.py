@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intentloom.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from intentloom.llm.bpe import Vocabulary, encode_texts
 from intentloom.llm.columns import DOC_ID, TEXT, text_or_empty
 from intentloom.llm.embedding_dedup import near_duplicate_vectors
 from intentloom.llm.language import fit_languages, identify_languages, is_held_out
@@ -61,7 +61,7 @@ def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode with the 50k vocabulary of ``tokenizer_dir``, by default ``$TOKENIZER_DIR``, and decode the ids again."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = Vocabulary.from_rank_file(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    return decode_tokens(encode_texts(docs, vocabulary, packed=True), vocabulary, offsets_column="token_offsets")
+    return encode_texts(docs, vocabulary, packed=True, round_trip=True)
 
 
 def multiprobe_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
