@@ -10,7 +10,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,10 +23,9 @@ from intentloom.errors import ConfigurationError, VerificationError
 from intentloom.llm.components import Forest, connected_components
 from intentloom.llm.flat_graph import FlatGraph, fit_centres, nearest_centres
 from intentloom.llm.sampling import bounded_sample
-from intentloom.llm.skew import each_part, map_blocks, own_part, salted_join
+from intentloom.llm.skew import block_layout, each_part, map_blocks, own_part, salted_join
 from intentloom.llm.vectors import EMBEDDING, VEC_ID, Vectors, identified, is_usable, usual_length
 from intentloom.models.sharing import share
-from intentloom.operators.sizing import local_frame
 from intentloom.workspace import materialize
 
 _FINDINGS = pa.schema(dict.fromkeys(["id", "other", "cluster", "shared", "links"], pa.int64()))
@@ -163,28 +162,29 @@ def _search(distinct: DataFrame, centres: np.ndarray, threshold: float, settings
     # Where the sample allows too few clusters, shards grow up to 16-fold before clusters are cut into parts.
     even = sum(size for _, size in sizes) / len(centres)
     limit = 2 * min(max(settings.shard_rows, even), 16 * settings.shard_rows)
-    layout = [{"cluster": cluster, "parts": math.ceil(size / limit)} for cluster, size in sizes]
-    parts = F.broadcast(local_frame(distinct.sparkSession, layout, "cluster long, parts long"))
+    parts = {cluster: math.ceil(size / limit) for cluster, size in sizes}
 
-    def in_shards(rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn("cluster", F.explode("clusters")).join(parts, "cluster")
-        return placed.withColumn("part", own_part("parts"))
+    def in_shards(rows: DataFrame, blocks: Callable[[int], int]) -> tuple[DataFrame, int]:
+        clusters = [{"cluster": cluster, "parts": count, "blocks": blocks(count)} for cluster, count in parts.items()]
+        layout, n_blocks = block_layout(rows.sparkSession, clusters, "cluster long, parts long")
+        placed = rows.withColumn("cluster", F.explode("clusters")).join(layout, "cluster")
+        return placed.withColumn("part", own_part("parts")), n_blocks
 
-    shards = in_shards(assigned).select("id", "vector", "cluster", "part")
-    n_shards = sum(cluster["parts"] for cluster in layout)
-    lists = map_blocks(shards, ["cluster", "part"], n_shards, build, "id long, neighbours array<long>")
+    shards, n_shards = in_shards(assigned, lambda count: count)
+    shards = shards.selectExpr("id", "vector", "first_block + part AS block")
+    lists = map_blocks(shards, n_shards, build, "id long, neighbours array<long>")
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 
     # Every two parts of a cluster meet in one block, and so does each part with itself.
-    blocks = in_shards(assigned.join(united, "id")).withColumn("met", each_part(F.col("parts")))
-    blocks = blocks.withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")}).drop("met", "parts")
-    return map_blocks(
-        blocks,
-        ["cluster", "low", "high"],
-        sum(math.comb(cluster["parts"] + 1, 2) for cluster in layout),
-        lambda block: _search_block(block, length, threshold, settings.beam),
-        ", ".join(f"{name} long" for name in _FINDINGS.names),
+    members, n_blocks = in_shards(assigned.join(united, "id"), lambda count: math.comb(count + 1, 2))
+    blocks = (
+        members.withColumn("met", each_part(F.col("parts")))
+        .withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")})
+        .withColumn("block", F.expr("first_block + high * (high + 1) DIV 2 + low"))
+        .drop("met", "parts", "first_block")
     )
+    schema = ", ".join(f"{name} long" for name in _FINDINGS.names)
+    return map_blocks(blocks, n_blocks, lambda block: _search_block(block, length, threshold, settings.beam), schema)
 
 
 def _search_block(block: pa.Table, length: int, threshold: float, beam: int) -> pa.Table:
@@ -218,8 +218,8 @@ def _search_block(block: pa.Table, length: int, threshold: float, beam: int) ->
 def _link_counts(findings: DataFrame) -> DataFrame:
     """``id, links`` with no partner counted twice.
 
-    Partners were counted by the set of clusters that they share with the vector. Each of those clusters was searched for
-    the very same partners, so the best of their counts stands.
+    Partners were counted by the set of clusters that they share with the vector. Each of those clusters was searched
+    for the very same partners, so the best of their counts stands.
     """
     per_cluster = findings.where(F.col("other").isNull()).repartition("id").groupBy("id", "shared", "cluster")
     best = per_cluster.agg(F.sum("links").alias("links")).groupBy("id", "shared").agg(F.max("links").alias("links"))
@@ -227,7 +227,7 @@ def _link_counts(findings: DataFrame) -> DataFrame:
 
 
 def _local_adjacency(shard: pa.Table) -> np.ndarray:
-    """The united lists as padded positions in this shard. An edge that leaves it is followed in the shard that made it."""
+    """The united lists as padded positions in this shard. An edge that leaves it is followed where it was made."""
     neighbours = shard["neighbours"].combine_chunks()
     target = pc.index_in(neighbours.flatten(), shard["id"]).fill_null(len(shard)).to_numpy()
     source = neighbours.value_parent_indices().to_numpy()[target < len(shard)]

@@ -64,17 +64,15 @@ def near_duplicate_groups(
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in each_value(texts)], pa.int64())
 
-    rows = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("doc"), map_texts(docs, text_column, fingerprints, "long").alias("fingerprint")
-    )
+    mark = map_texts(docs, text_column, fingerprints, "long").alias("fingerprint")
+    rows = docs.where(F.isnotnull(id_column)).select(F.col(id_column).cast("long").alias("doc"), mark)
     marked = materialize(rows.groupBy("doc").agg(F.min("fingerprint").alias("fingerprint")))
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc").alias("id"), F.count("*").alias("count")))
     components = connected_components(close_fingerprints(distinct, max_distance, shard_fingerprints))
     component = F.coalesce("component_id", "id").alias("component_id")
     groups = distinct.join(components, "id", "left").select("fingerprint", component)
-    return salted_join(marked, groups, ["fingerprint"], counts=distinct).select(
-        F.col("doc").alias(id_column), "fingerprint", "component_id", (F.col("doc") == F.col("component_id")).alias("kept")
-    )
+    grouped = salted_join(marked, groups, ["fingerprint"], counts=distinct)
+    return grouped.selectExpr(f"doc AS `{id_column}`", "fingerprint", "component_id", "doc = component_id AS kept")
 
 
 def drop_near_duplicates(
@@ -84,7 +82,7 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, shingle_words, max_distance, id_column=id_column, text_column=text_column)
     turn = spare_name(docs, "turn")
     by_id = Window.partitionBy(id_column).orderBy(F.xxhash64(text_column))
-    single = docs.where(F.col(id_column).isNotNull()).withColumn(turn, F.row_number().over(by_id)).where(F.col(turn) == 1)
+    single = docs.where(F.isnotnull(id_column)).withColumn(turn, F.row_number().over(by_id)).where(F.col(turn) == 1)
     keepers = groups.where("kept").select(F.col(id_column).alias(turn))
     kept = single.drop(turn).join(keepers, F.col(id_column) == F.col(turn), "left_semi")
     return kept.union(docs.where(F.col(id_column).isNull()))
@@ -97,7 +95,8 @@ def close_fingerprints(distinct: DataFrame, max_distance: int, shard_size: int =
     """
     n_rows = distinct.count()
     per_core = n_rows // distinct.sparkSession.sparkContext.defaultParallelism
-    depth = min(depth_for(n_rows, min(shard_size, max(per_core, _SMALLEST_SHARD))), _DEEPEST_TOP)
+    shard_size = min(shard_size, max(per_core, _SMALLEST_SHARD))
+    depth = min(depth_for(n_rows, shard_size), _DEEPEST_TOP)
     sample = _unsigned(bounded_sample(distinct, n_rows, _SAMPLED_PER_SHARD << depth).select("fingerprint").toArrow())
     top = VantageTree.fit(sample, depth)
 

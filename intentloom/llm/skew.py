@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloom.operators.sizing import local_frame
@@ -46,15 +47,22 @@ def each_part(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), parts.cast("long") - 1))
 
 
-def map_blocks(
-    rows: DataFrame, keys: Sequence[str], n_blocks: int, work: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Run ``work`` on each group of bounded size.
+def map_blocks(rows: DataFrame, n_blocks: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run ``work`` on each ``block`` of bounded size, the blocks being numbered from 0.
 
-    Tasks are counted by blocks, because blocks take far longer than their bytes suggest to adaptive execution.
+    Each gets a task of its own, because blocks take far longer than their bytes suggest to adaptive execution.
     """
-    tasks = min(max(2 * n_blocks, 1), _MOST_TASKS)
-    return rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(lambda block: work(block), schema)
+    tasks = min(max(n_blocks, 1), _MOST_TASKS)
+    numbered = rows.withColumn("task", (F.col("block") % tasks).cast("int"))
+    blocks = numbered.repartitionById(tasks, "task").groupBy("task", "block")
+    return blocks.applyInArrow(lambda block: work(block), schema)
+
+
+def block_layout(spark: SparkSession, groups: Sequence[Mapping[str, int]], schema: str) -> tuple[DataFrame, int]:
+    """A lookup of a few groups, each with its number of ``blocks``, that adds its ``first_block``; and the total."""
+    firsts = [0, *accumulate(group["blocks"] for group in groups)]
+    numbered = ({**group, "first_block": first} for group, first in zip(groups, firsts))
+    return F.broadcast(local_frame(spark, numbered, f"{schema}, first_block long")), firsts[-1]
 
 
 def visit_shards(
@@ -69,28 +77,25 @@ def visit_shards(
     ``rows`` has an ``id``, a ``shard`` and the flag ``visiting``. ``sizes`` counts each shard's members and visitors,
     and ``limits`` says about how many of each one call may get. A larger side is cut into parts by id.
     """
-    layout = [
-        {SHARD: shard, "member_parts": math.ceil(members / limits[0]), "visitor_parts": math.ceil(visitors / limits[1])}
-        for shard, (members, visitors) in sizes.items()
-        if members and visitors
-    ]
-    parts = local_frame(rows.sparkSession, layout, f"{SHARD} int, member_parts long, visitor_parts long")
+    shards = []
+    for shard, size in sizes.items():
+        across, down = (math.ceil(count / limit) for count, limit in zip(size, limits))
+        if across and down:
+            shards.append({SHARD: shard, "member_parts": across, "visitor_parts": down, "blocks": across * down})
+    layout, n_blocks = block_layout(rows.sparkSession, shards, f"{SHARD} int, member_parts long, visitor_parts long")
 
     def by_role(of_member: str, of_visitor: str) -> Column:
         return F.when(F.col(VISITING), F.col(of_visitor)).otherwise(F.col(of_member))
 
     placed = (
-        rows.join(F.broadcast(parts), SHARD)
+        rows.join(layout, SHARD)
         .withColumn("own", own_part(by_role("member_parts", "visitor_parts")))
         .withColumn("other", each_part(by_role("visitor_parts", "member_parts")))
-        .select(
-            *rows.columns, by_role("own", "other").alias("member_part"), by_role("other", "own").alias("visitor_part")
-        )
     )
+    number = F.col("first_block") + by_role("own", "other") * F.col("visitor_parts") + by_role("other", "own")
 
     def meet(block: pa.Table) -> pa.Table:
         visiting = block[VISITING].to_numpy()
         return work(block.filter(~visiting), block.filter(visiting))
 
-    n_blocks = sum(shard["member_parts"] * shard["visitor_parts"] for shard in layout)
-    return map_blocks(placed, [SHARD, "member_part", "visitor_part"], n_blocks, meet, schema)
+    return map_blocks(placed.select(*rows.columns, number.alias("block")), n_blocks, meet, schema)
