@@ -41,7 +41,7 @@ class Forest:
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """``id, component_id`` for both ends of every link ``id, other``: the smallest id that it can reach.
 
-    The graph is contracted in rounds, each of which removes a constant share of its nodes, until what is left has been
+    The graph is contracted in passes, each of which removes a constant share of its nodes, until what is left has been
     counted at no more than ``task_links`` links (16 MB by default). One task finishes that remainder.
     """
     return _components(links.select("id", "other"), task_links, seed=0)

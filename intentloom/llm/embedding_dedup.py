@@ -12,6 +12,7 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,15 @@ from intentloom.llm.sampling import bounded_sample
 from intentloom.llm.skew import block_layout, each_part, map_blocks, own_part, salted_join
 from intentloom.llm.vectors import EMBEDDING, VEC_ID, Vectors, identified, is_usable, usual_length
 from intentloom.models.sharing import share
-from intentloom.workspace import materialize
+from intentloom.workspace import distill, materialize
 
 _FINDINGS = pa.schema(dict.fromkeys(["id", "other", "cluster", "shared", "links"], pa.int64()))
 _SAMPLED_PER_CLUSTER = 8
 _ATTEMPTS = 3
 _RANGE_SLACK = 1.5
 _SINGLE_PRECISION_SLACK = 1e-4
+# A pair that only a different order of additions would link is not a miss.
+_DOUBLE_PRECISION_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
@@ -98,10 +101,10 @@ def _audited_search(
     n_clusters = math.ceil(n_rows * settings.overlap / settings.shard_rows) if n_rows > settings.shard_rows else 1
     wanted = min(max(32 * n_clusters, settings.audit_rows), settings.sample_rows)
     sample = Vectors.of(bounded_sample(distinct, n_rows, wanted).toArrow(), length)
-    true = _true_counts(distinct, sample[: settings.audit_rows], length, threshold)
+    true = _true_counts(distinct, sample[: settings.audit_rows], length, threshold + _DOUBLE_PRECISION_SLACK)
     centres = _cluster_centres(sample, n_clusters, threshold)
     for _ in range(_ATTEMPTS):
-        findings = materialize(_search(distinct, centres, threshold, settings))
+        findings = distill(distinct.sparkSession, partial(_search, distinct, centres, threshold, settings))
         counts = materialize(_link_counts(findings))
         found = dict(counts.where(F.col("id").isin(list(true))).collect())
         # Large groups would hide missed pairs in the share of links, so the mean share per vector has to hold too.

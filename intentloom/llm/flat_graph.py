@@ -23,10 +23,10 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.n
     return np.sort(np.concatenate([np.argpartition(-part @ centres.T, count - 1)[:, :count] for part in parts]))
 
 
-def fit_centres(points: np.ndarray, count: int, rounds: int = 4) -> np.ndarray:
+def fit_centres(points: np.ndarray, count: int, passes: int = 4) -> np.ndarray:
     """Spherical k-means."""
     centres = points[np.random.default_rng(0).permutation(len(points))[:count]]
-    for _ in range(rounds):
+    for _ in range(passes):
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest_centres(points, centres, 1)[:, 0], points)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
