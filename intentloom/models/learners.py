@@ -4,12 +4,13 @@ An epoch is one DataFrame aggregation by feature and label over all examples, ea
 copies. The sums are of whole numbers, so a fit does not depend on partitioning or row order.
 """
 
+import math
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar, Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intentloom.models.cells import CELL, add_cells, collect_best_supported
@@ -84,17 +85,14 @@ class GradientDescent:
     def epoch(self, examples: DataFrame, state: pa.Table, model: LinearClassifier, number: int) -> Epoch:
         """The state after the step, and the mean loss per message from which it was taken."""
         scored = examples.withColumn("scores", model.scores_of_terms(*inputs_of(examples)))
-        judged = {"log": _log_loss, "hinge": _hinge_loss}[self.loss](scored)
-        # Before a plain explode, Spark would test the array for emptiness by working out the scores all over again.
-        errors = judged.selectExpr(
-            "terms", "copies", "loss", f"{LABEL_ID} AS actual", f"posexplode_outer(errors) AS ({LABEL_ID}, error)"
-        ).withColumns({"counts": F.abs("error") >= self.tolerance, "own": F.col(LABEL_ID) == F.col("actual")})
+        scored = scored.withColumnRenamed(LABEL_ID, "actual")
+        errors = {"log": _log_errors, "hinge": _hinge_errors}[self.loss](scored, self.tolerance)
         # Every example reaches the bias of its own label, where the messages and their losses are summed.
         features = F.when(F.col("counts"), self.features.of(F.col("terms"))).otherwise(F.array(F.lit(BIAS)))
         error = f"IF(counts, bigint(error * {_UNIT}), 0) * copies"
         once = f"FILTER (WHERE own AND feature = {BIAS})"
         cells = collect_best_supported(
-            errors.where("counts OR own")
+            errors.withColumn("counts", F.abs("error") >= self.tolerance)
             .withColumn("feature", F.explode(features))
             .groupBy(*CELL)
             .agg(
@@ -132,26 +130,35 @@ def learner_from_settings(settings: dict[str, Any], features: HashedNgrams) -> L
     return {kind.kind: kind for kind in (NaiveBayes, GradientDescent)}[arguments.pop("kind")](**arguments)
 
 
-def _log_loss(scored: DataFrame) -> DataFrame:
-    """Add the cross-entropy as ``loss``, and as ``errors`` its downhill slope along each label's score."""
-    return (
+def _log_errors(scored: DataFrame, tolerance: float) -> DataFrame:
+    """Per example and contending label, the cross-entropy ``loss`` and its downhill slope, the ``error``."""
+    judged = (
         scored.withColumn("top", F.array_max("scores"))
         .withColumn("log_sum", F.expr("top + ln(aggregate(scores, 0D, (total, score) -> total + exp(score - top)))"))
-        .withColumn("loss", F.expr(f"log_sum - scores[int({LABEL_ID})]"))
-        .withColumn("errors", F.expr(f"transform(scores, (score, at) -> int(at = {LABEL_ID}) - exp(score - log_sum))"))
+        .withColumn("loss", F.expr("log_sum - scores[int(actual)]"))
     )
+    least = F.col("log_sum") + (math.log(tolerance) if tolerance else -math.inf)
+    return _contenders(judged, least).withColumn("error", F.expr("int(own) - exp(score - log_sum)"))
 
 
-def _hinge_loss(scored: DataFrame) -> DataFrame:
-    """Like :func:`_log_loss`, for how far the label misses a lead of 1. Its strongest rivals share the error."""
-    error = f"sign(loss) * IF(at = {LABEL_ID}, n_strongest, -int(score = strongest)) / greatest(n_strongest, 1)"
-    return (
-        scored.withColumn("rivals", F.expr(f"filter(scores, (score, at) -> at != {LABEL_ID})"))
+def _hinge_errors(scored: DataFrame, tolerance: float) -> DataFrame:
+    """Like :func:`_log_errors`, for how far the label misses a lead of 1. Its strongest rivals share the error."""
+    judged = (
+        scored.withColumn("rivals", F.expr("filter(scores, (score, at) -> at != actual)"))
         .withColumn("strongest", F.array_max("rivals"))
-        .withColumn("n_strongest", F.expr("size(rivals) - size(array_remove(rivals, strongest))"))
-        .withColumn("loss", F.expr(f"greatest(1D + strongest - scores[int({LABEL_ID})], 0D)"))
-        .withColumn("errors", F.expr(f"transform(scores, (score, at) -> {error})"))
+        .withColumn("loss", F.expr("greatest(1D + strongest - scores[int(actual)], 0D)"))
+        .withColumn("share", F.expr("sign(loss) / greatest(size(rivals) - size(array_remove(rivals, strongest)), 1)"))
     )
+    least = F.when(F.col("share") >= tolerance, F.col("strongest"))
+    return _contenders(judged, least).withColumn("error", F.expr("IF(own, sign(loss), -share)"))
+
+
+def _contenders(judged: DataFrame, least: Column) -> DataFrame:
+    """One row with ``score`` for an example's ``own`` label, and one for each other that scores ``least`` or more."""
+    scores, actual = F.col("scores"), F.col("actual")
+    labels = F.filter(F.sequence(F.lit(0), F.size(scores) - 1), lambda at: (at == actual) | (scores[at] >= least))
+    contenders = judged.withColumn(LABEL_ID, F.explode(labels))
+    return contenders.withColumns({"own": F.col(LABEL_ID) == actual, "score": scores[F.col(LABEL_ID)]})
 
 
 def _n_messages(cells: pa.Table) -> float:
