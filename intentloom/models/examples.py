@@ -7,6 +7,7 @@ from intentloom.functions.text import term_hashes
 from intentloom.models.onnx_export import OnnxExport
 from intentloom.names import LABEL, LABEL_ID, TEXT
 from intentloom.operators.labels import Labels
+from intentloom.operators.sizing import use_all_cores
 from intentloom.workspace import materialize
 
 _INPUTS = ("terms", "base_scores")
@@ -21,7 +22,7 @@ def examples_of(
     weighs as much as all of them, and no text is cut or run through the export again.
     """
     if stored:
-        messages = messages.groupBy(TEXT, LABEL).agg(F.count("*").alias("copies"))
+        messages = use_all_cores(materialize(messages.groupBy(TEXT, LABEL).agg(F.count("*").alias("copies"))))
     else:
         messages = messages.select(TEXT, LABEL, F.lit(1).cast("long").alias("copies"))
     inputs = dict(zip(_INPUTS, [term_hashes(TEXT), *([export.logits(TEXT)] if export else [])]))

@@ -5,12 +5,13 @@ copies. The sums are of whole numbers, so a fit does not depend on partitioning
 """
 
 import math
+import sys
 from dataclasses import asdict, dataclass
-from typing import Any, ClassVar, Literal
+from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentloom.models.cells import CELL, add_cells, collect_best_supported
@@ -63,9 +64,28 @@ class NaiveBayes:
         return Weights.of_cells(state, np.log1p(counts / self.smoothing) - shift[label_ids] * (features == BIAS), shift)
 
 
+@dataclass(frozen=True)
+class ComplementBayes(NaiveBayes):
+    """From the same counts, picks the label whose rivals together explain a message worst (Rennie et al., 2003).
+
+    Every estimate then rests on most of the corpus, which suits labels of very uneven size.
+    """
+
+    kind: ClassVar[str] = "complement_bayes"
+
+    name: str = "complement-bayes"
+
+    def weights(self, state: pa.Table, n_labels: int) -> Weights:
+        features, label_ids, counts = (state[name].to_numpy() for name in (*CELL, "value"))
+        distinct, feature = np.unique(features, return_inverse=True)
+        everywhere = np.bincount(feature, counts)[feature] + self.smoothing
+        elsewhere = counts.sum() - np.bincount(label_ids, counts, n_labels) + self.smoothing * max(len(distinct), 1)
+        return Weights.of_cells(state, -np.log1p(-counts / everywhere), np.log(elsewhere))
+
+
 @dataclass(frozen=True)
 class GradientDescent:
-    """Softmax regression (``log`` loss) or a multi-class support vector machine (``hinge`` loss), one step per epoch.
+    """Softmax regression, with one step along the gradient over all examples in each epoch.
 
     A feature's gradient is divided by the sum of its absolute errors plus ``damping``. So a rare wording moves as far
     as a frequent one, however many other rows there are. The learning rate falls with the number of the epoch. Errors
@@ -76,7 +96,6 @@ class GradientDescent:
 
     name: str = "softmax-regression"
     features: HashedNgrams = HashedNgrams()
-    loss: Literal["log", "hinge"] = "log"
     learning_rate: float = 1.0
     damping: float = 2.0
     tolerance: float = 0.05
@@ -86,7 +105,7 @@ class GradientDescent:
         """The state after the step, and the mean loss per message from which it was taken."""
         scored = examples.withColumn("scores", model.scores_of_terms(*inputs_of(examples)))
         scored = scored.withColumnRenamed(LABEL_ID, "actual")
-        errors = {"log": _log_errors, "hinge": _hinge_errors}[self.loss](scored, self.tolerance)
+        errors = _errors(scored, self.tolerance)
         # Every example reaches the bias of its own label, where the messages and their losses are summed.
         features = F.when(F.col("counts"), self.features.of(F.col("terms"))).otherwise(F.array(F.lit(BIAS)))
         error = f"IF(counts, bigint(error * {_UNIT}), 0) * copies"
@@ -113,11 +132,7 @@ class GradientDescent:
 
 Learner = NaiveBayes | GradientDescent
 
-DEFAULT_CANDIDATES: tuple[Learner, ...] = (
-    NaiveBayes(),
-    GradientDescent(),
-    GradientDescent("linear-svm", HashedNgrams(bigrams=False), loss="hinge", learning_rate=0.5, damping=1.0),
-)
+DEFAULT_CANDIDATES: tuple[Learner, ...] = (NaiveBayes(), GradientDescent(), ComplementBayes())
 
 
 def learner_settings(learner: Learner) -> dict[str, Any]:
@@ -127,38 +142,23 @@ def learner_settings(learner: Learner) -> dict[str, Any]:
 
 def learner_from_settings(settings: dict[str, Any], features: HashedNgrams) -> Learner:
     arguments = {**settings, "features": features}
-    return {kind.kind: kind for kind in (NaiveBayes, GradientDescent)}[arguments.pop("kind")](**arguments)
+    kinds = {kind.kind: kind for kind in (NaiveBayes, ComplementBayes, GradientDescent)}
+    return kinds[arguments.pop("kind")](**arguments)
 
 
-def _log_errors(scored: DataFrame, tolerance: float) -> DataFrame:
-    """Per example and contending label, the cross-entropy ``loss`` and its downhill slope, the ``error``."""
-    judged = (
-        scored.withColumn("top", F.array_max("scores"))
-        .withColumn("log_sum", F.expr("top + ln(aggregate(scores, 0D, (total, score) -> total + exp(score - top)))"))
-        .withColumn("loss", F.expr("log_sum - scores[int(actual)]"))
-    )
-    least = F.col("log_sum") + (math.log(tolerance) if tolerance else -math.inf)
-    return _contenders(judged, least).withColumn("error", F.expr("int(own) - exp(score - log_sum)"))
-
+def _errors(scored: DataFrame, tolerance: float) -> DataFrame:
+    """Add the cross-entropy ``loss`` and, in one row per label that matters, its downhill slope as ``error``.
 
-def _hinge_errors(scored: DataFrame, tolerance: float) -> DataFrame:
-    """Like :func:`_log_errors`, for how far the label misses a lead of 1. Its strongest rivals share the error."""
-    judged = (
-        scored.withColumn("rivals", F.expr("filter(scores, (score, at) -> at != actual)"))
-        .withColumn("strongest", F.array_max("rivals"))
-        .withColumn("loss", F.expr("greatest(1D + strongest - scores[int(actual)], 0D)"))
-        .withColumn("share", F.expr("sign(loss) / greatest(size(rivals) - size(array_remove(rivals, strongest)), 1)"))
+    The labels that matter are the example's ``own`` and those with a probability of ``tolerance`` or more.
+    """
+    least = math.log(max(tolerance, sys.float_info.min))
+    contenders = f"filter(sequence(0, size(scores) - 1), at -> at = actual OR scores[at] - log_sum >= {least}D)"
+    return (
+        scored.selectExpr("*", "array_max(scores) AS top")
+        .selectExpr("*", "top + ln(aggregate(scores, 0D, (total, score) -> total + exp(score - top))) AS log_sum")
+        .selectExpr("*", "log_sum - scores[int(actual)] AS loss", f"explode({contenders}) AS {LABEL_ID}")
+        .selectExpr("*", f"{LABEL_ID} = actual AS own", f"int(own) - exp(scores[{LABEL_ID}] - log_sum) AS error")
     )
-    least = F.when(F.col("share") >= tolerance, F.col("strongest"))
-    return _contenders(judged, least).withColumn("error", F.expr("IF(own, sign(loss), -share)"))
-
-
-def _contenders(judged: DataFrame, least: Column) -> DataFrame:
-    """One row with ``score`` for an example's ``own`` label, and one for each other that scores ``least`` or more."""
-    scores, actual = F.col("scores"), F.col("actual")
-    labels = F.filter(F.sequence(F.lit(0), F.size(scores) - 1), lambda at: (at == actual) | (scores[at] >= least))
-    contenders = judged.withColumn(LABEL_ID, F.explode(labels))
-    return contenders.withColumns({"own": F.col(LABEL_ID) == actual, "score": scores[F.col(LABEL_ID)]})
 
 
 def _n_messages(cells: pa.Table) -> float:

@@ -64,19 +64,24 @@ class Weights:
             yield block
 
     def _block_scores(self, messages: pa.ListArray, step: int) -> np.ndarray:
-        coded = messages.flatten().dictionary_encode()
-        starts, stops = (np.searchsorted(self.features, coded.dictionary, side) for side in ("left", "right"))
-        starts, sizes = starts[coded.indices], (stops - starts)[coded.indices]
+        features = messages.flatten()
         holders = np.repeat(np.arange(len(messages)), messages.value_lengths().fill_null(0))
-        sums = np.zeros(len(messages) * len(self.shift))
+        sums = np.zeros((len(messages), len(self.shift)))
         for first in range(0, len(holders), step):
-            part = slice(first, first + step)
-            cells = np.repeat(starts[part] + sizes[part] - np.cumsum(sizes[part]), sizes[part])
-            cells += np.arange(len(cells))
-            targets = np.repeat(holders[part] * len(self.shift), sizes[part]) + self.label_ids[cells]
-            np.add.at(sums, targets, self.values[cells].astype(np.float64))
-        n_known = np.bincount(holders[sizes > 0], minlength=len(messages))
-        return self.scale * sums.reshape(-1, len(self.shift)) + np.outer(n_known, self.shift)
+            coded, part = features[first : first + step].dictionary_encode(), holders[first : first + step]
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            weights = self._columns(coded.dictionary.to_numpy()).take(coded.indices.to_numpy(), axis=1)
+            sums[part[starts]] += np.add.reduceat(weights, starts, axis=1).T
+        return sums
+
+    def _columns(self, features: np.ndarray) -> np.ndarray:
+        """Labels by ``features``, rounded to single precision so that their sums hardly depend on the order."""
+        starts, stops = (np.searchsorted(self.features, features, side) for side in ("left", "right"))
+        sizes = stops - starts
+        cells = np.repeat(stops - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        columns = np.outer(self.shift, sizes > 0)
+        columns[self.label_ids[cells], np.repeat(np.arange(len(features)), sizes)] += self.scale * self.values[cells]
+        return columns.astype(np.float32).astype(np.float64)
 
 
 @dataclass(frozen=True, eq=False)
