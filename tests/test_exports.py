@@ -1,6 +1,7 @@
 """Scoring with the supplied ONNX exports, against running them on one message at a time."""
 
 import json
+from itertools import product
 
 import pytest
 from pyspark.errors import PythonException
@@ -11,6 +12,7 @@ from intentloom.models.onnx_export import OnnxClassifier
 from intentloom.models.scoring import predict
 from intentloom.operators.labels import Labels
 from intentloom.plans.predict import label_texts
+from intentloom.plans.release import release_export
 from intentloom.plans.retrain import Retrainer
 from intentloom.queries import exports, streams, tables
 from tests.brute_force import OneByOneScorer, clean, macro_f1, payload
@@ -132,3 +134,24 @@ def test_the_released_export_is_reported_on_the_test_split(spark, any_data):
         support, n_predicted = (side.count(intent) for side in zip(*pairs))
         f1 = 2 * pairs.count((intent, intent)) / max(support + n_predicted, 1)
         assert (report[intent].support, report[intent].f1) == (support, pytest.approx(f1))
+
+
+def test_the_confusion_matrix_of_the_deployed_export_is_complete(spark, learnable_data_dir, empty_data_dir):
+    precision = exports.export_parity_from_models(spark, learnable_data_dir).first().decision
+    scorer = OneByOneScorer(learnable_data_dir, precision)
+    rows = [row for row in clean(stored_rows(learnable_data_dir, "split_messages")) if row["split_name"] == "test"]
+    pairs = [(row["intent"], scorer.label(row["instruction"])) for row in rows]
+    grid = list(product(scorer.intents.values(), repeat=2))
+    expected = [(precision, *cell, pairs.count(cell)) for cell in grid]
+    assert_rows(exports.deployed_test_confusion(spark, learnable_data_dir), expected)
+    assert_rows(exports.deployed_test_confusion(spark, empty_data_dir), [("fp32", *cell, 0) for cell in grid])
+
+
+def test_a_release_records_the_largest_logit_difference(spark, tiny_data_dir, tmp_path):
+    bundle, validation = Bundle(spark, tmp_path), tables.stored_split(spark, tiny_data_dir, "validation")
+    graphs, labels = tables.model_exports(spark, tiny_data_dir), tables.intent_labels(spark, tiny_data_dir)
+    manifest, _ = release_export(validation, graphs, labels, bundle, "encoder")
+    full, cheap = (OneByOneScorer(tiny_data_dir, name) for name in ("fp32", "int8"))
+    texts = [row["instruction"] for row in clean(_validation(tiny_data_dir)) if row["intent"] in labels.names]
+    recorded = (bundle.folder / manifest["metrics_path"]).read_json()["precisions"]["max_logit_difference"]
+    assert recorded == pytest.approx(max(abs(full.logits(text) - cheap.logits(text)).max() for text in texts))
