@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash, with an exact search through vantage-point trees.
 
-Equal fingerprints collapse first. The top of a tree, fitted on a sample of at most two million, gives each distinct
-fingerprint a home shard, and sends it as a query there and to every later shard whose boundary it overlaps. Each shard
-then grows a tree of its own. The sample decides only how even the shards are: no close pair is ever missed.
+Equal fingerprints collapse first. There is one tree for each band of their bits. Its top, fitted on a sample of at most
+two million, gives each distinct fingerprint a home shard, and sends it as a query there and to every later shard whose
+boundary it overlaps. Each shard then grows the rest of the tree. The sample decides only how even the shards are: no
+close pair is ever missed.
 """
 
 from collections.abc import Iterator
@@ -14,12 +15,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from intentloom.errors import ConfigurationError
 from intentloom.llm.arrays import each_value, map_texts
 from intentloom.llm.columns import DOC_ID, TEXT, spare_name
 from intentloom.llm.components import LINK_SCHEMA, Forest, connected_components
 from intentloom.llm.sampling import bounded_sample
 from intentloom.llm.skew import SHARD, VISITING, salted_join, visit_shards
-from intentloom.llm.vantage import VantageTree, depth_for, pairs_within
+from intentloom.llm.vantage import BITS, VantageTree, bands_for, depth_for, pairs_within
 from intentloom.workspace import materialize
 
 SHARD_FINGERPRINTS = 2**19
@@ -29,6 +31,7 @@ _SHINGLES_AT_ONCE = 2**16 - 1
 _SMALLEST_SHARD = 2**13
 _DEEPEST_TOP = 14
 _SAMPLED_PER_SHARD = 128
+_VISITORS_PER_MEMBER = 3
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -60,6 +63,8 @@ def near_duplicate_groups(
     any other. Rows with one id are one document, with the least of their fingerprints; rows without an id are left out.
     Other columns are not returned.
     """
+    if shingle_words < 1 or not 0 <= max_distance <= BITS:
+        raise ConfigurationError(f"A shingle needs at least one word, and the distance must be from 0 to {BITS}")
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in each_value(texts)], pa.int64())
@@ -93,35 +98,41 @@ def close_fingerprints(distinct: DataFrame, max_distance: int, shard_size: int =
 
     Overlap grows with the number of shards, so there are as few as memory and the cores allow.
     """
-    n_rows = distinct.count()
-    per_core = n_rows // distinct.sparkSession.sparkContext.defaultParallelism
+    bands, n_rows = bands_for(max_distance), distinct.count()
+    per_core = len(bands) * n_rows // distinct.sparkSession.sparkContext.defaultParallelism + 1
     shard_size = min(shard_size, max(per_core, _SMALLEST_SHARD))
     depth = min(depth_for(n_rows, shard_size), _DEEPEST_TOP)
     sample = _unsigned(bounded_sample(distinct, n_rows, _SAMPLED_PER_SHARD << depth).select("fingerprint").toArrow())
-    top = VantageTree.fit(sample, depth)
+    tops = [VantageTree.fit(sample & band.mask, depth) for band in bands]
 
-    homes, scale = top.leaf_of(sample), n_rows // max(len(sample), 1)
-    members = np.bincount(homes, minlength=top.n_leaves).tolist()
-    visitors = {shard: len(rows) for shard, rows in top.leaves_near(sample, max_distance, homes)}
-    expected = {shard: (1 + scale * count, 1 + scale * visitors.get(shard, 0)) for shard, count in enumerate(members)}
+    def destinations(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        """Positions in ``points``, the shards they go to, and whether they only visit. Shards count on across bands."""
+        for number, (band, top) in enumerate(zip(bands, tops)):
+            home = top.leaf_of(points & band.mask)
+            yield np.arange(len(points)), (number << depth) + home, False
+            for leaf, rows in top.leaves_near(points & band.mask, band.reach, home):
+                yield rows, np.full(len(rows), (number << depth) + leaf), True
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = _unsigned(batch)
-            home = top.leaf_of(points)
-            yield _addressed(batch, home, False)
-            for shard, rows in top.leaves_near(points, max_distance, home):
-                yield _addressed(batch.take(rows), np.full(len(rows), shard), True)
+            for rows, shards, visiting in destinations(_unsigned(batch)):
+                yield _addressed(batch.take(rows), shards, visiting)
 
     def search(members: pa.Table, visitors: pa.Table) -> pa.Table:
         forest = Forest(len(members) + len(visitors))
-        for member, visitor in pairs_within(_unsigned(members), _unsigned(visitors), max_distance):
-            forest.link(member, len(members) + visitor)
+        if len(members):
+            band = bands[members[SHARD][0].as_py() >> depth]
+            for member, visitor in pairs_within(_unsigned(members), _unsigned(visitors), max_distance, band):
+                forest.link(member, len(members) + visitor)
         return forest.spanning_links(np.append(members["id"].to_numpy(), visitors["id"].to_numpy()))
 
+    expected = np.ones((len(bands) << depth, 2), np.int64)
+    for _, shards, visiting in destinations(sample):
+        np.add.at(expected[:, int(visiting)], shards, n_rows // max(len(sample), 1))
     schema = f"id long, fingerprint long, {SHARD} int, {VISITING} boolean"
     routed = distinct.select("id", "fingerprint").mapInArrow(route, schema)
-    return visit_shards(routed, expected, (2 * shard_size, 2 * shard_size), search, LINK_SCHEMA)
+    limits = 2 * shard_size, _VISITORS_PER_MEMBER * shard_size
+    return visit_shards(routed, dict(enumerate(expected.tolist())), limits, search, LINK_SCHEMA)
 
 
 def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -3,14 +3,20 @@
 A node sends the points within its radius of its vantage point inside, and the others outside. By the triangle
 inequality, a query at distance ``d`` from the vantage point has a partner within ``reach`` bits inside only if
 ``d - reach <= radius``, and outside only if ``d + reach > radius``. No other branch needs a visit.
+
+Distances between unrelated fingerprints hardly vary, so at a reach of four bits two thirds of the queries would take
+both branches of every node. Each tree therefore measures one band of the bits, in which a reach of one is enough.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from itertools import accumulate, pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 
+BITS = 64
+
 _VANTAGE_TRIALS = 8
 _TRIAL_POINTS = 512
 _LEAF_POINTS = 128
@@ -21,6 +27,22 @@ def distance(left: np.ndarray, right: np.ndarray | np.uint64) -> np.ndarray:
     return np.bitwise_count(left ^ right)
 
 
+class Band(NamedTuple):
+    """The bits that one tree measures, and the distance within them up to which it finds every partner."""
+
+    mask: np.uint64
+    reach: int
+
+
+def bands_for(max_distance: int) -> list[Band]:
+    """Disjoint bands such that a pair beyond the reach of all of them differs in more than ``max_distance`` bits."""
+    n_wide, n_narrow = divmod(max_distance + 1, 2)
+    reaches = [1] * n_wide + [0] * n_narrow
+    shares = [0, *accumulate(reach + 2 for reach in reaches)]
+    edges = pairwise(BITS * share // shares[-1] for share in shares)
+    return [Band(np.uint64(2**high - 2**low), reach) for (low, high), reach in zip(edges, reaches)]
+
+
 @dataclass(frozen=True)
 class VantageTree:
     """A complete tree. The root is node 1, and node ``i`` has the inner child ``2i`` and the outer child ``2i + 1``."""
@@ -77,21 +99,25 @@ def depth_for(n_points: int, leaf_points: int) -> int:
     return (max(n_points - 1, 0) // leaf_points).bit_length()
 
 
-def pairs_within(members: np.ndarray, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the members and queries within ``reach`` of each other, in bounded batches.
+def pairs_within(
+    members: np.ndarray, queries: np.ndarray, max_distance: int, band: Band
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of members and queries within ``max_distance`` over all their bits, in bounded batches.
 
-    Two members reach each other's leaves, so of their pair only the one in the earlier leaf is told.
+    Every such pair within the reach of ``band`` is among them. Two members reach each other's leaves, so of their pair
+    only the one in the earlier leaf is told.
     """
-    tree = VantageTree.fit(np.sort(members), depth_for(len(members), _LEAF_POINTS))
-    home = tree.leaf_of(members)
+    held, asked = members & band.mask, queries & band.mask
+    tree = VantageTree.fit(np.sort(held), depth_for(len(members), _LEAF_POINTS))
+    home = tree.leaf_of(held)
     by_leaf = np.argsort(home)
     bounds = np.searchsorted(home[by_leaf], np.arange(tree.n_leaves + 1))
-    first_leaf = np.where(np.isin(queries, members), tree.leaf_of(queries), 0)
-    for leaf, asking in tree.leaves_near(queries, reach, first_leaf):
+    first_leaf = np.where(np.isin(queries, members), tree.leaf_of(asked), 0)
+    for leaf, asking in tree.leaves_near(asked, band.reach, first_leaf):
         inside = by_leaf[bounds[leaf] : bounds[leaf + 1]]
         step = max(_PAIRS_AT_ONCE // max(len(inside), 1), 1)
         for start in range(0, len(asking), step):
             block = asking[start : start + step]
-            close = np.flatnonzero(distance(members[inside, None], queries[block]) <= reach)
+            close = np.flatnonzero(distance(members[inside, None], queries[block]) <= max_distance)
             if len(close):
                 yield inside[close // len(block)], block[close % len(block)]

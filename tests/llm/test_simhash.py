@@ -6,9 +6,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from intentloom.errors import ConfigurationError
 from intentloom.llm import queries, simhash
 from intentloom.llm.simhash import close_fingerprints, drop_near_duplicates, fingerprint, near_duplicate_groups
-from intentloom.llm.vantage import VantageTree, pairs_within
+from intentloom.llm.vantage import VantageTree, bands_for, pairs_within
 from tests.helpers import assert_rows, frame, stored_rows
 from tests.llm.corpora import (
     DOC_SCHEMA,
@@ -48,11 +49,42 @@ def _points(n_random):
     return np.array(list(dict.fromkeys(points)), np.uint64)
 
 
-@pytest.mark.parametrize("reach", [0, 4, 7])
-def test_the_tree_finds_exactly_the_close_pairs(reach):
+def _found_pairs(points, reach):
+    batches = (batch for band in bands_for(reach) for batch in pairs_within(points, points, reach, band))
+    return {(min(pair), max(pair)) for batch in batches for pair in zip(*batch) if pair[0] != pair[1]}
+
+
+@pytest.mark.parametrize("reach", [0, 1, 3, 4, 7, 20])
+def test_the_trees_find_exactly_the_close_pairs(reach):
     points = _points(1_500)
-    found = (pair for members, queries in pairs_within(points, points, reach) for pair in zip(members, queries))
-    assert {(min(pair), max(pair)) for pair in found if pair[0] != pair[1]} == _close_pairs(points, reach)
+    assert _found_pairs(points, reach) == _close_pairs(points, reach)
+
+
+def test_fingerprints_that_a_band_cannot_tell_apart_are_all_compared():
+    points = np.unique(_points(1_000) & ~bands_for(4)[0].mask)
+    assert _found_pairs(points, 4) == _close_pairs(points, 4)
+
+
+def test_no_close_pair_can_be_beyond_the_reach_of_every_band():
+    for max_distance in range(65):
+        bands = bands_for(max_distance)
+        assert sum(band.reach + 1 for band in bands) > max_distance
+        assert sorted(bit for band in bands for bit in range(64) if int(band.mask) >> bit & 1) == list(range(64))
+
+
+def test_a_fingerprint_visits_few_of_a_thousand_shards():
+    points, visits = np.random.default_rng(0).integers(2**64, size=2**16, dtype=np.uint64), 0
+    for band in bands_for(4):
+        seen = points & band.mask
+        tree = VantageTree.fit(seen, 10)
+        visits += sum(len(asking) for _, asking in tree.leaves_near(seen, band.reach, tree.leaf_of(seen)))
+    assert visits < 25 * len(points)
+
+
+@pytest.mark.parametrize("settings", [{"shingle_words": 0}, {"max_distance": -1}, {"max_distance": 65}])
+def test_impossible_settings_are_refused(spark, settings):
+    with pytest.raises(ConfigurationError):
+        near_duplicate_groups(documents(spark, ["a text"]), **settings)
 
 
 def test_the_triangle_bound_prunes_most_leaves():
