@@ -12,7 +12,8 @@ from tests.helpers import frame, rows_of, stored_rows
 
 
 def _fill(spark, texts, *arguments):
-    filled = fill_templates(frame(spark, zip(texts), "instruction string"), *arguments)
+    # Without coalesce, Spark would fill these rows while planning, and parse the slots anew for every marker.
+    filled = fill_templates(frame(spark, zip(texts), "instruction string").coalesce(1), *arguments)
     return [(row.filled, row.n_replaced) for row in filled.collect()]
 
 
