@@ -1,10 +1,13 @@
 """Stateful streams over the labelled topic: class balance, new pairs and label conflicts.
 
-A record counts however late it is, so there are no watermarks. Every stream is an aggregation with a few numbers
-per key: copies of a hot key are combined where they are read, before any shuffle.
+A record counts however late it is, so there are no watermarks. No state holds a text, and copies of a hot key are
+combined where they are read, before any shuffle.
 Only changed keys are written. Counts never fall, so a key's largest logged value is its current one.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,12 +34,18 @@ def read_intent_counts(spark: SparkSession, output: str) -> DataFrame:
 def collect_new_pairs(records: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Append each distinct pair of text and label to the folder ``output`` when it first arrives, and never again.
 
-    ``dropDuplicates`` would send every copy of a pair to one task. Here the state remembers the first and the latest
-    micro-batch that held the pair, by their start times; the pair is new while the two are the same.
+    The state holds a 32-byte digest per pair, however long its text. ``dropDuplicates`` alone would send every copy of
+    a pair to one task, so copies are first dropped from each Arrow batch, where they are read.
     """
-    seen = labeled_messages(records).withColumn("batch_time", F.current_timestamp())
-    pairs = seen.groupBy(TEXT, LABEL).agg(F.min("batch_time").alias("first"), F.max("batch_time").alias("latest"))
-    return run.log_updates(pairs.where("first = latest").select(TEXT, LABEL), output, large_state=True)
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by([TEXT, LABEL], use_threads=False).aggregate([]).to_batches()
+
+    pairs = labeled_messages(records).select(TEXT, LABEL).mapInArrow(without_copies, MESSAGE_SCHEMA)
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length(LABEL), LABEL, TEXT), 256))
+    new = pairs.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    return run.log_updates(new, output, large_state=True)
 
 
 def read_pairs(spark: SparkSession, output: str) -> DataFrame:

@@ -53,9 +53,9 @@ class StreamRun:
 
         return self.writer(rows, mode).foreachBatch(handle_batch).start()
 
-    def log_updates(self, aggregate: DataFrame, folder: str, large_state: bool = False) -> StreamingQuery:
-        """Add the rows of ``aggregate`` that each micro-batch changed to ``folder``, exactly once."""
-        log = StoragePath(aggregate.sparkSession, folder)
+    def log_updates(self, stateful: DataFrame, folder: str, large_state: bool = False) -> StreamingQuery:
+        """Add the rows of ``stateful`` that each micro-batch changed to ``folder``, exactly once."""
+        log = StoragePath(stateful.sparkSession, folder)
         log.make_folder()
 
         def store(changes: DataFrame, batch_key: str) -> None:
@@ -63,8 +63,8 @@ class StreamRun:
                 # The output of a repeated batch is there already, but its state is committed only if it runs.
                 changes.write.save(format="noop", mode="append")
 
-        with _state_settings(aggregate.sparkSession, on_disk=large_state):
-            return self.for_each_batch(aggregate, store, "update")
+        with _state_settings(stateful.sparkSession, on_disk=large_state):
+            return self.for_each_batch(stateful, store, "update")
 
 
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:

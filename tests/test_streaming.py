@@ -1,6 +1,7 @@
 """Each stream is stopped, made to repeat its last micro-batch, and restarted with more input."""
 
 import os
+import random
 import time
 from datetime import date, timedelta
 from pathlib import Path
@@ -95,6 +96,23 @@ def test_a_pair_is_passed_on_once(spark, tmp_path, broker, run, interrupted):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_state_of_seen_pairs_holds_no_text(spark, tmp_path, broker, run):
+    # A made-up text of a megabyte that compresses badly, and pairs that read the same when joined.
+    pairs = [(random.Random(0).randbytes(500_000).hex(), "a"), ("b:c", "a"), ("c", "a:b")]
+    add_records(spark, broker.path, [record(at, *pair) for at, pair in enumerate(pairs * 2)])
+    await_all(monitors.collect_new_pairs(broker.read_stream(spark, "labelled"), f"{tmp_path}/out", run))
+    assert_rows(monitors.read_pairs(spark, f"{tmp_path}/out"), pairs)
+    assert sum(file.stat().st_size for file in Path(run.checkpoint, "state").rglob("*") if file.is_file()) < 250_000
+
+
+def test_copies_of_a_hot_pair_are_dropped_before_the_shuffle(spark, tmp_path, broker, run):
+    add_records(spark, broker.path, [record(at, "stop it", "a") for at in range(3_000)])
+    query = monitors.collect_new_pairs(broker.read_stream(spark, "labelled"), f"{tmp_path}/out", run)
+    await_all(query)
+    assert_rows(monitors.read_pairs(spark, f"{tmp_path}/out"), [("stop it", "a")])
+    assert sum(done.stateOperators[0].customMetrics["numDroppedDuplicateRows"] for done in query.recentProgress) < 10
+
+
 def test_a_conflict_counts_records_from_before_and_after_it(spark, tmp_path, broker, run, interrupted):
     interrupted(lambda: monitors.watch_conflicts(broker.read_stream(spark, "labelled"), f"{tmp_path}/out", run))
     assert_rows(monitors.read_conflicts(spark, f"{tmp_path}/out"), [("stop it", 2, 4)])
