@@ -32,6 +32,13 @@ class Forest:
             while not np.array_equal(jumped := self.roots[self.roots], self.roots):
                 self.roots = jumped
 
+    def link_block(self, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:
+        """Join the groups wherever the matrix ``linked`` is true. One link per column leaves few others to look at."""
+        met = linked.any(axis=0)
+        self.link(rows[linked.argmax(axis=0)[met]], columns[met])
+        row, column = np.nonzero(linked & (self.roots[rows, None] != self.roots[columns]))
+        self.link(rows[row], columns[column])
+
     def spanning_links(self, ids: np.ndarray) -> pa.Table:
         """A link from each position to its root, in terms of the positions' ``ids``."""
         links = pa.table({"id": ids, "other": ids[self.roots]}).filter(ids != ids[self.roots])

@@ -4,7 +4,8 @@
    into parts; each part is a shard.
 2. Every shard builds a graph, and each vector's adjacency lists from its shards are united.
 3. Each vector searches the united graph within every shard of its clusters. What it finds is verified in double
-   precision and folded into counts and a spanning forest on the spot, so pairs are never written or shuffled.
+   precision and folded into counts and a spanning forest on the spot, so pairs are never written or shuffled. Vectors
+   whose beam fills with near copies expand their range together.
 4. The counts of sampled vectors are audited against brute force over all vectors. If recall falls short, the search
    runs again with twice the overlap and beam.
 """
@@ -32,6 +33,7 @@ from intentloom.workspace import distill, materialize
 _FINDINGS = pa.schema(dict.fromkeys(["id", "other", "cluster", "shared", "links"], pa.int64()))
 _SAMPLED_PER_CLUSTER = 8
 _ATTEMPTS = 3
+_UNMERGED_COUNTS = 256
 _RANGE_SLACK = 1.5
 _SINGLE_PRECISION_SLACK = 1e-4
 # A pair that only a different order of additions would link is not a miss.
@@ -192,30 +194,72 @@ def _search(distinct: DataFrame, centres: np.ndarray, threshold: float, settings
 
 def _search_block(block: pa.Table, length: int, threshold: float, beam: int) -> pa.Table:
     block = block.sort_by("id")
-    vectors, copies = Vectors.of(block, length), block["count"].to_numpy()
-    clusters = pc.list_flatten(block["clusters"]).to_numpy().reshape(len(block), -1)
+    tally = _Tally(block, length, threshold)
+    directions = tally.vectors.directions(np.float32)
+    least = threshold - _SINGLE_PRECISION_SLACK
+    reach = min(least, _reach(threshold))
     parts, low, high = block["part"].to_numpy(), block["low"][0].as_py(), block["high"][0].as_py()
-    forest, counts = Forest(len(block)), [_FINDINGS.empty_table().select(["id", "shared", "links"])]
     for asking_part, searched_part in {(low, high), (high, low)}:
         asking, members = np.flatnonzero(parts == asking_part), np.flatnonzero(parts == searched_part)
         if not len(members):
             continue
-        graph = FlatGraph(vectors[members].directions(np.float32), _local_adjacency(block.take(members)))
-        queries, least = vectors[asking].directions(np.float32), threshold - _SINGLE_PRECISION_SLACK
-        for query, point in graph.within(queries, least, min(least, _reach(threshold)), beam, low == high):
-            query, point = asking[query], members[point]
-            verified = (vectors[query].cosines(vectors[point]) >= threshold) & (query != point)
-            query, point = query[verified], point[verified]
-            forest.link(query, point)
-            in_common = (clusters[query, :, None] == clusters[point, None, :]).any(axis=2)
-            shared = in_common @ (1 << np.arange(clusters.shape[1]))
-            counts.append(_summed(pa.table({"id": vectors.ids[query], "shared": shared, "links": copies[point]})))
-            if len(counts) > 256:
-                counts = [_summed(pa.concat_tables(counts))]
-    counted = _summed(pa.concat_tables(counts))
-    counted = counted.append_column("cluster", pa.repeat(block["cluster"][0], len(counted)))
-    findings = [_FINDINGS.empty_table(), counted, forest.spanning_links(vectors.ids)]
-    return pa.concat_tables(findings, promote_options="default")
+        graph = FlatGraph(directions[members], _local_adjacency(block.take(members)))
+        closest = graph.closest(directions[asking], beam, reach, low == high)
+        full_beam = (closest < graph.size).all(axis=1)
+        scattered, crowded = asking[~full_beam], asking[full_beam]
+        for query, point in graph.expand_each(directions[scattered], closest[~full_beam], least, reach):
+            tally.verify_pairs(scattered[query], members[point])
+        for query, point in graph.expand_together(directions[crowded], closest[full_beam], least, reach):
+            tally.verify_block(crowded[query], members[point])
+    return tally.findings(block["cluster"][0])
+
+
+class _Tally:
+    """Verifies what a search finds, by position in its block, and keeps only counts and a spanning forest of it."""
+
+    def __init__(self, block: pa.Table, length: int, threshold: float):
+        self.vectors = Vectors.of(block, length)
+        self._threshold = threshold
+        self._copies = block["count"].to_numpy()
+        self._clusters = pc.list_flatten(block["clusters"]).to_numpy().reshape(len(block), -1)
+        self._cluster_set = np.unique(self._clusters, axis=0, return_inverse=True)[1]
+        self._forest = Forest(len(block))
+        self._counts = [_FINDINGS.empty_table().select(["id", "shared", "links"])]
+
+    def verify_pairs(self, query: np.ndarray, point: np.ndarray) -> None:
+        linked = (self.vectors[query].cosines(self.vectors[point]) >= self._threshold) & (query != point)
+        query, point = query[linked], point[linked]
+        self._forest.link(query, point)
+        self._count(query, point, self._copies[point])
+
+    def verify_block(self, queries: np.ndarray, points: np.ndarray) -> None:
+        """Every query with every point. Points with the same clusters are counted together, and no pair is listed."""
+        points = points[np.argsort(self._cluster_set[points])]
+        cosines = self.vectors[queries].directions() @ self.vectors[points].directions().T
+        linked = cosines >= self._threshold + _DOUBLE_PRECISION_SLACK
+        row, column = np.nonzero(~linked & (cosines >= self._threshold - _DOUBLE_PRECISION_SLACK))
+        self.verify_pairs(queries[row], points[column])
+        linked &= queries[:, None] != points
+        self._forest.link_block(queries, points, linked)
+        firsts = np.flatnonzero(np.diff(self._cluster_set[points], prepend=-1))
+        links = np.add.reduceat(linked * self._copies[points], firsts, axis=1)
+        row, column = np.nonzero(links)
+        self._count(queries[row], points[firsts[column]], links[row, column])
+
+    def findings(self, cluster: pa.Scalar) -> pa.Table:
+        counted = _summed(pa.concat_tables(self._counts))
+        counted = counted.append_column("cluster", pa.repeat(cluster, len(counted)))
+        findings = [_FINDINGS.empty_table(), counted, self._forest.spanning_links(self.vectors.ids)]
+        return pa.concat_tables(findings, promote_options="default")
+
+    def _count(self, query: np.ndarray, point: np.ndarray, links: np.ndarray) -> None:
+        if not len(query):
+            return
+        in_common = (self._clusters[query, :, None] == self._clusters[point, None, :]).any(axis=2)
+        shared = in_common @ (1 << np.arange(self._clusters.shape[1]))
+        self._counts.append(_summed(pa.table({"id": self.vectors.ids[query], "shared": shared, "links": links})))
+        if len(self._counts) > _UNMERGED_COUNTS:
+            self._counts = [_summed(pa.concat_tables(self._counts))]
 
 
 def _link_counts(findings: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ not exist and that every search counts as already seen.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -15,6 +16,7 @@ _MEDOIDS = 8
 _BATCH = 256
 _SEEN_CELLS = 2**24
 _PAIRS_AT_ONCE = 2**13
+_POINTS_AT_ONCE = 2**10
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
@@ -63,19 +65,29 @@ class FlatGraph:
             graph._link_back(new, crowded)
         return graph
 
-    def within(
-        self, queries: np.ndarray, least: float, reach: float, beam: int, are_points: bool
+    def closest(self, queries: np.ndarray, beam: int, reach: float, are_points: bool) -> np.ndarray:
+        """Up to ``beam`` points for each query, found at a cosine of ``reach`` or more; padded like adjacency rows.
+
+        A greedy search closes in from the medoids, and from the query's own node if the queries ``are_points``.
+        """
+        found = np.empty((len(queries), beam), np.int64)
+        for first in range(0, len(queries), self._batch):
+            batch = np.arange(first, min(first + self._batch, len(queries)))
+            best, cosines = self._greedy(queries[batch], beam, batch if are_points else None)
+            found[batch] = np.where(cosines >= reach, best, self.size)
+        return found
+
+    def expand_each(
+        self, queries: np.ndarray, closest: np.ndarray, least: float, reach: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of queries and points found at a cosine of ``least`` or more, each pair once, in batches.
 
-        A greedy search closes in from the medoids, and from the query's own node if the queries ``are_points``. The
-        range then expands without limit along the edges, in both directions, of every point at ``reach`` or more.
+        From its :meth:`closest` points, a query's range expands without limit along the edges, in both directions, of
+        every point at ``reach`` or more.
         """
-        starts, targets = self._both_ways()
         for first in range(0, len(queries), self._batch):
-            batch = queries[first : first + self._batch]
-            best, cosines = self._greedy(batch, beam, first + np.arange(len(batch)) if are_points else None)
-            query, place = np.nonzero(cosines >= reach)
+            batch, best = queries[first : first + self._batch], closest[first : first + self._batch]
+            query, place = np.nonzero(best < self.size)
             seen = np.zeros(len(batch) * self.size, bool)
             pending = query * self.size + best[query, place]
             seen[pending] = True
@@ -83,13 +95,36 @@ class FlatGraph:
                 query, point = np.divmod(pending[-_PAIRS_AT_ONCE:], self.size)
                 cosines = np.einsum("ij,ij->i", batch[query], self.points[point])
                 yield first + query[cosines >= least], point[cosines >= least]
-                query, point = query[cosines >= reach], point[cosines >= reach]
-                degrees = starts[point + 1] - starts[point]
-                met = np.repeat(query * self.size, degrees) + targets[concatenated_ranges(starts[point], degrees)]
+                neighbours, degrees = self._around(point[cosines >= reach])
+                met = np.repeat(query[cosines >= reach] * self.size, degrees) + neighbours
                 met = _distinct(met[~seen[met]])
                 seen[met] = True
                 pending = np.append(pending[:-_PAIRS_AT_ONCE], met)
 
+    def expand_together(
+        self, queries: np.ndarray, closest: np.ndarray, least: float, reach: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like :meth:`expand_each` for queries in large groups, which would all walk the same edges.
+
+        A batch of them shares one range. Each result is a block, not pairs: some queries, and points that are at
+        ``least`` from any of them. A query and a point are together in one block at most.
+        """
+        by_group = np.argsort(closest.min(axis=1))
+        for first in range(0, len(queries), _BATCH):
+            batch = by_group[first : first + _BATCH]
+            seen = np.zeros(self.size + 1, bool)
+            seen[closest[batch]] = True
+            pending = np.flatnonzero(seen[:-1])
+            while len(pending):
+                point = pending[-_POINTS_AT_ONCE:]
+                cosines = (queries[batch] @ self.points[point].T).max(axis=0)
+                if (cosines >= least).any():
+                    yield batch, point[cosines >= least]
+                met, _ = self._around(point[cosines >= reach])
+                met = _distinct(met[~seen[met]])
+                seen[met] = True
+                pending = np.append(pending[:-_POINTS_AT_ONCE], met)
+
     @property
     def _batch(self) -> int:
         return max(min(_BATCH, _SEEN_CELLS // self.size), _MEDOIDS)
@@ -149,6 +184,13 @@ class FlatGraph:
             offered = np.hstack([self.adjacency[nodes[part]], offers[part]])
             self.adjacency[nodes[part]] = self._prune(nodes[part], offered, crowded)
 
+    def _around(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours of ``points`` in both directions, end to end, and how many each has."""
+        starts, targets = self._both_ways
+        degrees = starts[points + 1] - starts[points]
+        return targets[concatenated_ranges(starts[points], degrees)], degrees
+
+    @cached_property
     def _both_ways(self) -> tuple[np.ndarray, np.ndarray]:
         """The undirected graph: the neighbours of point ``i`` are ``targets[starts[i]:starts[i + 1]]``."""
         source, place = np.nonzero(self.adjacency < self.size)

@@ -63,6 +63,23 @@ def test_links_at_the_threshold_are_found_and_never_invented(spark, overlap):
     assert found[0][4] >= 0.95
 
 
+def test_a_shared_range_covers_what_each_query_finds_and_no_pair_twice():
+    vectors = _planted(1_500, 0.22)
+    points = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    graph = FlatGraph.build(points, 16, 24, crowded=0.9)
+    search = points, graph.closest(points, 24, 0.9, are_points=True), 0.95, 0.9
+    covered = np.zeros((len(points), len(points)), int)
+    for block in graph.expand_together(*search):
+        covered[np.ix_(*block)] += 1
+    assert covered.max() == 1
+    assert all(covered[pairs].all() for pairs in graph.expand_each(*search))
+
+
+def test_a_crowded_arc_links_each_vector_to_its_own_stretch_only(spark):
+    vectors = _on_circle(*np.linspace(0, 120, 700), *np.linspace(200, 210, 60), 60, 60)
+    assert_rows(_deduplicated(spark, vectors).drop("sample_recall"), _brute_force(vectors))
+
+
 def test_a_search_that_stays_blind_fails(spark, monkeypatch):
     search = embedding_dedup._search
     monkeypatch.setattr(embedding_dedup, "_search", lambda *arguments: search(*arguments).limit(0))
