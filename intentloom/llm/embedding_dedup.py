@@ -18,18 +18,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from intentloom.errors import ConfigurationError, VerificationError
 from intentloom.llm.components import Forest, connected_components
 from intentloom.llm.flat_graph import FlatGraph, fit_centres, nearest_centres
 from intentloom.llm.sampling import bounded_sample
-from intentloom.llm.skew import block_layout, each_part, map_blocks, own_part, salted_join
+from intentloom.llm.skew import block_layout, by_block, each_part, own_part, salted_join
 from intentloom.llm.vectors import EMBEDDING, VEC_ID, Vectors, identified, is_usable, usual_length
 from intentloom.models.sharing import share
 from intentloom.workspace import distill, materialize
 
+_DIGEST = ["digest_high", "digest_low"]
+_ADJACENCY = pa.schema({"id": pa.int64(), "clusters": pa.list_(pa.int64()), "neighbours": pa.list_(pa.int64())})
 _FINDINGS = pa.schema(dict.fromkeys(["id", "other", "cluster", "shared", "links"], pa.int64()))
 _SAMPLED_PER_CLUSTER = 8
 _ATTEMPTS = 3
@@ -67,35 +70,41 @@ def near_duplicate_vectors(
     the least recall, the job fails rather than return too few links.
 
     A vector that is null, zero, not of the usual length, or holds a null or non-finite component links with nothing and
-    is kept. Equal vectors always link. Rows with one id are one row, with the greatest of their usable vectors; rows
-    without an id are left out. Other columns are not returned.
+    is kept. Equal vectors always link. Rows with one id are one row, with the usable vector of the greatest hash;
+    rows without an id are left out. Other columns are not returned.
     """
     if not 0 < threshold <= 1 or settings.overlap << (_ATTEMPTS - 1) > 32:
         raise ConfigurationError("The threshold must be above 0 and at most 1, and the overlap at most 8")
     rows = identified(embeddings, id_column, vector_column)
     length, _ = usual_length(rows)
-    rows = rows.groupBy("id").agg(F.max(F.when(is_usable(length), F.col("vector"))).alias("vector"))
-    digest = {half: F.xxhash64(F.lit(half), "vector") for half in ("digest_high", "digest_low")}
-    rows = materialize(rows.withColumns({**digest, "usable": F.col("vector").isNotNull()}))
-    collapsed = F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("count")
-    distinct = materialize(rows.where("usable").groupBy(*digest).agg(*collapsed))
+    digests, distinct = _collapse(rows, length)
 
     findings, counts, recall = _audited_search(distinct.select("id", "vector", "count"), length, threshold, settings)
     groups = (
         distinct.join(counts, "id", "left")
         .join(connected_components(findings.where(F.col("other").isNotNull())), "id", "left")
         .select(
-            *digest,
+            *_DIGEST,
             (F.coalesce("links", F.lit(0)) + F.col("count") - 1).alias("n_links"),
             F.coalesce("component_id", "id").alias("component_id"),
         )
     )
-    linked = salted_join(rows.where("usable").select("id", *digest), groups, digest, counts=distinct).drop(*digest)
-    alone = rows.where(~F.col("usable")).select("id", F.lit(0).alias("n_links"), F.col("id").alias("component_id"))
+    linked = salted_join(digests.dropna(), groups, _DIGEST, counts=distinct).drop(*_DIGEST)
+    alone = digests.where(F.isnull(_DIGEST[0])).selectExpr("id", "0L AS n_links", "id AS component_id")
     verdicts = {"kept": F.col("id") == F.col("component_id"), "sample_recall": F.lit(recall)}
     return linked.unionByName(alone).withColumns(verdicts).withColumnRenamed("id", id_column)
 
 
+def _collapse(rows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The digest of each id's vector, null if unusable; and per digest its ``vector``, least ``id`` and ``count``."""
+    digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in _DIGEST))
+    marked = rows.withColumn("digest", F.when(is_usable(length), digest))
+    digests = materialize(marked.groupBy("id").agg(F.max("digest").alias("digest")).select("id", "digest.*"))
+    holders = digests.dropna().groupBy(*_DIGEST).agg(F.min("id").alias("id"), F.count("*").alias("count"))
+    usable = rows.where(is_usable(length)).withColumn("digest", digest).select("vector", "digest.*")
+    return digests, materialize(usable.groupBy(*_DIGEST).agg(F.first("vector").alias("vector")).join(holders, _DIGEST))
+
+
 def _audited_search(
     distinct: DataFrame, length: int, threshold: float, settings: GraphSettings
 ) -> tuple[DataFrame, DataFrame, float]:
@@ -155,12 +164,20 @@ def _search(distinct: DataFrame, centres: np.ndarray, threshold: float, settings
             nearest = nearest_centres(Vectors.of(batch, length).directions(np.float32), shared_centres.value, overlap)
             yield batch.append_column("clusters", _lists(nearest.ravel(), np.full(len(batch), overlap)))
 
-    def build(shard: pa.Table) -> pa.Table:
-        members = Vectors.of(shard.sort_by("id"), length)
+    def build(block: pa.Table) -> pa.Table:
+        if block["low"][0] != block["high"][0]:
+            return _ADJACENCY.empty_table()
+        shard = block.sort_by("id")
+        members = Vectors.of(shard, length)
         points = members.directions(np.float32)
         adjacency = FlatGraph.build(points, settings.degree, settings.beam, _reach(threshold)).adjacency
         real = adjacency < len(members)
-        return pa.table({"id": members.ids, "neighbours": _lists(members.ids[adjacency[real]], real.sum(axis=1))})
+        neighbours = _lists(members.ids[adjacency[real]], real.sum(axis=1))
+        return pa.table([shard["id"], shard["clusters"], neighbours], schema=_ADJACENCY)
+
+    def search(block: pa.Table, united: pa.Table) -> pa.Table:
+        linked = block.sort_by("id").append_column("neighbours", united.sort_by("id")["neighbours"])
+        return _search_block(linked, length, threshold, settings.beam)
 
     assigned = materialize(distinct.mapInArrow(assign, f"{distinct.schema.toDDL()}, clusters array<long>"))
     sizes = assigned.select(F.explode("clusters").alias("cluster")).groupBy("cluster").count().collect()
@@ -168,32 +185,29 @@ def _search(distinct: DataFrame, centres: np.ndarray, threshold: float, settings
     even = sum(size for _, size in sizes) / len(centres)
     limit = 2 * min(max(settings.shard_rows, even), 16 * settings.shard_rows)
     parts = {cluster: math.ceil(size / limit) for cluster, size in sizes}
+    clusters = [{"cluster": cluster, "parts": n, "blocks": math.comb(n + 1, 2)} for cluster, n in parts.items()]
+    layout, n_blocks = block_layout(distinct.sparkSession, clusters, "cluster long, parts long")
+
+    def in_blocks(rows: DataFrame, *columns: str) -> GroupedData:
+        """Every two parts of a cluster meet in one block, and so does each part with itself."""
+        placed = (
+            rows.withColumn("cluster", F.explode("clusters"))
+            .join(layout, "cluster")
+            .withColumn("part", own_part("parts"))
+            .withColumn("met", each_part(F.col("parts")))
+            .withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")})
+        )
+        return by_block(placed.selectExpr(*columns, "first_block + high * (high + 1) DIV 2 + low AS block"), n_blocks)
 
-    def in_shards(rows: DataFrame, blocks: Callable[[int], int]) -> tuple[DataFrame, int]:
-        clusters = [{"cluster": cluster, "parts": count, "blocks": blocks(count)} for cluster, count in parts.items()]
-        layout, n_blocks = block_layout(rows.sparkSession, clusters, "cluster long, parts long")
-        placed = rows.withColumn("cluster", F.explode("clusters")).join(layout, "cluster")
-        return placed.withColumn("part", own_part("parts")), n_blocks
-
-    shards, n_shards = in_shards(assigned, lambda count: count)
-    shards = shards.selectExpr("id", "vector", "first_block + part AS block")
-    lists = map_blocks(shards, n_shards, build, "id long, neighbours array<long>")
-    united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-
-    # Every two parts of a cluster meet in one block, and so does each part with itself.
-    members, n_blocks = in_shards(assigned.join(united, "id"), lambda count: math.comb(count + 1, 2))
-    blocks = (
-        members.withColumn("met", each_part(F.col("parts")))
-        .withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")})
-        .withColumn("block", F.expr("first_block + high * (high + 1) DIV 2 + low"))
-        .drop("met", "parts", "first_block")
-    )
-    schema = ", ".join(f"{name} long" for name in _FINDINGS.names)
-    return map_blocks(blocks, n_blocks, lambda block: _search_block(block, length, threshold, settings.beam), schema)
+    # Building and searching ask for the very same shuffle of the vectors, so Spark writes it only once.
+    vectors = partial(in_blocks, assigned, *assigned.columns, "cluster", "part", "low", "high")
+    lists = vectors().applyInArrow(build, from_arrow_schema(_ADJACENCY))
+    union = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
+    united = in_blocks(lists.groupBy("id", "clusters").agg(union), "id", "neighbours")
+    return vectors().cogroup(united).applyInArrow(search, from_arrow_schema(_FINDINGS))
 
 
 def _search_block(block: pa.Table, length: int, threshold: float, beam: int) -> pa.Table:
-    block = block.sort_by("id")
     tally = _Tally(block, length, threshold)
     directions = tally.vectors.directions(np.float32)
     least = threshold - _SINGLE_PRECISION_SLACK

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from intentloom.operators.sizing import local_frame
@@ -47,15 +47,14 @@ def each_part(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), parts.cast("long") - 1))
 
 
-def map_blocks(rows: DataFrame, n_blocks: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run ``work`` on each ``block`` of bounded size, the blocks being numbered from 0.
+def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    """The rows of each ``block`` of bounded size, the blocks being numbered from 0.
 
     Each gets a task of its own, because blocks take far longer than their bytes suggest to adaptive execution.
     """
     tasks = min(max(n_blocks, 1), _MOST_TASKS)
     numbered = rows.withColumn("task", (F.col("block") % tasks).cast("int"))
-    blocks = numbered.repartitionById(tasks, "task").groupBy("task", "block")
-    return blocks.applyInArrow(lambda block: work(block), schema)
+    return numbered.repartitionById(tasks, "task").groupBy("task", "block")
 
 
 def block_layout(spark: SparkSession, groups: Sequence[Mapping[str, int]], schema: str) -> tuple[DataFrame, int]:
@@ -98,4 +97,4 @@ def visit_shards(
         visiting = block[VISITING].to_numpy()
         return work(block.filter(~visiting), block.filter(visiting))
 
-    return map_blocks(placed.select(*rows.columns, number.alias("block")), n_blocks, meet, schema)
+    return by_block(placed.select(*rows.columns, number.alias("block")), n_blocks).applyInArrow(meet, schema)

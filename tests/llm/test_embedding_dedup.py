@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -80,6 +81,16 @@ def test_a_crowded_arc_links_each_vector_to_its_own_stretch_only(spark):
     assert_rows(_deduplicated(spark, vectors).drop("sample_recall"), _brute_force(vectors))
 
 
+def test_building_and_searching_share_one_shuffle_of_the_vectors(spark):
+    vectors = _planted(300, 0.1)
+    distinct = frame(spark, enumerate(vectors.tolist()), "id long, vector array<double>").selectExpr("*", "1L AS count")
+    findings = embedding_dedup._search(distinct, vectors[:4].astype(np.float32), 0.95, GraphSettings())
+    findings.collect()
+    final = findings._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = re.findall(r"(Reused)?Exchange.*?(shufflepartitionidpassthrough|hashpartitioning)", final)
+    assert sorted(reused for reused, _ in shuffles) == ["", "", "", "Reused"]
+
+
 def test_a_search_that_stays_blind_fails(spark, monkeypatch):
     search = embedding_dedup._search
     monkeypatch.setattr(embedding_dedup, "_search", lambda *arguments: search(*arguments).limit(0))
