@@ -10,13 +10,13 @@ from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from intentloom.errors import ConfigurationError
-from intentloom.functions.literals import literal
 from intentloom.llm.columns import ascii_lower, text_or_empty, with_fields
+from intentloom.llm.pattern_growth import PatternBase
 from intentloom.llm.sampling import thinned
 from intentloom.models.sharing import share
 from intentloom.workspace import materialize
@@ -26,6 +26,7 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)\??([^#]*)"
 _TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _JUDGEMENT = pa.struct({**dict.fromkeys(["rule", "verdict", "mined_rule"], pa.string()), "confidence": pa.float64()})
+_GROWN = pa.schema({"ranks": pa.list_(pa.int32()), "verdict": pa.string(), "n": pa.int64(), "confidence": pa.float64()})
 
 
 class ListedRule(NamedTuple):
@@ -72,17 +73,13 @@ def mine_url_rules(
     min_examples: int = 10,
     max_rule_tokens: int = 3,
     sample_rows: int = 1_000_000,
-    vocabulary_size: int = 2_000,
-    basket_tokens: int = 10,
     url_column: str = "url",
     blocked_column: str = "blocked",
 ) -> list[MinedRule]:
     """Rules for both verdicts, best first, from URLs with a boolean label. Each rests on ``min_examples`` or more.
 
-    The fit is bounded three ways. It takes a seeded sample of about ``sample_rows`` labelled rows. Its vocabulary is
-    the ``vocabulary_size`` frequent tokens that depend most on the label (chi-square). And since FP-growth lists every
-    subset of a frequent URL's tokens, a URL brings its ``basket_tokens`` most telling ones. Matching has none of these
-    bounds.
+    The fit takes a seeded sample of about ``sample_rows`` labelled rows. Within it, support and confidence are exact
+    and count every token of every URL. A rule has at most ``max_rule_tokens`` tokens.
 
     Rows without a label are ignored and repeated rows count each time. Too few rows give no rules.
     """
@@ -93,29 +90,50 @@ def mine_url_rules(
     )
     examples = materialize(examples)
     examples = thinned(examples, examples.count(), sample_rows)
-    n_examples, n_blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
+    n_examples = examples.count()
     least = max(min_support * n_examples, min_examples - 0.5, 0.5)
     if n_examples < least:
         return []
 
-    surprise = (F.col("blocked") - F.col("n") * (n_blocked / n_examples)) ** 2
-    chi_square = F.try_divide(surprise, F.col("n") * (n_examples - F.col("n")))
-    frequent = (
-        examples.select(F.explode("tokens").alias("token"), "blocked")
-        .groupBy("token")
-        .agg(F.count("*").alias("n"), F.count_if("blocked").alias("blocked"))
-        .where(F.col("n") >= least)
+    frequent = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    frequent = frequent.where(F.col("count") >= least).collect()
+    vocabulary = [row.token for row in sorted(frequent, key=lambda row: (-row["count"], row.token))]
+
+    def grow(base: pa.Table) -> pa.Table:
+        rank, paths = base["rank"][0].as_py(), base["path"].combine_chunks()
+        grown = []
+        for verdict, other in ((ALLOW, BLOCK), (BLOCK, ALLOW)):
+            patterns = PatternBase.of(rank, paths, base[verdict].to_numpy(), base[other].to_numpy())
+            for ranks, n, confidence in patterns.rules(least, min_confidence, max_rule_tokens):
+                grown.append({"ranks": ranks, "verdict": verdict, "n": n, "confidence": confidence})
+        return pa.Table.from_pylist(grown, _GROWN)
+
+    mined = _prefix_paths(examples, vocabulary).groupBy("rank").applyInArrow(grow, from_arrow_schema(_GROWN))
+    rules = [
+        MinedRule(tuple(sorted(vocabulary[rank] for rank in ranks)), verdict, confidence, n / n_examples)
+        for ranks, verdict, n, confidence in mined.collect()
+    ]
+    return _without_redundant(rules)
+
+
+def _prefix_paths(examples: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """For each token's ``rank``, every ``path`` of earlier ranks that URLs have with it, counted by verdict."""
+    n_bytes = sum(len(token) + 128 for token in vocabulary)
+    shared = share({token: rank for rank, token in enumerate(vocabulary)}, n_bytes, "The URL vocabulary")
+
+    def ranked(urls: pa.Array) -> pa.Array:
+        ranks = shared.value
+        baskets = [sorted(ranks[token] for token in tokens if token in ranks) for tokens in urls.to_pylist()]
+        return pa.array(baskets, pa.list_(pa.int32()))
+
+    return (
+        examples.select(F.arrow_udf(ranked, "array<int>")("tokens").alias("basket"), "blocked")
+        .groupBy("basket")
+        .agg(F.count_if(~F.col("blocked")).alias(ALLOW), F.count_if("blocked").alias(BLOCK))
+        .select("*", F.posexplode("basket").alias("place", "rank"))
+        .groupBy("rank", F.slice("basket", 1, F.col("place")).alias("path"))
+        .agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
     )
-    vocabulary = [row.token for row in frequent.orderBy(chi_square.desc(), "token").limit(vocabulary_size).collect()]
-    telling = F.slice(F.array_intersect(literal(vocabulary, "array<string>"), "tokens"), 1, basket_tokens)
-    verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
-    baskets = materialize(examples.select(F.array_append(telling, verdict).alias("items")))
-
-    mined = FPGrowth(minSupport=least / n_examples, minConfidence=min_confidence).fit(baskets).associationRules
-    # A basket has few subsets of this size and each rule needs its share of the baskets, which bounds these rows.
-    mined = mined.where(F.col("consequent")[0].isin(ALLOW, BLOCK) & (F.size("antecedent") <= max_rule_tokens))
-    rows = mined.selectExpr("sort_array(antecedent)", "consequent[0]", "confidence", "support").collect()
-    return _without_redundant([MinedRule(tuple(tokens), *rest) for tokens, *rest in rows])
 
 
 def _without_redundant(rules: Sequence[MinedRule]) -> list[MinedRule]:

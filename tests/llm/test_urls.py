@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -23,6 +24,33 @@ def _labelled(seed, n_rows):
         yield page_id, f"http://{host}.invalid/{folder}/{rng.random():.6f}", (host, folder) == ("free", "prize")
 
 
+def _long_labelled(seed, n_rows):
+    """Up to 13 frequent tokens a URL, some nested and some optional, under noisy labels."""
+    rng = random.Random(seed)
+    for page_id in range(n_rows):
+        path = "/".join("abcde"[: rng.randint(3, 5)])
+        keys = [key for key in "uvwxyz" if rng.random() < 0.75]
+        blocked = rng.random() < (0.85 if {"u", "v", "w"} <= set(keys) else 0.15)
+        yield page_id, f"http://{rng.choice(['shop', 'news'])}.invalid/{path}?{'&'.join(keys)}", blocked
+
+
+def _brute_force_rules(labelled, longest):
+    baskets = labelled.select(url_tokens("url"), "blocked").collect()
+    labels = defaultdict(list)
+    for size in range(1, longest + 1):
+        for basket, blocked in baskets:
+            for tokens in combinations(sorted(basket), size):
+                labels[tokens].append(BLOCK if blocked else ALLOW)
+    expected = {}
+    for tokens, verdicts in labels.items():
+        for verdict, count in Counter(verdicts).items():
+            rate = count / len(verdicts)
+            parts = (part for smaller in range(1, len(tokens)) for part in combinations(tokens, smaller))
+            if count >= 10 and rate >= 0.8 and all(expected.get((part, verdict), (0,))[0] < rate for part in parts):
+                expected[tokens, verdict] = rate, count / len(baskets)
+    return expected
+
+
 def test_hosts_paths_and_the_longest_listed_rule(spark):
     cases = [
         ("https://A.Example.ORG/es/1?x#y", "a.example.org", "/es/1", "example.org/es/", BLOCK),
@@ -76,6 +104,21 @@ def test_mined_rules_match_brute_force(spark):
     assert [rule.confidence for rule in rules] == sorted((rule.confidence for rule in rules), reverse=True)
 
 
+def test_short_rules_of_long_addresses_match_brute_force(spark):
+    labelled = frame(spark, _long_labelled(0, 300), LABELLED)
+    rules = mine_url_rules(labelled, max_rule_tokens=3)
+    assert {rule[:2]: rule[2:] for rule in rules} == _brute_force_rules(labelled, 3)
+
+
+def test_a_token_of_a_long_allowed_address_does_not_become_a_rule_that_blocks(spark):
+    hot = [("http://a.b.c.d.e/f/g/h/i/j/free", at < 30) for at in range(1_000)]
+    bad = [(f"http://bad{at}/free", True) for at in range(30)]
+    others = [(f"http://other{at}/", at < 540) for at in range(1_970)]
+    rules = mine_url_rules(frame(spark, [*hot, *bad, *others], "url string, blocked boolean"))
+    assert [rule[1:] for rule in rules if rule.tokens == ("path:free",)] == [(ALLOW, 970 / 1_030, 970 / 3_000)]
+    assert judge_urls(frame(spark, [hot[0][:1]], "url string"), [], rules).first().verdict == ALLOW
+
+
 def test_a_combination_learnt_from_a_sample_judges_unseen_pages(spark):
     rules = mine_url_rules(frame(spark, _labelled(1, 2_000), LABELLED), sample_rows=500)
     assert [rule.tokens for rule in rules if rule.verdict == BLOCK] == [("host:free", "path:prize")]
