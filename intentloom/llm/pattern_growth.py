@@ -32,11 +32,11 @@ class PatternBase:
         return cls((item,), items, has, hits, misses)
 
     def rules(
-        self, least: float, min_confidence: float, longest: int, to_beat: float = 0.0
+        self, least: float, min_confidence: float, longest: int | None, to_beat: float = 0.0
     ) -> Iterator[tuple[tuple[int, ...], int, float]]:
         """Patterns of ``least`` hits or more, with hits and confidence. All that beat their parts are among them."""
         n_hits, n_misses = int(self.hits.sum()), int(self.misses.sum())
-        if n_hits < least or len(self.pattern) > longest:
+        if n_hits < least or (longest is not None and len(self.pattern) > longest):
             return
         confidence = n_hits / (n_hits + n_misses)
         if min_confidence <= confidence > to_beat:

@@ -71,7 +71,7 @@ def mine_url_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.8,
     min_examples: int = 10,
-    max_rule_tokens: int = 3,
+    max_rule_tokens: int | None = None,
     sample_rows: int = 1_000_000,
     url_column: str = "url",
     blocked_column: str = "blocked",
@@ -79,7 +79,8 @@ def mine_url_rules(
     """Rules for both verdicts, best first, from URLs with a boolean label. Each rests on ``min_examples`` or more.
 
     The fit takes a seeded sample of about ``sample_rows`` labelled rows. Within it, support and confidence are exact
-    and count every token of every URL. A rule has at most ``max_rule_tokens`` tokens.
+    and count every token of every URL. Every rule that beats all its parts is returned, however long, unless
+    ``max_rule_tokens`` is given. The work is exponential in the number of common tokens that vary independently.
 
     Rows without a label are ignored and repeated rows count each time. Too few rows give no rules.
     """

@@ -119,6 +119,21 @@ def test_a_token_of_a_long_allowed_address_does_not_become_a_rule_that_blocks(sp
     assert judge_urls(frame(spark, [hot[0][:1]], "url string"), [], rules).first().verdict == ALLOW
 
 
+def test_rules_of_any_length_match_brute_force(spark):
+    labelled = frame(spark, _long_labelled(1, 300), LABELLED)
+    expected = _brute_force_rules(labelled, 13)
+    assert max(len(tokens) for tokens, _ in expected) > 4
+    assert {rule[:2]: rule[2:] for rule in mine_url_rules(labelled)} == expected
+
+
+def test_an_address_that_only_five_tokens_together_mark_is_blocked(spark):
+    paths = [words for size in range(6) for words in combinations("abcde", size)]
+    rows = [(f"http://shop.invalid/{'/'.join(words)}", len(words) == 5) for words in paths]
+    labelled = frame(spark, rows * 10, "url string, blocked boolean")
+    judged = judge_urls(labelled, [], mine_url_rules(labelled)).collect()
+    assert all((row.verdict == BLOCK) == row.blocked for row in judged)
+
+
 def test_a_combination_learnt_from_a_sample_judges_unseen_pages(spark):
     rules = mine_url_rules(frame(spark, _labelled(1, 2_000), LABELLED), sample_rows=500)
     assert [rule.tokens for rule in rules if rule.verdict == BLOCK] == [("host:free", "path:prize")]
