@@ -6,8 +6,8 @@
 3. Each vector searches the united graph within every shard of its clusters. What it finds is verified in double
    precision and folded into counts and a spanning forest on the spot, so pairs are never written or shuffled. Vectors
    whose beam fills with near copies expand their range together.
-4. The counts of sampled vectors are audited against brute force over all vectors. If recall falls short, the search
-   runs again with twice the overlap and beam.
+4. The counts of vectors held out of the cluster fit are audited against brute force over all vectors, until enough
+   linked ones have been checked. If recall falls short, the search runs again with twice the overlap and beam.
 """
 
 import math
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from intentloom.errors import ConfigurationError, VerificationError
 from intentloom.llm.components import Forest, connected_components
 from intentloom.llm.flat_graph import FlatGraph, fit_centres, nearest_centres
-from intentloom.llm.sampling import bounded_sample
+from intentloom.llm.sampling import bounded_sample, random_blocks
 from intentloom.llm.skew import block_layout, by_block, each_part, own_part, salted_join
 from intentloom.llm.vectors import EMBEDDING, VEC_ID, Vectors, identified, is_usable, usual_length
 from intentloom.models.sharing import share
@@ -36,6 +36,7 @@ _ADJACENCY = pa.schema({"id": pa.int64(), "clusters": pa.list_(pa.int64()), "nei
 _FINDINGS = pa.schema(dict.fromkeys(["id", "other", "cluster", "shared", "links"], pa.int64()))
 _SAMPLED_PER_CLUSTER = 8
 _ATTEMPTS = 3
+_AUDITED_AT_ONCE = 8_192
 _UNMERGED_COUNTS = 256
 _RANGE_SLACK = 1.5
 _SINGLE_PRECISION_SLACK = 1e-4
@@ -45,7 +46,11 @@ _DOUBLE_PRECISION_SLACK = 1e-12
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """Clusters are fitted on at most ``sample_rows`` vectors, the first ``audit_rows`` of which are audited."""
+    """Clusters are fitted on at most ``sample_rows`` vectors.
+
+    The audit goes on until it has checked ``audit_rows`` distinct vectors, ``audit_linked`` of which have a link, or
+    the whole table. The rarer links are, the more it compares: every pair, if fewer vectors than that have one.
+    """
 
     overlap: int = 3
     shard_rows: int = 2_048
@@ -54,6 +59,7 @@ class GraphSettings:
     sample_rows: int = 65_536
     audit_rows: int = 1_000
     min_recall: float = 0.95
+    audit_linked: int = 100
 
 
 def near_duplicate_vectors(
@@ -67,7 +73,8 @@ def near_duplicate_vectors(
 
     Vectors link at a cosine of ``threshold`` or more, never below. ``n_links`` counts the others linked directly. The
     component is the smallest id that links lead to, and only that row is kept. If three ever wider searches stay under
-    the least recall, the job fails rather than return too few links.
+    the least recall, the job fails rather than return too few links. Where no two distinct vectors link, there is no
+    recall to measure and it is null.
 
     A vector that is null, zero, not of the usual length, or holds a null or non-finite component links with nothing and
     is kept. Equal vectors always link. Rows with one id are one row, with the usable vector of the greatest hash;
@@ -91,7 +98,7 @@ def near_duplicate_vectors(
     )
     linked = salted_join(digests.dropna(), groups, _DIGEST, counts=distinct).drop(*_DIGEST)
     alone = digests.where(F.isnull(_DIGEST[0])).selectExpr("id", "0L AS n_links", "id AS component_id")
-    verdicts = {"kept": F.col("id") == F.col("component_id"), "sample_recall": F.lit(recall)}
+    verdicts = {"kept": F.col("id") == F.col("component_id"), "sample_recall": F.lit(recall).cast("double")}
     return linked.unionByName(alone).withColumns(verdicts).withColumnRenamed("id", id_column)
 
 
@@ -107,20 +114,22 @@ def _collapse(rows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
 
 def _audited_search(
     distinct: DataFrame, length: int, threshold: float, settings: GraphSettings
-) -> tuple[DataFrame, DataFrame, float]:
+) -> tuple[DataFrame, DataFrame, float | None]:
     n_rows = distinct.count()
     n_clusters = math.ceil(n_rows * settings.overlap / settings.shard_rows) if n_rows > settings.shard_rows else 1
     wanted = min(max(32 * n_clusters, settings.audit_rows), settings.sample_rows)
     sample = Vectors.of(bounded_sample(distinct, n_rows, wanted).toArrow(), length)
-    true = _true_counts(distinct, sample[: settings.audit_rows], length, threshold + _DOUBLE_PRECISION_SLACK)
+    true = _audit(distinct, n_rows, sample, threshold + _DOUBLE_PRECISION_SLACK, settings)
     centres = _cluster_centres(sample, n_clusters, threshold)
     for _ in range(_ATTEMPTS):
         findings = distill(distinct.sparkSession, partial(_search, distinct, centres, threshold, settings))
         counts = materialize(_link_counts(findings))
+        if not true:
+            return findings, counts, None
         found = dict(counts.where(F.col("id").isin(list(true))).collect())
         # Large groups would hide missed pairs in the share of links, so the mean share per vector has to hold too.
         shares = [min(found.get(audited, 0) / links, 1.0) for audited, links in true.items()]
-        recall = float(min(np.mean(shares), np.average(shares, weights=list(true.values())))) if true else 1.0
+        recall = float(min(np.mean(shares), np.average(shares, weights=list(true.values()))))
         if recall >= settings.min_recall:
             return findings, counts, recall
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
@@ -138,6 +147,30 @@ def _cluster_centres(sample: Vectors, n_clusters: int, threshold: float) -> np.n
     return centres[kept]
 
 
+def _audit(
+    distinct: DataFrame, n_rows: int, fitted: Vectors, threshold: float, settings: GraphSettings
+) -> dict[int, int]:
+    """The true counts of the linked vectors in as many blocks as the settings ask for."""
+    length = fitted.values.shape[1]
+
+    def blocks() -> Iterator[Vectors]:
+        """The centres favour the vectors they were fitted on, so those only complete an audit of the whole table."""
+        if len(fitted) < n_rows:
+            for rows in random_blocks(distinct, n_rows, settings.audit_rows, _AUDITED_AT_ONCE):
+                block = Vectors.of(rows.toArrow(), length)
+                yield block[~np.isin(block.ids, fitted.ids)]
+        for start in range(0, len(fitted), _AUDITED_AT_ONCE):
+            yield fitted[start : start + _AUDITED_AT_ONCE]
+
+    true, n_audited = {}, 0
+    for audited in filter(len, blocks()):
+        true |= _true_counts(distinct, audited, length, threshold)
+        n_audited += len(audited)
+        if n_audited >= settings.audit_rows and len(true) >= settings.audit_linked:
+            break
+    return true
+
+
 def _true_counts(distinct: DataFrame, audited: Vectors, length: int, threshold: float) -> dict[int, int]:
     """The rows that brute force links to each audited vector that has any, its own copies aside."""
 

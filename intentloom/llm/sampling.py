@@ -1,6 +1,7 @@
 """The bounded samples on which indexes and rules are fitted."""
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -17,3 +18,16 @@ def thinned(rows: DataFrame, n_rows: int, expected: float) -> DataFrame:
 def bounded_sample(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
     """At most ``size`` of the ``n_rows`` rows, in random order, the same for any partitioning."""
     return thinned(rows, n_rows, size + 6 * math.sqrt(size)).orderBy(uniform(_SEED, "id"), "id").limit(size)
+
+
+def random_blocks(rows: DataFrame, n_rows: int, first: int, largest: int) -> Iterator[DataFrame]:
+    """Every row once, in random blocks that double from a little over ``first`` rows to about ``largest``.
+
+    The rows of a :func:`bounded_sample` come last.
+    """
+    place = uniform(_SEED, "id") * n_rows
+    end, size = n_rows + 1, max(first + 6 * math.sqrt(first), 1)
+    while end > 0:
+        size = min(size, largest)
+        yield rows.where((place >= end - size) & (place < end))
+        end, size = end - size, 2 * size

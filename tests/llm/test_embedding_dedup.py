@@ -1,5 +1,6 @@
 import math
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -98,6 +99,37 @@ def test_a_search_that_stays_blind_fails(spark, monkeypatch):
         _deduplicated(spark, _on_circle(0, 1))
 
 
+def test_a_single_missed_pair_among_many_vectors_widens_the_search(spark, monkeypatch):
+    vectors = np.random.default_rng(0).standard_normal((400, 48))
+    vectors[1] = vectors[0] + 0.01
+    search = embedding_dedup._search
+
+    def blind_at_first(distinct, centres, threshold, settings):
+        findings = search(distinct, centres, threshold, settings)
+        return findings.limit(0) if settings.beam == GraphSettings.beam else findings
+
+    monkeypatch.setattr(embedding_dedup, "_search", blind_at_first)
+    assert_rows(_deduplicated(spark, vectors, audit_rows=10), [(*row, 1.0) for row in _brute_force(vectors)])
+
+
+def test_the_audit_checks_enough_linked_vectors_that_the_centres_have_not_seen(spark, monkeypatch):
+    fit, count = Mock(wraps=embedding_dedup._cluster_centres), Mock(wraps=embedding_dedup._true_counts)
+    monkeypatch.setattr(embedding_dedup, "_cluster_centres", fit)
+    monkeypatch.setattr(embedding_dedup, "_true_counts", count)
+    vectors = _planted(900, 0.1)
+    _deduplicated(spark, vectors, shard_rows=300, audit_rows=20)
+    audited = [at for call in count.call_args_list for at in call.args[1].ids.tolist()]
+    linked = {at for at, n_links, *_ in _brute_force(vectors) if n_links}
+    assert set(audited).isdisjoint(fit.call_args.args[0].ids.tolist())
+    assert len(linked.intersection(audited)) >= 100 and len(set(audited)) == len(audited) < 450
+
+
+def test_recall_is_null_where_no_link_was_there_to_audit(spark):
+    found = _deduplicated(spark, _on_circle(0, 0, 90)).select("vec_id", "n_links", "sample_recall")
+    assert_rows(found, [(0, 1, None), (1, 1, None), (2, 0, None)])
+    assert dict(found.dtypes)["sample_recall"] == "double"
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_count_once(spark):
     usable = [(0, [1e300, 0.0, 0.0]), (1, [1e-300, 0.0, 0.0]), *[(2, [1.0, -0.0, 0.0])] * 3, (2, None), (3, [1, 0, 0])]
     unusable = list(enumerate(UNUSABLE_VECTORS * 2, 10))
@@ -108,7 +140,7 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_count_once(spark):
 
 @pytest.mark.parametrize("rows", [[], [(7, None)]], ids=["no rows", "no usable row"])
 def test_tables_without_vectors(spark, rows):
-    assert_rows(near_duplicate_vectors(frame(spark, rows, VECTOR_SCHEMA)), [(at, 0, at, True, 1.0) for at, _ in rows])
+    assert_rows(near_duplicate_vectors(frame(spark, rows, VECTOR_SCHEMA)), [(at, 0, at, True, None) for at, _ in rows])
 
 
 def test_the_stored_embeddings_match_brute_force(spark, data_dir):
