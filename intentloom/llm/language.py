@@ -61,9 +61,10 @@ def fit_languages(
 ) -> LanguageModel:
     """Count every byte of every labelled text in its contexts of up to ``order`` bytes.
 
-    ``max_grams`` bounds the model whatever the size of the corpus: a language with more n-grams than its equal share
-    keeps the most frequent ones, and backs off to shorter contexts for the rest. Rows without a language or a text
-    teach nothing, repeated rows count each time, and without any usable row the model knows no language.
+    ``max_grams`` bounds the model whatever the size of the corpus. Languages share it equally, and what a small one
+    does not need goes to the others. One that still has too many n-grams keeps the most frequent, and backs off to
+    shorter contexts for the rest, whose counts go to the escape. Rows without a language or a text teach nothing,
+    repeated rows count each time, and without any usable row the model knows no language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ConfigurationError(f"The order must be from 0 to {MAX_ORDER}")
@@ -89,23 +90,36 @@ def fit_languages(
         .agg(F.sum("n").alias("n"))
     )
     kept = _most_frequent(materialize(counts), max_grams).toArrow()
+    columns = [name for name in ("order", "gram", "n", "mass") if name in kept.column_names]
     trees = {}
     for lang in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ContextTree(*(own[name].to_numpy() for name in ("order", "gram", "n")))
+        trees[lang] = ContextTree(*(own[name].to_numpy() for name in columns))
     return LanguageModel(order, trees, len(kept))
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Cut each language at a count, found from a histogram. A shorter form counts no less, so the trees stay whole."""
+    """All counts if they fit; else each language's most frequent, with the ``mass`` of their unpruned contexts.
+
+    A shorter form counts no less and wins a tie, so the trees stay whole.
+    """
     if counts.count() <= max_grams:
         return counts
-    histogram = materialize(counts.groupBy("lang", "n").count())
-    share_of_each = max_grams // histogram.select("lang").distinct().count()
-    at_least_as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    fitting = histogram.withColumn("kept", at_least_as_frequent).where(F.col("kept") <= share_of_each)
-    floors = SizedTable.of(fitting.groupBy("lang").agg(F.min("n").alias("floor")))
-    return floors.join_onto(counts, ["lang"]).where(F.col("n") >= F.col("floor")).drop("floor")
+    context = Window.partitionBy("lang", "order", F.shiftright("gram", 8))
+    weighed = SizedTable.of(counts.withColumn("mass", F.sum(F.col("n") + 1).over(context)))
+    ranked = weighed.with_rank("rank", [F.desc("n"), "order", "gram"], by=["lang"]).frame
+    return ranked.where(F.col("rank") <= _largest_share(counts, max_grams)).drop("rank")
+
+
+def _largest_share(counts: DataFrame, max_grams: int) -> int:
+    """The n-grams left for each of the large languages once the small ones have all theirs."""
+    sizes = sorted(counts.groupBy("lang").agg(F.count("*").alias("size")).groupBy("size").count().collect())
+    left, waiting = max_grams, sum(n_languages for _, n_languages in sizes)
+    for size, n_languages in sizes:
+        if size * waiting > left:
+            return left // waiting
+        left, waiting = left - size * n_languages, waiting - n_languages
+    return max_grams
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = TEXT) -> DataFrame:

@@ -41,16 +41,20 @@ class _Level:
     grams: np.ndarray
     counts: np.ndarray
     contexts: np.ndarray
-    totals: np.ndarray
-    distinct: np.ndarray
+    masses: np.ndarray
+    escapes: np.ndarray
     excluded: np.ndarray
 
 
 class ContextTree:
     """The byte contexts of one language, level by level, with the counts of the bytes that followed each."""
 
-    def __init__(self, orders: np.ndarray, grams: np.ndarray, counts: np.ndarray):
-        """With every n-gram, the counts must hold its shorter forms."""
+    def __init__(self, orders: np.ndarray, grams: np.ndarray, counts: np.ndarray, masses: np.ndarray | None = None):
+        """With every n-gram, the counts must hold its shorter forms.
+
+        A context's mass is its total count plus its number of distinct bytes. If n-grams were pruned, ``masses`` gives
+        that of each remaining n-gram's context before pruning, and what is missing from it goes to the escape.
+        """
         self._levels: list[_Level] = []
         for order in range(orders.max() + 1):
             rows = np.flatnonzero(orders == order)
@@ -61,14 +65,15 @@ class ContextTree:
                 shorter = self._levels[-1]
                 in_shorter = shorter.counts[np.searchsorted(shorter.grams, grams[rows] & gram_mask(order - 1))]
             totals, excluded = np.add.reduceat(counts[rows], firsts), np.add.reduceat(in_shorter, firsts)
-            self._levels.append(_Level(grams[rows], counts[rows], contexts, totals, distinct, excluded))
+            mass = totals + distinct if masses is None else masses[rows[firsts]]
+            self._levels.append(_Level(grams[rows], counts[rows], contexts, mass, mass - totals, excluded))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that an arithmetic coder would spend on the last byte of each n-gram.
 
         Coding starts in the longest known context. One that has not seen the byte is left by an escape, which counts
-        as often as the context has distinct bytes; those bytes are then ruled out below. Beneath the empty context,
-        all remaining bytes are equally likely.
+        as often as the context has distinct bytes, plus what was pruned from it; the bytes that it holds are then ruled
+        out below. Beneath the empty context, all remaining bytes are equally likely.
         """
         bits, ruled_out = np.zeros(len(grams)), np.zeros(len(grams), np.int64)
         waiting = np.ones(len(grams), bool)
@@ -77,8 +82,8 @@ class ContextTree:
             node, known = _find(level.contexts, (grams[rows] & gram_mask(order)) >> 8)
             rows, node = rows[known], node[known]
             entry, seen = _find(level.grams, grams[rows] & gram_mask(order))
-            mass = level.totals[node] - ruled_out[rows] + level.distinct[node]
-            bits[rows] += np.log2(mass / np.where(seen, level.counts[entry], level.distinct[node]))
+            mass = level.masses[node] - ruled_out[rows]
+            bits[rows] += np.log2(mass / np.where(seen, level.counts[entry], level.escapes[node]))
             ruled_out[rows] = level.excluded[node]
             waiting[rows[seen]] = False
         bits[waiting] += np.log2(256 - ruled_out[waiting])

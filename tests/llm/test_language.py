@@ -68,6 +68,30 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark, max_grams):
         assert np.exp2(-fitted.trees["aa"].code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_shares_that_stray_labels_leave_unused_go_to_the_large_languages(spark, either_route):
+    # Made-up stray labels, each with one byte of text and so four n-grams.
+    strays = [("x", f"stray{number}") for number in range(57)]
+    fitted = fit_languages(frame(spark, [*TRAINING, *strays], LABELLED), max_grams=600 + 4 * len(strays))
+    assert fitted.n_grams == 600 + 4 * len(strays)
+    alone = fit_languages(frame(spark, TRAINING, LABELLED), max_grams=600)
+    texts = pa.array([text for text, _ in TRAINING])
+    assert fitted.code_lengths(texts)[:, :3] == pytest.approx(alone.code_lengths(texts))
+
+
+def test_pruned_counts_go_to_the_escape_and_kept_bytes_cost_what_they_did(spark):
+    text = "a" * 10 + "b" * 5 + "ccde"
+    pruned = fit_languages(frame(spark, [(text, "aa")], LABELLED), order=0, max_grams=2)
+    escape = (5 + 4) / (5 + len(text))
+    expected = [_code_length([text], "a", 0), _code_length([text], "b", 0), math.log2(254 / escape)]
+    assert pruned.code_lengths(pa.array(["a", "b", "c"]))[:, 0] == pytest.approx(expected)
+
+
+def test_a_text_of_kept_n_grams_costs_as_much_as_without_pruning(spark, either_route):
+    texts = [*["abcd"] * 10, "abcx", "abcy", "abz"]
+    pruned = fit_languages(frame(spark, [(text, "aa") for text in texts], LABELLED), max_grams=16)
+    assert pruned.code_lengths(pa.array(["abcd"]))[0, 0] == pytest.approx(_code_length(texts, "abcd"))
+
+
 def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, model):
     rng = random.Random(1)
     misleading_start = f"{prose(rng, 150_000, 'aa')} {prose(rng, 250_000, 'cc')}"
