@@ -17,9 +17,10 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from intentloom.errors import ConfigurationError
+from intentloom.models.cells import read_cells
 from intentloom.models.features import HashedNgrams
 from intentloom.models.learners import GradientDescent, learner_from_settings, learner_settings
 from intentloom.models.linear import LinearClassifier, Weights
@@ -43,7 +44,7 @@ _CORRECTED_ONNX = "corrected_onnx"
 _CORRECTION_RATE = 2.0
 
 # The content of a version's files, by the manifest entry that names them.
-_Files = dict[str, tuple[str, bytes]]
+_Files = dict[str, tuple[str, bytes | DataFrame]]
 
 
 class Bundle:
@@ -71,10 +72,7 @@ class Bundle:
 
     def publish(self, model: Checkpoint, metrics: Mapping[str, Any], precision: str = FP32, **details: Any) -> Manifest:
         """Make ``model`` live at ``precision``. Its checkpoint is stored too, so that training can continue from it."""
-        files = {
-            "model_path": ("weights.parquet", _to_parquet(model.at_precision(precision).weights.to_table())),
-            "checkpoint_path": ("checkpoint.parquet", _to_parquet(model.state)),
-        }
+        files: _Files = {"checkpoint_path": ("checkpoint.parquet", model.frame)}
         description = {
             "model_name": model.learner.name,
             "model_format": _LINEAR,
@@ -85,6 +83,8 @@ class Bundle:
         if model.export:
             files |= _export_files(model.export)
             description |= _export_description(model.export, _CORRECTED_ONNX)
+        else:
+            files["model_path"] = ("weights.parquet", _to_parquet(model.at_precision(precision).weights.to_table()))
         return self._publish({**description, **details}, files, model.labels, metrics)
 
     def publish_export(
@@ -114,7 +114,8 @@ class Bundle:
             learner = GradientDescent(manifest["model_name"], learning_rate=_CORRECTION_RATE)
             return Checkpoint.untrained(learner, labels, export)
         learner = learner_from_settings(manifest["learner"], HashedNgrams(**manifest["text_settings"]))
-        return Checkpoint(learner, labels, self._read_table(manifest["checkpoint_path"]), export)
+        cells = read_cells(self.folder.spark, str(self._model_file(manifest["checkpoint_path"])))
+        return Checkpoint(learner, labels, cells, export)
 
     def load_labels(self) -> Labels:
         """The labels of the live model."""
@@ -134,7 +135,10 @@ class Bundle:
         paths = {entry: f"{home}/{name}" for entry, (name, _) in files.items()}
         manifest = {"version": version, **description, **paths}
         for name, content in dict(files.values()).items():
-            (self.folder / home / name).write_bytes(content)
+            if isinstance(content, DataFrame):
+                (self.folder / home / name).write_dataset_once(content)
+            else:
+                (self.folder / home / name).write_bytes(content)
         for name, content in (("labels", labels.to_json()), ("metrics", metrics)):
             manifest[f"{name}_path"] = f"{home}/{name}.json"
             (self.folder / manifest[f"{name}_path"]).write_json(content)
@@ -158,9 +162,12 @@ class Bundle:
         return pq.read_table(pa.BufferReader(self._read_model_file(relative_path)))
 
     def _read_model_file(self, relative_path: str) -> bytes:
+        return self._model_file(relative_path).read_bytes()
+
+    def _model_file(self, relative_path: str) -> StoragePath:
         path = self.folder / relative_path
         require_model_size(path.size(), str(path))
-        return path.read_bytes()
+        return path
 
 
 def _export_files(export: OnnxExport) -> _Files:

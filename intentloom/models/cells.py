@@ -3,41 +3,84 @@
 ``value`` is a count or a weight, and ``support`` is how much training evidence stands behind it. Features fall into
 ``GROUPS`` groups, and each keeps its ``CELLS_PER_GROUP`` best supported cells. So a model has about four million cells
 at most, whatever the number of messages and labels. What it forgets first is what it saw least, such as order numbers.
+
+Spark updates and stores the cells. The driver fetches only what it has to broadcast for scoring.
 """
 
-import numpy as np
+from collections.abc import Sequence
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from intentloom.models.features import BIAS
 from intentloom.names import LABEL_ID
+from intentloom.workspace import materialize
 
 GROUPS = 4_096
 CELLS_PER_GROUP = 1_000
 
 CELL = ["feature", LABEL_ID]
+GROUP = "feature_group"
 STATE_SCHEMA = pa.schema({"feature": pa.int32(), LABEL_ID: pa.int32(), "value": pa.float64(), "support": pa.float64()})
 
+# Cells travel to the driver in 16 pieces, each for the features that differ only in this many low bits.
+_PIECE_BITS = 28
 
-def collect_best_supported(cells: DataFrame) -> pa.Table:
-    """The cells of an aggregated table that a model has room for, and every bias, in order."""
-    by_support = Window.partitionBy(F.pmod("feature", F.lit(GROUPS))).orderBy(F.desc("support"), *CELL)
-    has_room = (F.col("place") <= CELLS_PER_GROUP) | (F.col("feature") == BIAS)
-    return _in_order(cells.withColumn("place", F.row_number().over(by_support)).where(has_room).drop("place").toArrow())
+
+def best_supported(cells: DataFrame) -> DataFrame:
+    """The cells of an aggregated table that a model has room for, and every bias, partitioned by their ``GROUP``."""
+    return _fill_groups(_by_group(cells))
+
+
+def add_cells(state: DataFrame, change: DataFrame) -> DataFrame:
+    """``state`` with the ``value`` and ``support`` of some :func:`best_supported` cells added, as a scratch table.
+
+    Other numbers in ``change`` stay with their cells.
+    """
+    total = change.drop(GROUP).withColumn(LABEL_ID, F.col(LABEL_ID).cast("int"))
+    if not state.isEmpty():
+        sums = [F.sum(name).alias(name) for name in total.columns if name not in CELL]
+        both = _by_group(total.unionByName(state, allowMissingColumns=True))
+        total = _fill_groups(both.groupBy(GROUP, *CELL).agg(*sums)).drop(GROUP)
+    return materialize(total)
+
+
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The state in a Parquet file or folder."""
+    return spark.read.schema(from_arrow_schema(STATE_SCHEMA)).parquet(path)
 
 
-def add_cells(state: pa.Table, cells: pa.Table, value: np.ndarray, support: np.ndarray) -> pa.Table:
-    """``state`` with ``value`` and ``support`` added to the given cells."""
-    change = pa.table([*cells.select(CELL).columns, value, support], names=STATE_SCHEMA.names).cast(STATE_SCHEMA)
-    both = pa.concat_tables([state, change]).group_by(CELL, use_threads=False)
-    total = both.aggregate([("value", "sum"), ("support", "sum")]).rename_columns(STATE_SCHEMA.names)
-    feature, label_id, _, support = (column.to_numpy() for column in total.columns)
-    order = np.lexsort((label_id, feature, -support, feature % GROUPS))
-    group = feature[order] % GROUPS
-    place = np.arange(len(order)) - np.searchsorted(group, group)
-    return _in_order(total.take(order[(place < CELLS_PER_GROUP) | (feature[order] == BIAS)]))
+def collect_packed(cells: DataFrame) -> list[bytes]:
+    """Cells of a model as pieces in order. Tasks sort and compress them without loss, to a few bytes a cell."""
 
+    def pack(piece: pa.Table) -> pa.Table:
+        return pa.table({"feature": piece["feature"][:1], "content": [_pack(piece)]})
 
-def _in_order(cells: pa.Table) -> pa.Table:
-    return cells.sort_by([(name, "ascending") for name in CELL])
+    packed = cells.groupBy(F.shiftright("feature", _PIECE_BITS)).applyInArrow(pack, "feature int, content binary")
+    return [row.content for row in sorted(packed.collect())] or [_pack(to_arrow_schema(cells.schema).empty_table())]
+
+
+def unpack(pieces: Sequence[bytes]) -> pa.Table:
+    """The cells in the pieces of :func:`collect_packed`, in order."""
+    return pa.concat_tables(pq.ParquetFile(pa.BufferReader(piece)).read(use_threads=False) for piece in pieces)
+
+
+def _pack(cells: pa.Table) -> bytes:
+    buffer, gaps = pa.BufferOutputStream(), {"feature": "DELTA_BINARY_PACKED"}
+    others = [name for name in cells.column_names if name not in gaps]
+    in_order = cells.sort_by([(name, "ascending") for name in CELL])
+    pq.write_table(in_order, buffer, compression="zstd", use_dictionary=others, column_encoding=gaps)
+    return buffer.getvalue().to_pybytes()
+
+
+def _by_group(cells: DataFrame) -> DataFrame:
+    return cells.withColumn(GROUP, F.pmod("feature", F.lit(GROUPS))).repartition(GROUP)
+
+
+def _fill_groups(cells: DataFrame) -> DataFrame:
+    by_support = Window.partitionBy(GROUP).orderBy(F.desc("support"), *CELL)
+    has_room = (F.col("place") <= CELLS_PER_GROUP) | (F.col("feature") == BIAS)
+    return cells.withColumn("place", F.row_number().over(by_support)).where(has_room).drop("place")

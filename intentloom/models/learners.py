@@ -7,18 +7,18 @@ copies. The sums are of whole numbers, so a fit does not depend on partitioning
 import math
 import sys
 from dataclasses import asdict, dataclass
-from typing import Any, ClassVar
+from typing import Any, ClassVar, Protocol
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intentloom.models.cells import CELL, add_cells, collect_best_supported
+from intentloom.models.cells import CELL, GROUP, STATE_SCHEMA, add_cells, best_supported, collect_packed, unpack
 from intentloom.models.examples import inputs_of
 from intentloom.models.features import BIAS, HashedNgrams
-from intentloom.models.linear import LinearClassifier, Weights
+from intentloom.models.linear import LinearClassifier, PackedWeights, Weights
 from intentloom.names import LABEL_ID
+from intentloom.workspace import materialize
 
 MAX_EPOCHS = 5
 
@@ -26,7 +26,14 @@ MAX_EPOCHS = 5
 _UNIT = 2**16
 
 # The state after an epoch, and the epoch's mean training loss if the learner has one.
-Epoch = tuple[pa.Table, float | None]
+Epoch = tuple[DataFrame, float | None]
+
+
+class Trainable(Protocol):
+    """What an epoch starts from: the cells in Spark, and a classifier whose weights are fetched only if it is used."""
+
+    frame: DataFrame
+    classifier: LinearClassifier
 
 
 @dataclass(frozen=True)
@@ -46,22 +53,25 @@ class NaiveBayes:
     smoothing: float = 0.1
     min_batch_share: float = 0.02
 
-    def epoch(self, examples: DataFrame, state: pa.Table, model: LinearClassifier, number: int) -> Epoch:
+    def epoch(self, examples: DataFrame, model: Trainable, number: int) -> Epoch:
         occurrences = examples.select(LABEL_ID, "copies", F.explode(self.features.of(F.col("terms"))).alias("feature"))
-        cells = collect_best_supported(occurrences.groupBy(*CELL).agg(F.sum("copies").alias("support")))
-        weight = max(self.min_batch_share * _n_messages(state) / max(_n_messages(cells), 1), 1.0)
-        counts = weight * cells["support"].to_numpy()
-        return add_cells(state, cells, counts, counts), None
-
-    def weights(self, state: pa.Table, n_labels: int) -> Weights:
+        cells, weight = best_supported(occurrences.groupBy(*CELL).agg(F.sum("copies").alias("support"))), 1.0
+        if learnt := _n_messages(model.frame):
+            cells = materialize(cells)
+            weight = max(self.min_batch_share * learnt / max(_n_messages(cells), 1), 1.0)
+        counts = weight * F.col("support")
+        return add_cells(model.frame, cells.select(*CELL, counts.alias("value"), counts.alias("support"))), None
+
+    def weights(self, state: DataFrame, n_labels: int) -> Weights:
         """Log probabilities, as what a count adds to that of a known feature that the label has never had."""
-        features, label_ids, counts = (state[name].to_numpy() for name in (*CELL, "value"))
+        cells = unpack(collect_packed(state.select(*CELL, "value")))
+        features, label_ids, counts = (column.to_numpy() for column in cells.columns)
         totals = np.bincount(label_ids, counts * (features != BIAS), n_labels)
         # Smoothing alone would make a label without messages the likeliest source of every rare word.
         totals[totals == 0] = totals.max()
         shift = -np.log(totals / self.smoothing + max(len(np.unique(features)) - 1, 1))
         # The bias carries the prior, so it takes its own shift back.
-        return Weights.of_cells(state, np.log1p(counts / self.smoothing) - shift[label_ids] * (features == BIAS), shift)
+        return Weights.of_cells(cells, np.log1p(counts / self.smoothing) - shift[label_ids] * (features == BIAS), shift)
 
 
 @dataclass(frozen=True)
@@ -75,12 +85,13 @@ class ComplementBayes(NaiveBayes):
 
     name: str = "complement-bayes"
 
-    def weights(self, state: pa.Table, n_labels: int) -> Weights:
-        features, label_ids, counts = (state[name].to_numpy() for name in (*CELL, "value"))
+    def weights(self, state: DataFrame, n_labels: int) -> Weights:
+        cells = unpack(collect_packed(state.select(*CELL, "value")))
+        features, label_ids, counts = (column.to_numpy() for column in cells.columns)
         distinct, feature = np.unique(features, return_inverse=True)
         everywhere = np.bincount(feature, counts)[feature] + self.smoothing
         elsewhere = counts.sum() - np.bincount(label_ids, counts, n_labels) + self.smoothing * max(len(distinct), 1)
-        return Weights.of_cells(state, -np.log1p(-counts / everywhere), np.log(elsewhere))
+        return Weights.of_cells(cells, -np.log1p(-counts / everywhere), np.log(elsewhere))
 
 
 @dataclass(frozen=True)
@@ -101,16 +112,23 @@ class GradientDescent:
     tolerance: float = 0.05
     max_epochs: int = MAX_EPOCHS
 
-    def epoch(self, examples: DataFrame, state: pa.Table, model: LinearClassifier, number: int) -> Epoch:
+    def epoch(self, examples: DataFrame, model: Trainable, number: int) -> Epoch:
         """The state after the step, and the mean loss per message from which it was taken."""
-        scored = examples.withColumn("scores", model.scores_of_terms(*inputs_of(examples)))
+        with model.classifier.on_loan() as classifier:
+            stepped = add_cells(model.frame, self._steps(examples, classifier, number))
+        loss, messages = stepped.agg(F.sum("loss"), F.sum("messages")).first()
+        return stepped.select(*STATE_SCHEMA.names), loss / messages if messages else 0.0
+
+    def _steps(self, examples: DataFrame, classifier: LinearClassifier, number: int) -> DataFrame:
+        """What an epoch adds to each cell. The biases also carry the ``loss`` and the number of ``messages``."""
+        scored = examples.withColumn("scores", classifier.scores_of_terms(*inputs_of(examples)))
         scored = scored.withColumnRenamed(LABEL_ID, "actual")
         errors = _errors(scored, self.tolerance)
         # Every example reaches the bias of its own label, where the messages and their losses are summed.
         features = F.when(F.col("counts"), self.features.of(F.col("terms"))).otherwise(F.array(F.lit(BIAS)))
         error = f"IF(counts, bigint(error * {_UNIT}), 0) * copies"
         once = f"FILTER (WHERE own AND feature = {BIAS})"
-        cells = collect_best_supported(
+        cells = best_supported(
             errors.withColumn("counts", F.abs("error") >= self.tolerance)
             .withColumn("feature", F.explode(features))
             .groupBy(*CELL)
@@ -121,13 +139,12 @@ class GradientDescent:
                 F.expr(f"coalesce(sum(copies) {once}, 0) AS messages"),
             )
         )
-        slope, support, loss, messages = (cells[name].to_numpy() for name in ("slope", "support", "loss", "messages"))
-        feature = np.unique(cells["feature"], return_inverse=True)[1]
-        step = self.learning_rate / number * slope / (np.bincount(feature, support)[feature] + self.damping)
-        return add_cells(state, cells, step, support), float(loss.sum() / max(messages.sum(), 1))
+        evidence = F.sum("support").over(Window.partitionBy(GROUP, "feature")) + self.damping
+        step = F.when(evidence != 0, self.learning_rate / number * F.col("slope") / evidence).otherwise(0.0)
+        return cells.select(*CELL, step.alias("value"), "support", "loss", "messages")
 
-    def weights(self, state: pa.Table, n_labels: int) -> Weights:
-        return Weights.of_cells(state, state["value"].to_numpy(), np.zeros(n_labels))
+    def weights(self, state: DataFrame, n_labels: int) -> PackedWeights:
+        return PackedWeights(collect_packed(state.select(*CELL, F.col("value").cast("float"))), np.zeros(n_labels))
 
 
 Learner = NaiveBayes | GradientDescent
@@ -161,5 +178,7 @@ def _errors(scored: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def _n_messages(cells: pa.Table) -> float:
-    return float(cells["support"].to_numpy()[cells["feature"].to_numpy() == BIAS].sum())
+def _n_messages(cells: DataFrame) -> float:
+    """The support of the biases. Weighted counts are fractions, so they are summed in the order of their labels."""
+    biases = cells.where(F.col("feature") == BIAS).select(LABEL_ID, "support").collect()
+    return float(np.sum([bias.support for bias in sorted(biases)]))

@@ -1,7 +1,8 @@
 """Linear classifiers: the form in which every model that Spark trains is deployed."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
@@ -13,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from intentloom.functions.text import term_hashes
+from intentloom.models.cells import unpack
 from intentloom.models.features import HashedNgrams
 from intentloom.models.onnx_export import OnnxExport
 from intentloom.models.sharing import share
@@ -50,6 +52,10 @@ class Weights:
         columns = {"feature": self.features, LABEL_ID: self.label_ids, "value": self.values}
         return pa.table(columns, metadata={"weights": settings})
 
+    @property
+    def n_bytes(self) -> int:
+        return self.to_table().nbytes
+
     def quantized(self) -> Self:
         step = float(np.abs(self.values).max(initial=0)) / _INT8_MAX or 1.0
         return replace(self, values=np.rint(self.values / step).astype(np.int8), scale=self.scale * step)
@@ -84,22 +90,61 @@ class Weights:
         return columns.astype(np.float32).astype(np.float64)
 
 
+@dataclass(frozen=True, eq=False)
+class PackedWeights:
+    """:class:`Weights` that are the values of packed cells. The driver passes them on, and each worker unpacks them."""
+
+    pieces: Sequence[bytes]
+    shift: np.ndarray
+
+    def unpacked(self) -> Weights:
+        cells = unpack(self.pieces)
+        return Weights.of_cells(cells, cells["value"].to_numpy(), self.shift)
+
+    def to_table(self) -> pa.Table:
+        return self.unpacked().to_table()
+
+    @property
+    def n_bytes(self) -> int:
+        return sum(map(len, self.pieces))
+
+    def quantized(self) -> Weights:
+        return self.unpacked().quantized()
+
+    def scores(self, messages: pa.ListArray, base: pa.ListArray | None = None) -> Iterator[np.ndarray]:
+        return self._for_scoring.scores(messages, base)
+
+    @cached_property
+    def _for_scoring(self) -> Weights:
+        return self.unpacked()
+
+
 @dataclass(frozen=True, eq=False)
 class LinearClassifier:
     """Weights over hashed features. With an ``export``, they correct the logits of that frozen graph."""
 
     features: HashedNgrams
     labels: Labels
-    weights: Weights
+    weights: Weights | PackedWeights
     export: OnnxExport | None = None
 
     def quantized(self) -> Self:
         """The same model with 8-bit weights. It may label a few messages differently."""
         return replace(self, weights=self.weights.quantized())
 
+    @contextmanager
+    def on_loan(self) -> Iterator[Self]:
+        """A copy for jobs that end within the block. Its broadcast is then freed, so that epochs pile up none."""
+        copy = replace(self)
+        shared = copy._shared
+        try:
+            yield copy
+        finally:
+            shared.destroy()
+
     @cached_property
     def _shared(self) -> Broadcast:
-        return share(self.weights, self.weights.to_table().nbytes, "The weights")
+        return share(self.weights, self.weights.n_bytes, "The weights")
 
     def label_id(self, text: Column | str) -> Column:
         """The id of the first label with the highest score; null for a null text. Nothing is shuffled."""

@@ -7,11 +7,11 @@ from functools import cached_property
 from typing import Any, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloom.errors import GateError
-from intentloom.models.cells import STATE_SCHEMA
+from intentloom.models.cells import STATE_SCHEMA, collect_packed, unpack
 from intentloom.models.examples import examples_of, inputs_of
 from intentloom.models.learners import Learner
 from intentloom.models.linear import LinearClassifier
@@ -30,11 +30,13 @@ class Checkpoint:
     """A model that can be trained further: its learner, its frozen labels and its :mod:`~intentloom.models.cells`.
 
     A supplied ``export`` stays frozen too. The model then learns what to add to its logits, starting from nothing.
+
+    Training leaves the ``cells`` in a scratch table, so a model has to be published to outlast its scratch scope.
     """
 
     learner: Learner
     labels: Labels
-    state: pa.Table
+    cells: DataFrame | pa.Table
     export: OnnxExport | None = None
 
     @classmethod
@@ -43,9 +45,19 @@ class Checkpoint:
             raise GateError("There are no labelled messages to train on")
         return cls(learner, labels, STATE_SCHEMA.empty_table(), export)
 
+    @property
+    def frame(self) -> DataFrame:
+        """The cells in Spark."""
+        return SparkSession.active().createDataFrame(self.cells) if isinstance(self.cells, pa.Table) else self.cells
+
+    @property
+    def state(self) -> pa.Table:
+        """All cells on the driver, in order, for inspection. Training and publishing do without."""
+        return unpack(collect_packed(self.frame))
+
     @cached_property
     def classifier(self) -> LinearClassifier:
-        weights = self.learner.weights(self.state, len(self.labels))
+        weights = self.learner.weights(self.frame, len(self.labels))
         return LinearClassifier(self.learner.features, self.labels, weights, self.export)
 
     def at_precision(self, precision: str) -> LinearClassifier:
@@ -60,8 +72,8 @@ class Checkpoint:
         """The model and training loss after each further epoch."""
         model = self
         for number in range(1, self.learner.max_epochs + 1):
-            state, loss = self.learner.epoch(examples, model.state, model.classifier, number)
-            model = replace(model, state=state)
+            cells, loss = self.learner.epoch(examples, model, number)
+            model = replace(model, cells=cells)
             yield model, loss
 
     def trained_on(self, train: DataFrame) -> Self:
@@ -73,9 +85,10 @@ class Checkpoint:
 
     def validate(self, examples: DataFrame) -> dict[str, float | None]:
         """``n_rows``, ``accuracy``, ``macro_f1`` and ``weighted_f1``."""
-        predicted = self.classifier.label_id_of_terms(*inputs_of(examples))
-        predictions = examples.select(F.col(LABEL_ID).alias(ACTUAL_ID), predicted.alias(PREDICTED_ID), "copies")
-        return classification_metrics(predictions, weight="copies").first().asDict()
+        with self.classifier.on_loan() as classifier:
+            predicted = classifier.label_id_of_terms(*inputs_of(examples))
+            predictions = examples.select(F.col(LABEL_ID).alias(ACTUAL_ID), predicted.alias(PREDICTED_ID), "copies")
+            return classification_metrics(predictions, weight="copies").first().asDict()
 
 
 @dataclass(frozen=True)

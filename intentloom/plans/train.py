@@ -149,7 +149,7 @@ def _fit_candidate(data: TrainingData, learner: Learner, bundle: Bundle) -> Cand
         MODEL: learner.name,
         "n_validation": fit.metrics["n_rows"],
         **{name: fit.metrics[name] for name in ("accuracy", "macro_f1", "weighted_f1")},
-        "parameter_count": len(fit.model.state),
+        "parameter_count": fit.model.frame.count(),
         "model_size_mb": bundle.model_bytes(bundle.manifest()) / 1e6,
         "training_seconds": training_seconds,
         "latency_ms": 1000 * scoring_seconds / max(fit.metrics["n_rows"], 1),
