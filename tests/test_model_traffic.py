@@ -7,8 +7,10 @@ import pytest
 
 from intentloom.models.bundle import Bundle
 from intentloom.models.learners import GradientDescent
-from intentloom.models.training import train_classifier
+from intentloom.models.training import Checkpoint, train_classifier
+from intentloom.plans import train
 from intentloom.plans.refresh import refresh_model
+from intentloom.plans.retrain import Retrainer
 from intentloom.queries import tables
 from intentloom.sources.topics import FolderBroker
 from intentloom.workspace import scratch_scope
@@ -65,3 +67,16 @@ def test_training_continues_alike_from_a_published_folder_and_from_a_single_file
     single = {**manifest, "version": 1, "checkpoint_path": "single.parquet"}
     (bundle.folder / "manifests" / "00000001.json").write_json(single)
     assert all(bundle.load_checkpoint(version).trained_on(batch).state.equals(expected) for version in (0, 1))
+
+
+def _splits(spark):
+    parts = {"train": _messages(0, 300), "validation": _messages(300, 330), "test": _messages(330, 360)}
+    rows = [(*row, name) for name, part in parts.items() for row in part]
+    return frame(spark, rows, "instruction string, intent string, split_name string")
+
+
+def test_every_candidate_reaches_the_driver_compressed(spark, tmp_path, fetched):
+    candidates = train.train_candidates(train.TrainingData.of(_splits(spark)), str(tmp_path))
+    total = sum(fetched)
+    assert total < BYTES_PER_CELL * sum(len(entry.fit.model.state) * len(entry.fit.history) for entry in candidates)
+    assert all(entry.summary["parameter_count"] == len(entry.bundle.load_checkpoint().state) for entry in candidates)
