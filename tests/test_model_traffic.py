@@ -80,3 +80,9 @@ def test_every_candidate_reaches_the_driver_compressed(spark, tmp_path, fetched)
     total = sum(fetched)
     assert total < BYTES_PER_CELL * sum(len(entry.fit.model.state) * len(entry.fit.history) for entry in candidates)
     assert all(entry.summary["parameter_count"] == len(entry.bundle.load_checkpoint().state) for entry in candidates)
+
+
+def test_publishing_the_winner_fetches_no_checkpoint(spark, tmp_path, fetched):
+    train.train_select_publish(_splits(spark), str(tmp_path), [GradientDescent(max_epochs=1)])
+    total = sum(fetched)
+    assert total < BYTES_PER_CELL * len(Bundle(spark, tmp_path).load_checkpoint().state)
