@@ -86,3 +86,11 @@ def test_publishing_the_winner_fetches_no_checkpoint(spark, tmp_path, fetched):
     train.train_select_publish(_splits(spark), str(tmp_path), [GradientDescent(max_epochs=1)])
     total = sum(fetched)
     assert total < BYTES_PER_CELL * len(Bundle(spark, tmp_path).load_checkpoint().state)
+
+
+def test_an_epoch_sends_the_driver_its_weights_and_not_its_gradient(spark, tmp_path, fetched):
+    data = train.TrainingData.of(_splits(spark))
+    start = Checkpoint.untrained(GradientDescent(), data.labels)
+    fit = train.train_with_early_stopping(data, start, Bundle(spark, tmp_path))
+    largest = max(fetched)
+    assert len(fit.history) > 1 and largest < BYTES_PER_CELL * len(fit.model.state)
