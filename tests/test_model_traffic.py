@@ -94,3 +94,11 @@ def test_an_epoch_sends_the_driver_its_weights_and_not_its_gradient(spark, tmp_p
     fit = train.train_with_early_stopping(data, start, Bundle(spark, tmp_path))
     largest = max(fetched)
     assert len(fit.history) > 1 and largest < BYTES_PER_CELL * len(fit.model.state)
+
+
+def test_the_correction_of_an_export_is_trained_and_loaded_compressed(spark, tiny_data_dir, tmp_path, fetched):
+    retrainer = Retrainer(spark, f"{tmp_path}/inbox", tables.deployed_bundle(spark, tiny_data_dir))
+    retrainer.inbox.deliver(frame(spark, _messages(0, 300)))
+    retrainer.apply_newest()
+    weights = retrainer.bundle.load_classifier().weights
+    assert max(fetched) < BYTES_PER_CELL * len(weights.to_table())
