@@ -11,8 +11,9 @@ publish leaves the live model as it was, and every earlier version stays loadabl
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -23,14 +24,14 @@ from intentloom.errors import ConfigurationError
 from intentloom.models.cells import read_cells
 from intentloom.models.features import HashedNgrams
 from intentloom.models.learners import GradientDescent, learner_from_settings, learner_settings
-from intentloom.models.linear import LinearClassifier, Weights
+from intentloom.models.linear import LinearClassifier, PackedWeights, Weights
 from intentloom.models.onnx_export import OnnxClassifier, OnnxExport
 from intentloom.models.scoring import Classifier
 from intentloom.models.sharing import require_model_size
 from intentloom.models.training import Checkpoint
 from intentloom.models.wordpiece import WordPiece
 from intentloom.operators.labels import Labels
-from intentloom.operators.parity import FP32
+from intentloom.operators.parity import FP32, INT8
 from intentloom.sources.storage import StoragePath
 
 Manifest = dict[str, Any]
@@ -43,8 +44,8 @@ _CORRECTED_ONNX = "corrected_onnx"
 # The logits of a graph that is sure and wrong take longer steps to overturn than a model needs to start from nothing.
 _CORRECTION_RATE = 2.0
 
-# The content of a version's files, by the manifest entry that names them.
-_Files = dict[str, tuple[str, bytes | DataFrame]]
+# The content of a version's files, or a function that makes it in a task, by the manifest entry that names them.
+_Files = dict[str, tuple[str, bytes | DataFrame | Callable[[], bytes]]]
 
 
 class Bundle:
@@ -84,7 +85,7 @@ class Bundle:
             files |= _export_files(model.export)
             description |= _export_description(model.export, _CORRECTED_ONNX)
         else:
-            files["model_path"] = ("weights.parquet", _to_parquet(model.at_precision(precision).weights.to_table()))
+            files["model_path"] = ("weights.parquet", partial(_to_parquet, model.stored_classifier.weights, precision))
         return self._publish({**description, **details}, files, model.labels, metrics)
 
     def publish_export(
@@ -137,6 +138,8 @@ class Bundle:
         for name, content in dict(files.values()).items():
             if isinstance(content, DataFrame):
                 (self.folder / home / name).write_dataset_once(content)
+            elif callable(content):
+                (self.folder / home / name).write_from_task(content)
             else:
                 (self.folder / home / name).write_bytes(content)
         for name, content in (("labels", labels.to_json()), ("metrics", metrics)):
@@ -181,7 +184,8 @@ def _export_description(export: OnnxExport, model_format: str) -> Manifest:
     return {"model_format": model_format, "tokenizer": export.tokenizer_name, "max_length": export.max_length}
 
 
-def _to_parquet(table: pa.Table) -> bytes:
+def _to_parquet(weights: PackedWeights, precision: str) -> bytes:
+    table = (weights.quantized() if precision == INT8 else weights).to_table()
     buffer = pa.BufferOutputStream()
     pq.write_table(table, buffer, compression="zstd", use_dictionary=False)
     return buffer.getvalue().to_pybytes()

@@ -4,20 +4,24 @@
 ``GROUPS`` groups, and each keeps its ``CELLS_PER_GROUP`` best supported cells. So a model has about four million cells
 at most, whatever the number of messages and labels. What it forgets first is what it saw least, such as order numbers.
 
-Spark updates and stores the cells. The driver fetches only what it has to broadcast for scoring.
+Spark updates and stores the cells, and packs their weights for the workers that score with them.
 """
 
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from intentloom.models.features import BIAS
 from intentloom.names import LABEL_ID
-from intentloom.workspace import materialize
+from intentloom.sources.storage import StoragePath
+from intentloom.workspace import materialize, scratch_folder
 
 GROUPS = 4_096
 CELLS_PER_GROUP = 1_000
@@ -25,10 +29,29 @@ CELLS_PER_GROUP = 1_000
 CELL = ["feature", LABEL_ID]
 GROUP = "feature_group"
 STATE_SCHEMA = pa.schema({"feature": pa.int32(), LABEL_ID: pa.int32(), "value": pa.float64(), "support": pa.float64()})
+WEIGHT_SCHEMA = pa.schema({"feature": pa.int32(), LABEL_ID: pa.int32(), "value": pa.float32()})
 
-# Cells travel to the driver in 16 pieces, each for the features that differ only in this many low bits.
+# Cells travel in 16 pieces, each for the features that differ only in this many low bits.
 _PIECE_BITS = 28
 
+# From the features, label ids and values of cells to their weights. It is given all cells of a feature at once.
+Weigh = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class StoredPieces:
+    """Packed cells in files that every worker can open. Iterating reads them, in order."""
+
+    paths: tuple[str, ...]
+    n_bytes: int
+
+    def __iter__(self) -> Iterator[bytes]:
+        stored = pa.concat_tables(pq.ParquetFile(path).read(use_threads=False) for path in self.paths)
+        return (piece.as_py() for piece in stored.sort_by("feature")["content"])
+
+    def exist(self) -> bool:
+        return all(map(os.path.exists, self.paths))
+
 
 def best_supported(cells: DataFrame) -> DataFrame:
     """The cells of an aggregated table that a model has room for, and every bias, partitioned by their ``GROUP``."""
@@ -53,26 +76,51 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(STATE_SCHEMA)).parquet(path)
 
 
-def collect_packed(cells: DataFrame) -> list[bytes]:
-    """Cells of a model as pieces in order. Tasks sort and compress them without loss, to a few bytes a cell."""
+def pack_cells(cells: DataFrame, convert: Callable[[pa.Table], pa.Table] = lambda piece: piece) -> DataFrame:
+    """One row per piece of a model. Tasks sort, ``convert`` and compress it without loss, to a few bytes a cell."""
 
     def pack(piece: pa.Table) -> pa.Table:
-        return pa.table({"feature": piece["feature"][:1], "content": [_pack(piece)]})
+        in_order = piece.sort_by([(name, "ascending") for name in CELL])
+        return pa.table({"feature": piece["feature"][:1], "content": [_compress(convert(in_order))]})
+
+    return cells.groupBy(F.shiftright("feature", _PIECE_BITS)).applyInArrow(pack, "feature int, content binary")
+
+
+def pack_weights(state: DataFrame, weigh: Weigh) -> DataFrame:
+    """:func:`pack_cells` for the weights of ``state``, in single precision."""
+
+    def weights(piece: pa.Table) -> pa.Table:
+        features, label_ids, values = (column.to_numpy() for column in piece.columns)
+        weighed = weigh(features, label_ids, values).astype(np.float32)
+        return pa.table([features, label_ids, weighed], WEIGHT_SCHEMA.names)
+
+    return pack_cells(state.select(*CELL, "value"), weights)
+
+
+def collect_pieces(packed: DataFrame) -> list[bytes]:
+    """The pieces of :func:`pack_cells` on the driver, in order."""
+    return [row.content for row in sorted(packed.collect())]
+
 
-    packed = cells.groupBy(F.shiftright("feature", _PIECE_BITS)).applyInArrow(pack, "feature int, content binary")
-    return [row.content for row in sorted(packed.collect())] or [_pack(to_arrow_schema(cells.schema).empty_table())]
+def store_pieces(packed: DataFrame) -> StoredPieces | list[bytes]:
+    """The pieces of :func:`pack_cells` in a scratch table, or collected if only Spark reaches the shared folder."""
+    folder = StoragePath(packed.sparkSession, scratch_folder(packed.sparkSession))
+    if (mounted := folder.mounted_path) is None:
+        return collect_pieces(packed)
+    packed.write.parquet(str(folder), compression="none")
+    return StoredPieces(tuple(f"{mounted}/{name}" for name in folder.children()), folder.size())
 
 
-def unpack(pieces: Sequence[bytes]) -> pa.Table:
-    """The cells in the pieces of :func:`collect_packed`, in order."""
-    return pa.concat_tables(pq.ParquetFile(pa.BufferReader(piece)).read(use_threads=False) for piece in pieces)
+def unpack(pieces: Iterable[bytes], schema: pa.Schema) -> pa.Table:
+    """The cells in collected or stored pieces, in order."""
+    tables = [pq.ParquetFile(pa.BufferReader(piece)).read(use_threads=False) for piece in pieces]
+    return pa.concat_tables(tables) if tables else schema.empty_table()
 
 
-def _pack(cells: pa.Table) -> bytes:
+def _compress(cells: pa.Table) -> bytes:
     buffer, gaps = pa.BufferOutputStream(), {"feature": "DELTA_BINARY_PACKED"}
     others = [name for name in cells.column_names if name not in gaps]
-    in_order = cells.sort_by([(name, "ascending") for name in CELL])
-    pq.write_table(in_order, buffer, compression="zstd", use_dictionary=others, column_encoding=gaps)
+    pq.write_table(cells, buffer, compression="zstd", use_dictionary=others, column_encoding=gaps)
     return buffer.getvalue().to_pybytes()
 
 

@@ -10,15 +10,15 @@ from dataclasses import asdict, dataclass
 from typing import Any, ClassVar, Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from intentloom.models.cells import CELL, GROUP, STATE_SCHEMA, add_cells, best_supported, collect_packed, unpack
+from intentloom.models.cells import CELL, GROUP, STATE_SCHEMA, Weigh, add_cells, best_supported
 from intentloom.models.examples import inputs_of
 from intentloom.models.features import BIAS, HashedNgrams
-from intentloom.models.linear import LinearClassifier, PackedWeights, Weights
+from intentloom.models.linear import LinearClassifier
 from intentloom.names import LABEL_ID
-from intentloom.workspace import materialize
+from intentloom.workspace import materialize, run_together
 
 MAX_EPOCHS = 5
 
@@ -28,12 +28,15 @@ _UNIT = 2**16
 # The state after an epoch, and the epoch's mean training loss if the learner has one.
 Epoch = tuple[DataFrame, float | None]
 
+# How the cells of a state become weights, and the shift of each label.
+Weighting = tuple[Weigh, np.ndarray]
+
 
 class Trainable(Protocol):
-    """What an epoch starts from: the cells in Spark, and a classifier whose weights are fetched only if it is used."""
+    """What an epoch starts from: the cells in Spark, and a classifier whose weights are packed only if it is used."""
 
     frame: DataFrame
-    classifier: LinearClassifier
+    stored_classifier: LinearClassifier
 
 
 @dataclass(frozen=True)
@@ -62,16 +65,19 @@ class NaiveBayes:
         counts = weight * F.col("support")
         return add_cells(model.frame, cells.select(*CELL, counts.alias("value"), counts.alias("support"))), None
 
-    def weights(self, state: DataFrame, n_labels: int) -> Weights:
+    def weighting(self, state: DataFrame, n_labels: int) -> Weighting:
         """Log probabilities, as what a count adds to that of a known feature that the label has never had."""
-        cells = unpack(collect_packed(state.select(*CELL, "value")))
-        features, label_ids, counts = (column.to_numpy() for column in cells.columns)
-        totals = np.bincount(label_ids, counts * (features != BIAS), n_labels)
+        smoothing = self.smoothing
+        totals, n_features = _totals(state, F.when(F.col("feature") != BIAS, F.col("value")).otherwise(0), n_labels)
         # Smoothing alone would make a label without messages the likeliest source of every rare word.
         totals[totals == 0] = totals.max()
-        shift = -np.log(totals / self.smoothing + max(len(np.unique(features)) - 1, 1))
-        # The bias carries the prior, so it takes its own shift back.
-        return Weights.of_cells(cells, np.log1p(counts / self.smoothing) - shift[label_ids] * (features == BIAS), shift)
+        shift = -np.log(totals / smoothing + max(n_features - 1, 1))
+
+        def weigh(features: np.ndarray, label_ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            # The bias carries the prior, so it takes its own shift back.
+            return np.log1p(counts / smoothing) - shift[label_ids] * (features == BIAS)
+
+        return weigh, shift
 
 
 @dataclass(frozen=True)
@@ -85,13 +91,16 @@ class ComplementBayes(NaiveBayes):
 
     name: str = "complement-bayes"
 
-    def weights(self, state: DataFrame, n_labels: int) -> Weights:
-        cells = unpack(collect_packed(state.select(*CELL, "value")))
-        features, label_ids, counts = (column.to_numpy() for column in cells.columns)
-        distinct, feature = np.unique(features, return_inverse=True)
-        everywhere = np.bincount(feature, counts)[feature] + self.smoothing
-        elsewhere = counts.sum() - np.bincount(label_ids, counts, n_labels) + self.smoothing * max(len(distinct), 1)
-        return Weights.of_cells(cells, -np.log1p(-counts / everywhere), np.log(elsewhere))
+    def weighting(self, state: DataFrame, n_labels: int) -> Weighting:
+        smoothing = self.smoothing
+        totals, n_features = _totals(state, F.col("value"), n_labels)
+
+        def weigh(features: np.ndarray, label_ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            feature = np.unique(features, return_inverse=True)[1]
+            everywhere = np.bincount(feature, counts)[feature] + smoothing
+            return -np.log1p(-counts / everywhere)
+
+        return weigh, np.log(totals.sum() - totals + smoothing * max(n_features, 1))
 
 
 @dataclass(frozen=True)
@@ -114,7 +123,7 @@ class GradientDescent:
 
     def epoch(self, examples: DataFrame, model: Trainable, number: int) -> Epoch:
         """The state after the step, and the mean loss per message from which it was taken."""
-        with model.classifier.on_loan() as classifier:
+        with model.stored_classifier.on_loan() as classifier:
             stepped = add_cells(model.frame, self._steps(examples, classifier, number))
         loss, messages = stepped.agg(F.sum("loss"), F.sum("messages")).first()
         return stepped.select(*STATE_SCHEMA.names), loss / messages if messages else 0.0
@@ -143,8 +152,8 @@ class GradientDescent:
         step = F.when(evidence != 0, self.learning_rate / number * F.col("slope") / evidence).otherwise(0.0)
         return cells.select(*CELL, step.alias("value"), "support", "loss", "messages")
 
-    def weights(self, state: DataFrame, n_labels: int) -> PackedWeights:
-        return PackedWeights(collect_packed(state.select(*CELL, F.col("value").cast("float"))), np.zeros(n_labels))
+    def weighting(self, state: DataFrame, n_labels: int) -> Weighting:
+        return (lambda features, label_ids, values: values), np.zeros(n_labels)
 
 
 Learner = NaiveBayes | GradientDescent
@@ -178,6 +187,16 @@ def _errors(scored: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
+def _totals(state: DataFrame, count: Column, n_labels: int) -> tuple[np.ndarray, int]:
+    """The sum of ``count`` by label, and the number of features. Decimals make the sums independent of row order."""
+    by_label = state.groupBy(LABEL_ID).agg(F.sum(count.cast("decimal(38, 16)")))
+    sums, n_features = run_together(state.sparkSession, by_label.collect, state.select("feature").distinct().count)
+    totals = np.zeros(n_labels)
+    for label_id, total in sums:
+        totals[label_id] = total
+    return totals, n_features
+
+
 def _n_messages(cells: DataFrame) -> float:
     """The support of the biases. Weighted counts are fractions, so they are summed in the order of their labels."""
     biases = cells.where(F.col("feature") == BIAS).select(LABEL_ID, "support").collect()

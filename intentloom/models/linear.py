@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from intentloom.functions.text import term_hashes
-from intentloom.models.cells import unpack
+from intentloom.models.cells import WEIGHT_SCHEMA, StoredPieces, unpack
 from intentloom.models.features import HashedNgrams
 from intentloom.models.onnx_export import OnnxExport
 from intentloom.models.sharing import share
@@ -92,13 +92,13 @@ class Weights:
 
 @dataclass(frozen=True, eq=False)
 class PackedWeights:
-    """:class:`Weights` that are the values of packed cells. The driver passes them on, and each worker unpacks them."""
+    """:class:`Weights` that are the values of packed cells, collected or stored. Each worker unpacks them."""
 
-    pieces: Sequence[bytes]
+    pieces: Sequence[bytes] | StoredPieces
     shift: np.ndarray
 
     def unpacked(self) -> Weights:
-        cells = unpack(self.pieces)
+        cells = unpack(self.pieces, WEIGHT_SCHEMA)
         return Weights.of_cells(cells, cells["value"].to_numpy(), self.shift)
 
     def to_table(self) -> pa.Table:
@@ -106,7 +106,12 @@ class PackedWeights:
 
     @property
     def n_bytes(self) -> int:
-        return sum(map(len, self.pieces))
+        return self.pieces.n_bytes if isinstance(self.pieces, StoredPieces) else sum(map(len, self.pieces))
+
+    @property
+    def expired(self) -> bool:
+        """Whether the pieces were stored in a scratch table that is gone."""
+        return isinstance(self.pieces, StoredPieces) and not self.pieces.exist()
 
     def quantized(self) -> Weights:
         return self.unpacked().quantized()

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentloom.errors import GateError
-from intentloom.models.cells import STATE_SCHEMA, collect_packed, unpack
+from intentloom.models.cells import STATE_SCHEMA, collect_pieces, pack_cells, pack_weights, store_pieces, unpack
 from intentloom.models.examples import examples_of, inputs_of
 from intentloom.models.learners import Learner
-from intentloom.models.linear import LinearClassifier
+from intentloom.models.linear import LinearClassifier, PackedWeights
 from intentloom.models.onnx_export import OnnxExport
 from intentloom.names import ACTUAL_ID, LABEL_ID, PREDICTED_ID
 from intentloom.operators.evaluation import classification_metrics
@@ -53,11 +53,28 @@ class Checkpoint:
     @property
     def state(self) -> pa.Table:
         """All cells on the driver, in order, for inspection. Training and publishing do without."""
-        return unpack(collect_packed(self.frame))
+        return unpack(collect_pieces(pack_cells(self.frame)), STATE_SCHEMA)
 
     @cached_property
     def classifier(self) -> LinearClassifier:
-        weights = self.learner.weights(self.frame, len(self.labels))
+        """A classifier that needs no files. The driver fetches its compressed weights."""
+        return self._classifier(collect_pieces)
+
+    @property
+    def stored_classifier(self) -> LinearClassifier:
+        """The same classifier for the current scratch scope. Workers read its weights from the shared folder."""
+        if self._stored.weights.expired:
+            del vars(self)["_stored"]
+        return self._stored
+
+    @cached_property
+    def _stored(self) -> LinearClassifier:
+        return self._classifier(store_pieces)
+
+    def _classifier(self, keep: Callable[[DataFrame], Iterable[bytes]]) -> LinearClassifier:
+        state = self.frame
+        weigh, shift = self.learner.weighting(state, len(self.labels))
+        weights = PackedWeights(keep(pack_weights(state, weigh)), shift)
         return LinearClassifier(self.learner.features, self.labels, weights, self.export)
 
     def at_precision(self, precision: str) -> LinearClassifier:
@@ -85,7 +102,7 @@ class Checkpoint:
 
     def validate(self, examples: DataFrame) -> dict[str, float | None]:
         """``n_rows``, ``accuracy``, ``macro_f1`` and ``weighted_f1``."""
-        with self.classifier.on_loan() as classifier:
+        with self.stored_classifier.on_loan() as classifier:
             predicted = classifier.label_id_of_terms(*inputs_of(examples))
             predictions = examples.select(F.col(LABEL_ID).alias(ACTUAL_ID), predicted.alias(PREDICTED_ID), "copies")
             return classification_metrics(predictions, weight="copies").first().asDict()

@@ -138,7 +138,7 @@ def _fit_candidate(data: TrainingData, learner: Learner, bundle: Bundle) -> Cand
     fit = train_with_early_stopping(data, Checkpoint.untrained(learner, data.labels), bundle)
     training_seconds = time.perf_counter() - started
 
-    classifier = fit.model.classifier
+    classifier = fit.model.stored_classifier
     scored = with_label_ids(data.validation, classifier)
     predictions = store_predictions(scored, bundle.folder / "validation_predictions")
     # By now the model has reached the executors and the code is compiled.

@@ -2,11 +2,17 @@
 
 import pickle
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from intentloom import workspace
 from intentloom.models.bundle import Bundle
-from intentloom.models.learners import GradientDescent
+from intentloom.models.cells import STATE_SCHEMA
+from intentloom.models.features import BIAS
+from intentloom.models.learners import ComplementBayes, GradientDescent, NaiveBayes
+from intentloom.models.scoring import evaluate
 from intentloom.models.training import Checkpoint, train_classifier
 from intentloom.plans import train
 from intentloom.plans.refresh import refresh_model
@@ -14,7 +20,7 @@ from intentloom.plans.retrain import Retrainer
 from intentloom.queries import tables
 from intentloom.sources.topics import FolderBroker
 from intentloom.workspace import scratch_scope
-from tests.helpers import add_records, frame, record, shop_messages
+from tests.helpers import SHOP_LABELS, add_records, frame, record, shop_messages
 
 # The feature and the label of a cell alone take this much unless they are compressed.
 BYTES_PER_CELL = 8
@@ -102,3 +108,48 @@ def test_the_correction_of_an_export_is_trained_and_loaded_compressed(spark, tin
     retrainer.apply_newest()
     weights = retrainer.bundle.load_classifier().weights
     assert max(fetched) < BYTES_PER_CELL * len(weights.to_table())
+
+
+@pytest.fixture
+def received(fetched, monkeypatch):
+    """Like ``fetched``, for a driver that cannot open stored weights itself either."""
+    monkeypatch.delattr(pq, "ParquetFile")
+    return fetched
+
+
+def test_comparing_candidates_brings_no_weights_to_the_driver(spark, tmp_path, received):
+    candidates = train.train_candidates(train.TrainingData.of(_splits(spark)), str(tmp_path))
+    assert sum(received) < min(entry.summary["parameter_count"] for entry in candidates)
+
+
+def test_bayes_weights_made_piece_by_piece_match_those_of_the_whole_table(spark):
+    features = np.arange(-(2**31), 2**31, 2**26)
+    counts = np.random.default_rng(0).uniform(1, 9, (len(features), 3))
+    cells = [features.repeat(3), np.tile([0, 1, 2], len(features))]
+    state = pa.table([*cells, counts.ravel(), counts.ravel()], STATE_SCHEMA.names)
+    words, rivals = features != BIAS, counts.sum(axis=1, keepdims=True) - counts + 0.1
+    plain = np.where(words[:, None], (counts + 0.1) / (counts[words] + 0.1).sum(axis=0), 1 + counts / 0.1)
+    complement = rivals.sum(axis=0) * (rivals + counts) / rivals
+    for learner, odds in ((NaiveBayes(), plain), (ComplementBayes(), complement)):
+        weights = Checkpoint(learner, SHOP_LABELS, state.cast(STATE_SCHEMA)).stored_classifier.weights.unpacked()
+        assert weights.values.reshape(-1, 3) + weights.shift == pytest.approx(np.log(odds), abs=1e-5)
+
+
+def test_a_checkpoint_and_its_classifier_outlast_the_scope_of_their_first_use(spark):
+    messages = frame(spark, shop_messages(0, 30))
+    model = train_classifier(messages, NaiveBayes())
+    with scratch_scope(spark):
+        stored, collected = model.stored_classifier, model.classifier
+    assert stored.weights.expired
+    assert [evaluate(messages, form)["accuracy"] for form in (collected, model.stored_classifier)] == [1.0, 1.0]
+
+
+def test_a_store_that_only_spark_reaches_gets_the_same_weights(spark, tmp_path, monkeypatch):
+    def published(folder):
+        monkeypatch.setattr(workspace, "shared_folder", lambda spark: folder)
+        bundle = Bundle(spark, f"{folder}/bundle")
+        manifest = bundle.publish(train_classifier(frame(spark, shop_messages(0, 30)), NaiveBayes()), {}, "int8")
+        return (bundle.folder / manifest["model_path"]).read_bytes()
+
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
+    assert published("viewfs://models/shared/remote") == published(f"{tmp_path}/mounted here")
