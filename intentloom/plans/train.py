@@ -178,7 +178,7 @@ def train_select_publish(
     winner = next(candidate for candidate in candidates if candidate.summary["is_winner"])
 
     saved = winner.bundle.load_classifier()
-    forms = {SOURCE: winner.fit.model.classifier, FP32: saved, INT8: saved.quantized()}
+    forms = {SOURCE: winner.fit.model.stored_classifier, FP32: saved, INT8: saved.quantized()}
     gate = acceptance_gate(with_form_predictions(data.validation, forms)).first().asDict()
     if gate["decision"] == REJECT:
         raise VerificationError(f"The saved winner does not reproduce its validation labels: {gate}")

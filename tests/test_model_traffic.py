@@ -153,3 +153,8 @@ def test_a_store_that_only_spark_reaches_gets_the_same_weights(spark, tmp_path,
 
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
     assert published("viewfs://models/shared/remote") == published(f"{tmp_path}/mounted here")
+
+
+def test_selecting_and_publishing_the_winner_collects_no_weights(spark, tmp_path, received):
+    train.train_select_publish(_splits(spark), str(tmp_path), [GradientDescent(max_epochs=1)])
+    assert sum(received) < Bundle(spark, tmp_path).load_checkpoint().frame.count()
