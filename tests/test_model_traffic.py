@@ -158,3 +158,10 @@ def test_a_store_that_only_spark_reaches_gets_the_same_weights(spark, tmp_path,
 def test_selecting_and_publishing_the_winner_collects_no_weights(spark, tmp_path, received):
     train.train_select_publish(_splits(spark), str(tmp_path), [GradientDescent(max_epochs=1)])
     assert sum(received) < Bundle(spark, tmp_path).load_checkpoint().frame.count()
+
+
+def test_epochs_are_validated_saved_and_verified_without_collecting_weights(spark, tmp_path, received):
+    data, bundle = train.TrainingData.of(_splits(spark)), Bundle(spark, tmp_path)
+    fit = train.train_with_early_stopping(data, Checkpoint.untrained(GradientDescent(), data.labels), bundle)
+    train.verify_checkpoint(data, fit, bundle.load_classifier())
+    assert len(fit.history) > 1 and sum(received) < fit.model.frame.count()
