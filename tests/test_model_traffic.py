@@ -165,3 +165,11 @@ def test_epochs_are_validated_saved_and_verified_without_collecting_weights(spar
     fit = train.train_with_early_stopping(data, Checkpoint.untrained(GradientDescent(), data.labels), bundle)
     train.verify_checkpoint(data, fit, bundle.load_classifier())
     assert len(fit.history) > 1 and sum(received) < fit.model.frame.count()
+
+
+def test_retraining_an_export_brings_no_correction_to_the_driver(spark, tiny_data_dir, tmp_path, received):
+    retrainer = Retrainer(spark, f"{tmp_path}/inbox", tables.deployed_bundle(spark, tiny_data_dir))
+    retrainer.inbox.deliver(frame(spark, _messages(0, 300)))
+    received.clear()
+    retrainer.apply_newest()
+    assert sum(received) < retrainer.bundle.load_checkpoint().frame.count()
