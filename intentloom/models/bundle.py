@@ -24,7 +24,7 @@ from intentloom.errors import ConfigurationError
 from intentloom.models.cells import read_cells
 from intentloom.models.features import HashedNgrams
 from intentloom.models.learners import GradientDescent, learner_from_settings, learner_settings
-from intentloom.models.linear import LinearClassifier, PackedWeights, Weights
+from intentloom.models.linear import LinearClassifier, PackedWeights, SavedWeights, Weights
 from intentloom.models.onnx_export import OnnxClassifier, OnnxExport
 from intentloom.models.scoring import Classifier
 from intentloom.models.sharing import require_model_size
@@ -33,6 +33,7 @@ from intentloom.models.wordpiece import WordPiece
 from intentloom.operators.labels import Labels
 from intentloom.operators.parity import FP32, INT8
 from intentloom.sources.storage import StoragePath
+from intentloom.workspace import worker_path
 
 Manifest = dict[str, Any]
 
@@ -97,13 +98,16 @@ class Bundle:
         return self._publish(description, _export_files(export), classifier.labels, metrics or {})
 
     def load_classifier(self, version: int | None = None) -> Classifier:
-        """The deployed form of ``version``, by default of the live model."""
+        """The deployed form of ``version``, by default of the live model.
+
+        Workers that reach the bundle read its weights themselves, so it has to stay in place while they score.
+        """
         manifest = self.manifest(version)
         if manifest["model_format"] == _ONNX:
             return OnnxClassifier(self._export(manifest), self._labels(manifest))
         if manifest["model_format"] == _CORRECTED_ONNX:
             return self.load_checkpoint(manifest["version"]).classifier
-        weights = Weights.from_table(self._read_table(manifest["model_path"]))
+        weights = self._weights(manifest["model_path"])
         return LinearClassifier(HashedNgrams(**manifest["text_settings"]), self._labels(manifest), weights)
 
     def load_checkpoint(self, version: int | None = None) -> Checkpoint:
@@ -161,8 +165,13 @@ class Bundle:
     def _labels(self, manifest: Manifest) -> Labels:
         return Labels.from_json((self.folder / manifest["labels_path"]).read_json())
 
-    def _read_table(self, relative_path: str) -> pa.Table:
-        return pq.read_table(pa.BufferReader(self._read_model_file(relative_path)))
+    def _weights(self, relative_path: str) -> Weights | SavedWeights:
+        file = self._model_file(relative_path)
+        if (path := worker_path(file)) is None:
+            return Weights.from_table(pq.read_table(pa.BufferReader(file.read_bytes())))
+        # A file that was cut short fails here, and not in the first job that scores with it.
+        pq.read_metadata(path)
+        return SavedWeights(path, file.size())
 
     def _read_model_file(self, relative_path: str) -> bytes:
         return self._model_file(relative_path).read_bytes()

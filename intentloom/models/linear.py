@@ -1,6 +1,7 @@
 """Linear classifiers: the form in which every model that Spark trains is deployed."""
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -9,6 +10,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,9 +92,36 @@ class Weights:
         return columns.astype(np.float32).astype(np.float64)
 
 
+class DeferredWeights(ABC):
+    """Stands for :class:`Weights` that each worker unpacks when it first scores with them."""
+
+    n_bytes: int
+
+    @abstractmethod
+    def unpacked(self) -> Weights:
+        """The weights themselves, in the calling process."""
+
+    @property
+    def values(self) -> np.ndarray:
+        return self.unpacked().values
+
+    def to_table(self) -> pa.Table:
+        return self.unpacked().to_table()
+
+    def quantized(self) -> "DeferredWeights":
+        return _QuantizedWeights(self, self.n_bytes)
+
+    def scores(self, messages: pa.ListArray, base: pa.ListArray | None = None) -> Iterator[np.ndarray]:
+        return self._for_scoring.scores(messages, base)
+
+    @cached_property
+    def _for_scoring(self) -> Weights:
+        return self.unpacked()
+
+
 @dataclass(frozen=True, eq=False)
-class PackedWeights:
-    """:class:`Weights` that are the values of packed cells, collected or stored. Each worker unpacks them."""
+class PackedWeights(DeferredWeights):
+    """The values of packed cells, collected or stored."""
 
     pieces: Sequence[bytes] | StoredPieces
     shift: np.ndarray
@@ -101,9 +130,6 @@ class PackedWeights:
         cells = unpack(self.pieces, WEIGHT_SCHEMA)
         return Weights.of_cells(cells, cells["value"].to_numpy(), self.shift)
 
-    def to_table(self) -> pa.Table:
-        return self.unpacked().to_table()
-
     @property
     def n_bytes(self) -> int:
         return self.pieces.n_bytes if isinstance(self.pieces, StoredPieces) else sum(map(len, self.pieces))
@@ -113,15 +139,25 @@ class PackedWeights:
         """Whether the pieces were stored in a scratch table that is gone."""
         return isinstance(self.pieces, StoredPieces) and not self.pieces.exist()
 
-    def quantized(self) -> Weights:
-        return self.unpacked().quantized()
 
-    def scores(self, messages: pa.ListArray, base: pa.ListArray | None = None) -> Iterator[np.ndarray]:
-        return self._for_scoring.scores(messages, base)
+@dataclass(frozen=True, eq=False)
+class SavedWeights(DeferredWeights):
+    """The weights in a published file that every worker can open."""
 
-    @cached_property
-    def _for_scoring(self) -> Weights:
-        return self.unpacked()
+    path: str
+    n_bytes: int
+
+    def unpacked(self) -> Weights:
+        return Weights.from_table(pq.ParquetFile(self.path).read(use_threads=False))
+
+
+@dataclass(frozen=True, eq=False)
+class _QuantizedWeights(DeferredWeights):
+    source: DeferredWeights
+    n_bytes: int
+
+    def unpacked(self) -> Weights:
+        return self.source.unpacked().quantized()
 
 
 @dataclass(frozen=True, eq=False)
@@ -130,7 +166,7 @@ class LinearClassifier:
 
     features: HashedNgrams
     labels: Labels
-    weights: Weights | PackedWeights
+    weights: Weights | DeferredWeights
     export: OnnxExport | None = None
 
     def quantized(self) -> Self:

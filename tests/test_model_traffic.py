@@ -6,18 +6,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from intentloom import workspace
 from intentloom.models.bundle import Bundle
 from intentloom.models.cells import STATE_SCHEMA
 from intentloom.models.features import BIAS
 from intentloom.models.learners import ComplementBayes, GradientDescent, NaiveBayes
+from intentloom.models.linear import Weights
 from intentloom.models.scoring import evaluate
 from intentloom.models.training import Checkpoint, train_classifier
 from intentloom.plans import train
 from intentloom.plans.refresh import refresh_model
 from intentloom.plans.retrain import Retrainer
-from intentloom.queries import tables
+from intentloom.queries import tables, training
+from intentloom.sources.storage import StoragePath
 from intentloom.sources.topics import FolderBroker
 from intentloom.workspace import scratch_scope
 from tests.helpers import SHOP_LABELS, add_records, frame, record, shop_messages
@@ -173,3 +176,65 @@ def test_retraining_an_export_brings_no_correction_to_the_driver(spark, tiny_dat
     received.clear()
     retrainer.apply_newest()
     assert sum(received) < retrainer.bundle.load_checkpoint().frame.count()
+
+
+@pytest.fixture
+def handled(received, monkeypatch):
+    """Like ``received``, with the bytes of each file that is read outside a task and of each broadcast."""
+    read, broadcast = StoragePath.read_bytes, SparkContext.broadcast
+
+    def read_and_measure(path):
+        received.append(len(content := read(path)))
+        return content
+
+    def broadcast_and_measure(context, value):
+        received.append(len(pickle.dumps(value)))
+        return broadcast(context, value)
+
+    monkeypatch.setattr(StoragePath, "read_bytes", read_and_measure)
+    monkeypatch.setattr(SparkContext, "broadcast", broadcast_and_measure)
+    return received
+
+
+def _data_dir(folder, tiny_data_dir, n_messages):
+    """The stored export and labels, with that many messages to train on and as many in a new batch."""
+    folder.mkdir()
+    for name in ("intent_labels", "model_exports", "token_vocab"):
+        (folder / f"{name}.parquet").symlink_to(tables.table_path(tiny_data_dir, name))
+    sides = ["train"] * n_messages + ["validation"] * 30
+    for name, keys, messages in (
+        ("split_messages", {"row_id": range(len(sides)), "split_name": sides}, _messages(0, len(sides))),
+        ("retrain_batches", {"batch_id": [1] * n_messages}, _messages(len(sides), len(sides) + n_messages)),
+    ):
+        texts, labels = zip(*messages)
+        pq.write_table(pa.table({**keys, "instruction": texts, "intent": labels}), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_the_kept_checkpoint_is_reloaded_by_the_workers_alone(spark, tiny_data_dir, tmp_path, handled):
+    training.train_with_early_stopping(spark, _data_dir(tmp_path / "tables", tiny_data_dir, 3_000))
+    # Each message makes more than a hundred cells.
+    assert max(handled) < 100 * 3_000
+
+
+def test_a_cluster_reads_in_place_only_the_bundles_in_its_shared_folder(spark, tmp_path, monkeypatch):
+    messages = frame(spark, shop_messages(0, 30))
+    model = train_classifier(messages, NaiveBayes())
+    bundles = [Bundle(spark, path) for path in (workspace.new_folder(spark, "bundle"), tmp_path)]
+    for bundle in bundles:
+        bundle.publish(model, {})
+    monkeypatch.setattr(workspace, "runs_locally", lambda spark: False)
+    shared, private = (bundle.load_classifier() for bundle in bundles)
+    assert isinstance(private.weights, Weights) and not isinstance(shared.weights, Weights)
+    for one, other in ((shared, private), (shared.quantized(), private.quantized())):
+        assert one.weights.to_table().equals(other.weights.to_table(), check_metadata=True)
+        assert evaluate(messages, one) == evaluate(messages, other)
+
+
+def test_weights_that_were_cut_short_fail_to_load(spark, tmp_path):
+    bundle = Bundle(spark, tmp_path)
+    file = tmp_path / bundle.publish(Checkpoint.untrained(GradientDescent(), SHOP_LABELS), {})["model_path"]
+    # The damage is made up for the test.
+    file.write_bytes(file.read_bytes()[:-20])
+    with pytest.raises(pa.ArrowInvalid):
+        bundle.load_classifier()
