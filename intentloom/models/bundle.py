@@ -24,14 +24,14 @@ from intentloom.errors import ConfigurationError
 from intentloom.models.cells import read_cells
 from intentloom.models.features import HashedNgrams
 from intentloom.models.learners import GradientDescent, learner_from_settings, learner_settings
-from intentloom.models.linear import LinearClassifier, PackedWeights, SavedWeights, Weights
+from intentloom.models.linear import DeferredWeights, LinearClassifier, SavedWeights, Weights
 from intentloom.models.onnx_export import OnnxClassifier, OnnxExport
 from intentloom.models.scoring import Classifier
 from intentloom.models.sharing import require_model_size
 from intentloom.models.training import Checkpoint
 from intentloom.models.wordpiece import WordPiece
 from intentloom.operators.labels import Labels
-from intentloom.operators.parity import FP32, INT8
+from intentloom.operators.parity import FP32
 from intentloom.sources.storage import StoragePath
 from intentloom.workspace import worker_path
 
@@ -82,11 +82,12 @@ class Bundle:
             "learner": learner_settings(model.learner),
             "text_settings": asdict(model.learner.features),
         }
+        weights = ("weights.parquet", partial(_to_parquet, model.at_precision(precision).weights))
         if model.export:
-            files |= _export_files(model.export)
+            files |= {**_export_files(model.export), "correction_path": weights}
             description |= _export_description(model.export, _CORRECTED_ONNX)
         else:
-            files["model_path"] = ("weights.parquet", partial(_to_parquet, model.stored_classifier.weights, precision))
+            files["model_path"] = weights
         return self._publish({**description, **details}, files, model.labels, metrics)
 
     def publish_export(
@@ -105,10 +106,14 @@ class Bundle:
         manifest = self.manifest(version)
         if manifest["model_format"] == _ONNX:
             return OnnxClassifier(self._export(manifest), self._labels(manifest))
-        if manifest["model_format"] == _CORRECTED_ONNX:
+        if manifest["model_format"] != _CORRECTED_ONNX:
+            weights, export = self._weights(manifest["model_path"]), None
+        elif "correction_path" in manifest:
+            weights, export = self._weights(manifest["correction_path"]), self._export(manifest)
+        else:
+            # Older bundles hold the correction only as a checkpoint.
             return self.load_checkpoint(manifest["version"]).classifier
-        weights = self._weights(manifest["model_path"])
-        return LinearClassifier(HashedNgrams(**manifest["text_settings"]), self._labels(manifest), weights)
+        return LinearClassifier(HashedNgrams(**manifest["text_settings"]), self._labels(manifest), weights, export)
 
     def load_checkpoint(self, version: int | None = None) -> Checkpoint:
         """The trainable form of ``version``, by default of the live model. An export gets an empty correction."""
@@ -193,8 +198,7 @@ def _export_description(export: OnnxExport, model_format: str) -> Manifest:
     return {"model_format": model_format, "tokenizer": export.tokenizer_name, "max_length": export.max_length}
 
 
-def _to_parquet(weights: PackedWeights, precision: str) -> bytes:
-    table = (weights.quantized() if precision == INT8 else weights).to_table()
+def _to_parquet(weights: DeferredWeights) -> bytes:
     buffer = pa.BufferOutputStream()
-    pq.write_table(table, buffer, compression="zstd", use_dictionary=False)
+    pq.write_table(weights.to_table(), buffer, compression="zstd", use_dictionary=False)
     return buffer.getvalue().to_pybytes()

@@ -78,8 +78,9 @@ class Checkpoint:
         return LinearClassifier(self.learner.features, self.labels, weights, self.export)
 
     def at_precision(self, precision: str) -> LinearClassifier:
-        """The classifier as it is deployed in ``fp32`` or ``int8``. An export has only the precision of its graph."""
-        return self.classifier.quantized() if precision == INT8 and not self.export else self.classifier
+        """The stored classifier as deployed in ``fp32`` or ``int8``. An export has only the precision of its graph."""
+        classifier = self.stored_classifier
+        return classifier.quantized() if precision == INT8 and not self.export else classifier
 
     def examples(self, messages: DataFrame) -> DataFrame:
         """Clean messages as this model reads them, stored if it takes several epochs. Unknown labels are left out."""

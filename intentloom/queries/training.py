@@ -51,7 +51,7 @@ def train_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a classifier on the train split and label the validation split."""
     data = _training_data(spark, data_dir)
     model = train_classifier(data.train, NaiveBayes(), data.labels)
-    return predict(data.validation, model.classifier).select(ROW_ID, LABEL, "predicted")
+    return predict(data.validation, model.stored_classifier).select(ROW_ID, LABEL, "predicted")
 
 
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +79,11 @@ def publish_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation labels of a model as fitted and as loaded from its published files, side by side."""
     data, path = _training_data(spark, data_dir), new_folder(spark, "bundle")
     model = train_classifier(data.train, NaiveBayes(), data.labels)
-    Bundle(spark, path).publish(model, {"validation": evaluate(data.validation, model.classifier)})
+    Bundle(spark, path).publish(model, {"validation": evaluate(data.validation, model.stored_classifier)})
 
     reloaded = Bundle(spark, path).load_classifier()
     train.verify_rejects_blank(spark, reloaded)
-    trained = predict(data.validation, model.classifier, output="predicted_trained")
+    trained = predict(data.validation, model.stored_classifier, output="predicted_trained")
     return predict(trained, reloaded, output="predicted_reloaded").selectExpr(
         ROW_ID, LABEL, "predicted_trained", "predicted_reloaded", "predicted_trained = predicted_reloaded AS agrees"
     )

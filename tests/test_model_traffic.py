@@ -1,6 +1,7 @@
 """How much of a model training brings to the driver."""
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -238,3 +239,29 @@ def test_weights_that_were_cut_short_fail_to_load(spark, tmp_path):
     file.write_bytes(file.read_bytes()[:-20])
     with pytest.raises(pa.ArrowInvalid):
         bundle.load_classifier()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.retrain_deployed_export,
+        training.gated_retrain,
+        training.publish_and_reload_model,
+        training.train_intent_classifier,
+    ],
+)
+def test_a_new_model_scores_with_weights_that_only_workers_read(spark, tiny_data_dir, tmp_path, handled, query):
+    labelled = workspace.materialize(query(spark, _data_dir(tmp_path / "tables", tiny_data_dir, 3_000)))
+    assert max(handled) < 100 * 3_000 and not labelled.isEmpty()
+
+
+def test_a_correction_loads_alike_from_its_file_and_from_its_checkpoint(spark, tiny_data_dir):
+    bundle = Bundle(spark, tables.deployed_bundle(spark, tiny_data_dir))
+    cells = pa.table([[-7, BIAS, 9], [2, 0, 1], [0.3, -1.7, 0.001], [1.0, 2.0, 3.0]], schema=STATE_SCHEMA)
+    older = {**bundle.publish(replace(bundle.load_checkpoint(), cells=cells), {}, "int8"), "version": 2}
+    del older["correction_path"]
+    (bundle.folder / "manifests" / "00000002.json").write_json(older)
+    saved, derived = (bundle.load_classifier(version) for version in (1, 2))
+    assert saved.weights.values == pytest.approx([0.3, -1.7, 0.001])
+    assert saved.weights.to_table().equals(derived.weights.to_table(), check_metadata=True)
+    assert saved.export.graph == derived.export.graph
