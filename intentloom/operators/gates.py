label_conflicts: shuffle texts with few copies once

Symptom: label_conflicts shuffled 78 MB for a 17 MB corpus, and 759 MB for one of 148 MB.
Evidence: Every text was shuffled by text and label (40 MB) and again by text (38 MB). The first shuffle is there to collapse copies, yet 593,909 of 700,000 rows came out of it.
Fix: Collapse copies only in hash buckets that mostly hold copies, which includes hot texts; all other rows go straight to the shuffle by text. Only bucket numbers are broadcast, and results are unchanged.
Effect: at 1 GB of input CPU 232 -> 165 s, shuffle 0.76 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.46 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 506 -> 412 s, shuffle 4.43 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 2.78 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 170 -> 174 s, shuffle 0.77 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.46 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -10,9 +10,13 @@ from intentloom.names import LABEL, ROW_ID, SPLIT, SPLITS, TEXT, TRAIN
 from intentloom.operators.cleaning import blank_out_invalid, drop_invalid, is_complete
 from intentloom.operators.findings import enforce, require_columns
 from intentloom.operators.templates import Slot, masked_text
+from intentloom.session import shuffle_width
 
 MIN_CLASS_SIZE = 2
 
+_MIN_BUCKET_BITS = 12
+_BUCKETS_PER_PARTITION = 4
+
 
 def check_complete(messages: DataFrame, columns: Sequence[str] = (TEXT, LABEL)) -> DataFrame:
     """The rows with a missing or blank value, with a ``<column>_state`` for each of ``columns``."""
@@ -21,10 +25,44 @@ def check_complete(messages: DataFrame, columns: Sequence[str] = (TEXT, LABEL))
 
 
 def label_conflicts(messages: DataFrame, text: str = TEXT, label: str = LABEL, row_id: str = ROW_ID) -> DataFrame:
-    """One row per text with several labels and each of its labels: ``n_rows``, ``first_row_id`` and ``n_intents``."""
-    pairs = messages.groupBy(text, label).agg(F.count("*").alias("n_rows"), F.min(row_id).alias("first_row_id"))
-    # Copies have collapsed by now: the window sees one row per label of a text, however frequent the text is.
-    return pairs.withColumn("n_intents", F.count("*").over(Window.partitionBy(text))).where("n_intents > 1")
+    """One row per text with several labels and each of its labels: ``n_rows``, ``first_row_id`` and ``n_intents``.
+
+    ``messages`` is read three times: store it first if it is costly to compute or can change between reads.
+    """
+    counts = _collapse_copies(messages, text, label, row_id).repartition(text).withColumn("_hash", F.hash(text))
+    # These windows share one shuffle and one sort. Many texts begin alike, so they sort faster behind a hash.
+    by_label = Window.partitionBy("_hash", text).orderBy(label)
+    same_text = by_label.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_pair = Window.partitionBy("_hash", text, label)
+
+    one_label = F.first(label).over(same_text).eqNullSafe(F.last(label).over(same_text))
+    disputed = counts.withColumn("_one_label", one_label).where("NOT _one_label")
+    pairs = disputed.withColumns(
+        {
+            "n_rows": F.sum("n_rows").over(same_pair),
+            "first_row_id": F.min("first_row_id").over(same_pair),
+            "_first_of_pair": F.row_number().over(by_label) == F.rank().over(by_label),
+        }
+    ).where("_first_of_pair")
+    return pairs.select(text, label, "n_rows", "first_row_id", F.count("*").over(same_text).alias("n_intents"))
+
+
+def _collapse_copies(messages: DataFrame, text: str, label: str, row_id: str) -> DataFrame:
+    """Text, label, ``n_rows`` and ``first_row_id``: one row per pair where copies abound, else one per message.
+
+    Collapsing takes a shuffle of its own, so it is done only in the hash buckets that it is estimated to halve. A text
+    that could swamp a shuffle partition dominates its bucket, which is smaller. Only bucket numbers are broadcast.
+    """
+    bits = max(_MIN_BUCKET_BITS, (_BUCKETS_PER_PARTITION * shuffle_width(messages.sparkSession)).bit_length())
+    # Not xxhash64: the sketch uses that, and needs its bits to vary within a bucket.
+    bucket = F.shiftrightunsigned(F.hash(text), 32 - bits)
+    halved = F.count("*") >= 2 * F.approx_count_distinct(text, rsd=0.2)
+    buckets = messages.groupBy(bucket.alias("_bucket")).agg(halved.alias("_halved"))
+    crowded, in_bucket = F.broadcast(buckets.where("_halved").select("_bucket")), bucket == F.col("_bucket")
+
+    copied, others = messages.join(crowded, in_bucket, "left_semi"), messages.join(crowded, in_bucket, "left_anti")
+    pairs = copied.groupBy(text, label).agg(F.count("*").alias("n_rows"), F.min(row_id).alias("first_row_id"))
+    return pairs.union(others.select(text, label, F.lit(1), row_id))
 
 
 def check_filled(messages: DataFrame, slots: Sequence[Slot], text: str = TEXT, row_id: str = ROW_ID) -> DataFrame:

@@ -27,6 +27,11 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     return builder.getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Let shuffles start wide enough for that much stored input, unless the session already says how wide.
 

@@ -59,6 +59,19 @@ def test_the_copies_of_a_hot_text_collapse_before_any_shuffle(skewed, operator):
     assert max(_shuffled_rows(operator(skewed))) == pytest.approx(2 * N_ROWS / 3, abs=50)
 
 
+def test_conflicts_are_found_with_one_shuffle_and_one_sort_of_the_texts(skewed):
+    conflicts = gates.label_conflicts(skewed)
+    assert sum(_shuffled_rows(conflicts)) < N_ROWS
+    plan = physical_plan(conflicts)
+    assert (plan.count(" Sort ["), plan.count(" Range (")) == (1, 3)
+
+
+@pytest.mark.parametrize("text", ["'hello'", "string(NULL)", "concat('message ', row_id % 500)"])
+def test_copies_with_conflicting_labels_collapse_before_any_shuffle(skewed, text):
+    messages = skewed.selectExpr("row_id", f"{text} AS instruction", "string(row_id % 3) AS intent")
+    assert max(_shuffled_rows(gates.label_conflicts(messages))) < N_ROWS / 10
+
+
 def test_splitting_one_huge_label_shuffles_only_the_rows_near_its_cuts(skewed):
     messages = skewed.select("row_id", F.lit("only").alias("intent"))
     assert 0 < sum(_shuffled_rows(stratified_split(messages, key="row_id"))) < 20 * N_ROWS**0.5
