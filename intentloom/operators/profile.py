@@ -65,21 +65,30 @@ def approx_quality_profile(
 def preparation_report(
     corpus: DataFrame, slots: Sequence[Slot], seed: int = SEED, text: str = TEXT, label: str = LABEL
 ) -> DataFrame:
-    """One row that accounts for the rows lost or changed at each stage of preparation."""
-    texts = blank_out_invalid(corpus, (text, label)).groupBy(text).count()
+    """One row that accounts for the rows lost or changed at each stage of preparation.
+
+    Only texts with ``{{`` can change, so only they are grouped both before and after filling. The others are shuffled
+    once, at the price of reading ``corpus`` twice.
+    """
+    braced = F.isnotnull(text) & F.col(text).contains("{{")
+    templates = blank_out_invalid(corpus.where(braced), (text, label)).groupBy(text).count()
+    plain = blank_out_invalid(corpus.where(~braced), (text, label))
     filled = (
-        texts.withColumn("filled", filled_text(text, slots, seed))
+        templates.select(filled_text(text, slots, seed), "count", has_slot(text), F.lit(False))
+        .union(plain.select(text, F.lit(1), F.lit(False), F.lit(True)))
+        .toDF("filled", "count", "templated", "plain")
         .groupBy("filled")
         .agg(
             F.sum("count").alias("n_rows"),
-            F.count(text).alias("n_texts"),
-            F.count_if(has_slot(text)).alias("n_templated"),
+            # Templates are distinct by now, while the plain rows of a group are all copies of one text.
+            (F.count_if(~F.col("plain")) + F.bool_or("plain").cast("int")).alias("n_texts"),
+            F.count_if("templated").alias("n_templated"),
         )
     )
     totals = filled.selectExpr(
         "sum(n_rows) AS n_input",
         "sum(n_rows) FILTER (WHERE filled IS NULL) AS n_invalid",
-        "sum(n_texts) AS n_clean",
+        "sum(n_texts) FILTER (WHERE filled IS NOT NULL) AS n_clean",
         "sum(n_templated) AS n_templated",
         "count(filled) AS n_final",
     )

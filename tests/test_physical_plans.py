@@ -11,6 +11,7 @@ from intentloom.operators.cleaning import dedup_pairs, dedup_text
 from intentloom.operators.labels import encode_labels, label_vocabulary
 from intentloom.operators.records import labeled_messages
 from intentloom.operators.splitting import stratified_split
+from intentloom.operators.templates import DEFAULT_SLOTS
 from intentloom.plans.prepare import screen_texts
 from intentloom.queries import batches, candidates, corpus, exports, splits, tables
 from tests.helpers import physical_plan
@@ -72,6 +73,13 @@ def test_copies_with_conflicting_labels_collapse_before_any_shuffle(skewed, text
     assert max(_shuffled_rows(gates.label_conflicts(messages))) < N_ROWS / 10
 
 
+@pytest.mark.parametrize(("ending", "n_shuffles"), [("", 1), (" {{Order Number}}", 2)])
+def test_the_preparation_report_collapses_copies_and_shuffles_only_templates_twice(skewed, ending, n_shuffles):
+    messages = skewed.withColumn("instruction", F.concat("instruction", F.lit(ending)))
+    moved = _shuffled_rows(profile.preparation_report(messages, DEFAULT_SLOTS))
+    assert sum(moved) == pytest.approx(n_shuffles * 2 * N_ROWS / 3, abs=50)
+
+
 def test_splitting_one_huge_label_shuffles_only_the_rows_near_its_cuts(skewed):
     messages = skewed.select("row_id", F.lit("only").alias("intent"))
     assert 0 < sum(_shuffled_rows(stratified_split(messages, key="row_id"))) < 20 * N_ROWS**0.5

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from intentloom.errors import ConfigurationError
+from intentloom.operators.profile import preparation_report
 from intentloom.operators.templates import Slot, fill_templates
 from intentloom.queries import corpus
 from tests.brute_force import clean
@@ -91,3 +92,20 @@ def test_the_preparation_report_accounts_for_every_row(spark, any_data):
         "n_new_duplicates": len(texts) - n_final,
         "n_final": n_final,
     }
+
+
+# Made-up messages, some with deliberately broken slots.
+@pytest.mark.parametrize(
+    ("labelled", "unlabelled", "expected"),
+    [
+        ([], [], (0, 0, 0, 0, 0, 0, 0)),
+        ([None, "", " "], [None, "x", "{{A}}"], (6, 6, 0, 0, 0, 0, 0)),
+        (["x x", " x x", "{{A}} x", "{{A}} x\t", "x {{A}}"], [], (5, 0, 2, 3, 2, 2, 1)),
+        (["{{A}}"], ["x", "{{A}}"], (3, 2, 0, 1, 1, 0, 1)),
+        (["x {{open", "x {{open", "{{A}} {{open", "x {{B}}", "{{A}} {{B}}", "{A}}"], [], (6, 0, 1, 5, 3, 2, 3)),
+        (["{{Empty}}", "{{Empty}}{{Empty}}", "", "x {{Empty}}", "x "], [], (5, 1, 0, 4, 3, 1, 3)),
+    ],
+)
+def test_the_preparation_report_counts_odd_rows_and_texts_that_fill_alike(spark, labelled, unlabelled, expected):
+    messages = frame(spark, [(text, "a") for text in labelled] + [(text, None) for text in unlabelled])
+    assert rows_of(preparation_report(messages, [Slot("A", ("x",)), Slot("Empty", ("",))])) == [expected]
